@@ -1,0 +1,90 @@
+"""All-or-nothing writes to plain files.
+
+Overwriting a folder deletes the old rows before the new ones exist, and fails outright when the
+new rows are computed from the old. So every write goes to a new numbered subfolder, and counts
+only once an empty ``.done`` file stands beside it::
+
+    000001-full/   000001-full.done     replaced everything before it
+    000002-add/    000002-add.done      added rows
+    000003-add/                         stopped midway; readers skip it
+
+Nothing is deleted: a reader that started earlier keeps its files. One job at a time may write.
+"""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import NamedTuple
+
+from pyspark.sql import SparkSession
+
+from chipledger.sources.storage import Folder, PathArgument
+
+_ENTRY = re.compile(r"(?P<number>\d+)-(?P<kind>full|add)(-(?P<tag>[\w-]+))?(?P<done>\.done)?", re.A)
+
+
+class Version(NamedTuple):
+    """One finished write. ``tag`` is whatever its writer wanted later runs to know."""
+
+    number: int
+    replaces: bool
+    tag: str
+    path: str
+
+
+class Versions:
+    """The writes made to one table, export or saved model."""
+
+    def __init__(self, spark: SparkSession, path: PathArgument) -> None:
+        self._folder = Folder(spark, path)
+
+    def finished(self) -> list[Version]:
+        """Every finished write, oldest first."""
+        return sorted(self._version(entry) for entry in self._entries() if entry["done"])
+
+    def current(self) -> list[Version]:
+        """The writes that make up the content: the last replacement and everything after it."""
+        finished = self.finished()
+        start = max((at for at, version in enumerate(finished) if version.replaces), default=0)
+        return finished[start:]
+
+    def latest_path(self) -> str:
+        """The folder of the last finished write."""
+        finished = self.finished()
+        if not finished:
+            raise FileNotFoundError(f"nothing has been written to {self._folder.path}")
+        return finished[-1].path
+
+    def obsolete(self) -> list[str]:
+        """Replaced and abandoned folders, which a retention job may remove."""
+        current = self.current()
+        newest = current[-1].number if current else 0
+        written = {self._version(entry) for entry in self._entries() if not entry["done"]}
+        return [version.path for version in sorted(written - {*current}) if version.number < newest]
+
+    @contextmanager
+    def write(self, *, replace: bool = True, tag: str = "") -> Iterator[str]:
+        """Give the path to write the next version to; it counts if the block ends cleanly."""
+        number = 1 + max((int(entry["number"]) for entry in self._entries()), default=0)
+        name = f"{number:06d}-{'full' if replace else 'add'}" + (f"-{tag}" if tag else "")
+        if not _ENTRY.fullmatch(f"{name}.done"):
+            raise ValueError(f"a tag may hold only ASCII letters, digits, '_' and '-': {tag!r}")
+        yield self._folder.child(name)
+        self._folder.create(f"{name}.done")
+
+    def _entries(self) -> list[re.Match[str]]:
+        entries = {
+            name: _ENTRY.fullmatch(name)
+            for name in self._folder.names()
+            if not name.startswith((".", "_"))
+        }
+        # Taking somebody else's files for an empty table would hand out stored ids again.
+        if foreign := [name for name, entry in entries.items() if entry is None]:
+            raise OSError(f"{self._folder.path} holds {foreign[0]!r}, which is not a version")
+        return list(entries.values())
+
+    def _version(self, entry: re.Match[str]) -> Version:
+        path = self._folder.child(entry.string.removesuffix(".done"))
+        return Version(int(entry["number"]), entry["kind"] == "full", entry["tag"] or "", path)
