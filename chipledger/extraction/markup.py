@@ -9,7 +9,6 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable
 from html import unescape
-from itertools import pairwise
 from xml.etree.ElementTree import Element, TreeBuilder
 
 # The HTML elements that never have an end tag.
@@ -33,7 +32,7 @@ _START, _END, _LEAF = range(3)
 
 
 class _Tags(dict):
-    """Each distinct piece of markup on a page, read once: its kind, tag name and attributes."""
+    """A bounded cache from a piece of markup to its kind, tag name and attributes."""
 
     def __missing__(self, markup: str) -> tuple[int, str, dict]:
         named = _TAG_NAME.match(markup)
@@ -49,10 +48,16 @@ class _Tags(dict):
             closes_itself = markup.endswith("/>") and not (found and found[-1][3].endswith("/"))
             is_leaf = closes_itself or name in VOID_TAGS or name in ("script", "style")
             tag = _LEAF if is_leaf else _START, name, attributes
-        self[markup] = tag
+        if len(self) >= 4096:
+            self.clear()
+        if len(markup) <= 256:
+            self[markup] = tag
         return tag
 
 
+_TAGS = _Tags()
+
+
 def parse(html: str) -> Element:
     """The page as a tree; an element's ``class`` is a list of names.
 
@@ -64,7 +69,7 @@ def parse(html: str) -> Element:
     open_tags = ["#page"]
     start("#page", {})
     pieces = _MARKUP.split(html)
-    for (kind, name, attributes), tail in zip(map(_Tags().__getitem__, pieces[1::2]), pieces[2::2]):
+    for (kind, name, attributes), tail in zip(map(_TAGS.__getitem__, pieces[1::2]), pieces[2::2]):
         if kind == _START:
             start(name, attributes)
             open_tags.append(name)
@@ -92,7 +97,10 @@ def find_all(scope: Element, tag: str, css_class: str | None = None) -> list[Ele
 
 def find(scope: Element | None, tag: str, css_class: str | None = None) -> Element | None:
     """The first of :func:`find_all`, if there is a scope and a match."""
-    return None if scope is None else next(iter(find_all(scope, tag, css_class)), None)
+    for element in () if scope is None else scope.iter(tag):
+        if (css_class is None or css_class in element.get("class", ())) and element is not scope:
+            return element
+    return None
 
 
 def within(scopes: Iterable[Element], tag: str, css_class: str | None = None) -> list[Element]:
@@ -108,9 +116,12 @@ def body_rows(scope: Element) -> list[Element]:
 def next_siblings(scope: Element) -> dict[Element, Element]:
     """For each element below ``scope``, the element that follows it under the same parent."""
     siblings: dict[Element, Element] = {}
-    for parent in scope.iter():
-        if len(parent) > 1:
-            siblings.update(pairwise([child for child in parent if child.tag != COMMENT]))
+    for parent in filter(len, scope.iter()):
+        previous = parent[0]
+        for child in parent[1:]:
+            if child.tag != COMMENT:
+                siblings[previous] = child
+                previous = child
     return siblings
 
 

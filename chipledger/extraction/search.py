@@ -13,7 +13,7 @@ from chipledger.extraction.markup import find, find_all, next_siblings, text, wi
 from chipledger.extraction.pages import parse_pages, sound
 from chipledger.functions.dates import parse_timestamp
 from chipledger.functions.hardware import split_cpu_info
-from chipledger.functions.text import first_line, parse_count, parse_score, strip
+from chipledger.functions.text import first_line, nonblank_lines, parse_count, parse_score, strip
 from chipledger.functions.urls import RUNS_PATH, result_id_from_url
 from chipledger.schemas import RUNS, TEXT, struct
 
@@ -29,6 +29,7 @@ _ENTRY = struct(
     href=TEXT, system=TEXT, model=TEXT, uploaded=TEXT, platform=TEXT, single=TEXT, multi=TEXT
 )
 _LOCATED = struct(entries=ArrayType(_ENTRY), pagination=ArrayType(TEXT))
+_PAGINATION = struct(pagination=ArrayType(TEXT))
 
 
 def parse_search_pages(pages: DataFrame) -> DataFrame:
@@ -54,19 +55,20 @@ def listed_runs(parsed: DataFrame) -> DataFrame:
         sound(parsed)
         .select(*keys, F.posexplode("entries").alias("pos", "entry"))
         .withColumn("date_text", F.nullif(first_line(entry.uploaded), F.lit("")))
+        .withColumn("model_lines", nonblank_lines(entry.model))
         .withColumns(
             {
                 "pos": F.col("pos") + 1,
                 "cpu_result_id": result_id_from_url(entry.href),
                 "system": strip(entry.system),
-                **split_cpu_info(entry.model),
+                **split_cpu_info(F.col("model_lines")),
                 "uploaded": parse_timestamp(F.col("date_text")),
                 "platform": strip(entry.platform),
                 "single_core_score": parse_score(entry.single),
                 "multi_core_score": parse_score(entry.multi),
             }
         )
-        .drop("entry")
+        .drop("entry", "model_lines")
     )
 
 
@@ -89,7 +91,8 @@ def page_counts(parsed: DataFrame) -> DataFrame:
 
 def extract_page_counts(pages: DataFrame) -> DataFrame:
     """:func:`page_counts` straight from fetched pages; only first pages are parsed."""
-    return page_counts(parse_search_pages(pages.where(F.col("page") == 1)))
+    first_pages = pages.where(F.col("page") == 1)
+    return page_counts(parse_pages(first_pages, "search", _locate_pagination, _PAGINATION, {}))
 
 
 def _locate(page: Element) -> dict:
@@ -97,11 +100,12 @@ def _locate(page: Element) -> dict:
     # The main column opens with a heading; the block after that holds the list.
     run_list = within(main_columns, "div")[1:2]
     entries = [_locate_entry(entry) for entry in _divs(run_list, "col-12 list-col")]
+    return {"entries": entries if run_list else None, **_locate_pagination(page)}
+
+
+def _locate_pagination(page: Element) -> dict:
     items = within(find_all(page, "ul", "pagination")[:1], "li", "page-item")
-    return {
-        "entries": entries if run_list else None,
-        "pagination": [text(link) for link in within(items, "a", "page-link")],
-    }
+    return {"pagination": [text(link) for link in within(items, "a", "page-link")]}
 
 
 def _divs(scopes: Iterable[Element], exact_class: str) -> list[Element]:

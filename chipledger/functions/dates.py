@@ -9,6 +9,7 @@ Six forms are dates::
 from __future__ import annotations
 
 from datetime import UTC, date, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -41,13 +42,18 @@ _WORDED_MINUTE = rf"(?:{'|'.join(MONTHS)}) \d\d? {_YEAR} (?:0[1-9]|1[0-2]):[0-5]
 
 def parse_timestamp(text: Column) -> Column:
     """Stripped text in one of the six forms as a time; other text and impossible days are null."""
-    parts = F.split(text, "[ ,:]+")
-    day, year, hour, minute = (F.zeroifnull(F.get(parts, at).try_cast("int")) for at in range(1, 5))
+    year, day, hour, minute = (
+        F.regexp_extract(text, pattern, 1).try_cast("int")
+        for pattern in (r"(\d{4})", r"(\d+)", r"(\d\d):", r":(\d\d)")
+    )
     month = F.find_in_set(F.substring(text, 1, 3), F.lit(",".join(_SHORT_MONTHS)))
-    hour_of_day = hour % 12 + F.when(text.endswith("PM"), 12).otherwise(0)
-    worded = F.try_make_timestamp_ntz(year, month, day, hour_of_day, minute, F.lit(0))
-    return F.when(matches(text, f"{_WORDED_DAY}|{_WORDED_MINUTE}"), worded).when(
-        matches(text, _NUMERIC), text.try_cast("timestamp_ntz")
+    hour = hour % 12 + F.when(text.endswith("PM"), 12).otherwise(0)
+    zero = F.lit(0)
+    on_day = partial(F.try_make_timestamp_ntz, year, month, day)
+    return (
+        F.when(matches(text, _WORDED_DAY), on_day(zero, zero, zero))
+        .when(matches(text, _WORDED_MINUTE), on_day(hour, minute, zero))
+        .when(matches(text, _NUMERIC), text.try_cast("timestamp_ntz"))
     )
 
 

@@ -7,23 +7,23 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from chipledger.functions.text import WHITE_SPACE, first_match, nonblank_line, parse_integer, strip
+from chipledger.functions.text import SPACE, first_match, parse_integer, strip
 
 MEGAHERTZ_PER_UNIT = {"MHz": 1, "GHz": 1000}
 MEGABYTES_PER_UNIT = {"MB": 1, "GB": 1024, "TB": 1024 * 1024}
 
 
-def split_cpu_info(text: Column) -> dict[str, Column]:
-    """``cpu_model``, ``frequency`` and ``cores`` from the three lines a listing shows.
+def split_cpu_info(lines: Column) -> dict[str, Column]:
+    """``cpu_model``, ``frequency`` and ``cores`` from the three non-blank lines a listing shows.
 
     The lines count by position, so a listing without a clock speed has its core count as the
     frequency and no cores.
     """
-    third = nonblank_line(text, 2)
+    model, frequency, third = (F.get(lines, index) for index in range(3))
     count = parse_integer(strip(F.regexp_replace(third, "cores?|[()]", "")))
     return {
-        "cpu_model": nonblank_line(text, 0),
-        "frequency": nonblank_line(text, 1),
+        "cpu_model": strip(model),
+        "frequency": strip(frequency),
         "cores": F.when(third.contains("core"), count),
     }
 
@@ -32,8 +32,8 @@ def parse_frequency_cores(cell: Column, name: Column) -> dict[str, Column]:
     """``frequency`` and ``cores`` from a ranking's name cell; those inside the name don't count."""
     description = F.replace(cell, name)
     return {
-        "frequency": first_match(description, f"(?<![0-9.])([0-9.]++[{WHITE_SPACE}]*+GHz)"),
-        "cores": F.regexp_extract(description, r"\(([0-9]+) cores?\)", 1).try_cast("bigint"),
+        "frequency": first_match(description, f"(?<![0-9.])([0-9.]++{SPACE}*+GHz)"),
+        "cores": first_match(description, r"\(([0-9]+) cores?\)").try_cast("bigint"),
     }
 
 
@@ -42,7 +42,7 @@ def parse_quantity(text: Column, factors: Mapping[str, int]) -> Column:
     number = r"\A([0-9]{1,9}(?:\.[0-9]+)?) ?"
     return F.coalesce(
         *(
-            F.regexp_extract(text, rf"{number}{unit}\z", 1).try_cast("double") * factor
+            first_match(text, rf"{number}{unit}\z").try_cast("double") * factor
             for unit, factor in factors.items()
         )
     )
@@ -51,7 +51,7 @@ def parse_quantity(text: Column, factors: Mapping[str, int]) -> Column:
 def topology_count(topology: Column, part: str) -> Column:
     """How many of a part, such as ``Core``, a text like ``1 Processor, 8 Cores`` lists first."""
     piece = rf"(?:\A|,) *+([0-9]{{1,9}}) {part}s? *+(?:,|\z)"
-    return F.regexp_extract(topology, piece, 1).try_cast("int")
+    return first_match(topology, piece).try_cast("int")
 
 
 def distinct_word_count(text: Column) -> Column:

@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 from chipledger.functions.text import strip
 from chipledger.schemas import WORKLOAD, Record, field_name
 
-_END_MARK = "\0end"
-
 
 def record_labels(text: Column) -> Column:
     """The distinct top-level labels of a record's text, or null if it is unreadable.
@@ -20,14 +18,10 @@ def record_labels(text: Column) -> Column:
     """
     # Spark stops reading after the first JSON value. As an array element followed by a known
     # last element, the text has to be read to its end.
-    listed = F.concat(F.lit("["), strip(text), F.lit(',{"\\u0000end":""}]'))
-    objects = F.from_json(listed, "array<map<string,string>>")
-
-    def labels_if_whole(parsed: Column) -> Column:
-        whole = (F.array_size(parsed) == 2) & F.map_contains_key(F.get(parsed, 1), _END_MARK)
-        return F.when(whole, F.array_distinct(F.map_keys(F.get(parsed, 0))))
-
-    return F.transform(F.array(objects), labels_if_whole)[0]
+    listed = F.concat(F.lit("["), strip(text), F.lit(',{"_end_of_record":true}]'))
+    end_marks = F.from_json(listed, "array<struct<_end_of_record:boolean>>")["_end_of_record"]
+    is_whole = F.array_position(end_marks, True) == 2
+    return F.when(is_whole, F.array_distinct(F.json_object_keys(strip(text))))
 
 
 def parse_record(text: Column, labels: Column, record: Record) -> Column:

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The characters that end a line, and all Unicode white space. Spark's trim knows only the blank.
-LINE_BREAKS = "\n\v\f\r\x1c\x1d\x1e\x85\u2028\u2029"
+# All Unicode white space, as characters and as a pattern. Spark's own trim knows only the blank.
 WHITE_SPACE = (
-    LINE_BREAKS
-    + "\t\x1f \xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
-    + "\u202f\u205f\u3000"
+    " \n\r\t\v\f\x1c\x1d\x1e\x1f\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007"
+    "\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 )
+SPACE = r"(?U:[\s\x1c-\x1f])"
+_LINE_BREAK = r"[\v\x1c-\x1e]"
 
 
 def strip(text: Column) -> Column:
@@ -24,10 +24,11 @@ def first_line(text: Column) -> Column:
     return strip(F.substring_index(strip(text), "\n", 1))
 
 
-def nonblank_line(text: Column, index: int) -> Column:
-    """The stripped line at a zero-based position, blank lines not counted; null past the last."""
-    lines = F.split(strip(text), f"[{LINE_BREAKS}][{WHITE_SPACE}]*")
-    return strip(F.get(F.array_remove(lines, ""), index))
+def nonblank_lines(text: Column) -> Column:
+    """The lines of a text that are not blank. Each may still end in white space."""
+    # Splitting on a pattern would compile it again for every row; a single character does not.
+    packed = F.regexp_replace(strip(text), f"{_LINE_BREAK}{SPACE}*+", "\n")
+    return F.array_remove(F.split(packed, "\n"), "")
 
 
 def matches(text: Column, pattern: str) -> Column:
@@ -36,13 +37,13 @@ def matches(text: Column, pattern: str) -> Column:
 
 
 def first_match(text: Column, pattern: str) -> Column:
-    """Group 1 of the pattern's first match, or null. The group must not match empty text."""
-    return F.nullif(F.regexp_extract(text, pattern, 1), F.lit(""))
+    """Group 1 of the pattern's first match; null, not empty text, if there is none."""
+    return F.get(F.regexp_extract_all(text, F.lit(pattern)), 0)
 
 
 def parse_integer(text: Column) -> Column:
     """Exactly an optional sign and ASCII digits that fit in 64 bits; anything else is null."""
-    return F.regexp_extract(text, r"\A[+-]?[0-9]+\z", 0).try_cast("bigint")
+    return first_match(text, r"\A([+-]?[0-9]+)\z").try_cast("bigint")
 
 
 def without_commas(text: Column) -> Column:
@@ -57,12 +58,12 @@ def clean_integer(text: Column) -> Column:
 
 def parse_score(text: Column) -> Column:
     """A listed score: digits and commas only, so ``"-5"`` is null."""
-    return F.regexp_extract(without_commas(strip(text)), r"\A[0-9]+\z", 0).try_cast("bigint")
+    return first_match(without_commas(strip(text)), r"\A([0-9]+)\z").try_cast("bigint")
 
 
 def parse_count(text: Column) -> Column:
     """Exactly one to nine ASCII digits, as a 32-bit integer; anything else is null."""
-    return F.regexp_extract(text, r"\A[0-9]{1,9}\z", 0).try_cast("int")
+    return first_match(text, r"\A([0-9]{1,9})\z").try_cast("int")
 
 
 def plain_form(name: Column) -> Column:

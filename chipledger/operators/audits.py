@@ -7,17 +7,23 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chipledger.operators.joins import lookup
+
 
 def result_id_conflicts(results: DataFrame) -> DataFrame:
-    """The run ids stored in several versions, with the columns that are ``differing``."""
+    """The run ids stored in several versions, with the columns that are ``differing``.
+
+    Counting the ids alone rules out nearly all of them, so few whole rows are compared.
+    """
 
     def varies(name: str) -> Column:
         partly_null = F.count(name).between(1, F.count("*") - 1)
         return partly_null | (F.min(name) != F.max(name))
 
     values = [name for name in results.columns if name != "cpu_result_id"]
+    repeated = _tally(results, "cpu_result_id").where(F.col("copies") > 1).drop("copies")
     return (
-        _tally(results.dropna(subset="cpu_result_id"), *results.columns)
+        _tally(lookup(results, repeated, "cpu_result_id", "left_semi"), *results.columns)
         .groupBy("cpu_result_id")
         .agg(
             F.count("*").alias("versions"),

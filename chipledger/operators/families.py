@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chipledger.functions.text import WHITE_SPACE
+from chipledger.functions.text import SPACE
 from chipledger.operators.comparisons import mean, pooled_mean, totals
 from chipledger.operators.dimensions import SYSTEMS
 from chipledger.operators.joins import lookup
@@ -36,7 +36,7 @@ def system_families(
             to count as part of the maker.
         maker_words: The most words a maker's name can have.
     """
-    words = F.array_remove(F.split("system", f"[{WHITE_SPACE}]+"), "")
+    words = F.array_remove(F.split(F.regexp_replace("system", SPACE, " "), " "), "")
     named = SYSTEMS.name_per_id(system_names).withColumn("words", words)
     openings = materialize(_shared_openings(named, maker_words + 1, min_names))
     makers = materialize(_makers(openings, agreement))

@@ -9,6 +9,7 @@ from chipledger.functions.text import plain_form
 from chipledger.operators.components import lowest_connected
 from chipledger.operators.joins import distinct_except, lookup
 from chipledger.operators.statistics import MODEL
+from chipledger.session import shuffle_partitions
 
 # Longer keys are shuffled as digests, which keeps a long name's keys linear in its length.
 _LONGEST_PLAIN_KEY = 64
@@ -97,7 +98,9 @@ def _edit_keys(forms: DataFrame, as_whole: str, as_shortened: str) -> DataFrame:
     key = F.col("key")
     digest = F.concat(F.lit("#"), F.sha2(key, 256))
     return (
-        forms.withColumn("at", F.explode(F.sequence(F.lit(1), F.length(form))))
+        # Few bytes of names become many keys, so the partitions must not be merged by size.
+        forms.repartition(shuffle_partitions(forms.sparkSession), "form")
+        .withColumn("at", F.explode(F.sequence(F.lit(1), F.length(form))))
         .select(*forms.columns, F.inline(F.array(keys)))
         .where(key.isNotNull())
         .withColumn("key", F.when(F.length(key) > _LONGEST_PLAIN_KEY, digest).otherwise(key))

@@ -82,6 +82,8 @@ def score_report(
         .join(model_names.distinct(), MODEL, "left")
         .join(published, "cpu_model", "left")
         .select(MODEL, *(_reported(name).alias(name) for name in LABELS))
+        # Sorting samples its input first; an exchange keeps it from merging the sketches twice.
+        .hint("rebalance", MODEL)
         .orderBy(F.desc_nulls_last("cpu_codename"), "cpu_model", MODEL)
     )
 

@@ -53,12 +53,15 @@ def delete_results_since(warehouse: Warehouse, cpu_model: str, since: Moment) ->
         log.warning("refusing to delete: %r is registered %d times", cpu_model, holders)
         return Deletion(refused=True)
 
-    stored = warehouse.results.read()
+    table = warehouse.results
     doomed = (F.col(MODELS.id) == F.lit(model_id)) & (F.col("uploaded") >= start)
-    count = stored.where(doomed).count()
-    if count:
-        kept = stored.where(~F.coalesce(doomed, F.lit(False)))
-        warehouse.results.replace(kept, tag=distinct_tag(warehouse))
+    version = table.earliest_version(lambda rows: rows.where(doomed))
+    if version is None:
+        return Deletion()
+    affected = table.read(version)
+    kept = affected.where(~F.coalesce(doomed, F.lit(False)))
+    table.replace(kept, since=version, tag=distinct_tag(warehouse))
+    count = affected.where(doomed).count()
     log.info("deleted %d results of %r", count, cpu_model)
     return Deletion(count)
 

@@ -111,10 +111,10 @@ def sync_results(
     progress = warehouse.progress("sync_results")
     watermarks, parsed = side_by_side(
         warehouse.spark,
-        lambda: prepare_load(warehouse, progress, as_of),
+        lambda: frozen_watermarks(warehouse, progress, as_of),
         lambda: materialize(parse_search_pages(search_pages)),
     )
-    runs = wanted_runs(warehouse, parsed, watermarks)
+    runs = prepare_load(warehouse, parsed, watermarks)
     if models_per_commit is None:
         added = append_new_results(warehouse, runs).row_count
     else:
@@ -123,29 +123,31 @@ def sync_results(
     return added
 
 
-def prepare_load(warehouse: Warehouse, progress: Progress, as_of: Moment) -> DataFrame:
-    """Fix the watermarks of a load and return them; then remove repeated stored results.
+def frozen_watermarks(warehouse: Warehouse, progress: Progress, as_of: Moment) -> DataFrame:
+    """The watermarks as they were before a load's first write.
 
     Pages list the newest runs first. Marks taken again after part of a load would already have
-    risen and would cut off the rest, so they are saved before the first write.
+    risen, and would cut off the rest.
     """
-    watermarks = progress.freeze("watermarks", lambda: _watermarks(warehouse, as_of))
-    dedup_results(warehouse)
-    return watermarks
+    return progress.freeze("watermarks", lambda: _watermarks(warehouse, as_of))
 
 
-def wanted_runs(warehouse: Warehouse, parsed: DataFrame, watermarks: DataFrame) -> DataFrame:
-    """Set the broken search pages aside, and return the others' runs that pass their cutoff."""
-    runs, _ = side_by_side(
+def prepare_load(warehouse: Warehouse, parsed: DataFrame, watermarks: DataFrame) -> DataFrame:
+    """Return the runs on materialized, parsed search pages that pass their cutoff.
+
+    Meanwhile the broken pages are set aside, and the stored results are cleared of repeated rows.
+    """
+
+    def passing_runs() -> DataFrame:
+        passing = cut_at_watermark(listed_runs(parsed), watermarks)
+        return materialize(passing.select(*RUNS.fieldNames(), "search_term"))
+
+    return side_by_side(
         warehouse.spark,
-        lambda: materialize(
-            cut_at_watermark(listed_runs(parsed), watermarks).select(
-                *RUNS.fieldNames(), "search_term"
-            )
-        ),
+        passing_runs,
         lambda: set_aside(warehouse, parsed),
-    )
-    return runs
+        lambda: dedup_results(warehouse),
+    )[0]
 
 
 def _watermarks(warehouse: Warehouse, as_of: Moment) -> DataFrame:

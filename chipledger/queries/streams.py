@@ -10,14 +10,11 @@ from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chipledger.extraction.search import SEARCH
 from chipledger.functions.dates import Moment
 from chipledger.operators.details import details_overview
-from chipledger.operators.dimensions import MODELS
-from chipledger.operators.joins import lookup
 from chipledger.queries.defaults import RUN_TIME
 from chipledger.queries.loads import named_results
 from chipledger.schemas import RUNS
@@ -40,17 +37,13 @@ def stream_results(spark: SparkSession, data_dir: str, as_of: Moment = RUN_TIME)
 def stream_model_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The processor names that the streamed latest pages add, with their ids."""
     warehouse = _replay(spark, data_dir, "latest_pages", ["page_id"], pages.stream_model_names)
-    highest = MODELS.highest_id(read_input(spark, data_dir, "cpu_model_names"))
-    added = warehouse.model_names.read().where(F.col(MODELS.id) > highest)
-    return added.select(MODELS.name, MODELS.id)
+    return warehouse.model_names.read(since=1).select("cpu_model", "cpu_model_id")
 
 
 def stream_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """An overview of the details rows that the streamed detail pages leave for the backlog."""
     warehouse = _replay(spark, data_dir, "detail_pages", ["page_id"], pages.stream_details)
-    filled = pages.detail_sources(warehouse).read().select(MODELS.id).distinct()
-    overview = details_overview(warehouse.details.read()).drop("null_records")
-    return lookup(overview, filled, MODELS.id, "left_semi")
+    return details_overview(warehouse.details.read(since=1)).drop("null_records")
 
 
 def stream_benchmark_upserts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from chipledger.functions.text import first_match
 from chipledger.sources.storage import PathArgument
-from chipledger.sources.versions import Versions
+from chipledger.sources.versions import VERSION_IN_PATH, Versions
 
 
 class TableNotEmptyError(RuntimeError):
@@ -83,28 +84,42 @@ class Table:
         if not self.exists():
             self.append(self.read())
 
-    def read(self) -> DataFrame:
+    def read(self, since: int = 0) -> DataFrame:
         """The rows as they stand now; later writes do not change the returned frame.
 
         A table with a declared schema that does not exist yet reads as empty.
+
+        Args:
+            since: Read only the versions from this number on. The seed is version 0.
         """
-        if paths := self._paths():
+        if paths := self._paths(since):
             return read_parquet(self.spark, self.schema, *paths)
         if self.schema is None:
             raise FileNotFoundError(f"no table at {self.path}")
         return no_rows(self.spark, self.schema)
 
+    def earliest_version(self, affected: Callable[[DataFrame], DataFrame]) -> int | None:
+        """The first version holding a row that the filter ``affected`` keeps, if there is one.
+
+        To change those rows, it is enough to read and replace the table from that version on.
+        """
+        if not self.exists():
+            return None
+        number = first_match(F.col("_metadata.file_path"), VERSION_IN_PATH).cast("int")
+        rows = self.read().withColumn("_version", F.zeroifnull(number))
+        return affected(rows).agg(F.min("_version")).first()[0]
+
     def tags(self) -> list[str]:
         """The tag of every finished write, oldest first; empty text for an untagged one."""
         return [version.tag for version in self.versions.finished()]
 
     def append(self, rows: DataFrame, *, tag: str = "") -> Written:
         """Add ``rows`` to the stored ones."""
-        return self._write(rows, replace=False, tag=tag)
+        return self._write(rows, since=None, tag=tag)
 
-    def replace(self, rows: DataFrame, *, tag: str = "") -> Written:
-        """Make ``rows`` the whole table. They may be computed from the table itself."""
-        return self._write(rows, replace=True, tag=tag)
+    def replace(self, rows: DataFrame, *, since: int = 0, tag: str = "") -> Written:
+        """Put ``rows`` in place of what ``read(since)`` returns. They may be computed from it."""
+        return self._write(rows, since=since, tag=tag)
 
     def write(self, rows: DataFrame, mode: str = "fail") -> Written:
         """Write in ``append``, ``replace`` or ``fail`` mode; every mode creates a missing table.
@@ -118,16 +133,17 @@ class Table:
             raise TableNotEmptyError(f"{self.path} already has rows (mode {mode!r})")
         return self.append(rows)
 
-    def _paths(self) -> list[str]:
+    def _paths(self, since: int = 0) -> list[str]:
         current = self.versions.current()
-        seeded = self._seed is not None and not any(version.replaces for version in current)
-        return ([self._seed] if seeded else []) + [version.path for version in current]
+        paths = [version.path for version in current if version.number >= since]
+        seeded = self._seed is not None and all(version.since > 0 for version in current)
+        return [self._seed, *paths] if seeded and since == 0 else paths
 
-    def _write(self, rows: DataFrame, *, replace: bool, tag: str) -> Written:
+    def _write(self, rows: DataFrame, *, since: int | None, tag: str) -> Written:
         if self.schema is not None:
             rows = rows.select(self.schema.fieldNames()).to(self.schema)
         if self._sort_by:
             rows = rows.sortWithinPartitions(*self._sort_by)
-        with self.versions.write(replace=replace, tag=tag) as path:
+        with self.versions.write(since=since, tag=tag) as path:
             rows.write.parquet(path)
         return Written(self.spark, rows.schema, path)

@@ -4,9 +4,10 @@ Overwriting a folder deletes the old rows before the new ones exist, and fails o
 new rows are computed from the old. So every write goes to a new numbered subfolder, and counts
 only once an empty ``.done`` file stands beside it::
 
-    000001-full/   000001-full.done     replaced everything before it
-    000002-add/    000002-add.done      added rows
-    000003-add/                         stopped midway; readers skip it
+    000001-full/    000001-full.done     replaced everything before it
+    000002-add/     000002-add.done      added rows
+    000003-from2/   000003-from2.done    replaced the versions from 2 on
+    000004-add/                          stopped midway; readers skip it
 
 Nothing is deleted: a reader that started earlier keeps its files. One job at a time may write.
 """
@@ -22,14 +23,18 @@ from pyspark.sql import SparkSession
 
 from chipledger.sources.storage import Folder, PathArgument
 
-_ENTRY = re.compile(r"(?P<number>\d+)-(?P<kind>full|add)(-(?P<tag>[\w-]+))?(?P<done>\.done)?", re.A)
+_ENTRY = re.compile(
+    r"(?P<number>\d+)-(?P<kind>full|add|from\d+)(-(?P<tag>[\w-]+))?(?P<done>\.done)?", re.ASCII
+)
+# Finds the version's number in the path of one of its files.
+VERSION_IN_PATH = r"/(\d{6,})-(?:full|add|from\d+)[\w-]*/[^/]+$"
 
 
 class Version(NamedTuple):
-    """One finished write. ``tag`` is whatever its writer wanted later runs to know."""
+    """One write. It supersedes the versions from ``since`` on; ``tag`` is its writer's note."""
 
     number: int
-    replaces: bool
+    since: int
     tag: str
     path: str
 
@@ -45,10 +50,11 @@ class Versions:
         return sorted(self._version(entry) for entry in self._entries() if entry["done"])
 
     def current(self) -> list[Version]:
-        """The writes that make up the content: the last replacement and everything after it."""
-        finished = self.finished()
-        start = max((at for at, version in enumerate(finished) if version.replaces), default=0)
-        return finished[start:]
+        """The finished writes that no later one has superseded."""
+        current: list[Version] = []
+        for version in self.finished():
+            current = [kept for kept in current if kept.number < version.since] + [version]
+        return current
 
     def latest_path(self) -> str:
         """The folder of the last finished write."""
@@ -65,10 +71,14 @@ class Versions:
         return [version.path for version in sorted(written - {*current}) if version.number < newest]
 
     @contextmanager
-    def write(self, *, replace: bool = True, tag: str = "") -> Iterator[str]:
-        """Give the path to write the next version to; it counts if the block ends cleanly."""
+    def write(self, *, since: int | None = 0, tag: str = "") -> Iterator[str]:
+        """Give the path to write the next version to; it counts if the block ends cleanly.
+
+        It replaces the versions from ``since`` on: by default all, and with ``None`` none.
+        """
         number = 1 + max((int(entry["number"]) for entry in self._entries()), default=0)
-        name = f"{number:06d}-{'full' if replace else 'add'}" + (f"-{tag}" if tag else "")
+        kind = {0: "full", None: "add"}.get(since, f"from{since}")
+        name = f"{number:06d}-{kind}" + (f"-{tag}" if tag else "")
         if not _ENTRY.fullmatch(f"{name}.done"):
             raise ValueError(f"a tag may hold only ASCII letters, digits, '_' and '-': {tag!r}")
         yield self._folder.child(name)
@@ -86,5 +96,7 @@ class Versions:
         return list(entries.values())
 
     def _version(self, entry: re.Match[str]) -> Version:
+        number, kind = int(entry["number"]), entry["kind"]
+        since = int({"full": 0, "add": number}.get(kind, kind.removeprefix("from")))
         path = self._folder.child(entry.string.removesuffix(".done"))
-        return Version(int(entry["number"]), entry["kind"] == "full", entry["tag"] or "", path)
+        return Version(number, since, entry["tag"] or "", path)

@@ -22,7 +22,7 @@ from chipledger.operators.joins import keep_last, lookup
 from chipledger.plans.details import open_backlog
 from chipledger.plans.names import register_names
 from chipledger.plans.quarantine import set_aside
-from chipledger.plans.results import append_new_results, prepare_load, wanted_runs
+from chipledger.plans.results import append_new_results, frozen_watermarks, prepare_load
 from chipledger.schemas import INT, LONG, TEXT, struct
 from chipledger.session import side_by_side
 from chipledger.sources.scratch import materialize
@@ -50,11 +50,11 @@ def stream_results(warehouse: Warehouse, inbox: Inbox, as_of: Moment) -> Streami
     All pages of one search must arrive together. The cutoffs are fixed when the stream first
     starts and never move, so no run is lost for arriving after a newer one.
     """
-    watermarks = prepare_load(warehouse, warehouse.progress("stream_results"), as_of)
+    watermarks = frozen_watermarks(warehouse, warehouse.progress("stream_results"), as_of)
 
     def write_batch(pages: DataFrame, _number: int) -> None:
         parsed = materialize(parse_search_pages(pages))
-        append_new_results(warehouse, wanted_runs(warehouse, parsed, watermarks))
+        append_new_results(warehouse, prepare_load(warehouse, parsed, watermarks))
 
     pages = inbox.read(warehouse.spark, schemas.SEARCH_PAGES)
     return start("stream_results", pages, inbox, warehouse, write_batch)
@@ -75,11 +75,6 @@ def stream_model_names(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
     return start("stream_model_names", pages, inbox, warehouse, write_batch)
 
 
-def detail_sources(warehouse: Warehouse) -> Table:
-    """The pages that :func:`stream_details` has taken rows from, per processor."""
-    return warehouse.table("detail_sources", _DETAIL_SOURCES)
-
-
 def stream_details(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
     """Fill the details backlog from arriving detail pages.
 
@@ -87,7 +82,7 @@ def stream_details(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
     row that an older one added. An older fetch that arrives late changes nothing.
     """
     backlog = warehouse.progress("stream_details").freeze("backlog", lambda: open_backlog(warehouse))
-    sources = detail_sources(warehouse)
+    sources = warehouse.table("detail_sources", _DETAIL_SOURCES)
 
     def newer_rows(parsed: DataFrame) -> DataFrame:
         used = sources.read().groupBy(MODELS.id).agg(F.max("page_id").alias("used_page_id"))

@@ -13,13 +13,17 @@ from chipledger.sources.tables import Table
 def upsert(table: Table, changes: DataFrame, keys: Sequence[str]) -> None:
     """Put materialized ``changes``, one row per key, in place of the stored rows with those keys.
 
-    Null keys match. Writing the same changes twice gives the same table. The table is rewritten
-    only if a stored row has to go; otherwise the changes are appended.
+    Null keys match. Writing the same changes twice gives the same table. Versions older than the
+    first one with a changed key are not rewritten.
     """
-    stored = table.read()
     changed = changes.select(*keys)
-    if lookup(stored.select(*keys), changed, keys, "left_semi", match_nulls=True).isEmpty():
+
+    def join_changed(rows: DataFrame, how: str) -> DataFrame:
+        return lookup(rows, changed, keys, how, match_nulls=True)
+
+    since = table.earliest_version(lambda rows: join_changed(rows, "left_semi"))
+    if since is None:
         table.append(changes)
     else:
-        kept = lookup(stored, changed, keys, "left_anti", match_nulls=True)
-        table.replace(kept.unionByName(changes.select(stored.columns)))
+        kept = join_changed(table.read(since), "left_anti")
+        table.replace(kept.unionByName(changes.select(kept.columns)), since=since)
