@@ -7,6 +7,7 @@ parsers reject them; ``html.parser`` copes, but is five times slower than one re
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterable
 from html import unescape
 from xml.etree.ElementTree import Element, TreeBuilder
@@ -40,14 +41,15 @@ class _Tags(dict):
             tag = _LEAF, COMMENT, {}
         elif named[1]:
             tag = _END, named[2].lower(), {}
+        elif named[2].lower() in ("script", "style"):
+            tag = _LEAF, named[2].lower(), {"class": []}
         else:
             name = named[2].lower()
             found = _ATTRIBUTE.findall(markup, named.end())
             attributes = {key.lower(): unescape("".join(value)) for key, *value in found}
             attributes["class"] = attributes.get("class", "").split()
             closes_itself = markup.endswith("/>") and not (found and found[-1][3].endswith("/"))
-            is_leaf = closes_itself or name in VOID_TAGS or name in ("script", "style")
-            tag = _LEAF if is_leaf else _START, name, attributes
+            tag = _LEAF if closes_itself or name in VOID_TAGS else _START, name, attributes
         if len(self) >= 4096:
             self.clear()
         if len(markup) <= 256:
@@ -66,19 +68,23 @@ def parse(html: str) -> Element:
     """
     builder = TreeBuilder()
     start, end, data = builder.start, builder.end, builder.data
-    open_tags = ["#page"]
+    open_tags, open_count = ["#page"], defaultdict(int)
     start("#page", {})
     pieces = _MARKUP.split(html)
     for (kind, name, attributes), tail in zip(map(_TAGS.__getitem__, pieces[1::2]), pieces[2::2]):
         if kind == _START:
             start(name, attributes)
             open_tags.append(name)
+            open_count[name] += 1
         elif kind == _LEAF:
             start(name, attributes)
             end(name)
-        elif name == open_tags[-1] or name in open_tags:
-            while end(open_tags.pop()).tag != name:
-                pass
+        elif open_count[name]:
+            closed = None
+            while closed != name:
+                closed = open_tags.pop()
+                open_count[closed] -= 1
+                end(closed)
         if tail:
             data(unescape(tail) if "&" in tail else tail)
     while open_tags:

@@ -43,13 +43,14 @@ class CodenameModel:
     def fit(cls, train: DataFrame) -> CodenameModel:
         """Learn from rows of :func:`describe_models` that have a ``known_codename``."""
         votes = F.col("count")
+        commonest = F.min(F.struct(-votes, "known_codename")).known_codename
         rules = (
             train.select(F.explode(_clues()).alias("clue"), "known_codename")
             .groupBy("clue", "known_codename")
             .count()
             .groupBy("clue")
             .agg(
-                F.min(F.struct(-votes, "known_codename")).known_codename.alias("predicted_codename"),
+                commonest.alias("predicted_codename"),
                 (F.max(votes) / (F.sum(votes) + _DOUBT)).alias("confidence"),
             )
         )

@@ -11,12 +11,13 @@ import logging
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chipledger.operators.numbering import number_rows
 from chipledger.operators.statistics import MODEL, MULTI, SINGLE
-from chipledger.sources.scratch import scratch_scope
+from chipledger.sources.scratch import materialize, scratch_scope
+from chipledger.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
@@ -31,6 +32,15 @@ class Centre(NamedTuple):
     log_multi: float
 
 
+def performance_tiers(results: DataFrame, centres_table: Table, tiers: int = 5) -> DataFrame:
+    """Each processor's point and tier. The tiers' centres replace the rows of ``centres_table``."""
+    assigned, centres = assign_tiers(materialize(model_points(results)), tiers)
+    rows = [(tier, *centre) for tier, centre in enumerate(centres, start=1)]
+    columns = "tier int, log_single double, log_multi double"
+    centres_table.replace(results.sparkSession.createDataFrame(rows, columns))
+    return assigned
+
+
 def model_points(results: DataFrame) -> DataFrame:
     """Per processor, the means of the logs of both scores, over runs where both are positive."""
     return (
@@ -71,12 +81,6 @@ def assign_tiers(
     return points.withColumn("tier", tier), [means[index] for index in order]
 
 
-def centres_table(spark: SparkSession, centres: Sequence[Centre]) -> DataFrame:
-    """The centres as rows of ``tier``, ``log_single`` and ``log_multi``."""
-    rows = [(tier, *centre) for tier, centre in enumerate(centres, start=1)]
-    return spark.createDataFrame(rows, "tier int, log_single double, log_multi double")
-
-
 @scratch_scope()
 def _band_centres(points: DataFrame, count: int, bands: int) -> list[Centre]:
     placed = number_rows(points, ["log_multi", MODEL], "place", start=0)

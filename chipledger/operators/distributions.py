@@ -112,8 +112,9 @@ def sigma_clipped_means(results: DataFrame, sigmas: float = 3, max_passes: int =
         .withColumn("gap", squared_gap)
     )
     for number in range(1, max_passes + 1):
+        removed_in = F.when(is_far, number).otherwise(F.col("removed_in"))
         histogram = (
-            histogram.withColumn("removed_in", F.when(is_far, number).otherwise(F.col("removed_in")))
+            histogram.withColumn("removed_in", removed_in)
             .withColumn("kept", kept_after)
             .withColumn("gap", squared_gap)
         )

@@ -32,11 +32,8 @@ def page_range(
     last = F.least(total_pages, F.lit(min(limits))) if limits else total_pages
 
     # A page count is scraped text and may be absurd, so long ranges are dealt out in blocks.
-    blocks = (
-        work.withColumn("_last", last.cast("bigint"))
-        .where(first <= F.col("_last"))
-        .withColumn("_from", F.explode(F.sequence(first, "_last", F.lit(_PAGES_PER_BLOCK))))
-    )
+    starts = F.when(first <= F.col("_last"), F.sequence(first, "_last", F.lit(_PAGES_PER_BLOCK)))
+    blocks = work.withColumn("_last", last.cast("bigint")).withColumn("_from", F.explode(starts))
     if not limits or min(limits) > _PAGES_PER_BLOCK:
         blocks = blocks.repartition(*work.columns, "_from")
     block = F.sequence("_from", F.least(F.col("_from") + _PAGES_PER_BLOCK - 1, "_last"))

@@ -63,7 +63,8 @@ def aggregate_with_trimmed_means(results: DataFrame, *measures: Column) -> DataF
         for order in (SINGLE_ORDER, MULTI_ORDER)
         for end in (F.min, F.max)
     ]
-    extremes = [F.struct(*(end[name].alias(name) for name in ("tag", SINGLE, MULTI))) for end in ends]
+    identity = "tag", SINGLE, MULTI
+    extremes = [F.struct(*(end[name].alias(name) for name in identity)) for end in ends]
     totals = {
         f"total_{score}": F.struct(
             F.sum(F.col(score).cast(EXACT)).alias("sum"), F.count(score).alias("count")

@@ -22,7 +22,7 @@ SUMMARY = struct(
 
 
 def merge_into_summary(summary: DataFrame, results: DataFrame) -> DataFrame:
-    """The summary after it has taken in ``results``; ``change_kind`` says what that did to a row."""
+    """The summary after taking in ``results``; ``change_kind`` says what that did to a row."""
     increment = results.groupBy(MODEL).agg(
         F.count("*").alias("data_count"),
         *(_moments(F.col(column)).alias(kind) for kind, column in SCORES.items()),

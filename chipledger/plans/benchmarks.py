@@ -26,7 +26,7 @@ def sync_benchmarks(warehouse: Warehouse, ranking_pages: DataFrame) -> int | Non
     """Replace the published scores with the newest sound crawl, and return that crawl's id.
 
     If no crawl is sound, the stored scores stay. The verdict on every crawl goes to the table
-    ``ranking_crawl_verdicts``, and the broken pages to the quarantine.
+    ``ranking_crawl_verdicts``, and the broken pages, with their crawl, to the quarantine.
     """
     parsed = materialize(parse_ranking_pages(ranking_pages))
     verdicts, _ = side_by_side(

@@ -39,7 +39,9 @@ def open_backlog(warehouse: Warehouse) -> DataFrame:
 
 
 @scratch_scope()
-def sync_details(warehouse: Warehouse, detail_pages: DataFrame, *, strict: bool = False) -> DataFrame:
+def sync_details(
+    warehouse: Warehouse, detail_pages: DataFrame, *, strict: bool = False
+) -> DataFrame:
     """Add a details row for each backlog processor whose page has come, and return those rows.
 
     Raises:

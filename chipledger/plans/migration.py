@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
+from typing import Any
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import Column
 
-from chipledger.sources.legacy import Source
+from chipledger.sources.legacy import FileSource, JdbcSource, Source
 from chipledger.sources.tables import Table
+from chipledger.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -24,6 +26,13 @@ class Migration:
     target: Table
     row_filter: Column | str | None = None
 
+    @classmethod
+    def from_settings(cls, warehouse: Warehouse, settings: Mapping[str, Any]) -> Migration:
+        """Build one from ``target``, ``row_filter``, and the source's ``jdbc`` or ``files``."""
+        is_jdbc = "jdbc" in settings
+        source = JdbcSource(**settings["jdbc"]) if is_jdbc else FileSource(**settings["files"])
+        return cls(source, warehouse.table(settings["target"]), settings.get("row_filter"))
+
 
 @dataclass(frozen=True)
 class Outcome:

@@ -56,5 +56,5 @@ def quarantine_broken_pages(
 
 
 def _faulty(*parsed: DataFrame) -> DataFrame:
-    pages = [each.select(QUARANTINE.fieldNames()) for each in parsed]
-    return reduce(DataFrame.union, pages).dropna(subset="reason")
+    faulty = (pages.dropna(subset="reason").to(QUARANTINE) for pages in parsed)
+    return reduce(DataFrame.union, faulty)

@@ -13,6 +13,7 @@ from chipledger.plans.details import sync_details
 from chipledger.plans.names import sync_model_names
 from chipledger.plans.publishing import publish_score_report
 from chipledger.plans.results import sync_results
+from chipledger.schemas import WAREHOUSE_TABLES
 from chipledger.sources.inputs import read_input
 from chipledger.sources.storage import PathArgument
 from chipledger.sources.warehouse import Warehouse
@@ -77,4 +78,5 @@ def refresh(
 def bootstrap(warehouse: Warehouse, pages_dir: PathArgument, as_of: Moment) -> None:
     """Build a warehouse from pages alone. All five tables exist afterwards, even if empty."""
     refresh(warehouse, pages_dir, as_of, BOOTSTRAP_JOBS)
-    warehouse.create_missing_tables()
+    for name in WAREHOUSE_TABLES:
+        warehouse.table(name).create()

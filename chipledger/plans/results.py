@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from chipledger.extraction.search import listed_runs, parse_search_pages
 from chipledger.functions.dates import Moment
 from chipledger.operators.batches import possible_copies
-from chipledger.operators.dimensions import MODELS, SYSTEMS, encode_keys
+from chipledger.operators.dimensions import MODELS, SYSTEMS, encode_keys, spell_out_keys
 from chipledger.operators.joins import distinct_except, lookup
 from chipledger.operators.watermarks import cut_at_watermark, model_watermarks, worklist
 from chipledger.plans.names import register_names
@@ -29,6 +29,12 @@ log = logging.getLogger(__name__)
 _DISTINCT = "distinct"
 
 
+def named_results(warehouse: Warehouse, rows: DataFrame | None = None) -> DataFrame:
+    """Result rows, by default all, with the names that the warehouse now has for their ids."""
+    rows = warehouse.results.read() if rows is None else rows
+    return spell_out_keys(rows, warehouse.model_names.read(), warehouse.system_names.read())
+
+
 def distinct_tag(warehouse: Warehouse) -> str:
     """The tag for a write to the results that cannot introduce a repeated row."""
     return _DISTINCT if warehouse.results.tags()[-1:] == [_DISTINCT] else ""
@@ -87,8 +93,13 @@ def load_scraped_results(
 
 
 def remaining_worklist(warehouse: Warehouse, as_of: Moment) -> DataFrame:
-    """The processors that :func:`sync_results` still has to load; all, unless it was stopped."""
-    return worklist(_watermarks(warehouse, as_of), warehouse.progress("sync_results").offset())
+    """The processors that :func:`sync_results` still has to load, and from when.
+
+    That is all of them, unless a load was stopped: then its offset and its cutoffs apply.
+    """
+    progress = warehouse.progress("sync_results")
+    frozen = progress.frozen("watermarks")
+    return worklist(_watermarks(warehouse, as_of) if frozen is None else frozen, progress.offset())
 
 
 @scratch_scope()

@@ -32,6 +32,6 @@ def read_score_summary(warehouse: Warehouse) -> DataFrame:
 
 
 def rebuild_monthly_summaries(warehouse: Warehouse) -> Written:
-    """Write ``monthly_score_summaries``, for :func:`~chipledger.operators.sketches.combine_months`."""
+    """Write ``monthly_score_summaries``, from which any range of months can be combined."""
     table = Table(warehouse.spark, warehouse.path(MONTHLY_SUMMARIES), sort_by=["upload_month"])
     return table.replace(monthly_summaries(warehouse.results.read()))

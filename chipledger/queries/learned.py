@@ -42,10 +42,8 @@ def predict_multi_core_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def performance_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each processor's tier among five, learned from the measured scores."""
-    points = materialize(tiers.model_points(read_input(spark, data_dir, "cpu_model_results")))
-    assigned, centres = tiers.assign_tiers(points)
-    Table(spark, scratch_folder(spark, "tier-centres")).replace(tiers.centres_table(spark, centres))
-    return assigned
+    centres = Table(spark, scratch_folder(spark, "tier-centres"))
+    return tiers.performance_tiers(read_input(spark, data_dir, "cpu_model_results"), centres)
 
 
 def predict_missing_codenames(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from chipledger.functions.dates import Moment
 from chipledger.operators.audits import model_coverage
 from chipledger.operators.details import details_overview
-from chipledger.operators.dimensions import SYSTEMS, encode_keys, spell_out_keys
+from chipledger.operators.dimensions import SYSTEMS, encode_keys
 from chipledger.plans import benchmarks, details, names, publishing, refresh, results
 from chipledger.queries.defaults import RUN_TIME
 from chipledger.schemas import RESULTS
@@ -65,7 +65,7 @@ def append_new_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that loading the scraped runs adds to the results, with their names."""
     warehouse = Warehouse.branch(spark, data_dir)
     added = results.append_new_results(warehouse, read_input(spark, data_dir, "scraped_results"))
-    return named_results(warehouse, added.read())
+    return results.named_results(warehouse, added.read())
 
 
 APPEND_NEW_RESULTS_SQL = f"""
@@ -98,7 +98,7 @@ def sync_results(spark: SparkSession, data_dir: str, as_of: Moment = RUN_TIME) -
     """The whole results table, with names, after loading the new runs on the search pages."""
     warehouse = Warehouse.branch(spark, data_dir)
     results.sync_results(warehouse, read_input(spark, data_dir, "search_pages"), as_of)
-    return named_results(warehouse, warehouse.results.read())
+    return results.named_results(warehouse)
 
 
 def sync_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,10 +137,5 @@ def bootstrap_warehouse(spark: SparkSession, data_dir: str, as_of: Moment = RUN_
     return model_coverage(*(table.read() for table in tables))
 
 
-def named_results(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
-    """Result rows with the names that the warehouse now has for their ids."""
-    return spell_out_keys(rows, warehouse.model_names.read(), warehouse.system_names.read())
-
-
 def _marking_new(stored: DataFrame, added: Written) -> DataFrame:
     return stored.withColumn("is_new", F.lit(False)).union(added.read().select("*", F.lit(True)))

@@ -147,7 +147,8 @@ def sigma_clipped_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SIGMA_CLIPPED_MEANS_SQL = """
 WITH RECURSIVE passes AS (
-    SELECT cpu_model_id, count(*) AS score_count, 0 AS pass, list(single_core_score::HUGEINT) AS kept
+    SELECT cpu_model_id, count(*) AS score_count, 0 AS pass,
+           list(single_core_score::HUGEINT) AS kept
     FROM cpu_model_results
     WHERE cpu_model_id IS NOT NULL AND single_core_score IS NOT NULL
     GROUP BY cpu_model_id
@@ -174,10 +175,10 @@ def refresh_stats_incrementally(
     results = read_input(spark, data_dir, "cpu_model_results")
     uploaded, start = F.col("uploaded"), timestamp_literal(since)
     warehouse = Warehouse.in_scratch(spark)
-    summaries.merge_increment(warehouse, results.where(uploaded.isNull() | (uploaded < start)), "base")
-    summaries.merge_increment(
-        warehouse, results.where(uploaded >= start), f"since-{as_datetime(since):%Y-%m-%d}"
-    )
+    older = results.where(uploaded.isNull() | (uploaded < start))
+    newer = results.where(uploaded >= start)
+    summaries.merge_increment(warehouse, older, "base")
+    summaries.merge_increment(warehouse, newer, f"since-{as_datetime(since):%Y-%m-%d}")
     return summaries.read_score_summary(warehouse)
 
 

@@ -15,8 +15,8 @@ from pyspark.sql.streaming import StreamingQuery
 from chipledger.extraction.search import SEARCH
 from chipledger.functions.dates import Moment
 from chipledger.operators.details import details_overview
+from chipledger.plans.results import named_results
 from chipledger.queries.defaults import RUN_TIME
-from chipledger.queries.loads import named_results
 from chipledger.schemas import RUNS
 from chipledger.sources.inputs import read_input
 from chipledger.sources.scratch import scratch_folder
@@ -31,7 +31,7 @@ def stream_results(spark: SparkSession, data_dir: str, as_of: Moment = RUN_TIME)
     """The whole results table, with names, after the search pages have streamed in."""
     stream = partial(pages.stream_results, as_of=as_of)
     warehouse = _replay(spark, data_dir, "search_pages", SEARCH, stream)
-    return named_results(warehouse, warehouse.results.read())
+    return named_results(warehouse)
 
 
 def stream_model_names(spark: SparkSession, data_dir: str) -> DataFrame:

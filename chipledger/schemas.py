@@ -129,7 +129,9 @@ DETAILS = struct(
     multi_core_score=LONG,
     **{record.column: record.stored_type for record in RECORDS},
 )
-QUARANTINE = struct(kind=TEXT, page_id=LONG, url=TEXT, reason=TEXT, fetched_at=TIME, html=TEXT)
+QUARANTINE = struct(
+    kind=TEXT, page_id=LONG, url=TEXT, reason=TEXT, crawl_id=LONG, fetched_at=TIME, html=TEXT
+)
 
 # A run is a result as the site lists it, with names in place of ids.
 RUNS = struct(cpu_result_id=LONG, system=TEXT, cpu_model=TEXT, **_MEASUREMENT)

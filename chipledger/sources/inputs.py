@@ -1,22 +1,25 @@
-"""A read-only folder of input tables, each stored as ``<name>.parquet``."""
+"""Reading the tables that a job or query needs as input."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chipledger import schemas
 from chipledger.sources.storage import PathArgument
-from chipledger.sources.tables import read_parquet
+from chipledger.sources.warehouse import Warehouse
 
 
-def input_path(data_dir: PathArgument, name: str) -> str:
-    """Where an input table lies; the path may be one file or a folder of files."""
-    return f"{str(data_dir).rstrip('/')}/{name}.parquet"
+def read_input(spark: SparkSession, data_dir: PathArgument, name: str) -> DataFrame:
+    """Read one of :data:`chipledger.schemas.TABLES` with its declared schema.
 
+    ``data_dir`` holds it as ``<name>.parquet``, a file or a folder, or is a warehouse.
 
-def read_input(spark: SparkSession, data_dir: PathArgument, name: str) -> DataFrame:
-    """Read one of :data:`chipledger.schemas.TABLES` with its declared schema."""
-    return read_parquet(spark, schemas.TABLES[name], input_path(data_dir, name))
+    Raises:
+        FileNotFoundError: If the table is missing. An input is never silently taken as empty.
+    """
+    table = Warehouse(spark, data_dir).table(name)
+    if not table.exists():
+        raise FileNotFoundError(f"no table {name} in {data_dir}")
+    return table.read()
 
 
 def read_inputs(spark: SparkSession, data_dir: PathArgument, *names: str) -> list[DataFrame]:

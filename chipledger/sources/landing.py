@@ -26,7 +26,7 @@ def land_pages(pages: DataFrame, kind: str, path: PathArgument) -> int:
     spark = pages.sparkSession
     folder = Folder(spark, path)
     folder.make()
-    root = folder.qualify(folder.path)
+    root = folder.uri
 
     def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if root.startswith("file:"):
@@ -54,7 +54,9 @@ def land_pages(pages: DataFrame, kind: str, path: PathArgument) -> int:
     )
 
 
-def read_landed_pages(spark: SparkSession, path: PathArgument, kind: str | None = None) -> DataFrame:
+def read_landed_pages(
+    spark: SparkSession, path: PathArgument, kind: str | None = None
+) -> DataFrame:
     """One row per file: ``kind``, ``page_id`` and ``crawl_id`` from its path, and its ``html``.
 
     With ``kind``, the files of other kinds are not opened.

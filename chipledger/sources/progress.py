@@ -17,6 +17,7 @@ from chipledger.sources.tables import Table
 log = logging.getLogger(__name__)
 
 _NOTE = re.compile(r"\d+\.json")
+_FROZEN = "frozen"
 
 
 class Progress:
@@ -63,12 +64,17 @@ class Progress:
         This is for inputs derived from tables that the job itself changes: computed again after
         a restart, they would describe the half-loaded tables.
         """
-        table = Table(self._spark, self._folder.child(name))
-        frozen = self.load().get("frozen", [])
-        if name not in frozen:
-            table.replace(compute())
-            self.save(frozen=[*frozen, name])
-        return table.read()
+        rows = self.frozen(name)
+        if rows is None:
+            rows = Table(self._spark, self._folder.child(name)).replace(compute()).read()
+            self.save(**{name: _FROZEN})
+        return rows
+
+    def frozen(self, name: str) -> DataFrame | None:
+        """The input that :meth:`freeze` has stored under that name, if any."""
+        if self.load().get(name) != _FROZEN:
+            return None
+        return Table(self._spark, self._folder.child(name)).read()
 
     def _add_note(self, values: dict[str, Any]) -> None:
         self._folder.create(self._note_name(self._last_number() + 1), json.dumps(values))

@@ -8,7 +8,6 @@ optimizer the frame's real size.
 from __future__ import annotations
 
 import functools
-import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -17,6 +16,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chipledger.session import on_one_machine
 from chipledger.sources.storage import Folder, OwnFolder
 
 _made_in_scope: ContextVar[list[OwnFolder] | None] = ContextVar("made_in_scope", default=None)
@@ -27,7 +27,7 @@ def scratch_root(spark: SparkSession) -> str:
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if shared:
         return shared
-    if re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+    if on_one_machine(spark):
         return _single_machine_root()
     raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
 

@@ -4,17 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chipledger.operators.numbering import number_rows
 from chipledger.schemas import TEXT, struct
 
 # Standard CSV that keeps every character of a value. Spark's defaults trim white space, escape
-# with backslashes, and guess the line ending from the first one they meet, even inside a value.
+# with backslashes, lose NULs near quotes, and guess the line ending, even from inside a value.
 CSV_OPTIONS = {
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "multiLine": True,
     "ignoreLeadingWhiteSpace": False,
@@ -62,7 +63,7 @@ def _scan(spark: SparkSession, path: str, columns: Sequence[str] | None) -> Data
     return spark.read.options(**CSV_OPTIONS).csv(path, schema, header=columns is None)
 
 
-def _filled(names: Sequence[str]) -> list:
+def _filled(names: Sequence[str]) -> list[Column]:
     return [F.coalesce(_quoted(name), F.lit("")).alias(name) for name in names]
 
 

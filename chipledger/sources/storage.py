@@ -24,9 +24,14 @@ class Folder:
         """The path of an entry of this folder."""
         return f"{self.path}/{name}"
 
-    def qualify(self, path: str) -> str:
-        """A path on this folder's file system, made absolute and given its scheme."""
-        return self._files.makeQualified(self._hadoop_path(path)).toString()
+    @property
+    def uri(self) -> str:
+        """The folder's path, made absolute and given its scheme."""
+        return self._files.makeQualified(self._hadoop_path(self.path)).toString()
+
+    def has(self, name: str) -> bool:
+        """Whether the folder has an entry of that name."""
+        return self._files.exists(self._hadoop_path(self.child(name)))
 
     def make(self) -> None:
         """Create the folder if it is missing."""

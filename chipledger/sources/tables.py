@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,7 +65,7 @@ class Table:
         path: PathArgument,
         schema: StructType | None = None,
         *,
-        seed: str | None = None,
+        seed: Sequence[str] = (),
         sort_by: Sequence[str] = (),
     ) -> None:
         self.spark = spark
@@ -75,9 +75,16 @@ class Table:
         self._seed = seed
         self._sort_by = sort_by
 
+    def paths(self, since: int = 0) -> list[str]:
+        """The Parquet files and folders behind :meth:`read`, for readers outside this library."""
+        current = self.versions.current()
+        seeded = since == 0 and all(version.since > 0 for version in current)
+        written = [version.path for version in current if version.number >= since]
+        return [*self._seed, *written] if seeded else written
+
     def exists(self) -> bool:
         """Whether the table was ever seeded or written, even without rows."""
-        return bool(self._paths())
+        return bool(self.paths())
 
     def create(self) -> None:
         """Write the table without rows, under its declared schema, unless it exists."""
@@ -92,7 +99,7 @@ class Table:
         Args:
             since: Read only the versions from this number on. The seed is version 0.
         """
-        if paths := self._paths(since):
+        if paths := self.paths(since):
             return read_parquet(self.spark, self.schema, *paths)
         if self.schema is None:
             raise FileNotFoundError(f"no table at {self.path}")
@@ -105,9 +112,15 @@ class Table:
         """
         if not self.exists():
             return None
+        written = self.paths(since=1)
+        seed = [path for path in self.paths() if path not in written]
         number = first_match(F.col("_metadata.file_path"), VERSION_IN_PATH).cast("int")
-        rows = self.read().withColumn("_version", F.zeroifnull(number))
-        return affected(rows).agg(F.min("_version")).first()[0]
+        parts = [
+            read_parquet(self.spark, self.schema, *paths).withColumn("_version", version)
+            for paths, version in ((seed, F.lit(0)), (written, number))
+            if paths
+        ]
+        return affected(reduce(DataFrame.union, parts)).agg(F.min("_version")).first()[0]
 
     def tags(self) -> list[str]:
         """The tag of every finished write, oldest first; empty text for an untagged one."""
@@ -133,12 +146,6 @@ class Table:
             raise TableNotEmptyError(f"{self.path} already has rows (mode {mode!r})")
         return self.append(rows)
 
-    def _paths(self, since: int = 0) -> list[str]:
-        current = self.versions.current()
-        paths = [version.path for version in current if version.number >= since]
-        seeded = self._seed is not None and all(version.since > 0 for version in current)
-        return [self._seed, *paths] if seeded and since == 0 else paths
-
     def _write(self, rows: DataFrame, *, since: int | None, tag: str) -> Written:
         if self.schema is not None:
             rows = rows.select(self.schema.fieldNames()).to(self.schema)

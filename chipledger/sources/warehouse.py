@@ -9,24 +9,28 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from chipledger import schemas
-from chipledger.sources.inputs import input_path
 from chipledger.sources.progress import Progress
 from chipledger.sources.scratch import scratch_folder
 from chipledger.sources.storage import Folder, PathArgument
 from chipledger.sources.tables import Table
 
+# Where a branch notes the files that its tables started from.
 _SEEDS = "seeds.json"
+# Loads and repairs filter the results by upload time.
+_SORT_ORDERS = {"cpu_model_results": ["uploaded"]}
 
 
 class Warehouse:
-    """The tables under one root folder. Opening it writes nothing; missing tables read as empty."""
+    """The tables under one root folder. Opening it writes nothing; missing tables read as empty.
+
+    A table's writes go to ``<root>/<name>``. Plain Parquet at ``<root>/<name>.parquet`` counts as
+    its first rows, so a folder of existing tables is a warehouse as it stands.
+    """
 
     def __init__(self, spark: SparkSession, root: PathArgument) -> None:
         self.spark = spark
         self._folder = Folder(spark, root)
         self.root = self._folder.path
-        seeded = _SEEDS in self._folder.names()
-        self._seeds: dict[str, str] = json.loads(self._folder.read_text(_SEEDS)) if seeded else {}
 
     @classmethod
     def in_scratch(cls, spark: SparkSession) -> Warehouse:
@@ -35,31 +39,27 @@ class Warehouse:
 
     @classmethod
     def branch(
-        cls, spark: SparkSession, data_dir: PathArgument, root: PathArgument | None = None
+        cls, spark: SparkSession, source: PathArgument, root: PathArgument | None = None
     ) -> Warehouse:
-        """Start a warehouse from the tables in ``data_dir``, without copying or changing them.
+        """A working copy of the five tables at ``source``, made without copying a row.
 
-        All writes go to ``root``, a new scratch folder unless given. The source files must stay
-        where they are for as long as the warehouse is used.
+        All writes go to ``root``, a new scratch folder unless given. The source's current files
+        must stay where they are for as long as the branch is used.
         """
-        source = Folder(spark, data_dir)
-        present = {source.child(name) for name in source.names()}
-        if not present:
-            raise FileNotFoundError(f"no tables in {source.path}")
-        paths = {name: input_path(data_dir, name) for name in schemas.WAREHOUSE_TABLES}
+        origin = cls(spark, Folder(spark, source).uri)
+        if not origin._folder.names():
+            raise FileNotFoundError(f"no tables in {origin.root}")
         target = Folder(spark, root or scratch_folder(spark, "warehouse"))
         if target.names():
             raise FileExistsError(f"{target.path} is not empty")
-        seeds = {name: source.qualify(path) for name, path in paths.items() if path in present}
+        seeds = {name: origin.table(name).paths() for name in schemas.WAREHOUSE_TABLES}
         target.create(_SEEDS, json.dumps(seeds))
         return cls(spark, target.path)
 
     @cached_property
     def results(self) -> Table:
-        """One row per uploaded run. Files are sorted by upload time, which loads filter on."""
-        name = "cpu_model_results"
-        seed = self._seeds.get(name)
-        return Table(self.spark, self.path(name), schemas.RESULTS, seed=seed, sort_by=["uploaded"])
+        """One row per uploaded run."""
+        return self.table("cpu_model_results")
 
     @cached_property
     def model_names(self) -> Table:
@@ -87,9 +87,16 @@ class Warehouse:
         return self.table("quarantined_pages", schemas.QUARANTINE)
 
     def table(self, name: str, schema: StructType | None = None) -> Table:
-        """Any table of the warehouse by name, such as a summary or a job's findings."""
-        schema = schema or schemas.WAREHOUSE_TABLES.get(name)
-        return Table(self.spark, self.path(name), schema, seed=self._seeds.get(name))
+        """Any table by name, such as a summary or a job's findings."""
+        plain = f"{name}.parquet"
+        seed = [self.path(plain)] if self._folder.has(plain) else self._seeds.get(name, [])
+        return Table(
+            self.spark,
+            self.path(name),
+            schema or schemas.TABLES.get(name),
+            seed=seed,
+            sort_by=_SORT_ORDERS.get(name, []),
+        )
 
     def progress(self, job: str) -> Progress:
         """The saved progress of a job."""
@@ -99,7 +106,6 @@ class Warehouse:
         """A path under the root."""
         return self._folder.child(name)
 
-    def create_missing_tables(self) -> None:
-        """Write each of the five tables that does not exist yet, without rows."""
-        for name in schemas.WAREHOUSE_TABLES:
-            self.table(name).create()
+    @cached_property
+    def _seeds(self) -> dict[str, list[str]]:
+        return json.loads(self._folder.read_text(_SEEDS)) if self._folder.has(_SEEDS) else {}

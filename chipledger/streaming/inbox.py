@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from chipledger.session import on_one_machine
 from chipledger.sources.scratch import scratch_scope
 from chipledger.sources.storage import Folder, PathArgument
 from chipledger.sources.warehouse import Warehouse
@@ -99,9 +100,13 @@ def start(
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """A query copies the session's settings when it starts. Those the user has made stay."""
-    unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
+    defaults = dict(_STATE_SETTINGS)
+    if on_one_machine(spark):
+        # Every partition opens a state store, and those are never merged as small shuffles are.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, _STATE_SETTINGS[key])
+        spark.conf.set(key, defaults[key])
     try:
         yield
     finally:

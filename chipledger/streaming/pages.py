@@ -18,7 +18,7 @@ from chipledger.extraction.search import parse_search_pages
 from chipledger.functions.dates import Moment
 from chipledger.operators.details import backlog_pages, details_from_pages
 from chipledger.operators.dimensions import MODELS
-from chipledger.operators.joins import keep_last, lookup
+from chipledger.operators.joins import keep_last
 from chipledger.plans.details import open_backlog
 from chipledger.plans.names import register_names
 from chipledger.plans.quarantine import set_aside
@@ -81,7 +81,8 @@ def stream_details(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
     The backlog is fixed when the stream first starts, so that a newer fetch can still replace the
     row that an older one added. An older fetch that arrives late changes nothing.
     """
-    backlog = warehouse.progress("stream_details").freeze("backlog", lambda: open_backlog(warehouse))
+    progress = warehouse.progress("stream_details")
+    backlog = progress.freeze("backlog", lambda: open_backlog(warehouse))
     sources = warehouse.table("detail_sources", _DETAIL_SOURCES)
 
     def newer_rows(parsed: DataFrame) -> DataFrame:

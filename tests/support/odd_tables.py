@@ -38,7 +38,7 @@ def odd_tables() -> dict[str, list]:
     results += draw.choices(results, k=40) + [{}] * 3
     results += [{"cpu_model_id": 20, "cpu_result_id": 900, "single_core_score": 5}] * 4
     results += [{"cpu_model_id": 21, "cpu_result_id": 900}, {"cpu_model_id": 22}]
-    results += [{"cpu_model_id": 23, "cpu_result_id": 901}, {"cpu_model_id": 24, "cpu_result_id": 902}]
+    results += [{"cpu_model_id": 22 + step, "cpu_result_id": 900 + step} for step in (1, 2)]
     results += [{"cpu_model_id": 30, "uploaded": time, "single_core_score": 9} for time in TIMES]
     results.append((500, "3200 MHz", 8, datetime(2025, 12, 5), "Linux", 2100, 11500, 9, 12))
     return {
@@ -148,7 +148,7 @@ def _scraped_details() -> list[dict]:
             "upload_date": dates[index % len(dates)],
             "views": numbers[index % len(numbers)],
             "memory_info": record,
-            "single_core_benchmarks": '{"HDR": {"score": "1,2"}, "Clang": {}, "New": {"score": "1"}}',
+            "single_core_benchmarks": '{"HDR": {"score": "1,2"}, "Clang": {}, "New": {}}',
         }
         for index, record in enumerate(records)
     ]
@@ -208,7 +208,8 @@ def _detail_pages() -> list[dict]:
         [("Codename", "Old"), ("Codename", "New &amp; Hot"), ("Heading",)],
         [],
     )
-    workloads = ([("HDR", "1"), ("HDR", "N/A"), ("Novel", "<b>3</b>"), ("Heading",)], [("Clang", "4")])
+    single = [("HDR", "1"), ("HDR", "N/A"), ("Novel", "<b>3</b>"), ("Heading",)]
+    workloads = single, [("Clang", "4")]
     facts = [("Views ", "1"), ("Views", "12.5"), ("Upload Date", "2024-09-08")]
     pages = [
         (900, detail()),

@@ -139,7 +139,8 @@ def _run(entry):
     links = [a for a in entry.all("a") if a.attributes.get("href", "").startswith("/v6/cpu/")]
     result_id = integer(links[0].attributes["href"].rpartition("/")[2]) if links else None
     model = stripped(entry.one("span.list-col-model"))
-    name, clock, cores = [*filter(None, map(str.strip, (model or "").splitlines())), *[None] * 3][:3]
+    lines = filter(None, map(str.strip, (model or "").splitlines()))
+    name, clock, cores = (next(lines, None) for _ in range(3))
     date_text = (value("list-col-subtitle", "Uploaded") or "").partition("\n")[0].strip()
     has_cores = "core" in (cores or "")
     return {

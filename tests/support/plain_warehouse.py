@@ -22,9 +22,13 @@ class PlainWarehouse(dict):
     def __init__(self, data_dir):
         super().__init__({name: read_rows(data_dir, name) for name in schemas.TABLES})
 
+    def read(self, kind):
+        """Each page of a kind, in the order fetched, followed by its fault and content."""
+        pages = sorted(self[f"{kind}_pages"], key=lambda page: page["page_id"])
+        return [(page, *getattr(plain_pages, f"{kind}_page")(page["html"])) for page in pages]
+
     def entries(self):
-        pages = self["search_pages"]
-        return [{**page, **run} for page in pages for run in plain_pages.search_page(page["html"])[1]]
+        return [{**page, **run} for page, _, runs in self.read("search") for run in runs]
 
     def page_counts(self):
         firsts = [p for p in self["search_pages"] if p["page"] == 1 and p["html"] is not None]
@@ -55,17 +59,19 @@ class PlainWarehouse(dict):
         return entries
 
     def sightings(self):
-        found = [("latest", p, plain_pages.latest_page(p["html"])) for p in self["latest_pages"]]
-        found += [("ranking", p, plain_pages.ranking_page(p["html"])) for p in self["ranking_pages"]]
-        return [(kind, page["fetched_at"], name) for kind, page, read in found for name in read[-1]]
+        return [
+            (kind, page["fetched_at"], name)
+            for kind in ("latest", "ranking")
+            for page, *_, names in self.read(kind)
+            for name in names
+        ]
 
     def ranking_rows(self):
-        pages = sorted(self["ranking_pages"], key=lambda page: page["page_id"])
-        return [{**page, **row} for page in pages for row in plain_pages.ranking_page(page["html"])[1]]
+        return [{**page, **row} for page, _, rows, _ in self.read("ranking") for row in rows]
 
     def sound_crawls(self):
         """Per sound crawl, in order: its benchmark rows by name."""
-        faults = [(p["crawl_id"], plain_pages.ranking_page(p["html"])[0]) for p in self["ranking_pages"]]
+        faults = [(page["crawl_id"], fault) for page, fault, *_ in self.read("ranking")]
         broken = {crawl for crawl, fault in faults if fault in ("no_html", "bad_score")}
         crawls = {}
         for row in self.ranking_rows():
@@ -77,8 +83,7 @@ class PlainWarehouse(dict):
         }
 
     def sound_details(self):
-        read = [(page, plain_pages.detail_page(page["html"])[1]) for page in self["detail_pages"]]
-        return [{**page, **content} for page, content in read if content]
+        return [{**page, **content} for page, _, content in self.read("detail") if content]
 
     def register(self, column, names):
         """Add the unseen names, and return the id of every name."""
@@ -110,8 +115,7 @@ class PlainWarehouse(dict):
         described = {None} | {row["cpu_model_id"] for row in self["cpu_model_details"]}
         runs = [(row["cpu_result_id"], row["cpu_model_id"]) for row in self["cpu_model_results"]]
         newest = {model: run for run, model in sorted(runs, key=nulls_first)}
-        pages = sorted(self.sound_details(), key=lambda page: page["page_id"])
-        by_run = {page["cpu_result_id"]: page for page in pages}
+        by_run = {page["cpu_result_id"]: page for page in self.sound_details()}
         added = [
             nested({**by_run[run], "cpu_model_id": model})
             for model, run in newest.items()

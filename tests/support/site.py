@@ -47,7 +47,7 @@ def entry(
 
 
 def listing(*entries: str, labels=(), side_bar: str = "") -> str:
-    links = "".join(f'<li class="page-item"><a class="page-link">{text}</a></li>' for text in labels)
+    links = "".join(map('<li class="page-item"><a class="page-link">{}</a></li>'.format, labels))
     return (
         f'<!DOCTYPE html><body><div class="row"><div class="col-12 col-lg-9"><div>Runs<br></div>'
         f'<div>{DECOYS}{"".join(entries)}</div></div><div class="col-12 col-lg-3">{side_bar}</div>'

@@ -100,7 +100,9 @@ def test_details_to_json(spark, data_dir, plain):
         return {key: without_nulls(inner) for key, inner in value.items() if inner is not None}
 
     def text_count(value):
-        return sum(map(text_count, value.values())) if isinstance(value, dict) else value is not None
+        if isinstance(value, dict):
+            return sum(map(text_count, value.values()))
+        return int(value is not None)
 
     found = rows_of(details.details_to_json(spark, data_dir))
     expected = [{**row, "value_count": 0} for row in plain["cpu_model_details"]]
@@ -170,7 +172,7 @@ def test_bootstrap_warehouse(spark, data_dir, plain):
     plain.sync_benchmarks()
     plain.sync_results()
     described = {row["cpu_model_id"] for row in plain.sync_details()}
-    published = {row["cpu_model"]: row["single_core_score"] for row in plain["cpu_model_benchmarks"]}
+    published = {r["cpu_model"]: r["single_core_score"] for r in plain["cpu_model_benchmarks"]}
     expected = []
     for model in plain["cpu_model_names"]:
         runs = [r for r in plain["cpu_model_results"] if r["cpu_model_id"] == model["cpu_model_id"]]

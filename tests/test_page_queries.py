@@ -7,7 +7,6 @@ from urllib.parse import quote_plus
 import pytest
 
 from chipledger.queries import pages, worklists
-from tests.support import plain_pages
 from tests.support.frames import assert_same_rows
 from tests.support.plain_warehouse import PlainWarehouse, search
 
@@ -71,19 +70,19 @@ def test_discover_model_names(spark, data_dir, plain):
 
 
 def test_quarantine_broken_pages(spark, data_dir, plain):
-    judged = [
-        {**page, "kind": kind, "reason": getattr(plain_pages, f"{kind}_page")(page["html"])[0]}
+    expected = [
+        {**page, "kind": kind, "reason": fault}
         for kind in ("search", "latest", "ranking", "detail")
-        for page in plain[f"{kind}_pages"]
+        for page, fault, *_ in plain.read(kind)
+        if fault
     ]
-    expected = [page for page in judged if page["reason"]]
     assert_same_rows(pages.quarantine_broken_pages(spark, data_dir), expected)
 
 
 def test_ranking_crawl_verdicts(spark, data_dir, plain):
     faults = {}
-    for page in plain["ranking_pages"]:
-        faults.setdefault(page["crawl_id"], []).append(plain_pages.ranking_page(page["html"])[0])
+    for page, fault, *_ in plain.read("ranking"):
+        faults.setdefault(page["crawl_id"], []).append(fault)
     rows = Counter(row["crawl_id"] for row in plain.ranking_rows())
     expected = [
         {
@@ -130,11 +129,10 @@ def test_refetch_missing_pages(spark, data_dir, plain):
     totals = {search(found): found["total_pages"] for found in plain.page_counts()}
     reach, faults = {}, {}
     for kind in ("search", "latest"):
-        for page in plain[f"{kind}_pages"]:
+        for page, fault, _ in plain.read(kind):
             key = kind, page["crawl_id"], page.get("search_term")
             last = 100 if kind == "latest" else min(page["page"], totals.get(search(page), 1))
             reach[key] = max(last, reach.get(key, 0))
-            fault = getattr(plain_pages, f"{kind}_page")(page["html"])[0]
             faults.setdefault((*key, page["page"]), []).append(fault)
     wanted = [(*key, page) for key, last in reach.items() for page in range(1, last + 1)]
     columns = "kind", "crawl_id", "search_term", "page"
