@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from chipledger import queries
 from chipledger.functions.dates import as_datetime
 from chipledger.plans import details, migration, publishing, quarantine, refresh, repairs, results
+from chipledger.schemas import WAREHOUSE_TABLES
 from chipledger.session import build_session
 from chipledger.sources.inputs import read_input
 from chipledger.sources.scratch import scratch_scope
@@ -89,6 +90,12 @@ def _check_pages(warehouse: Warehouse, args: Namespace) -> None:
     quarantine.quarantine_broken_pages(warehouse, strict=args.strict, **fetched)
 
 
+def _backfill(warehouse: Warehouse, args: Namespace) -> None:
+    """Load all runs on the search pages, without cutoffs."""
+    fetched = read_input(warehouse.spark, args.inputs, "search_pages")
+    print(f"added {results.backfill_results(warehouse, fetched).row_count} results")
+
+
 def _load_results(warehouse: Warehouse, args: Namespace) -> None:
     """Append the runs of the table scraped_results that are not stored yet."""
     scraped = read_input(warehouse.spark, args.inputs, "scraped_results")
@@ -107,6 +114,12 @@ def _dedup(warehouse: Warehouse, _args: Namespace) -> None:
     print(f"removed {results.dedup_results(warehouse)} results")
 
 
+def _compact(warehouse: Warehouse, args: Namespace) -> None:
+    """Merge the small files that many loads leave behind."""
+    for name in args.table or WAREHOUSE_TABLES:
+        print(f"{name}: merged {warehouse.table(name).compact()} versions")
+
+
 def _delete(warehouse: Warehouse, args: Namespace) -> bool:
     """Delete one processor's results from a date onward."""
     deletion = repairs.delete_results_since(warehouse, args.model, args.since)
@@ -171,6 +184,7 @@ def _parser() -> argparse.ArgumentParser:
         "inbox": dict(help="folder where Parquet files arrive"),
         "query": dict(choices=sorted(available_queries()), metavar="query", help="%(choices)s"),
         "--job": dict(action="append", choices=refresh.JOBS, help="may be repeated"),
+        "--table": dict(action="append", help="may be repeated; default the five main tables"),
         "--as-of": dict(type=as_datetime, default=datetime.now(UTC), help="run time; default now"),
         "--output": dict(help="folder to write the outcome to"),
         "--strict": dict(action="store_true", help="fail on what is otherwise only reported"),
@@ -180,9 +194,11 @@ def _parser() -> argparse.ArgumentParser:
         "refresh": (_refresh, "inputs", "--job", "--as-of", "--output"),
         "bootstrap": (_bootstrap, "inputs", "--as-of"),
         "check-pages": (_check_pages, "inputs", "--strict"),
+        "backfill": (_backfill, "inputs"),
         "load-results": (_load_results, "inputs"),
         "load-details": (_load_details, "inputs", "--strict"),
         "dedup": (_dedup,),
+        "compact": (_compact, "--table"),
         "delete": (_delete, "model", "since"),
         "reload": (_reload, "inputs", "model", "since", "--as-of", "--output"),
         "merge-ids": (_merge_ids, "--output"),

@@ -15,14 +15,11 @@ from pyspark.sql.types import StructType
 
 from chipledger import extraction
 from chipledger.extraction.markup import parse
-from chipledger.operators.joins import estimated_bytes
+from chipledger.operators.sizes import spread_pages
 
 # Tasks carry this package's code with them, so executors need not have it installed.
 cloudpickle.register_pickle_by_value(extraction)
 
-# Html compresses about twentyfold, so less than this per core leaves cores without a file split.
-_SPREAD_BELOW_BYTES_PER_CORE = 8 << 20
-
 
 def parse_pages(
     pages: DataFrame,
@@ -55,7 +52,7 @@ def parse_pages(
     # Unless it is marked, the optimizer copies the call into later filters and parses twice.
     parsed_once = locate_texts.asNondeterministic()
     return (
-        _spread(pages)
+        spread_pages(pages)
         .withColumn("located", parsed_once("html"))
         .select(F.lit(kind).alias("kind"), *pages.columns, "located.*")
         .withColumn("reason", reason)
@@ -66,10 +63,3 @@ def parse_pages(
 def sound(parsed: DataFrame) -> DataFrame:
     """The parsed pages without a fault."""
     return parsed.where(F.col("reason").isNull())
-
-
-def _spread(pages: DataFrame) -> DataFrame:
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    if estimated_bytes(pages) < cores * _SPREAD_BELOW_BYTES_PER_CORE:
-        return pages.repartition(cores, "page_id")
-    return pages

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NullType, VariantType
 
-from chipledger.operators.joins import fits_broadcast
+from chipledger.operators.sizes import fits_broadcast
 
 
 def mixed_columns(batches: Sequence[DataFrame]) -> set[str]:

@@ -1,13 +1,14 @@
 """Exact figures that need a processor's whole distribution of scores.
 
 They work on a histogram, one row per distinct score with its count. Scores are whole numbers on
-a limited scale, so a processor with billions of runs still has only thousands of such rows, and
-the aggregation that builds them spreads it over all partitions.
+a limited scale, so a processor with billions of runs has only thousands of such rows, and a
+window over them is cheap. That is checked, not assumed: if there are too many different scores,
+each figure takes a slower, equally exact route that keeps every group spread out.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,6 +17,12 @@ from pyspark.sql import functions as F
 from chipledger.operators.joins import lookup
 from chipledger.operators.statistics import EXACT, MODEL, SINGLE
 from chipledger.schemas import SCORES
+from chipledger.sources.scratch import materialize
+
+# The most histogram rows of one group that a single task is given.
+MAX_WINDOW_ROWS = 2_000_000
+
+_GROUP = [MODEL, "score_kind"]
 
 
 def scores_by_kind(results: DataFrame) -> DataFrame:
@@ -30,29 +37,23 @@ def exact_quantiles(results: DataFrame, fractions: Mapping[str, Fraction]) -> Da
     Of ``n`` non-null scores in ascending order, the quantile is the one at position
     ``ceil(fraction * n)``. It is never interpolated.
     """
-    group = Window.partitionBy(MODEL, "score_kind").orderBy("score")
-    so_far = group.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    scores = scores_by_kind(results)
+    histogram = scores.groupBy(*_GROUP, "score").agg(F.count("score").alias("runs"))
+    if not _fits_a_window(scores, "score"):
+        for low_bits in (48, 32, 16):
+            histogram = _coarsen(materialize(histogram), fractions.values(), low_bits)
 
     def of_kind(kind: str, value: Column) -> Column:
-        return F.when(F.col("score_kind") == kind, value)
-
-    def reaching(fraction: Fraction) -> Column:
-        enough = F.col("reached") * fraction.denominator >= F.col("total") * fraction.numerator
-        return F.when(enough, F.col("score"))
+        return F.max(F.when(F.col("score_kind") == kind, value))
 
     return (
-        scores_by_kind(results)
-        .groupBy(MODEL, "score_kind", "score")
-        .agg(F.count("score").alias("runs"))
         # One exchange serves both the window and the aggregation after it.
-        .repartition(MODEL)
-        .withColumns({"reached": F.sum("runs").over(so_far), "total": F.sum("runs").over(whole)})
+        _with_positions(histogram.repartition(MODEL))
         .groupBy(MODEL)
         .agg(
-            *(F.max(of_kind(kind, F.col("total"))).alias(f"{kind}_count") for kind in SCORES),
+            *(of_kind(kind, F.col("total")).alias(f"{kind}_count") for kind in SCORES),
             *(
-                F.min(of_kind(kind, reaching(fraction))).alias(f"{name}_{column}")
+                of_kind(kind, F.when(_holds(fraction), F.col("score"))).alias(f"{name}_{column}")
                 for name, fraction in fractions.items()
                 for kind, column in SCORES.items()
             ),
@@ -93,36 +94,93 @@ def sigma_clipped_means(results: DataFrame, sigmas: float = 3, max_passes: int =
     """A robust single-core mean and deviation per processor.
 
     Each pass removes the scores strictly more than ``sigmas`` population deviations from the mean
-    of those left; the column ``rounds`` counts the passes that removed any. All passes run on one
-    partitioning, so there is no shuffle or job per pass.
+    of those left; the column ``rounds`` counts the passes that removed any. As windows, all passes
+    share one shuffle.
     """
-    model = Window.partitionBy(MODEL)
-    score, kept, gap = F.col(SINGLE).cast("double"), F.col("kept"), F.col("gap")
-    count = F.sum(kept).over(model)
+    scores = results.select(MODEL, SINGLE).dropna()
+    add_sums = _sums_by_window if _fits_a_window(scores, SINGLE) else _sums_by_join
+    score = F.col(SINGLE).cast("double")
+    kept, count, total, gaps = map(F.col, ("kept", "count", "total", "gaps"))
     # The distance from the mean times the count is a whole number, which a double holds exactly.
-    squared_gap = F.pow(count * score - F.sum(kept * score).over(model), 2)
+    gap = F.pow(count * score - total, 2)
     # The margin keeps the rounding of large sums from removing a score exactly at the limit.
-    is_far = (kept > 0) & (count * gap > F.sum(kept * gap).over(model) * (sigmas**2 * (1 + 1e-13)))
-    kept_after = F.when(F.col("removed_in") == 0, kept).otherwise(0)
-
-    histogram = (
-        results.dropna(subset=[MODEL, SINGLE])
-        .groupBy(MODEL, SINGLE)
-        .agg(F.count("*").alias("runs"), F.count("*").alias("kept"), F.lit(0).alias("removed_in"))
-        .withColumn("gap", squared_gap)
+    is_far = (kept > 0) & (count * gap > gaps * (sigmas**2 * (1 + 1e-13)))
+    mean_terms = {"count": kept, "total": kept * score}
+
+    histogram = scores.groupBy(MODEL, SINGLE).agg(
+        F.count("*").alias("runs"), F.count("*").alias("kept"), F.lit(0).alias("removed_in")
     )
     for number in range(1, max_passes + 1):
-        removed_in = F.when(is_far, number).otherwise(F.col("removed_in"))
-        histogram = (
-            histogram.withColumn("removed_in", removed_in)
-            .withColumn("kept", kept_after)
-            .withColumn("gap", squared_gap)
-        )
+        measured = add_sums(add_sums(histogram, mean_terms), {"gaps": kept * gap})
+        histogram = measured.withColumns(
+            {
+                "kept": F.when(is_far, 0).otherwise(kept),
+                "removed_in": F.when(is_far, number).otherwise(F.col("removed_in")),
+            }
+        ).select(histogram.columns)
+
     left = F.sum(kept)
-    return histogram.groupBy(MODEL).agg(
-        F.sum("runs").alias("score_count"),
-        left.alias("kept_count"),
-        F.max("removed_in").alias("rounds"),
-        F.try_divide(F.sum(kept * score), left).alias("clipped_mean"),
-        F.sqrt(F.try_divide(F.sum(kept * gap), F.pow(left, 3))).alias("clipped_stddev"),
+    return (
+        add_sums(histogram, mean_terms)
+        .groupBy(MODEL)
+        .agg(
+            F.sum("runs").alias("score_count"),
+            left.alias("kept_count"),
+            F.max("removed_in").alias("rounds"),
+            F.try_divide(F.sum(kept * score), left).alias("clipped_mean"),
+            F.sqrt(F.try_divide(F.sum(kept * gap), F.pow(left, 3))).alias("clipped_stddev"),
+        )
     )
+
+
+def _fits_a_window(scores: DataFrame, column: str) -> bool:
+    """No group has more different scores than the whole table, which one cheap scan estimates."""
+    return scores.agg(F.approx_count_distinct(column)).first()[0] <= MAX_WINDOW_ROWS
+
+
+def _with_positions(histogram: DataFrame) -> DataFrame:
+    """Add the position ``reached`` by each score's last run, and the group's ``total``."""
+    group = Window.partitionBy(_GROUP).orderBy("score")
+    so_far = group.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    runs = F.sum("runs")
+    return histogram.withColumns({"reached": runs.over(so_far), "total": runs.over(whole)})
+
+
+def _holds(fraction: Fraction) -> Column:
+    """Whether a row of :func:`_with_positions` covers the position of that quantile."""
+    numerator, denominator = fraction.as_integer_ratio()
+    position = f"(total * {numerator} + {denominator - 1}) div {denominator}"
+    return F.expr(f"{position} BETWEEN reached - runs + 1 AND reached")
+
+
+def _coarsen(histogram: DataFrame, fractions: Iterable[Fraction], low_bits: int) -> DataFrame:
+    """Merge scores that differ only in their low bits, unless a quantile is among them.
+
+    Every quantile keeps its position. Taking 16 bits at a time from the top, a window never sees
+    more than 65,536 rows for each quantile and step.
+    """
+    start = F.shiftleft(F.shiftright("score", low_bits), low_bits)
+    blocks = histogram.groupBy(*_GROUP, start.alias("score")).agg(F.sum("runs").alias("runs"))
+    needed = (
+        _with_positions(blocks)
+        .withColumn("needed", F.array_contains(F.array(*map(_holds, fractions)), True))
+        .where("needed")
+        .select(*_GROUP, F.col("score").alias("block"), "needed")
+    )
+    return (
+        lookup(histogram.withColumn("block", start), needed, [*_GROUP, "block"])
+        .groupBy(*_GROUP, F.expr("if(needed, score, block) AS score"))
+        .agg(F.sum("runs").alias("runs"))
+    )
+
+
+def _sums_by_window(rows: DataFrame, terms: Mapping[str, Column]) -> DataFrame:
+    model = Window.partitionBy(MODEL)
+    return rows.withColumns({name: F.sum(term).over(model) for name, term in terms.items()})
+
+
+def _sums_by_join(rows: DataFrame, terms: Mapping[str, Column]) -> DataFrame:
+    rows = materialize(rows)
+    sums = rows.groupBy(MODEL).agg(*(F.sum(term).alias(name) for name, term in terms.items()))
+    return lookup(rows, sums, MODEL)

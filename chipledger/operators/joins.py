@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chipledger.operators.sizes import fits_broadcast
 from chipledger.session import shuffle_partitions
 from chipledger.sources.scratch import materialize
 
@@ -14,17 +15,6 @@ from chipledger.sources.scratch import materialize
 _PIECES_PER_PARTITION = 4
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's size estimate: the file size for a scan, and a generous one after a join."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows are within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
-
-
 def lookup(
     rows: DataFrame,
     table: DataFrame,

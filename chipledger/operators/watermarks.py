@@ -66,6 +66,12 @@ def worklist(
     )
 
 
+def search_cutoffs(watermarks: DataFrame) -> DataFrame:
+    """The ``cutoff`` per ``search_term``; a name with several ids takes the earliest mark."""
+    term = F.col("cpu_model").alias("search_term")
+    return watermarks.groupBy(term).agg(F.min("last_uploaded").alias("cutoff"))
+
+
 def judge_entries(entries: DataFrame, watermarks: DataFrame) -> DataFrame:
     """Add to each listed run its search's ``cutoff`` and, unless it is to be kept, a ``reason``.
 
@@ -76,12 +82,9 @@ def judge_entries(entries: DataFrame, watermarks: DataFrame) -> DataFrame:
 
     ``entries`` is read twice, so it should be materialized.
     """
-    cutoffs = watermarks.groupBy(F.col("cpu_model").alias("search_term")).agg(
-        F.min("last_uploaded").alias("cutoff")
-    )
     dated = entries.select(*SEARCH, "page", "date_text", "uploaded")
     searches = (
-        lookup(dated, cutoffs, "search_term", "inner")
+        lookup(dated, search_cutoffs(watermarks), "search_term", "inner")
         .groupBy(*SEARCH, "cutoff")
         .agg(F.min(F.when(_failure().isNotNull(), F.col("page"))).alias("stop_page"))
     )

@@ -16,10 +16,8 @@ from chipledger.operators.details import (
 )
 from chipledger.operators.frontier import detail_backlog
 from chipledger.plans.quarantine import set_aside
-from chipledger.schemas import DETAILS
 from chipledger.session import side_by_side
 from chipledger.sources.scratch import materialize, scratch_scope
-from chipledger.sources.tables import no_rows
 from chipledger.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -55,7 +53,7 @@ def sync_details(
         lambda: set_aside(warehouse, parsed),
     )
     report_unknown_labels(warehouse, built, strict=strict)
-    return _append(warehouse, built)
+    return warehouse.details.append_if_any(built)
 
 
 @scratch_scope()
@@ -76,7 +74,7 @@ def load_scraped_details(
         lambda: _report(warehouse, UNREADABLE_VALUES, unreadable_values(built)),
         lambda: report_unknown_labels(warehouse, built, strict=strict),
     )
-    return _append(warehouse, built)
+    return warehouse.details.append_if_any(built)
 
 
 def report_unknown_labels(warehouse: Warehouse, built: DataFrame, *, strict: bool = False) -> None:
@@ -90,9 +88,3 @@ def _report(warehouse: Warehouse, table: str, findings: DataFrame) -> int:
     if written.row_count:
         log.warning("%s: %d findings in %s", table, written.row_count, written.path)
     return written.row_count
-
-
-def _append(warehouse: Warehouse, built: DataFrame) -> DataFrame:
-    if built.isEmpty():
-        return no_rows(warehouse.spark, DETAILS)
-    return warehouse.details.append(built).read()

@@ -10,21 +10,21 @@ from chipledger.operators.dimensions import MODELS, Dimension
 from chipledger.plans.quarantine import set_aside
 from chipledger.session import side_by_side
 from chipledger.sources.scratch import materialize, scratch_scope
-from chipledger.sources.tables import Table, Written
+from chipledger.sources.tables import Table
 from chipledger.sources.warehouse import Warehouse
 
 
 @scratch_scope()
-def register_names(table: Table, dimension: Dimension, rows: DataFrame) -> Written:
-    """Append the names in ``rows`` that the table lacks, under its next free ids."""
-    return table.append(dimension.additions(rows, table.read()))
+def register_names(table: Table, dimension: Dimension, rows: DataFrame) -> DataFrame:
+    """Append the names in ``rows`` that the table lacks, under its next free ids; return them."""
+    return table.append_if_any(dimension.additions(rows, table.read()))
 
 
 @scratch_scope()
 def sync_model_names(
     warehouse: Warehouse, latest_pages: DataFrame, ranking_pages: DataFrame
-) -> Written:
-    """Register every processor name that the newest runs or the ranking show."""
+) -> DataFrame:
+    """Register every processor name that the newest runs or the ranking show; return the new."""
     latest, ranking = side_by_side(
         warehouse.spark,
         lambda: materialize(parse_latest_pages(latest_pages)),

@@ -35,9 +35,9 @@ def set_aside(warehouse: Warehouse, *parsed: DataFrame, strict: bool = False) ->
     faulty = _faulty(*parsed)
     key = ["kind", "page_id"]
     table = warehouse.quarantine
-    added = table.append(faulty.join(table.read().select(key), key, "left_anti"))
-    if added.row_count:
-        log.warning("set aside %d faulty pages in %s", added.row_count, added.path)
+    new = faulty.join(table.read().select(key), key, "left_anti")
+    if count := new.count():
+        log.warning("set aside %d faulty pages in %s", count, table.append(new).path)
     if strict and not faulty.isEmpty():
         raise FaultyPagesError(f"found faulty pages; see {table.path}")
 

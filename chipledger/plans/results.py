@@ -134,6 +134,17 @@ def sync_results(
     return added
 
 
+@scratch_scope()
+def backfill_results(warehouse: Warehouse, search_pages: DataFrame) -> Written:
+    """Load every run on the search pages that is not stored yet, whatever its date or search.
+
+    This is for a full crawl, and for the late runs that the cutoffs of :func:`sync_results` drop.
+    """
+    parsed = materialize(parse_search_pages(search_pages))
+    set_aside(warehouse, parsed)
+    return append_new_results(warehouse, materialize(listed_runs(parsed)))
+
+
 def frozen_watermarks(warehouse: Warehouse, progress: Progress, as_of: Moment) -> DataFrame:
     """The watermarks as they were before a load's first write.
 

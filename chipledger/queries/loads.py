@@ -13,7 +13,6 @@ from chipledger.plans import benchmarks, details, names, publishing, refresh, re
 from chipledger.queries.defaults import RUN_TIME
 from chipledger.schemas import RESULTS
 from chipledger.sources.inputs import read_input, read_inputs
-from chipledger.sources.tables import Written
 from chipledger.sources.warehouse import Warehouse
 
 
@@ -101,6 +100,13 @@ def sync_results(spark: SparkSession, data_dir: str, as_of: Moment = RUN_TIME) -
     return results.named_results(warehouse)
 
 
+def backfill_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows, with names, that loading the search pages without any cutoff adds."""
+    warehouse = Warehouse.branch(spark, data_dir)
+    added = results.backfill_results(warehouse, read_input(spark, data_dir, "search_pages"))
+    return results.named_results(warehouse, added.read())
+
+
 def sync_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published scores after replacing them with the newest sound ranking crawl."""
     warehouse = Warehouse.branch(spark, data_dir)
@@ -137,5 +143,5 @@ def bootstrap_warehouse(spark: SparkSession, data_dir: str, as_of: Moment = RUN_
     return model_coverage(*(table.read() for table in tables))
 
 
-def _marking_new(stored: DataFrame, added: Written) -> DataFrame:
-    return stored.withColumn("is_new", F.lit(False)).union(added.read().select("*", F.lit(True)))
+def _marking_new(stored: DataFrame, added: DataFrame) -> DataFrame:
+    return stored.withColumn("is_new", F.lit(False)).union(added.select("*", F.lit(True)))

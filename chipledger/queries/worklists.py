@@ -12,7 +12,7 @@ from chipledger.extraction.search import (
     parse_search_pages,
 )
 from chipledger.functions.dates import Moment
-from chipledger.functions.urls import detail_url
+from chipledger.functions.urls import detail_url, search_url
 from chipledger.operators import frontier, watermarks
 from chipledger.queries.defaults import RUN_TIME, SITE
 from chipledger.sources.inputs import read_input, read_inputs
@@ -53,6 +53,21 @@ GROUP BY cpu_model_id
 """
 
 
+def search_start_pages(
+    spark: SparkSession, data_dir: str, site: str = SITE, as_of: Moment = RUN_TIME
+) -> DataFrame:
+    """What a new crawl starts from: each search's first address, and the date to stop paging at."""
+    cutoffs = watermarks.search_cutoffs(model_watermarks(spark, data_dir, as_of))
+    return cutoffs.withColumn("url", search_url(site, F.col("search_term"), F.lit(1)))
+
+
+SEARCH_START_PAGES_SQL = f"""
+SELECT cpu_model AS search_term, min(last_uploaded) AS cutoff,
+       '{SITE}/search?q=' || replace(url_encode(cpu_model), '%20', '+') || '&page=1' AS url
+FROM ({MODEL_WATERMARKS_SQL}) GROUP BY cpu_model
+"""
+
+
 def search_page_frontier(
     spark: SparkSession, data_dir: str, site: str = SITE, max_pages: int | None = 30
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from chipledger.operators.joins import lookup
 from chipledger.schemas import RUNS, TEXT, struct
-from chipledger.session import shuffle_partitions
+from chipledger.session import preferring, shuffle_partitions
 from chipledger.sources.sheets import CSV_OPTIONS, read_sheet, write_sheet
 from chipledger.sources.storage import PathArgument
 from chipledger.sources.versions import Versions
@@ -57,7 +57,10 @@ def read_runs_by_search(spark: SparkSession, path: PathArgument) -> DataFrame:
     """Read the newest :func:`dump_runs_by_search`. As always in CSV, empty text comes back null."""
     version = Versions(spark, path).latest_path()
     schema = StructType([*RUNS, *struct(search=TEXT)])
-    runs = spark.read.options(**_RUN_OPTIONS).csv(f"{version}/runs", schema)
+    # By default Spark lists every folder in a task of its own.
+    cores = spark.sparkContext.defaultParallelism
+    with preferring(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}):
+        runs = spark.read.options(**_RUN_OPTIONS).csv(f"{version}/runs", schema)
     terms = read_sheet(spark, f"{version}/terms", ["search", "search_term"])
     return lookup(runs, terms, "search").drop("search")
 

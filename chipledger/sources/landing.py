@@ -1,4 +1,4 @@
-"""Saved html files, laid out as ``kind=<kind>/crawl_id=<id>/<page_id>.html``."""
+"""Saved html files, laid out as ``<kind>/<crawl_id>/<page_id>.html``."""
 
 from __future__ import annotations
 
@@ -10,11 +10,9 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chipledger.session import shuffle_partitions
+from chipledger.operators.sizes import spread_pages
 from chipledger.sources.storage import Folder, PathArgument
 
-_FILES = "value string, kind string, crawl_id bigint"
-
 
 def land_pages(pages: DataFrame, kind: str, path: PathArgument) -> int:
     """Save each page that has html as one UTF-8 file, and return the number of files.
@@ -23,8 +21,7 @@ def land_pages(pages: DataFrame, kind: str, path: PathArgument) -> int:
     bytes through Arrow's file systems (local, HDFS, S3, GCS or Azure). A file gets its name only
     when it is complete, and a retried task writes the same file again.
     """
-    spark = pages.sparkSession
-    folder = Folder(spark, path)
+    folder = Folder(pages.sparkSession, f"{path}/{kind}")
     folder.make()
     root = folder.uri
 
@@ -34,20 +31,17 @@ def land_pages(pages: DataFrame, kind: str, path: PathArgument) -> int:
         else:
             files, base = fs.FileSystem.from_uri(root.replace("s3a://", "s3://", 1))
         for batch in batches:
-            for parent in batch["parent"].unique():
-                files.create_dir(f"{base}/{parent}")
-            for parent, page_id, content in zip(*batch.columns):
-                draft = f"{base}/{parent}/.{uuid.uuid4().hex}"
+            for crawl_id in batch["crawl_id"].unique():
+                files.create_dir(f"{base}/{crawl_id}")
+            for crawl_id, page_id, html in zip(*batch.columns):
+                draft = f"{base}/{crawl_id}/.{uuid.uuid4().hex}"
                 with files.open_output_stream(draft) as file:
-                    file.write(content.as_buffer())
-                files.move(draft, f"{base}/{parent}/{page_id}.html")
+                    file.write(html.as_buffer())
+                files.move(draft, f"{base}/{crawl_id}/{page_id}.html")
             yield pa.record_batch({"files": [batch.num_rows]})
 
-    parent = F.format_string("kind=%s/crawl_id=%s", F.lit(kind), "crawl_id")
     return (
-        pages.where(F.col("html") != "")
-        .select(parent.alias("parent"), "page_id", "html")
-        .repartition(shuffle_partitions(spark), "page_id")
+        spread_pages(pages.where(F.col("html") != "").select("crawl_id", "page_id", "html"))
         .mapInArrow(save, "files bigint")
         .agg(F.zeroifnull(F.sum("files")))
         .first()[0]
@@ -59,10 +53,15 @@ def read_landed_pages(
 ) -> DataFrame:
     """One row per file: ``kind``, ``page_id`` and ``crawl_id`` from its path, and its ``html``.
 
-    With ``kind``, the files of other kinds are not opened.
+    With ``kind``, the folders of other kinds are not even listed.
     """
-    files = spark.read.schema(_FILES).text(str(path), wholetext=True, pathGlobFilter="*.html")
-    if kind is not None:
-        files = files.where(F.col("kind") == kind)
-    page_id = F.substring_index("_metadata.file_name", ".", 1).cast("bigint")
-    return files.select("kind", page_id.alias("page_id"), "crawl_id", F.col("value").alias("html"))
+    files = spark.read.schema("html string").text(
+        f"{path}/{kind or ''}", wholetext=True, pathGlobFilter="*.html", recursiveFileLookup=True
+    )
+    steps_up = F.reverse(F.split("_metadata.file_path", "/"))
+    return files.select(
+        steps_up[2].alias("kind"),
+        F.substring_index(steps_up[0], ".", 1).cast("bigint").alias("page_id"),
+        steps_up[1].cast("bigint").alias("crawl_id"),
+        "html",
+    )

@@ -130,6 +130,15 @@ class Table:
         """Add ``rows`` to the stored ones."""
         return self._write(rows, since=None, tag=tag)
 
+    def append_if_any(self, rows: DataFrame) -> DataFrame:
+        """Append rows that are cheap to compute, and return them as written.
+
+        Without rows nothing is written, so frequent runs do not pile up empty versions.
+        """
+        if rows.isEmpty():
+            return no_rows(self.spark, self.schema or rows.schema)
+        return self.append(rows).read()
+
     def replace(self, rows: DataFrame, *, since: int = 0, tag: str = "") -> Written:
         """Put ``rows`` in place of what ``read(since)`` returns. They may be computed from it."""
         return self._write(rows, since=since, tag=tag)
@@ -146,6 +155,20 @@ class Table:
             raise TableNotEmptyError(f"{self.path} already has rows (mode {mode!r})")
         return self.append(rows)
 
+    def compact(self) -> int:
+        """Merge the versions after the table's oldest into one; return how many were merged.
+
+        Frequent loads leave many small files. The oldest version, usually the bulk, is not touched.
+        """
+        current = self.versions.current()
+        later = current if len(self.paths()) > len(current) else current[1:]
+        if len(later) < 2:
+            return 0
+        since = later[0].number
+        rows = self.read(since).hint("rebalance", *self._sort_by)
+        self.replace(rows, since=since, tag=later[-1].tag)
+        return len(later)
+
     def _write(self, rows: DataFrame, *, since: int | None, tag: str) -> Written:
         if self.schema is not None:
             rows = rows.select(self.schema.fieldNames()).to(self.schema)

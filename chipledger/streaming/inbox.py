@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from chipledger.session import on_one_machine
+from chipledger.session import on_one_machine, preferring
 from chipledger.sources.scratch import scratch_scope
 from chipledger.sources.storage import Folder, PathArgument
 from chipledger.sources.warehouse import Warehouse
@@ -93,22 +92,11 @@ def start(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=inbox.poll_interval)
-    with _state_on_disk(stream.sparkSession):
-        return writer.start()
-
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """A query copies the session's settings when it starts. Those the user has made stay."""
-    defaults = dict(_STATE_SETTINGS)
+    spark, settings = stream.sparkSession, dict(_STATE_SETTINGS)
     if on_one_machine(spark):
         # Every partition opens a state store, and those are never merged as small shuffles are.
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    # A query copies the session's settings when it starts.
+    with preferring(spark, settings):
+        return writer.start()

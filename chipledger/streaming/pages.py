@@ -22,7 +22,12 @@ from chipledger.operators.joins import keep_last
 from chipledger.plans.details import open_backlog
 from chipledger.plans.names import register_names
 from chipledger.plans.quarantine import set_aside
-from chipledger.plans.results import append_new_results, frozen_watermarks, prepare_load
+from chipledger.plans.results import (
+    append_new_results,
+    dedup_results,
+    frozen_watermarks,
+    prepare_load,
+)
 from chipledger.schemas import INT, LONG, TEXT, struct
 from chipledger.session import side_by_side
 from chipledger.sources.scratch import materialize
@@ -51,6 +56,7 @@ def stream_results(warehouse: Warehouse, inbox: Inbox, as_of: Moment) -> Streami
     starts and never move, so no run is lost for arriving after a newer one.
     """
     watermarks = frozen_watermarks(warehouse, warehouse.progress("stream_results"), as_of)
+    dedup_results(warehouse)
 
     def write_batch(pages: DataFrame, _number: int) -> None:
         parsed = materialize(parse_search_pages(pages))

@@ -98,7 +98,9 @@ class PlainWarehouse(dict):
         self.register("cpu_model", [name for *_, name in self.sightings()])
 
     def sync_results(self):
-        runs = [entry for entry in self.judged_entries() if entry["reason"] is None]
+        self.load([entry for entry in self.judged_entries() if entry["reason"] is None])
+
+    def load(self, runs):
         for column, (_, key) in NAME_TABLES.items():
             ids = self.register(column, [run[column] for run in runs])
             runs = [{**run, key: ids[run[column]]} for run in runs]

@@ -108,10 +108,14 @@ def test_landed_files_hold_exactly_the_html(spark, tmp_path):
     html, root = "\ufeff<p>é\r\n\r", tmp_path / "saved pages"
     pages = frame(spark, schemas.RANKING_PAGES, [fetch(7, html), fetch(8, ""), fetch(9, None)])
     assert [landing.land_pages(pages, kind, root) for kind in ("latest", "ranking")] == [1, 1]
-    assert (root / "kind=ranking/crawl_id=1/7.html").read_bytes() == html.encode()
+    assert (root / "ranking/1/7.html").read_bytes() == html.encode()
     assert tuples_of(landing.read_landed_pages(spark, root, "ranking")) == [("ranking", 7, 1, html)]
 
 
+def test_a_folder_without_pages_reads_as_empty(spark, tmp_path):
+    assert landing.read_landed_pages(spark, tmp_path).isEmpty()
+
+
 def test_empty_and_failing_sources_leave_their_targets_alone(spark, warehouse, tmp_path):
     old = write_tables(tmp_path / "old", system_names=[(1, "a"), (1, "a"), (2, None)])
     source = FileSource(f"{old}/system_names.parquet")

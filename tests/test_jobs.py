@@ -117,7 +117,7 @@ def test_names_come_from_pages_with_junk_scores_but_not_from_those_lacking_a_lin
     ranking_pages = frame(spark, schemas.RANKING_PAGES, [fetch(*page) for page in enumerate(found)])
     latest_pages = frame(spark, schemas.LATEST_PAGES, [fetch(1, None)])
     added = [names.sync_model_names(warehouse, latest_pages, ranking_pages) for _ in range(2)]
-    assert [tuples_of(each.read()) for each in added] == [[(1, "Kept")], []]
+    assert [tuples_of(each) for each in added] == [[(1, "Kept")], []]
     set_aside = tuples_of(warehouse.quarantine.read(), "kind", "page_id", "reason")
     assert set_aside == [("latest", 1, "no_html"), ("ranking", 1, "no_link")]
 

@@ -53,6 +53,17 @@ def test_sync_results_when_nothing_fits_a_broadcast(spark, odd_dir, no_broadcast
     assert_same_rows(loads.sync_results(spark, odd_dir), plain.named_results())
 
 
+def test_backfill_results(spark, odd_dir):
+    def values(row):
+        return tuple(row[name] for name in schemas.RESULTS.fieldNames())
+
+    plain = PlainWarehouse(odd_dir)
+    stored = set(map(values, plain["cpu_model_results"]))
+    plain.load(plain.entries())
+    expected = [row for row in plain.named_results() if values(row) not in stored]
+    assert_same_rows(loads.backfill_results(spark, odd_dir), expected)
+
+
 def test_stream_results(spark, odd_dir):
     plain = PlainWarehouse(odd_dir)
     plain.sync_results()

@@ -72,6 +72,26 @@ def test_clipping_keeps_a_score_exactly_at_the_limit_and_stops_after_ten_passes(
     assert found == [(1, 10, 0), (2, 10, 1), (3, 33, 10), (4, 7, 0)]
 
 
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [
+        (scores.score_medians_exact, scores.SCORE_MEDIANS_EXACT_SQL),
+        (scores.score_outliers, scores.SCORE_OUTLIERS_SQL),
+        (scores.sigma_clipped_means, scores.SIGMA_CLIPPED_MEANS_SQL),
+    ],
+    ids=["medians", "outliers", "clipping"],
+)
+def test_figures_stay_exact_with_too_many_scores_for_a_window(
+    spark, tmp_path, monkeypatch, query, sql
+):
+    draw = random.Random(5)
+    values = [None, *(draw.randint(-(2**bits), 2**bits) for bits in range(52) for _ in range(3))]
+    groups = {size: [draw.choices(values, k=3) for _ in range(size)] for size in range(1, 60)}
+    data_dir = write_tables(tmp_path, cpu_model_results=runs({**groups, 0: [[None] * 3]}))
+    monkeypatch.setattr(distributions, "MAX_WINDOW_ROWS", 10)
+    assert_matches_sql(query(spark, data_dir), sql, data_dir)
+
+
 def test_name_matching_finds_exactly_the_pairs_within_one_edit(spark, tmp_path):
     words = ["".join(word) for size in range(1, 6) for word in product("ab1", repeat=size)]
     data_dir = write_tables(

@@ -108,6 +108,14 @@ def test_only_versions_from_the_first_affected_one_are_rewritten(spark, tmp_path
     assert table.paths()[:-1] == untouched
 
 
+def test_compacting_merges_all_but_the_oldest_version_and_keeps_the_tags(spark, table):
+    oldest, *_ = [table.append(names(spark, at, at), tag=f"batch-{at}") for at in range(3)]
+    assert [table.compact(), table.compact()] == [2, 0]
+    assert ids(table.read()) == [0, 0, 1, 1, 2, 2]
+    assert table.paths()[:-1] == [oldest.path]
+    assert table.tags() == ["batch-0", "batch-1", "batch-2", "batch-2"]
+
+
 def test_a_branch_and_its_source_do_not_see_each_others_writes(spark, tmp_path):
     source = Warehouse(spark, write_tables(tmp_path / "source", cpu_model_names=[(1, "a")]))
     source.model_names.append(names(spark, 2))
