@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from chipledger.learning.splits import TEST, TRAIN, data_split, in_split
 from chipledger.operators.joins import lookup
-from chipledger.operators.sketches import PERCENTILE_ACCURACY
 from chipledger.operators.statistics import MODEL, MULTI, SINGLE
 from chipledger.sources.saved_models import load_model, save_model
 from chipledger.sources.scratch import materialize, scratch_scope
@@ -32,8 +31,7 @@ _LOG_SCORE_RANGE = (0.0, 43.0)
 class MultiCoreModel:
     """A least-squares fit of the log scores, plus a correction for each processor seen.
 
-    The correction is the processor's median residual. It captures how well the design scales,
-    and throttled runs cannot drag it down.
+    The correction is the processor's mean residual, which captures how well its design scales.
     """
 
     intercept: float
@@ -52,8 +50,7 @@ class MultiCoreModel:
             fitted = LinearRegression(solver="normal", regParam=_RIDGE).fit(examples)
             intercept, weights = fitted.intercept, fitted.coefficients.toArray().tolist()
         residual = F.log(MULTI) - _line(intercept, weights)
-        trust = F.count("*") / (F.count("*") + _PRIOR_RUNS)
-        correction = F.percentile_approx(residual, 0.5, PERCENTILE_ACCURACY) * trust
+        correction = F.sum(residual) / (F.count("*") + _PRIOR_RUNS)
         corrections = train.dropna(subset=MODEL).groupBy(MODEL).agg(correction.alias("correction"))
         return cls(intercept, weights, materialize(corrections))
 

@@ -126,7 +126,7 @@ def top_systems_per_model(results: DataFrame, system_names: DataFrame, top: int
         .withColumn("place", F.row_number().over(best_first))
         .where(F.col("place") <= top)
     )
-    named = SYSTEMS.with_names(leaders, system_names)
+    named = lookup(leaders, SYSTEMS.name_per_id(system_names), "system_id", skewed_like=results)
     return named.select(MODEL, "place", "system_id", "system", "best_score", "run_count")
 
 

@@ -44,14 +44,9 @@ class Dimension:
         """Each id with its greatest non-null name."""
         return stored.groupBy(self.id).agg(F.max(self.name).alias(self.name))
 
-    def with_ids(self, rows: DataFrame, stored: DataFrame) -> DataFrame:
-        """Add each name's highest id; null for an unknown name."""
-        ids = stored.groupBy(self.name).agg(F.max(self.id).alias(self.id))
-        return lookup(rows, ids, self.name, match_nulls=True)
-
-    def with_names(self, rows: DataFrame, stored: DataFrame) -> DataFrame:
-        """Add each id's greatest name; null for a null or unknown id."""
-        return lookup(rows, self.name_per_id(stored), self.id)
+    def id_per_name(self, stored: DataFrame) -> DataFrame:
+        """Each name with its highest id."""
+        return stored.groupBy(self.name).agg(F.max(self.id).alias(self.id))
 
 
 MODELS = Dimension("cpu_model_id", "cpu_model")
@@ -60,7 +55,10 @@ SYSTEMS = Dimension("system_id", "system")
 
 def encode_keys(runs: DataFrame, model_names: DataFrame, system_names: DataFrame) -> DataFrame:
     """Replace both names with their ids, and flag in ``has_unknown_name`` where one has none."""
-    encoded = SYSTEMS.with_ids(MODELS.with_ids(runs, model_names), system_names)
+    encoded = runs
+    for dimension, stored in ((MODELS, model_names), (SYSTEMS, system_names)):
+        ids = dimension.id_per_name(stored)
+        encoded = lookup(encoded, ids, dimension.name, match_nulls=True, skewed_like=runs)
     unknown = F.col(MODELS.id).isNull() | F.col(SYSTEMS.id).isNull()
     return encoded.drop(MODELS.name, SYSTEMS.name).withColumn("has_unknown_name", unknown)
 
@@ -68,8 +66,11 @@ def encode_keys(runs: DataFrame, model_names: DataFrame, system_names: DataFrame
 def spell_out_keys(
     results: DataFrame, model_names: DataFrame, system_names: DataFrame
 ) -> DataFrame:
-    """Add ``cpu_model`` and ``system`` beside the ids."""
-    return SYSTEMS.with_names(MODELS.with_names(results, model_names), system_names)
+    """Add ``cpu_model`` and ``system`` beside the ids; null for a null or unknown id."""
+    named = results
+    for dimension, stored in ((MODELS, model_names), (SYSTEMS, system_names)):
+        named = lookup(named, dimension.name_per_id(stored), dimension.id, skewed_like=results)
+    return named
 
 
 def name_sightings(listed: DataFrame, ranked: DataFrame, model_names: DataFrame) -> DataFrame:
@@ -109,8 +110,9 @@ def repeated_model_ids(model_names: DataFrame) -> DataFrame:
     Ambiguous ids are ignored, since nobody can tell which name their rows belong to.
     """
     clear = _names_per_id(model_names).where(F.col("name_count") == 1).drop("name_count")
+    registered = clear.withColumnRenamed(MODELS.id, "old_id")
     return (
-        MODELS.with_ids(clear.withColumnRenamed(MODELS.id, "old_id"), clear)
+        lookup(registered, MODELS.id_per_name(clear), MODELS.name, match_nulls=True)
         .where(F.col("old_id") != F.col(MODELS.id))
         .select("old_id", F.col(MODELS.id).alias("new_id"), MODELS.name)
     )

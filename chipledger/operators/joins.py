@@ -6,13 +6,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from chipledger.operators.sizes import fits_broadcast
 from chipledger.session import shuffle_partitions
 from chipledger.sources.scratch import materialize
 
-# A hot key is cut into pieces of about a quarter of one partition's fair share.
-_PIECES_PER_PARTITION = 4
+# A hot key is cut into pieces of about an eighth of one partition's fair share.
+_PIECES_PER_PARTITION = 8
 
 
 def lookup(
@@ -22,17 +23,19 @@ def lookup(
     how: str = "left",
     *,
     match_nulls: bool = False,
+    skewed_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows``, however skewed, to a ``table`` that has few rows per key.
 
     The table is broadcast if its estimated or, failing that, its measured size allows. Otherwise
     both sides are shuffled, with each hot key of ``rows`` cut into pieces and its table rows
-    repeated for every piece. That reads the key columns of ``rows`` once more, so materialize
-    them first if they are costly to compute.
+    repeated for every piece. Finding the hot keys takes one more pass over the key columns.
 
     Args:
         how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
         match_nulls: Let a null key match a null key.
+        skewed_like: A table with about the same shares of the keys, to find the hot ones in when
+            ``rows`` is costly to compute. It affects only the balance, never the result.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if not fits_broadcast(table):
@@ -40,12 +43,13 @@ def lookup(
     if fits_broadcast(table):
         return _join(rows, F.broadcast(table), keys, how, match_nulls)
 
-    hot = _hot_keys(rows, keys)
+    hot = _hot_keys(rows if skewed_like is None else skewed_like, keys)
     pieces = F.coalesce("_pieces", F.lit(1))
-    # The source partition is the same on every retry, and also tells identical rows apart.
-    salted_rows = _join(rows, hot, keys, "left", True).withColumn(
-        "_salt", F.pmod(F.spark_partition_id(), pieces)
-    )
+    # A retried task must salt its rows as before, so nothing random will do. The row's numbers
+    # vary within a key, and its source partition tells even identical rows apart.
+    numbers = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
+    salt = F.pmod(F.hash(F.spark_partition_id(), *numbers), pieces)
+    salted_rows = _join(rows, hot, keys, "left", True).withColumn("_salt", salt)
     salted_table = _join(table, hot, keys, "left", True).withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), pieces - 1))
     )

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from chipledger.functions.dates import Moment
 from chipledger.operators import report
 from chipledger.operators.details import codenames
-from chipledger.operators.dimensions import spell_out_keys
+from chipledger.operators.dimensions import MODELS, SYSTEMS
 from chipledger.operators.joins import lookup
 from chipledger.schemas import RESULTS, TEXT, struct
 from chipledger.sources.scratch import scratch_scope
@@ -69,13 +69,18 @@ def export_results_by_month(warehouse: Warehouse, path: PathArgument) -> str:
     It has one Parquet folder per ``upload_month``, such as ``2025-03``, and ``unknown`` for
     undated runs.
     """
-    names = warehouse.model_names.read(), warehouse.system_names.read()
-    named = spell_out_keys(warehouse.results.read().distinct(), *names)
+    results = warehouse.results.read()
+    models = MODELS.name_per_id(warehouse.model_names.read()).join(
+        codenames(warehouse.details.read()), MODELS.id, "full"
+    )
+    systems = SYSTEMS.name_per_id(warehouse.system_names.read())
+    with_models = lookup(results.distinct(), models, MODELS.id, skewed_like=results)
     month = F.substring_index(F.col("uploaded").cast("date").cast("string"), "-", 2)
     with Versions(warehouse.spark, path).write() as version:
         (
-            lookup(named, codenames(warehouse.details.read()), "cpu_model_id")
+            lookup(with_models, systems, SYSTEMS.id, skewed_like=results)
             .withColumn("upload_month", F.coalesce(month, F.lit("unknown")))
+            .select(MONTHLY_EXPORT.fieldNames())
             # Few files for a quiet month, and many tasks for a busy one.
             .hint("rebalance", "upload_month")
             .write.partitionBy("upload_month")

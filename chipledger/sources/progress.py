@@ -8,7 +8,6 @@ import re
 from collections.abc import Callable
 from typing import Any
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from chipledger.sources.storage import Folder, PathArgument
@@ -23,8 +22,8 @@ _FROZEN = "frozen"
 class Progress:
     """A job's saved values and frozen inputs, kept on shared storage.
 
-    Every change is a new numbered JSON note, and the highest number counts. Missing or
-    unreadable progress means "start from the beginning", which every job here can do safely.
+    Every change is a new numbered JSON note, and the highest number counts. A missing or
+    damaged note means "start from the beginning"; storage that cannot be reached is an error.
     """
 
     def __init__(self, spark: SparkSession, path: PathArgument) -> None:
@@ -38,7 +37,7 @@ class Progress:
             return {}
         try:
             saved = json.loads(self._folder.read_text(self._note_name(number)))
-        except (ValueError, Py4JJavaError):
+        except ValueError:
             saved = None
         if isinstance(saved, dict):
             return saved

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from os import PathLike
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 PathArgument = str | PathLike[str]
@@ -45,10 +46,14 @@ class Folder:
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(here))
 
     def read_text(self, name: str) -> str:
-        """The content of a small UTF-8 file."""
+        """The content of a small UTF-8 file; a ``ValueError`` if it is damaged."""
         stream = self._files.open(self._hadoop_path(self.child(name)))
         try:
             return bytes(stream.readAllBytes()).decode()
+        except Py4JJavaError as error:
+            if error.java_exception.getClass().getSimpleName() == "ChecksumException":
+                raise ValueError(f"{self.child(name)} fails its checksum") from error
+            raise
         finally:
             stream.close()
 

@@ -77,6 +77,9 @@ class Versions:
         It replaces the versions from ``since`` on: by default all, and with ``None`` none.
         """
         number = 1 + max((int(entry["number"]) for entry in self._entries()), default=0)
+        if since:
+            # Whatever the replaced versions had superseded must stay superseded.
+            since = min([since, *(old.since for old in self.current() if old.number >= since)])
         kind = {0: "full", None: "add"}.get(since, f"from{since}")
         name = f"{number:06d}-{kind}" + (f"-{tag}" if tag else "")
         if not _ENTRY.fullmatch(f"{name}.done"):

@@ -21,6 +21,7 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(home / "scratch"),
             "spark.sql.warehouse.dir": str(home / "catalog"),
             "spark.log.level": "OFF",
+            "spark.driver.memory": "4g",
             # A zone that skips midnight when summer time starts exposes any use of the zone.
             "spark.sql.session.timeZone": "America/Santiago",
         },

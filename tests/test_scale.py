@@ -53,6 +53,12 @@ def test_a_lookup_spreads_a_hot_key(spark, no_broadcast, twelve_partitions, hot_
     assert largest_share(joined, F.spark_partition_id()) < 0.2
 
 
+def test_a_lookup_spreads_a_hot_key_from_one_file(spark, no_broadcast, twelve_partitions):
+    rows = spark.range(0, 24_000, numPartitions=1).withColumn("key", F.col("id") % 2)
+    joined = lookup(rows, spark.range(2).toDF("key"), "key")
+    assert largest_share(joined, F.spark_partition_id()) < 0.2
+
+
 def test_numbering_spreads_identical_rows(spark, twelve_partitions):
     numbered = number_rows(half_identical_rows(spark, None), ["key"], "place", start=5)
     expected = list(enumerate([None] * 12_000 + list(range(1, 24_000, 2)), start=5))

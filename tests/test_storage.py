@@ -108,6 +108,13 @@ def test_only_versions_from_the_first_affected_one_are_rewritten(spark, tmp_path
     assert table.paths()[:-1] == untouched
 
 
+def test_replacing_a_replacement_does_not_bring_the_seed_back(spark, tmp_path):
+    table = Warehouse(spark, write_tables(tmp_path, cpu_model_names=[(1, "seeded")])).model_names
+    table.replace(names(spark, 2))
+    table.replace(names(spark, 3), since=1)
+    assert ids(table.read()) == [3]
+
+
 def test_compacting_merges_all_but_the_oldest_version_and_keeps_the_tags(spark, table):
     oldest, *_ = [table.append(names(spark, at, at), tag=f"batch-{at}") for at in range(3)]
     assert [table.compact(), table.compact()] == [2, 0]
@@ -154,6 +161,12 @@ def test_unreadable_progress_means_the_beginning(spark, tmp_path, damage):
     assert Progress(spark, tmp_path).offset() == 0
 
 
+def test_progress_that_was_damaged_after_it_was_saved_means_the_beginning(spark, tmp_path):
+    Progress(spark, tmp_path).save(offset=20)
+    (tmp_path / "000001.json").write_text('{"offset": 99}')
+    assert Progress(spark, tmp_path).offset() == 0
+
+
 def test_a_scope_removes_only_what_was_made_inside_it(spark):
     root = Path(scratch.scratch_root(spark))
     outside = scratch.materialize(names(spark, 1))
