@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Sequence
 from html import unescape
 from xml.etree.ElementTree import Element, TreeBuilder
 
@@ -94,11 +94,12 @@ def parse(html: str) -> Element:
 
 def find_all(scope: Element, tag: str, css_class: str | None = None) -> list[Element]:
     """The elements below ``scope`` with a tag (``*`` for any) and class, in document order."""
-    return [
-        element
-        for element in scope.iter(tag)
-        if (css_class is None or css_class in element.get("class", ())) and element is not scope
-    ]
+    found = scope.iter(tag)
+    if tag in (scope.tag, "*"):
+        next(found)
+    if css_class is None:
+        return list(found)
+    return [element for element in found if css_class in element.get("class", ())]
 
 
 def find(scope: Element | None, tag: str, css_class: str | None = None) -> Element | None:
@@ -109,8 +110,10 @@ def find(scope: Element | None, tag: str, css_class: str | None = None) -> Eleme
     return None
 
 
-def within(scopes: Iterable[Element], tag: str, css_class: str | None = None) -> list[Element]:
+def within(scopes: Sequence[Element], tag: str, css_class: str | None = None) -> list[Element]:
     """:func:`find_all` over several scopes; nested scopes give each element once."""
+    if len(scopes) == 1:
+        return find_all(scopes[0], tag, css_class)
     return list({found: None for scope in scopes for found in find_all(scope, tag, css_class)})
 
 

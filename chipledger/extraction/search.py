@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 from xml.etree.ElementTree import Element
 
 from pyspark.sql import DataFrame
@@ -108,7 +108,7 @@ def _locate_pagination(page: Element) -> dict:
     return {"pagination": [text(link) for link in within(items, "a", "page-link")]}
 
 
-def _divs(scopes: Iterable[Element], exact_class: str) -> list[Element]:
+def _divs(scopes: Sequence[Element], exact_class: str) -> list[Element]:
     names = exact_class.split()
     return [div for div in within(scopes, "div", names[-1]) if div.get("class") == names]
 

@@ -29,11 +29,16 @@ def platform_adjusted_scores(results: DataFrame, passes: int = 10) -> DataFrame:
     model_effect = _unexplained_by("platform_effect").over(model) / runs.over(model)
     platform_effect = (_unexplained_by("model_effect") / runs).alias("platform_effect")
 
-    with_platforms = cells.withColumn("platform_effect", F.lit(0.0))
-    for _ in range(passes):
-        with_models = with_platforms.select(*cells.columns, model_effect.alias("model_effect"))
-        platforms = materialize(with_models.groupBy("platform").agg(platform_effect))
-        with_platforms = lookup(cells, platforms, "platform")
+    # Cached by processor, the cells need no shuffle in a pass; lost blocks are read back again.
+    by_model = cells.repartition(MODEL).sortWithinPartitions(MODEL).persist()
+    try:
+        with_platforms = by_model.withColumn("platform_effect", F.lit(0.0))
+        for _ in range(passes):
+            with_models = with_platforms.select(*cells.columns, model_effect.alias("model_effect"))
+            platforms = materialize(with_models.groupBy("platform").agg(platform_effect))
+            with_platforms = lookup(by_model, platforms, "platform")
+    finally:
+        by_model.unpersist()
 
     return lookup(with_models, platforms, "platform").select(
         MODEL,

@@ -25,19 +25,14 @@ MAX_WINDOW_ROWS = 2_000_000
 _GROUP = [MODEL, "score_kind"]
 
 
-def scores_by_kind(results: DataFrame) -> DataFrame:
-    """Two rows per run: its model id, a ``score_kind`` and that ``score``, which may be null."""
-    scores = [F.col(column).alias(kind) for kind, column in SCORES.items()]
-    return results.unpivot(MODEL, scores, "score_kind", "score")
-
-
 def exact_quantiles(results: DataFrame, fractions: Mapping[str, Fraction]) -> DataFrame:
     """Per processor: ``<kind>_count``, and ``<name>_<score column>`` for each named fraction.
 
     Of ``n`` non-null scores in ascending order, the quantile is the one at position
     ``ceil(fraction * n)``. It is never interpolated.
     """
-    scores = scores_by_kind(results)
+    kinds = [F.col(column).alias(kind) for kind, column in SCORES.items()]
+    scores = results.unpivot(MODEL, kinds, "score_kind", "score")
     histogram = scores.groupBy(*_GROUP, "score").agg(F.count("score").alias("runs"))
     if not _fits_a_window(scores, "score"):
         for low_bits in (48, 32, 16):

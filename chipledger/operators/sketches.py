@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from chipledger.functions.dates import month_start
 from chipledger.operators.dimensions import SYSTEMS
-from chipledger.operators.distributions import scores_by_kind
 from chipledger.operators.statistics import MODEL, SINGLE
+from chipledger.schemas import SCORES
 
 # A percentile's rank is off by at most one in this many scores.
 PERCENTILE_ACCURACY = 1000
@@ -30,14 +30,19 @@ def score_percentiles(
 ) -> DataFrame:
     """Per processor and score kind: the count, and a column ``p<N>`` holding one of its scores."""
     fractions = [percent / 100 for percent in percents]
-    return (
-        scores_by_kind(results)
-        .dropna(subset="score")
-        .groupBy(MODEL, "score_kind")
-        .agg(
-            F.count("*").alias("score_count"),
-            F.percentile_approx("score", fractions, PERCENTILE_ACCURACY).alias("found"),
+    per_kind = [
+        F.struct(
+            F.lit(kind).alias("score_kind"),
+            F.count(column).alias("score_count"),
+            F.percentile_approx(column, fractions, PERCENTILE_ACCURACY).alias("found"),
         )
+        for kind, column in SCORES.items()
+    ]
+    return (
+        results.groupBy(MODEL)
+        .agg(F.array(per_kind).alias("kinds"))
+        .select(MODEL, F.inline("kinds"))
+        .where(F.col("score_count") > 0)
         .withColumns({f"p{percent}": F.col("found")[at] for at, percent in enumerate(percents)})
         .drop("found")
     )

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -33,15 +34,14 @@ def stream_distinct_results(warehouse: Warehouse, inbox: Inbox) -> StreamingQuer
         else:
             table.append(runs, tag=tag)
 
-    runs = inbox.read(warehouse.spark, RUNS).dropDuplicates()
+    runs = _distinct_runs(warehouse, inbox)
     return start(DISTINCT_RUNS, runs, inbox, warehouse, write_batch)
 
 
 def stream_score_stats(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
     """Keep ``live_score_stats``: statistics and high-water marks per name, over distinct runs."""
     stats = (
-        inbox.read(warehouse.spark, RUNS)
-        .dropDuplicates()
+        _distinct_runs(warehouse, inbox)
         .groupBy("cpu_model")
         .agg(*spread_measures(), *high_water_measures())
     )
@@ -67,6 +67,17 @@ def stream_upload_windows(warehouse: Warehouse, inbox: Inbox, days: int = 7) ->
     return _keep_current(UPLOAD_WINDOWS, windows, ["window_start", "platform"], inbox, warehouse)
 
 
+def _distinct_runs(warehouse: Warehouse, inbox: Inbox) -> DataFrame:
+    # On a stream, dropDuplicates shuffles every copy of a row to one task. So copies that lie
+    # close together are removed first, as a batch query's partial aggregation would do.
+    def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.column_names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return inbox.read(warehouse.spark, RUNS).mapInArrow(drop_nearby_copies, RUNS).dropDuplicates()
+
+
 def _keep_current(
     name: str, groups: DataFrame, keys: Sequence[str], inbox: Inbox, warehouse: Warehouse
 ) -> StreamingQuery:
