@@ -32,6 +32,13 @@ _ATTRIBUTE = re.compile(r"""([^\s=/>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*
 _START, _END, _LEAF = range(3)
 
 
+def _decoded(text: str) -> str:
+    try:
+        return unescape(text)
+    except ValueError:  # A numeric entity with more digits than Python will convert.
+        return text
+
+
 class _Tags(dict):
     """A bounded cache from a piece of markup to its kind, tag name and attributes."""
 
@@ -46,7 +53,7 @@ class _Tags(dict):
         else:
             name = named[2].lower()
             found = _ATTRIBUTE.findall(markup, named.end())
-            attributes = {key.lower(): unescape("".join(value)) for key, *value in found}
+            attributes = {key.lower(): _decoded("".join(value)) for key, *value in found}
             attributes["class"] = attributes.get("class", "").split()
             closes_itself = markup.endswith("/>") and not (found and found[-1][3].endswith("/"))
             tag = _LEAF if closes_itself or name in VOID_TAGS else _START, name, attributes
@@ -86,7 +93,7 @@ def parse(html: str) -> Element:
                 open_count[closed] -= 1
                 end(closed)
         if tail:
-            data(unescape(tail) if "&" in tail else tail)
+            data(_decoded(tail) if "&" in tail else tail)
     while open_tags:
         end(open_tags.pop())
     return builder.close()

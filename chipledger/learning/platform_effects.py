@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chipledger.operators.joins import lookup
+from chipledger.operators.sizes import partitions_to_cache
 from chipledger.operators.statistics import MODEL, SINGLE
 from chipledger.sources.scratch import materialize
 
@@ -30,7 +31,8 @@ def platform_adjusted_scores(results: DataFrame, passes: int = 10) -> DataFrame:
     platform_effect = (_unexplained_by("model_effect") / runs).alias("platform_effect")
 
     # Cached by processor, the cells need no shuffle in a pass; lost blocks are read back again.
-    by_model = cells.repartition(MODEL).sortWithinPartitions(MODEL).persist()
+    by_model = cells.repartition(partitions_to_cache(cells), MODEL).sortWithinPartitions(MODEL)
+    by_model.persist()
     try:
         with_platforms = by_model.withColumn("platform_effect", F.lit(0.0))
         for _ in range(passes):

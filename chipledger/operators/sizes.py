@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 # Html compresses about twentyfold, so less than this per core leaves cores without a file split.
 _SPREAD_BELOW_BYTES_PER_CORE = 8 << 20
+_FILE_BYTES_PER_CACHED_PARTITION = 32 << 20
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -19,6 +20,12 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= limit
 
 
+def partitions_to_cache(rows: DataFrame) -> int:
+    """A partition count that suits the rows' size; Spark does not adapt that of a cached frame."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(cores, estimated_bytes(rows) // _FILE_BYTES_PER_CACHED_PARTITION)
+
+
 def spread_pages(pages: DataFrame) -> DataFrame:
     """Deal a small page table out to all cores. A large one has enough file splits as it is."""
     cores = pages.sparkSession.sparkContext.defaultParallelism

@@ -61,7 +61,7 @@ def _migrate(migration: Migration) -> Outcome:
         if rows.isEmpty():
             log.warning("nothing to migrate from %s", migration.source)
             return Outcome(migration, "empty")
-        return Outcome(migration, "copied", migration.target.replace(rows).row_count)
-    except (PySparkException, Py4JJavaError) as error:
+        return Outcome(migration, "copied", migration.target.write(rows, "replace").row_count)
+    except (PySparkException, Py4JJavaError, ValueError) as error:
         log.error("could not migrate %s: %s", migration.source, error)
         return Outcome(migration, "failed", error=str(error))

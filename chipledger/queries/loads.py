@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from chipledger.functions.dates import Moment
 from chipledger.operators.audits import model_coverage
 from chipledger.operators.details import details_overview
-from chipledger.operators.dimensions import SYSTEMS, encode_keys
+from chipledger.operators.dimensions import MODELS, SYSTEMS, encode_keys
 from chipledger.plans import benchmarks, details, names, publishing, refresh, results
 from chipledger.queries.defaults import RUN_TIME
 from chipledger.schemas import RESULTS
@@ -21,15 +21,16 @@ def sync_model_names(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.branch(spark, data_dir)
     stored = warehouse.model_names.read()
     pages = read_inputs(spark, data_dir, "latest_pages", "ranking_pages")
-    return _marking_new(stored, names.sync_model_names(warehouse, *pages))
+    names.sync_model_names(warehouse, *pages)
+    return _marking_new(warehouse.model_names.read(), stored, MODELS.id)
 
 
 def upsert_system_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The machine names after registering those of scraped runs; ``is_new`` marks the added."""
     table = Warehouse.branch(spark, data_dir).system_names
     stored = table.read()
-    scraped = read_input(spark, data_dir, "scraped_results")
-    return _marking_new(stored, names.register_names(table, SYSTEMS, scraped))
+    names.register_names(table, SYSTEMS, read_input(spark, data_dir, "scraped_results"))
+    return _marking_new(table.read(), stored, SYSTEMS.id)
 
 
 UPSERT_SYSTEM_NAMES_SQL = """
@@ -143,5 +144,6 @@ def bootstrap_warehouse(spark: SparkSession, data_dir: str, as_of: Moment = RUN_
     return model_coverage(*(table.read() for table in tables))
 
 
-def _marking_new(stored: DataFrame, added: DataFrame) -> DataFrame:
-    return stored.withColumn("is_new", F.lit(False)).union(added.select("*", F.lit(True)))
+def _marking_new(after: DataFrame, before: DataFrame, key: str) -> DataFrame:
+    highest = before.select(F.zeroifnull(F.max(key))).scalar()
+    return after.withColumn("is_new", F.col(key) > highest)

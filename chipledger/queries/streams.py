@@ -69,7 +69,7 @@ def stream_score_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live statistics per processor name, after the scraped runs have streamed in."""
     stream = runs.stream_score_stats
     warehouse = _replay(spark, data_dir, "scraped_results", ["batch_id", "search_term"], stream)
-    return warehouse.table(runs.LIVE_SCORE_STATS).read()
+    return runs.SCORE_STATS.read(warehouse)
 
 
 STREAM_SCORE_STATS_SQL = f"""
@@ -85,7 +85,7 @@ def stream_upload_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uploads and scores per platform in sliding seven-day windows, after streaming the results."""
     stream = runs.stream_upload_windows
     warehouse = _replay(spark, data_dir, "cpu_model_results", ["cpu_result_id"], stream)
-    return warehouse.table(runs.UPLOAD_WINDOWS).read()
+    return runs.UPLOAD_WINDOWS.read(warehouse)
 
 
 STREAM_UPLOAD_WINDOWS_SQL = """

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from chipledger.functions.text import first_match
 from chipledger.sources.storage import PathArgument
-from chipledger.sources.versions import VERSION_IN_PATH, Versions
+from chipledger.sources.versions import VERSION_IN_PATH, Version, Versions
 
 
 class TableNotEmptyError(RuntimeError):
@@ -78,9 +78,8 @@ class Table:
     def paths(self, since: int = 0) -> list[str]:
         """The Parquet files and folders behind :meth:`read`, for readers outside this library."""
         current = self.versions.current()
-        seeded = since == 0 and all(version.since > 0 for version in current)
-        written = [version.path for version in current if version.number >= since]
-        return [*self._seed, *written] if seeded else written
+        seed = self._remaining_seed(current) if since == 0 else []
+        return [*seed, *(version.path for version in current if version.number >= since)]
 
     def exists(self) -> bool:
         """Whether the table was ever seeded or written, even without rows."""
@@ -110,16 +109,16 @@ class Table:
 
         To change those rows, it is enough to read and replace the table from that version on.
         """
-        if not self.exists():
-            return None
-        written = self.paths(since=1)
-        seed = [path for path in self.paths() if path not in written]
+        current = self.versions.current()
         number = first_match(F.col("_metadata.file_path"), VERSION_IN_PATH).cast("int")
+        sources = [(self._remaining_seed(current), F.lit(0)), (self.paths(since=1), number)]
         parts = [
             read_parquet(self.spark, self.schema, *paths).withColumn("_version", version)
-            for paths, version in ((seed, F.lit(0)), (written, number))
+            for paths, version in sources
             if paths
         ]
+        if not parts:
+            return None
         return affected(reduce(DataFrame.union, parts)).agg(F.min("_version")).first()[0]
 
     def tags(self) -> list[str]:
@@ -148,7 +147,14 @@ class Table:
 
         ``fail`` writes only to a table without rows. An unknown mode is treated the same way,
         so a typing mistake can never change stored rows.
+
+        Raises:
+            ValueError: If ``rows`` has a column that the table does not declare. :meth:`append`
+                and :meth:`replace` leave such columns out instead.
         """
+        declared = {name.lower() for name in (self.schema or rows.schema).fieldNames()}
+        if extra := [name for name in rows.columns if name.lower() not in declared]:
+            raise ValueError(f"{self.path} has no columns {extra}")
         if mode == "replace":
             return self.replace(rows)
         if mode != "append" and self.exists() and not self.read().isEmpty():
@@ -161,7 +167,7 @@ class Table:
         Frequent loads leave many small files. The oldest version, usually the bulk, is not touched.
         """
         current = self.versions.current()
-        later = current if len(self.paths()) > len(current) else current[1:]
+        later = current if self._remaining_seed(current) else current[1:]
         if len(later) < 2:
             return 0
         since = later[0].number
@@ -169,6 +175,9 @@ class Table:
         self.replace(rows, since=since, tag=later[-1].tag)
         return len(later)
 
+    def _remaining_seed(self, current: list[Version]) -> Sequence[str]:
+        return [] if any(version.since == 0 for version in current) else self._seed
+
     def _write(self, rows: DataFrame, *, since: int | None, tag: str) -> Written:
         if self.schema is not None:
             rows = rows.select(self.schema.fieldNames()).to(self.schema)

@@ -31,10 +31,9 @@ from chipledger.plans.results import (
 from chipledger.schemas import INT, LONG, TEXT, struct
 from chipledger.session import side_by_side
 from chipledger.sources.scratch import materialize
-from chipledger.sources.tables import Table
 from chipledger.sources.warehouse import Warehouse
 from chipledger.streaming.inbox import Inbox, start
-from chipledger.streaming.upserts import upsert
+from chipledger.streaming.upserts import KeyedTable, upsert
 
 _DETAIL_SOURCES = struct(cpu_model_id=LONG, page_id=LONG)
 _LATEST_RANKINGS = struct(
@@ -113,9 +112,10 @@ def stream_details(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
     return start("stream_details", pages, inbox, warehouse, write_batch)
 
 
-def latest_rankings(warehouse: Warehouse) -> Table:
+def latest_rankings(warehouse: Warehouse) -> KeyedTable:
     """The newest ranking row of every processor ever ranked, per section."""
-    return warehouse.table("latest_rankings", _LATEST_RANKINGS)
+    table = warehouse.table("latest_rankings", _LATEST_RANKINGS)
+    return KeyedTable(table, keys=["cpu_model", "section"], order=["crawl_id", "page_id", "pos"])
 
 
 def stream_benchmark_upserts(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
@@ -127,11 +127,10 @@ def stream_benchmark_upserts(warehouse: Warehouse, inbox: Inbox) -> StreamingQue
 
     def write_batch(pages: DataFrame, _number: int) -> None:
         parsed = materialize(parse_ranking_pages(pages))
-        rows = table.read().unionByName(ranking_rows(parsed))
-        newest = keep_last(rows, ["cpu_model", "section"], ["crawl_id", "page_id", "pos"])
+        newest = keep_last(ranking_rows(parsed), table.keys, table.order)
         side_by_side(
             warehouse.spark,
-            lambda: table.replace(newest),
+            lambda: table.upsert(newest),
             lambda: set_aside(warehouse, parsed.where(scores_unreadable())),
         )
 

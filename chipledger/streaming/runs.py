@@ -2,24 +2,50 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from chipledger.operators.statistics import MULTI, SINGLE, high_water_measures, spread_measures
-from chipledger.schemas import RESULTS, RUNS
-from chipledger.sources.scratch import materialize
+from chipledger.schemas import LONG, RESULTS, RUNS, struct
 from chipledger.sources.warehouse import Warehouse
 from chipledger.streaming.inbox import Inbox, start
-from chipledger.streaming.upserts import upsert
+from chipledger.streaming.upserts import KeyedTable
+
+
+@dataclass(frozen=True)
+class LiveView:
+    """The warehouse table that holds the result of a streaming aggregation."""
+
+    name: str
+    keys: tuple[str, ...]
+
+    def read(self, warehouse: Warehouse) -> DataFrame:
+        """The groups as of the last batch written."""
+        return self._table(warehouse).read().drop("batch")
+
+    def maintain(self, groups: DataFrame, inbox: Inbox, warehouse: Warehouse) -> StreamingQuery:
+        """Start the aggregation ``groups``, and upsert the groups that each batch changes."""
+        warehouse.table(self.name, StructType([*groups.schema, *struct(batch=LONG)])).create()
+        keyed = self._table(warehouse)
+
+        def write_batch(changed: DataFrame, number: int) -> None:
+            keyed.upsert(changed.withColumn("batch", F.lit(number).cast(LONG)))
+
+        return start(self.name, groups, inbox, warehouse, write_batch, output_mode="update")
+
+    def _table(self, warehouse: Warehouse) -> KeyedTable:
+        return KeyedTable(warehouse.table(self.name), self.keys, ["batch"])
+
 
-# The tables that the streams write.
 DISTINCT_RUNS = "distinct_runs"
-LIVE_SCORE_STATS = "live_score_stats"
-UPLOAD_WINDOWS = "upload_windows"
+SCORE_STATS = LiveView("live_score_stats", ("cpu_model",))
+UPLOAD_WINDOWS = LiveView("upload_windows", ("window_start", "platform"))
 
 
 def stream_distinct_results(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
@@ -34,22 +60,21 @@ def stream_distinct_results(warehouse: Warehouse, inbox: Inbox) -> StreamingQuer
         else:
             table.append(runs, tag=tag)
 
-    runs = _distinct_runs(warehouse, inbox)
-    return start(DISTINCT_RUNS, runs, inbox, warehouse, write_batch)
+    return start(DISTINCT_RUNS, _distinct_runs(warehouse, inbox), inbox, warehouse, write_batch)
 
 
 def stream_score_stats(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
-    """Keep ``live_score_stats``: statistics and high-water marks per name, over distinct runs."""
+    """Keep :data:`SCORE_STATS`: statistics and high-water marks per name, over distinct runs."""
     stats = (
         _distinct_runs(warehouse, inbox)
         .groupBy("cpu_model")
         .agg(*spread_measures(), *high_water_measures())
     )
-    return _keep_current(LIVE_SCORE_STATS, stats, ["cpu_model"], inbox, warehouse)
+    return SCORE_STATS.maintain(stats, inbox, warehouse)
 
 
 def stream_upload_windows(warehouse: Warehouse, inbox: Inbox, days: int = 7) -> StreamingQuery:
-    """Keep ``upload_windows``: volume and scores per platform in windows starting every midnight.
+    """Keep :data:`UPLOAD_WINDOWS`: volume and scores per platform, in windows from every midnight.
 
     Windows never close, so a late result corrects the ones already written.
     """
@@ -64,7 +89,7 @@ def stream_upload_windows(warehouse: Warehouse, inbox: Inbox, days: int = 7) ->
         .select(F.col("window.start").cast("date").alias("window_start"), "*")
         .drop("window")
     )
-    return _keep_current(UPLOAD_WINDOWS, windows, ["window_start", "platform"], inbox, warehouse)
+    return UPLOAD_WINDOWS.maintain(windows, inbox, warehouse)
 
 
 def _distinct_runs(warehouse: Warehouse, inbox: Inbox) -> DataFrame:
@@ -76,15 +101,3 @@ def _distinct_runs(warehouse: Warehouse, inbox: Inbox) -> DataFrame:
             yield from groups.aggregate([]).to_batches()
 
     return inbox.read(warehouse.spark, RUNS).mapInArrow(drop_nearby_copies, RUNS).dropDuplicates()
-
-
-def _keep_current(
-    name: str, groups: DataFrame, keys: Sequence[str], inbox: Inbox, warehouse: Warehouse
-) -> StreamingQuery:
-    table = warehouse.table(name, groups.schema)
-    table.create()
-
-    def write_batch(changed: DataFrame, _number: int) -> None:
-        upsert(table, materialize(changed), keys)
-
-    return start(name, groups, inbox, warehouse, write_batch, output_mode="update")

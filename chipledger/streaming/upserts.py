@@ -1,20 +1,45 @@
-"""Writing changed rows into a keyed table."""
+"""Two ways to write changed rows by key. In both, null keys match and a replay changes nothing."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from chipledger.operators.joins import lookup
+from chipledger.operators.joins import keep_last, lookup
 from chipledger.sources.tables import Table
 
 
+@dataclass(frozen=True)
+class KeyedTable:
+    """A table with one current row per key, for streams that change keys all over it.
+
+    An upsert costs only as much as its own rows: they are appended, and reading picks the row that
+    is greatest by ``order``. Once there are ``max_versions``, the outdated rows are merged away.
+    """
+
+    table: Table
+    keys: Sequence[str]
+    order: Sequence[str]
+    max_versions: int = 16
+
+    def read(self) -> DataFrame:
+        """The current row of every key."""
+        return keep_last(self.table.read(), self.keys, self.order)
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Make each row its key's current one, unless the stored one is greater by ``order``."""
+        self.table.append(rows)
+        if len(self.table.paths()) >= self.max_versions:
+            self.table.replace(self.read())
+
+
 def upsert(table: Table, changes: DataFrame, keys: Sequence[str]) -> None:
-    """Put materialized ``changes``, one row per key, in place of the stored rows with those keys.
+    """Put materialized ``changes`` in place of the stored rows with the same keys.
 
-    Null keys match. Writing the same changes twice gives the same table. Versions older than the
-    first one with a changed key are not rewritten.
+    This is for tables that other jobs read as they are. Versions older than the first one with a
+    changed key are not rewritten.
     """
     changed = changes.select(*keys)
 

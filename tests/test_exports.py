@@ -134,6 +134,13 @@ def test_empty_and_failing_sources_leave_their_targets_alone(spark, warehouse, t
     assert [tuples_of(t.read()) for t in targets] == [[(9, "stale")]] * 3 + [[(1, "a")] * 2]
 
 
+def test_a_migration_never_drops_a_column_silently(spark, warehouse, tmp_path):
+    spark.sql("SELECT 1L AS system_id, 'a' AS system, 'b' AS note").write.json(f"{tmp_path}/old")
+    source = FileSource(tmp_path / "old", "json")
+    (outcome,) = migrate_tables([Migration(source, warehouse.system_names)])
+    assert outcome.status == "failed" and "note" in outcome.error
+
+
 def test_a_relational_source_is_read_in_parallel_with_its_null_keys(spark, warehouse, tmp_path):
     # Derby comes with Spark and runs inside its JVM here, without a server or a port.
     spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))

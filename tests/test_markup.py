@@ -54,6 +54,10 @@ def test_hostile_pages_take_linear_time(piece):
     assert markup.find(markup.parse(piece * 300_000), "table") is None
 
 
+def test_an_absurd_entity_does_not_fail_the_page():
+    assert markup.text(markup.find(markup.parse(f"<p>&#{'1' * 5000};</p><b>1</b>"), "b")) == "1"
+
+
 def test_comments_separate_text_but_are_no_elements():
     cell = markup.find(markup.parse("<td>1 <!-- x --> 2 <b>3</b><!-- y --><i>4</i></td>"), "td")
     assert markup.joined_text(cell) == "1234"

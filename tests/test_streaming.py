@@ -7,8 +7,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from chipledger import schemas
+from chipledger.sources.tables import Table
 from chipledger.streaming import pages, runs
 from chipledger.streaming.inbox import Inbox
+from chipledger.streaming.upserts import KeyedTable
 from tests.support.frames import arrow_table, frame, tuples_of
 from tests.support.site import detail, entry, fetch, listing, ranked, ranking
 from tests.support.stops import stopped_at
@@ -79,7 +81,7 @@ def test_an_older_ranking_never_overwrites_a_newer_one(warehouse, feeding):
 
 def test_a_replayed_batch_is_written_once_and_still_remembered(warehouse, feeding):
     feed = feeding(runs.stream_distinct_results, schemas.SCRAPED_RESULTS)
-    with stopped_at(type(warehouse.results), "append", after=True):
+    with stopped_at(Table, "append", after=True):
         feed({"cpu_result_id": 1, "batch_id": 1}, {})
     feed({"cpu_result_id": 1, "batch_id": 2}, {"cpu_result_id": 1, "cores": 2}, {})
     found = tuples_of(warehouse.table(runs.DISTINCT_RUNS).read(), "cpu_result_id", "cores")
@@ -88,12 +90,12 @@ def test_a_replayed_batch_is_written_once_and_still_remembered(warehouse, feedin
 
 def test_live_statistics_count_a_run_once_across_deliveries(spark, warehouse, feeding):
     def figures():
-        stats = warehouse.table(runs.LIVE_SCORE_STATS).read()
+        stats = runs.SCORE_STATS.read(warehouse)
         return tuples_of(stats, "cpu_model", "data_count", "mean_single_core_score")
 
     settings = spark.conf.getAll
     feed = feeding(runs.stream_score_stats, schemas.SCRAPED_RESULTS)
-    with stopped_at(runs, "upsert", after=True):
+    with stopped_at(KeyedTable, "upsert", after=True):
         feed({"single_core_score": 10}, {"cpu_model": "A"})
     assert figures() == [(None, 1, 10), ("A", 1, None)]
     feed({"single_core_score": 10, "batch_id": 2}, {"single_core_score": 20})
@@ -105,14 +107,23 @@ def test_live_statistics_count_a_run_once_across_deliveries(spark, warehouse, fe
 def test_a_very_late_result_corrects_its_windows(warehouse, feeding):
     feed = feeding(runs.stream_upload_windows, schemas.RESULTS)
     feed({"uploaded": datetime(2023, 3, 10)}, {"uploaded": datetime(2025, 3, 10)}, {})
-    with stopped_at(runs, "upsert"):
+    with stopped_at(KeyedTable, "upsert"):
         feed({"uploaded": datetime(2023, 3, 11, 23, 59)})
     feed()
-    counts = tuples_of(warehouse.table(runs.UPLOAD_WINDOWS).read(), "window_start", "data_count")
+    counts = tuples_of(runs.UPLOAD_WINDOWS.read(warehouse), "window_start", "data_count")
     assert str(counts[0][0]) == "2023-03-04"
     assert [count for _, count in counts] == [1, 2, 2, 2, 2, 2, 2, 1] + [1] * 7
 
 
+def test_a_keyed_table_sheds_outdated_rows_without_changing(spark, warehouse):
+    table = warehouse.table("newest", schemas.SYSTEM_NAMES)
+    keyed = KeyedTable(table, keys=["system"], order=["system_id"], max_versions=3)
+    for rows, stored in (([(2, None), (1, "a")], 2), ([(1, None)], 3), ([(2, None)], 2)):
+        keyed.upsert(frame(spark, schemas.SYSTEM_NAMES, rows))
+        assert tuples_of(keyed.read()) == [(1, "a"), (2, None)]
+        assert table.read().count() == stored
+
+
 def test_a_polling_stream_takes_files_as_they_come(warehouse, tmp_path):
     inbox = Inbox(tmp_path / "inbox", max_files=1, poll_interval="100 milliseconds")
     inbox.path.mkdir()
