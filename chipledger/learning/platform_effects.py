@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chipledger.operators.group_sums import fits_a_window, with_group_sums
 from chipledger.operators.joins import lookup
 from chipledger.operators.sizes import partitions_to_cache
 from chipledger.operators.statistics import MODEL, SINGLE
@@ -26,30 +27,29 @@ def platform_adjusted_scores(results: DataFrame, passes: int = 10) -> DataFrame:
         .groupBy(MODEL, "platform")
         .agg(F.count("*").alias("run_count"), F.sum(F.log(SINGLE)).alias("log_sum"))
     )
-    model, runs = Window.partitionBy(MODEL), F.sum("run_count")
-    model_effect = _unexplained_by("platform_effect").over(model) / runs.over(model)
-    platform_effect = (_unexplained_by("model_effect") / runs).alias("platform_effect")
-
-    # Cached by processor, the cells need no shuffle in a pass; lost blocks are read back again.
-    by_model = cells.repartition(partitions_to_cache(cells), MODEL).sortWithinPartitions(MODEL)
-    by_model.persist()
+    by_window = fits_a_window(cells, "platform")
+    if by_window:
+        # Cached by processor, the cells need no shuffle in a pass; lost blocks are read again.
+        by_model = cells.repartition(partitions_to_cache(cells), MODEL)
+        cells = by_model.sortWithinPartitions(MODEL).persist()
+
+    runs, log_sum = F.col("run_count"), F.col("log_sum")
+    model_terms = {"model_runs": runs, "model_sum": log_sum - runs * F.col("platform_effect")}
+    model_effect = F.col("model_sum") / F.col("model_runs")
+    platform_effect = (F.sum(log_sum - runs * model_effect) / F.sum(runs)).alias("platform_effect")
     try:
-        with_platforms = by_model.withColumn("platform_effect", F.lit(0.0))
+        with_platforms = cells.withColumn("platform_effect", F.lit(0.0))
         for _ in range(passes):
-            with_models = with_platforms.select(*cells.columns, model_effect.alias("model_effect"))
-            platforms = materialize(with_models.groupBy("platform").agg(platform_effect))
-            with_platforms = lookup(by_model, platforms, "platform")
+            fitted = with_group_sums(with_platforms, model_terms, key=MODEL, by_window=by_window)
+            platforms = materialize(fitted.groupBy("platform").agg(platform_effect))
+            with_platforms = lookup(cells, platforms, "platform")
     finally:
-        by_model.unpersist()
+        cells.unpersist()
 
-    return lookup(with_models, platforms, "platform").select(
+    return lookup(fitted.drop("platform_effect"), platforms, "platform", skewed_like=cells).select(
         MODEL,
         "platform",
         "run_count",
-        F.exp("model_effect").alias("adjusted_score"),
+        F.exp(model_effect).alias("adjusted_score"),
         F.exp("platform_effect").alias("platform_factor"),
     )
-
-
-def _unexplained_by(effect: str) -> Column:
-    return F.sum(F.col("log_sum") - F.col("run_count") * F.col(effect))

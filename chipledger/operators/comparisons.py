@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from chipledger.functions.dates import month_start
 from chipledger.operators.details import codenames
 from chipledger.operators.dimensions import SYSTEMS
+from chipledger.operators.group_sums import fits_a_window, with_group_sums
 from chipledger.operators.joins import lookup
 from chipledger.operators.statistics import MODEL, MULTI
 from chipledger.schemas import SCORES
@@ -41,22 +42,16 @@ def generation_report(results: DataFrame, details: DataFrame) -> DataFrame:
 
 def platform_score_report(results: DataFrame) -> DataFrame:
     """Per processor and platform: its share of runs, and its means against the processor's own."""
-    model = Window.partitionBy(MODEL)
-    return (
-        results.dropna(subset=MODEL)
-        .groupBy(MODEL, "platform")
-        .agg(*totals())
-        .select(
-            MODEL,
-            "platform",
-            "data_count",
-            (F.col("data_count") / F.sum("data_count").over(model)).alias("run_share"),
-            *(mean(kind).alias(f"mean_{column}") for kind, column in SCORES.items()),
-            *(
-                F.try_divide(mean(kind), pooled_mean(kind, model)).alias(f"{kind}_ratio")
-                for kind in SCORES
-            ),
-        )
+    cells = results.dropna(subset=MODEL).groupBy(MODEL, "platform").agg(*totals())
+    overall = {f"all_{name}": F.col(name) for name in cells.drop(MODEL, "platform").columns}
+    by_window = fits_a_window(results, "platform")
+    return with_group_sums(cells, overall, key=MODEL, by_window=by_window).select(
+        MODEL,
+        "platform",
+        "data_count",
+        (F.col("data_count") / F.col("all_data_count")).alias("run_share"),
+        *(mean(kind).alias(f"mean_{column}") for kind, column in SCORES.items()),
+        *(F.try_divide(mean(kind), mean(f"all_{kind}")).alias(f"{kind}_ratio") for kind in SCORES),
     )
 
 

@@ -10,18 +10,17 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chipledger.operators.group_sums import fits_a_window, with_group_sums
 from chipledger.operators.joins import lookup
 from chipledger.operators.statistics import EXACT, MODEL, SINGLE
 from chipledger.schemas import SCORES
 from chipledger.sources.scratch import materialize
 
-# The most histogram rows of one group that a single task is given.
-MAX_WINDOW_ROWS = 2_000_000
-
 _GROUP = [MODEL, "score_kind"]
 
 
@@ -34,7 +33,7 @@ def exact_quantiles(results: DataFrame, fractions: Mapping[str, Fraction]) -> Da
     kinds = [F.col(column).alias(kind) for kind, column in SCORES.items()]
     scores = results.unpivot(MODEL, kinds, "score_kind", "score")
     histogram = scores.groupBy(*_GROUP, "score").agg(F.count("score").alias("runs"))
-    if not _fits_a_window(scores, "score"):
+    if not fits_a_window(scores, "score"):
         for low_bits in (48, 32, 16):
             histogram = _coarsen(materialize(histogram), fractions.values(), low_bits)
 
@@ -93,20 +92,20 @@ def sigma_clipped_means(results: DataFrame, sigmas: float = 3, max_passes: int =
     share one shuffle.
     """
     scores = results.select(MODEL, SINGLE).dropna()
-    add_sums = _sums_by_window if _fits_a_window(scores, SINGLE) else _sums_by_join
+    add_sums = partial(with_group_sums, key=MODEL, by_window=fits_a_window(scores, SINGLE))
     score = F.col(SINGLE).cast("double")
     kept, count, total, gaps = map(F.col, ("kept", "count", "total", "gaps"))
     # The distance from the mean times the count is a whole number, which a double holds exactly.
     gap = F.pow(count * score - total, 2)
     # The margin keeps the rounding of large sums from removing a score exactly at the limit.
     is_far = (kept > 0) & (count * gap > gaps * (sigmas**2 * (1 + 1e-13)))
-    mean_terms = {"count": kept, "total": kept * score}
+    mean_terms, gap_terms = {"count": kept, "total": kept * score}, {"gaps": kept * gap}
 
     histogram = scores.groupBy(MODEL, SINGLE).agg(
         F.count("*").alias("runs"), F.count("*").alias("kept"), F.lit(0).alias("removed_in")
     )
     for number in range(1, max_passes + 1):
-        measured = add_sums(add_sums(histogram, mean_terms), {"gaps": kept * gap})
+        measured = add_sums(add_sums(histogram, mean_terms), gap_terms)
         histogram = measured.withColumns(
             {
                 "kept": F.when(is_far, 0).otherwise(kept),
@@ -128,11 +127,6 @@ def sigma_clipped_means(results: DataFrame, sigmas: float = 3, max_passes: int =
     )
 
 
-def _fits_a_window(scores: DataFrame, column: str) -> bool:
-    """No group has more different scores than the whole table, which one cheap scan estimates."""
-    return scores.agg(F.approx_count_distinct(column)).first()[0] <= MAX_WINDOW_ROWS
-
-
 def _with_positions(histogram: DataFrame) -> DataFrame:
     """Add the position ``reached`` by each score's last run, and the group's ``total``."""
     group = Window.partitionBy(_GROUP).orderBy("score")
@@ -168,14 +162,3 @@ def _coarsen(histogram: DataFrame, fractions: Iterable[Fraction], low_bits: int)
         .groupBy(*_GROUP, F.expr("if(needed, score, block) AS score"))
         .agg(F.sum("runs").alias("runs"))
     )
-
-
-def _sums_by_window(rows: DataFrame, terms: Mapping[str, Column]) -> DataFrame:
-    model = Window.partitionBy(MODEL)
-    return rows.withColumns({name: F.sum(term).over(model) for name, term in terms.items()})
-
-
-def _sums_by_join(rows: DataFrame, terms: Mapping[str, Column]) -> DataFrame:
-    rows = materialize(rows)
-    sums = rows.groupBy(MODEL).agg(*(F.sum(term).alias(name) for name, term in terms.items()))
-    return lookup(rows, sums, MODEL)

@@ -9,9 +9,16 @@ from pyspark.sql import functions as F
 
 from chipledger.operators import batches, distributions, families, frontier, statistics, watermarks
 from chipledger.operators.dimensions import MODELS
-from chipledger.queries import scores, upkeep
+from chipledger.queries import comparisons, learned, scores, upkeep
 from chipledger.schemas import DETAILS, MODEL_NAMES, RESULTS, SYSTEM_NAMES
-from tests.support.frames import assert_matches_sql, frame, rows_of, tuples_of, write_tables
+from tests.support.frames import (
+    assert_matches_sql,
+    frame,
+    plan_of,
+    rows_of,
+    tuples_of,
+    write_tables,
+)
 
 
 def runs(by_model):
@@ -88,10 +95,27 @@ def test_figures_stay_exact_with_too_many_scores_for_a_window(
     values = [None, *(draw.randint(-(2**bits), 2**bits) for bits in range(52) for _ in range(3))]
     groups = {size: [draw.choices(values, k=3) for _ in range(size)] for size in range(1, 60)}
     data_dir = write_tables(tmp_path, cpu_model_results=runs({**groups, 0: [[None] * 3]}))
-    monkeypatch.setattr(distributions, "MAX_WINDOW_ROWS", 10)
+    monkeypatch.setattr("chipledger.operators.group_sums.MAX_WINDOW_ROWS", 10)
     assert_matches_sql(query(spark, data_dir), sql, data_dir)
 
 
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [
+        (comparisons.platform_score_report, comparisons.PLATFORM_SCORE_REPORT_SQL),
+        (learned.platform_adjusted_scores, learned.PLATFORM_ADJUSTED_SCORES_SQL),
+    ],
+    ids=["report", "adjusted"],
+)
+def test_figures_stay_exact_with_too_many_platforms_for_a_window(
+    spark, odd_dir, monkeypatch, query, sql
+):
+    monkeypatch.setattr("chipledger.operators.group_sums.MAX_WINDOW_ROWS", 2)
+    found = query(spark, odd_dir)
+    assert "Window" not in plan_of(found)
+    assert_matches_sql(found, sql, odd_dir)
+
+
 def test_name_matching_finds_exactly_the_pairs_within_one_edit(spark, tmp_path):
     words = ["".join(word) for size in range(1, 6) for word in product("ab1", repeat=size)]
     data_dir = write_tables(
