@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from chipledger import extraction
 from chipledger.extraction.markup import parse
-from chipledger.operators.sizes import spread_pages
+from chipledger.operators.sizes import spread_if_small
 
 # Tasks carry this package's code with them, so executors need not have it installed.
 cloudpickle.register_pickle_by_value(extraction)
@@ -52,7 +52,7 @@ def parse_pages(
     # Unless it is marked, the optimizer copies the call into later filters and parses twice.
     parsed_once = locate_texts.asNondeterministic()
     return (
-        spread_pages(pages)
+        spread_if_small(pages, "page_id")
         .withColumn("located", parsed_once("html"))
         .select(F.lit(kind).alias("kind"), *pages.columns, "located.*")
         .withColumn("reason", reason)

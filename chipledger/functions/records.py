@@ -7,30 +7,29 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from chipledger.functions.text import strip
 from chipledger.schemas import WORKLOAD, Record, field_name
 
 
 def record_labels(text: Column) -> Column:
-    """The distinct top-level labels of a record's text, or null if it is unreadable.
+    """The distinct top-level labels of a record's stripped text, or null if it is unreadable.
 
-    A record is readable if its stripped text is one whole JSON object; single quotes are allowed.
+    A record is readable if it is one whole JSON object; single quotes are allowed.
     """
     # Spark stops reading after the first JSON value. As an array element followed by a known
     # last element, the text has to be read to its end.
-    listed = F.concat(F.lit("["), strip(text), F.lit(',{"_end_of_record":true}]'))
+    listed = F.concat(F.lit("["), text, F.lit(',{"_end_of_record":true}]'))
     end_marks = F.from_json(listed, "array<struct<_end_of_record:boolean>>")["_end_of_record"]
     is_whole = F.array_position(end_marks, True) == 2
-    return F.when(is_whole, F.array_distinct(F.json_object_keys(strip(text))))
+    return F.when(is_whole, F.array_distinct(F.json_object_keys(text)))
 
 
 def parse_record(text: Column, labels: Column, record: Record) -> Column:
-    """A record's text as its stored struct, given its :func:`record_labels`.
+    """A record's stripped text as its stored struct, given its :func:`record_labels`.
 
     Unreadable text gives a null struct. Labels match exactly, absent ones give null fields,
     unknown ones are left out, and a repeated one keeps its last value.
     """
-    values = F.from_json(strip(text), record.labelled_type).cast(record.stored_type)
+    values = F.from_json(text, record.labelled_type).cast(record.stored_type)
     return F.when(labels.isNotNull(), values)
 
 

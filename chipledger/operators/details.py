@@ -10,6 +10,7 @@ from chipledger.functions import hardware, records
 from chipledger.functions.dates import parse_timestamp
 from chipledger.functions.text import clean_integer, parse_count, strip, without_commas
 from chipledger.operators.joins import keep_last, lookup
+from chipledger.operators.sizes import spread_if_small
 from chipledger.schemas import (
     DETAILS,
     RECORDS,
@@ -49,9 +50,13 @@ def details_from_records(scraped: DataFrame) -> DataFrame:
     Beside the stored columns there are the labels each record came with, and ``unreadable``: the
     name and text of each date or record that was there but could not be read.
     """
-    labelled = scraped.withColumns(
+    texts = ["upload_date", *(each.column for each in RECORDS)]
+    stripped = spread_if_small(scraped, "cpu_result_id").withColumns(
+        {name: strip(F.col(name)) for name in texts}
+    )
+    labelled = stripped.withColumns(
         {
-            "date": parse_timestamp(strip(F.col("upload_date"))),
+            "date": parse_timestamp(F.col("upload_date")),
             **{_labels(each): records.record_labels(F.col(each.column)) for each in RECORDS},
         }
     )

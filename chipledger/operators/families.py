@@ -42,8 +42,8 @@ def system_families(
     makers = materialize(_makers(openings, agreement))
 
     depth = F.col("depth")
-    by_maker = lookup(named.withColumn("brand", _opening(F.lit(1))), makers, "brand").withColumns(
-        {"opening": F.when(F.array_size("words") > depth, _opening(depth + 1))}
+    by_maker = lookup(named.withColumn("brand", _opening(F.lit(1))), makers, "brand").withColumn(
+        "opening", F.when(F.array_size("words") > depth, _opening(depth + 1))
     )
     families = openings.select("opening", F.substring_index("spelling", " ", -1).alias("family"))
     return lookup(by_maker, families, "opening").select("system_id", "system", *FAMILY)

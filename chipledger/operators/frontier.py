@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from chipledger.extraction.search import SEARCH, page_counts
 from chipledger.functions.urls import latest_url, search_url
+from chipledger.operators.sizes import spread_for_expansion
 
 # The site shows this many pages of newest runs.
 LATEST_PAGE_COUNT = 100
@@ -35,7 +36,7 @@ def page_range(
     starts = F.when(first <= F.col("_last"), F.sequence(first, "_last", F.lit(_PAGES_PER_BLOCK)))
     blocks = work.withColumn("_last", last.cast("bigint")).withColumn("_from", F.explode(starts))
     if not limits or min(limits) > _PAGES_PER_BLOCK:
-        blocks = blocks.repartition(*work.columns, "_from")
+        blocks = spread_for_expansion(blocks)
     block = F.sequence("_from", F.least(F.col("_from") + _PAGES_PER_BLOCK - 1, "_last"))
     return blocks.select(*work.columns, F.explode(block.cast("array<int>")).alias("page"))
 

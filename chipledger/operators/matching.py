@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from chipledger.functions.text import plain_form
 from chipledger.operators.components import lowest_connected
 from chipledger.operators.joins import distinct_except, lookup
+from chipledger.operators.sizes import spread_for_expansion
 from chipledger.operators.statistics import MODEL
-from chipledger.session import shuffle_partitions
 
 # Longer keys are shuffled as digests, which keeps a long name's keys linear in its length.
 _LONGEST_PLAIN_KEY = 64
@@ -40,7 +40,8 @@ def match_unranked_names(model_names: DataFrame, benchmarks: DataFrame) -> DataF
     # An equal form also agrees under every mask, and must still count only once.
     weight = F.when(distance == 0, 1 - F.length("form")).otherwise(1)
     matched = (
-        probes.join(offers, "key")
+        # Spark sizes the keys by the few names they came from, and would broadcast them.
+        probes.join(offers.hint("merge"), "key")
         .groupBy("form")
         .agg(
             F.min(F.struct(distance, "benchmark_model")).benchmark_model.alias("benchmark_model"),
@@ -98,8 +99,7 @@ def _edit_keys(forms: DataFrame, as_whole: str, as_shortened: str) -> DataFrame:
     key = F.col("key")
     digest = F.concat(F.lit("#"), F.sha2(key, 256))
     return (
-        # Few bytes of names become many keys, so the partitions must not be merged by size.
-        forms.repartition(shuffle_partitions(forms.sparkSession), "form")
+        spread_for_expansion(forms)
         .withColumn("at", F.explode(F.sequence(F.lit(1), F.length(form))))
         .select(*forms.columns, F.inline(F.array(keys)))
         .where(key.isNotNull())

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-# Html compresses about twentyfold, so less than this per core leaves cores without a file split.
+from chipledger.session import shuffle_partitions
+
+# Scraped text compresses about twentyfold; with less than this per core, some get no file split.
 _SPREAD_BELOW_BYTES_PER_CORE = 8 << 20
 _FILE_BYTES_PER_CACHED_PARTITION = 32 << 20
 
@@ -26,9 +29,18 @@ def partitions_to_cache(rows: DataFrame) -> int:
     return max(cores, estimated_bytes(rows) // _FILE_BYTES_PER_CACHED_PARTITION)
 
 
-def spread_pages(pages: DataFrame) -> DataFrame:
-    """Deal a small page table out to all cores. A large one has enough file splits as it is."""
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    if estimated_bytes(pages) < cores * _SPREAD_BELOW_BYTES_PER_CORE:
-        return pages.repartition(cores, "page_id")
-    return pages
+def spread_for_expansion(rows: DataFrame) -> DataFrame:
+    """Deal out rows that are each about to become many.
+
+    Spark merges shuffle partitions by the bytes they hold, not by the work they cause. An explicit
+    count prevents that, and a key of its own keeps Spark from dropping the exchange as redundant.
+    """
+    return rows.repartition(shuffle_partitions(rows.sparkSession), F.xxhash64(*rows.columns))
+
+
+def spread_if_small(rows: DataFrame, key: str) -> DataFrame:
+    """Deal a small table out to all cores before costly parsing; a large one has enough splits."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if estimated_bytes(rows) < cores * _SPREAD_BELOW_BYTES_PER_CORE:
+        return rows.repartition(cores, key)
+    return rows

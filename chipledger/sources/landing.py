@@ -10,7 +10,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chipledger.operators.sizes import spread_pages
+from chipledger.operators.sizes import spread_if_small
 from chipledger.sources.storage import Folder, PathArgument
 
 
@@ -40,8 +40,9 @@ def land_pages(pages: DataFrame, kind: str, path: PathArgument) -> int:
                 files.move(draft, f"{base}/{crawl_id}/{page_id}.html")
             yield pa.record_batch({"files": [batch.num_rows]})
 
+    answered = pages.where(F.col("html") != "").select("crawl_id", "page_id", "html")
     return (
-        spread_pages(pages.where(F.col("html") != "").select("crawl_id", "page_id", "html"))
+        spread_if_small(answered, "page_id")
         .mapInArrow(save, "files bigint")
         .agg(F.zeroifnull(F.sum("files")))
         .first()[0]

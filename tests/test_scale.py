@@ -11,6 +11,7 @@ from chipledger.operators.batches import possible_copies
 from chipledger.operators.components import lowest_connected
 from chipledger.operators.joins import lookup
 from chipledger.operators.numbering import number_rows
+from chipledger.operators.sizes import spread_for_expansion
 from chipledger.queries import comparisons, details, estimates, pages, scores, upkeep, worklists
 from chipledger.schemas import LONG, RUNS, TEXT, struct
 from chipledger.sources.inputs import read_input
@@ -71,6 +72,11 @@ def test_numbering_copes_with_empty_ranges(spark, twelve_partitions):
     assert tuples_of(number_rows(spark.range(0), ["id"], "place")) == []
 
 
+def test_rows_about_to_be_expanded_stay_spread_after_a_small_aggregation(spark):
+    small = spark.range(1000).select((F.col("id") % 100).alias("key")).distinct()
+    assert largest_share(spread_for_expansion(small), F.spark_partition_id()) < 0.5
+
+
 def test_components_follow_long_chains_and_large_hubs(spark):
     chain = random.Random(1).sample(range(100), 100)
     pairs = [*zip(chain, chain[1:]), *((999, leaf) for leaf in range(500, 600))]
