@@ -140,11 +140,12 @@ def compare_versions(rows: DataFrame, *others: str, width: int = DEFAULT_WIDTH)
         *(paragraph_digests(F.col(name)).alias(f"set{i}") for i, name in enumerate(results)),
     )
     sets = {name: F.col(f"set{i}") for i, name in enumerate(results)}
-    return digested.select(
-        "row.*",
+    compared = digested.select(
+        "row",
         *(to_text(sketch(sets[name], width)).alias(result) for name, result in results.items()),
         *(reconcile(sets["text"], sets[name], width).alias(r) for name, r in differences.items()),
     )
+    return compared.select("row.*", *compared.columns[1:])
 
 
 def _entry(digest: Column, count: Column) -> Column:
