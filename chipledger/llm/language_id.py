@@ -1,9 +1,10 @@
 """Language identification by cross-parsing (Ziv and Merhav, 1993).
 
 A text is cut greedily into the longest phrases that occur in a sample of a language. With ``c``
-phrases in ``n`` bytes and a sample of ``m`` bytes, ``c * log2(m) / n`` estimates the text's cross
-entropy under that language. The logarithm makes up for the longer matches that a larger sample
-gives. The language with the lowest estimate wins.
+phrases in ``n`` bytes and a sample of ``m`` bytes, ``c * (log2(m) + 8) / n`` estimates the text's
+cross entropy under that language: each phrase costs its place in the sample and a byte for its
+length. The logarithm makes up for the longer matches that a larger sample gives, and the byte keeps
+a label with a tiny sample from looking cheap. The language with the lowest estimate wins.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ UNDETERMINED = "und"
 # Texts are parsed in blocks of this many bytes, side by side. A phrase ends with its block.
 BLOCK_BYTES = 512
 _CHUNK_BYTES = 4 << 20
+_LENGTH_BITS = 8
 
 
 class Language(NamedTuple):
@@ -108,8 +110,8 @@ def identify_languages(docs: DataFrame, languages: list[Language]) -> DataFrame:
             verdicts = [chunk["row"], pa.array(names, pa.string()), pa.array(scores)]
             yield pa.record_batch(verdicts, names=["row", "lang_pred", "score"])
 
-    return_to = docs.drop("lang_pred", "score")
-    rows = spread_if_small(return_to, "doc_id").select(F.struct("*").alias("row"), valid_text())
+    plain_docs = docs.drop("lang_pred", "score")
+    rows = spread_if_small(plain_docs, "doc_id").select(F.struct("*").alias("row"), valid_text())
     schema = StructType([rows.schema["row"]]).add("lang_pred", "string").add("score", "double")
     return rows.mapInArrow(task, schema).select("row.*", "lang_pred", "score")
 
@@ -135,9 +137,9 @@ def _judge(texts: Ragged, languages: list[Language]) -> tuple[np.ndarray, np.nda
     phrases = np.array(
         [Ragged(each.automaton.count_phrases(lanes), blocks).sums() - padding for each in languages]
     )
-    bits = np.log2([1 + each.sample_bytes for each in languages])
-    # Knowing nothing costs a phrase per byte, which is the runner-up to a single language.
-    costs = np.vstack([phrases * bits[:, None], letters.lengths * bits.max()])[:, lettered]
+    bits = np.log2([each.sample_bytes for each in languages]) + _LENGTH_BITS
+    # Knowing nothing costs a phrase per byte. That never wins, but may be the runner-up.
+    costs = np.vstack([phrases * bits[:, None], letters.lengths * bits.min()])[:, lettered]
     best, runner_up = np.sort(costs, axis=0)[:2]
     names[lettered] = np.array([each.name for each in languages], object)[costs.argmin(axis=0)]
     scores[lettered] = 1 - best / runner_up
