@@ -28,7 +28,7 @@ _UNIFORM_BITS = 52
 
 
 def fit_log_ratios(
-    target: DataFrame, raw: DataFrame, *, bucket_bits: int = 18, prior_features: float = 100_000
+    target: DataFrame, raw: DataFrame, *, bucket_bits: int = 18, pseudo_count: float = 4
 ) -> np.ndarray:
     """For each bucket, the log of its probability in ``target`` over that in ``raw``.
 
@@ -37,15 +37,15 @@ def fit_log_ratios(
 
     Args:
         bucket_bits: There are ``2**bucket_bits`` buckets, which bounds the model's size.
-        prior_features: The target model is smoothed as if it had also seen this many features of
-            the raw corpus, so that a small target does not condemn every word that it lacks.
+        pseudo_count: Added both to a bucket's count in the target and to the count that the raw
+            model expects there, so that a small target does not condemn every word that it lacks.
     """
-    if not 1 <= bucket_bits <= 24 or prior_features <= 0:
-        raise ValueError("need 1 <= bucket_bits <= 24 and a positive prior_features")
+    if not 1 <= bucket_bits <= 24 or pseudo_count <= 0:
+        raise ValueError("need 1 <= bucket_bits <= 24 and a positive pseudo_count")
     in_target, in_raw = (_count_features(rows, bucket_bits) for rows in (target, raw))
     raw_model = (in_raw + 1) / (in_raw.sum() + len(in_raw))
-    smoothed = (in_target / raw_model + prior_features) / (in_target.sum() + prior_features)
-    return np.log(smoothed)
+    ratios = (in_target + pseudo_count) / (in_target.sum() * raw_model + pseudo_count)
+    return np.log(ratios / np.average(ratios, weights=raw_model))
 
 
 def resample(docs: DataFrame, log_ratios: np.ndarray, *, share: float, seed: int = 0) -> DataFrame:
@@ -83,15 +83,16 @@ def resample(docs: DataFrame, log_ratios: np.ndarray, *, share: float, seed: int
 def labelled_target(
     docs: DataFrame, labels: DataFrame, *, max_docs: int = 200_000
 ) -> tuple[DataFrame, float]:
-    """The documents labelled as of good quality and not toxic, and their share of all labels.
+    """The documents labelled as of good quality and not toxic, and the share of good quality.
 
     Labels with a null are ignored; without any label the share is 1. At most ``max_docs`` ids are
     taken, chosen by hash. That bounds their broadcast, and no text is shuffled.
     """
     known = labels.dropna(subset=["doc_id", "quality", "toxic"])
-    good = (F.col("quality") == 1) & (F.col("toxic") == 0)
+    good = F.col("quality") == 1
     share = known.agg(F.coalesce(F.avg(good.cast("double")), F.lit(1.0))).first()[0]
-    ids = known.where(good).select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_docs)
+    exemplary = known.where(good & (F.col("toxic") == 0)).select("doc_id")
+    ids = exemplary.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_docs)
     return docs.join(F.broadcast(ids), "doc_id", "left_semi"), share
 
 

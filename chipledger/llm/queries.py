@@ -105,7 +105,7 @@ def template_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def importance_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weigh all documents by their likeness to the good ones in ``labels``, and sample by weight.
 
-    The sample takes the same share of the corpus as the good documents have of the labels.
+    The sample takes the same share of the corpus as good quality has of the labels.
     """
     docs = _texts(spark, data_dir)
     target, share = importance.labelled_target(docs, read_table(spark, data_dir, "labels"))
