@@ -1,24 +1,50 @@
 """Connected components by alternating large-star and small-star steps.
 
 See Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The number of edges never
-grows, and the number of steps is about logarithmic in the length of the longest chain.
+grows, and the number of steps is about logarithmic in the length of the longest chain. Each task
+first runs the steps on blocks of its own edges, which spares the cluster the first few shuffles.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chipledger.llm.workspace import Workspace
+from chipledger.llm.arrays import changes
+from chipledger.llm.batches import Batches, Columns, map_batches, numbers
+from chipledger.llm.workspace import Workspace, summary_to_join
+
+BLOCK_EDGES = 250_000
 
 
-def connected_components(links: DataFrame, work: Workspace) -> DataFrame:
+def connected_components(
+    links: DataFrame, work: Workspace, block_edges: int = BLOCK_EDGES
+) -> DataFrame:
     """Point every linked node at the smallest node that it can reach.
 
     Both ``links`` and the result have the columns ``id`` and ``root``, with ``id > root``. The
-    smallest node of a component gets no row of its own.
+    smallest node of a component gets no row of its own. ``links`` is read twice.
+
+    Args:
+        block_edges: About how many edges a task contracts at a time. It changes no result.
     """
-    edges = work.save(links.distinct())
+
+    def contract_blocks(batches: Batches) -> Iterator[Columns]:
+        block: list[pa.RecordBatch] = []
+        for batch in batches:
+            if sum(map(len, block)) >= block_edges:
+                yield _contract(block)
+                block = []
+            block.append(batch)
+        if block:
+            yield _contract(block)
+
+    tasks = 1 + links.count() // block_edges
+    edges = work.save(map_batches(links.coalesce(tasks), contract_blocks, "id long, root long"))
     while not _are_stars(edges):
         halfway = work.save(_large_star(edges))
         work.discard(edges)
@@ -47,12 +73,8 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def _smallest_neighbours(edges: DataFrame, key: str) -> DataFrame:
-    # Spark splits a hot key of a join only if both sides come straight from a shuffle. Taking the
-    # key from an aggregate hides that these rows are partitioned by it already.
-    smallest = edges.groupBy(F.col("id").alias("node")).agg(
-        F.max("id").alias(key), F.min("root").alias("smallest")
-    )
-    return smallest.drop("node")
+    smallest = summary_to_join(edges, "id", F.min("root").alias("smallest"))
+    return smallest.withColumnRenamed("id", key)
 
 
 def _are_stars(edges: DataFrame) -> bool:
@@ -60,3 +82,23 @@ def _are_stars(edges: DataFrame) -> bool:
     ends = edges.unpivot([], ["id", "root"], "side", "node")
     unsettled = (F.count("*") > 1) & F.bool_or(F.col("side") == "id")
     return not ends.groupBy("node").agg(unsettled.alias("unsettled")).where("unsettled").count()
+
+
+def _contract(block: list[pa.RecordBatch]) -> Columns:
+    """The same two steps on one block of edges, until these are stars."""
+    ends = np.stack(numbers(pa.concat_batches(block), "id", "root"))
+    nodes, (high, low) = np.unique(ends, return_inverse=True)
+
+    def smallest_neighbours() -> np.ndarray:
+        smallest = np.arange(len(nodes))
+        np.minimum.at(smallest, high, low)
+        return smallest
+
+    while True:
+        high, low = np.divmod(np.unique(high * len(nodes) + low), len(nodes))
+        handed = smallest_neighbours()[low]
+        if changes(high).all() and (handed == low).all():
+            return nodes[high], nodes[low]
+        low = handed
+        handed = smallest_neighbours()[high]
+        high, low = np.where(low == handed, high, low), handed

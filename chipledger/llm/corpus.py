@@ -39,10 +39,16 @@ def valid_text() -> Column:
     return F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text")
 
 
+def spread(docs: DataFrame) -> DataFrame:
+    """Deal out a small table that has too few files to keep all cores busy."""
+    has_enough = len(docs.inputFiles()) >= docs.sparkSession.sparkContext.defaultParallelism
+    return docs if has_enough else spread_if_small(docs, "doc_id")
+
+
 def ids_and_texts(docs: DataFrame, *more: Column, text: Column | None = None) -> DataFrame:
     """``doc_id`` as a long and :func:`valid_text` (or ``text``), spread over all cores."""
     text = valid_text() if text is None else text.alias("text")
-    return spread_if_small(docs, "doc_id").select(F.col("doc_id").cast("long"), text, *more)
+    return spread(docs).select(F.col("doc_id").cast("long"), text, *more)
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

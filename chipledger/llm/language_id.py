@@ -21,9 +21,8 @@ from pyspark.sql.types import StructType
 from chipledger.llm.arrays import Ragged, offsets_of, ranges
 from chipledger.llm.automaton import SuffixAutomaton
 from chipledger.llm.batches import Batches, Columns, chunks, map_batches
-from chipledger.llm.corpus import valid_text
+from chipledger.llm.corpus import spread, valid_text
 from chipledger.llm.words import LETTER, MARK, classify, single_spaced
-from chipledger.operators.sizes import spread_if_small
 
 UNDETERMINED = "und"
 
@@ -110,8 +109,7 @@ def identify_languages(docs: DataFrame, languages: list[Language]) -> DataFrame:
             verdicts = [chunk["row"], pa.array(names, pa.string()), pa.array(scores)]
             yield pa.record_batch(verdicts, names=["row", "lang_pred", "score"])
 
-    plain_docs = docs.drop("lang_pred", "score")
-    rows = spread_if_small(plain_docs, "doc_id").select(F.struct("*").alias("row"), valid_text())
+    rows = spread(docs.drop("lang_pred", "score")).select(F.struct("*").alias("row"), valid_text())
     schema = StructType([rows.schema["row"]]).add("lang_pred", "string").add("score", "double")
     return rows.mapInArrow(task, schema).select("row.*", "lang_pred", "score")
 

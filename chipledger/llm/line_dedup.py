@@ -34,7 +34,7 @@ from chipledger.llm.corpus import (
 from chipledger.llm.edit_distance import within_edits
 from chipledger.llm.linking import BLOCK_ROWS, Similar, link_within_groups
 from chipledger.llm.words import DIGIT, classify, single_spaced, word_ranges
-from chipledger.llm.workspace import Workspace
+from chipledger.llm.workspace import Workspace, summary_to_join
 
 _LINE = ["digest", "simhash"]
 # With more unrelated lines in a bucket, comparing them costs more than shuffling more keys.
@@ -83,18 +83,16 @@ def dedup_lines(
         close = functools.partial(_hashes_close, max_bits)
         candidates = link_within_groups(_pigeonholes(lines, max_bits), close, work, block_rows)
         families = with_roots(connected_components(candidates, work)).join(lines, "id")
+        members = work.save(_with_text(families, texts))
         alike = functools.partial(_texts_alike, min_similarity)
-        links = link_within_groups(work.save(_with_text(families, texts)), alike, work, block_rows)
-
-        grouped = work.save(with_roots(connected_components(links, work)).join(lines, "id"))
-        keepers = work.save(grouped.groupBy("root").agg(F.min("first").alias("keeper")))
-        near = grouped.join(keepers, "root").select("id", "keeper")
-        repeated = work.save(
-            lines.join(near, "id", "left")
-            .where("weight > 1 OR keeper IS NOT NULL")
-            .select(*_LINE, F.coalesce("keeper", "first").alias("keeper"))
-        )
-        later = occurrences.join(repeated, _LINE).where(place != F.col("keeper"))
+        groups = connected_components(link_within_groups(members, alike, work, block_rows), work)
+
+        # What goes: the later copies of each line, and each line that is not its group's first.
+        copies = occurrences.join(lines.where("weight > 1"), _LINE).where(place != F.col("first"))
+        grouped = members.join(groups, "id", "left").withColumn("root", F.coalesce("root", "id"))
+        keepers = summary_to_join(grouped, "root", F.min("first").alias("keeper"))
+        variants = grouped.join(keepers, "root").where("first <> keeper").select("first.*")
+        later = copies.select(variants.columns).union(variants)
         spans = work.keep(merge_spans(later.withColumn("end", F.col("end") + 1)))
 
     terminated = without_spans(F.concat(valid_text(), F.lit("\n")))
@@ -168,21 +166,15 @@ def _hashes_close(max_bits: int, payloads: Ragged, _tile: np.ndarray) -> Similar
 
 def _with_text(families: DataFrame, texts: DataFrame) -> DataFrame:
     """Cut each line of a family out of the document where it first occurs."""
-    wanted = families.groupBy("first.doc_id").agg(
-        F.collect_list(F.struct("root", "id", "weight", "first.start", "first.end")).alias("lines")
-    )
-    members = let(
-        F.col("text").cast("binary"),
-        lambda data: F.transform(
-            "lines",
-            lambda line: F.struct(
-                line["root"].alias("group"),
-                line["id"].alias("id"),
-                line["weight"].alias("weight"),
-                F.substring(data, line["start"] + 1, line["end"] - line["start"]).alias("payload"),
-            ),
-        ),
-    )
+    member = F.struct(F.col("root").alias("group"), "id", "weight", "first")
+    wanted = families.groupBy("first.doc_id").agg(F.collect_list(member).alias("members"))
+
+    def cut(data: Column, line: Column) -> Column:
+        start, end = line["first"]["start"], line["first"]["end"]
+        return line.withField("payload", F.substring(data, start + 1, end - start))
+
+    data = F.col("text").cast("binary")
+    members = let(data, lambda bound: F.transform("members", lambda line: cut(bound, line)))
     return texts.join(wanted, "doc_id").select(F.inline(members))
 
 

@@ -34,6 +34,7 @@ BLOCK_ROWS = 2048
 _BLOCK_BYTES = 4 << 20
 _TILE = ("group", "block", "stray_block")
 _NONE = -1
+_HIGHEST_WEIGHT = 2**63 - 1
 
 
 def link_within_groups(
@@ -47,57 +48,60 @@ def link_within_groups(
         block_rows: The expected size of a block of small members. Blocks of large ones hold fewer.
     """
     members = members.select("group", "id", "weight", "payload")
-    crowded = work.save(_count_blocks(members, block_rows, "blocks").where("blocks > 1"))
+    sizes = members.groupBy("group").agg(
+        _count_blocks(F.octet_length("payload"), block_rows).alias("blocks"),
+        F.max_by("id", "weight").alias("hub"),
+    )
+    crowded = work.save(sizes.where("blocks > 1"))
     if not crowded.count():
-        return _links(_scan(_tiled(members), matcher))
+        return _links(work.save(_scan(_tiled(members), matcher)))
 
-    sized = members.join(crowded, "group", "left")
-    whole = _tiled(sized.where(F.col("blocks").isNull()))
-    dealt = work.save(sized.where(F.col("blocks") > 1).withColumn("block", _dealt_to("blocks")))
-    hub = F.max_by(F.struct("id", "weight", "payload", "blocks"), F.struct("weight", "id"))
-    hubs = work.save(dealt.groupBy("group").agg(hub.alias("hub")).select("group", "hub.*"))
-    blocks = _tiled(dealt, F.col("block")).union(_tiled(hubs, _each_of("blocks")))
-    found = work.save(_scan(whole.union(blocks), matcher))
+    is_hub = F.col("id") == F.col("hub")
+    own_block = F.array(F.coalesce(_dealt_to("blocks"), F.lit(_NONE)))
+    hub_first = members.join(crowded, "group", "left").withColumn(
+        "weight", F.when(is_hub, _HIGHEST_WEIGHT).otherwise(F.col("weight"))
+    )
+    blocks = F.explode(F.when(is_hub, _all_of("blocks")).otherwise(own_block))
+    found = work.save(_scan(_tiled(hub_first, blocks), matcher))
 
-    strays = found.where("stray").select("group", "id", "stray")
+    strays = found.where("stray")
     if not strays.count():
         return _links(found)
-    marked = dealt.join(strays, ["group", "id"], "left").fillna({"stray": False})
-    return _links(found.union(_scan(_stray_tiles(marked, hubs, block_rows, work), matcher)))
+    counts = strays.groupBy("group").agg(_count_blocks("size", block_rows).alias("stray_blocks"))
+    unsettled = members.join(work.save(crowded.join(counts, "group")), "group")
+    marked = unsettled.join(strays.select("group", "id", "stray"), ["group", "id"], "left")
+    return _links(found.union(work.save(_scan(_stray_tiles(marked), matcher))))
 
 
-def _stray_tiles(marked: DataFrame, hubs: DataFrame, block_rows: int, work: Workspace) -> DataFrame:
+def _stray_tiles(marked: DataFrame) -> DataFrame:
     """A tile for each block of strays and each block of their group."""
-    plan = work.save(
-        _count_blocks(marked.where("stray"), block_rows, "stray_blocks").join(
-            hubs.select("group", F.col("id").alias("hub")), "group"
-        )
-    )
+    stray = F.col("stray").isNotNull()
     # Members connected to the hub stand in for it. Strays come first, and meet one another once.
-    rows = marked.join(plan, "group").withColumns(
+    rows = marked.withColumns(
         {
-            "id": F.when(F.col("stray"), F.col("id")).otherwise(F.col("hub")),
-            "weight": F.col("stray").cast("long"),
+            "block": _dealt_to("blocks"),
+            "id": F.when(stray, F.col("id")).otherwise(F.col("hub")),
+            "weight": stray.cast("long"),
         }
     )
-    asking = _tiled(rows.where("stray"), _each_of("blocks"), _dealt_to("stray_blocks"))
-    answering = _tiled(rows, F.col("block"), _each_of("stray_blocks"))
+    asking = _tiled(rows.where(stray), F.explode(_all_of("blocks")), _dealt_to("stray_blocks"))
+    answering = _tiled(rows, F.col("block"), F.explode(_all_of("stray_blocks")))
     return asking.withColumn("answers", F.lit(False)).union(
         answering.withColumn("asks", F.lit(False))
     )
 
 
-def _count_blocks(members: DataFrame, block_rows: int, name: str) -> DataFrame:
-    load = F.count("*") / block_rows + F.sum(F.octet_length("payload")) / _BLOCK_BYTES
-    return members.groupBy("group").agg(F.least(F.ceil(load), F.count("*")).alias(name))
+def _count_blocks(size: Column | str, block_rows: int) -> Column:
+    """The aggregate for how many blocks the members of a group fill."""
+    return F.least(F.ceil(F.count("*") / block_rows + F.sum(size) / _BLOCK_BYTES), F.count("*"))
 
 
 def _dealt_to(count: str) -> Column:
     return F.pmod(F.xxhash64("id"), F.col(count))
 
 
-def _each_of(count: str) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+def _all_of(count: str) -> Column:
+    return F.sequence(F.lit(0), F.col(count) - 1)
 
 
 def _tiled(
@@ -126,7 +130,7 @@ def _scan(tiled: DataFrame, matcher: Matcher) -> DataFrame:
             yield _connect_tiles(tiles, matcher)
 
     ordered = tiled.repartition(*_TILE).sortWithinPartitions(*_TILE, F.desc("weight"), F.desc("id"))
-    schema = "group long, id long, root long, stray boolean"
+    schema = "group long, id long, root long, stray boolean, size long"
     return map_batches(ordered.drop("weight"), task, schema)
 
 
@@ -135,7 +139,8 @@ def _connect_tiles(rows: pa.RecordBatch, matcher: Matcher) -> Columns:
     group, block, stray_block, ids, asks, answers = numbers(rows, *_TILE, "id", "asks", "answers")
     opens = changes(group, block, stray_block)
     tile = np.cumsum(opens) - 1
-    label = _label(tile, asks, answers, matcher(Ragged.of_bytes(rows["payload"]), tile))
+    payloads = Ragged.of_bytes(rows["payload"])
+    label = _label(tile, asks, answers, matcher(payloads, tile))
 
     smallest = ids.copy()
     np.minimum.at(smallest, label, ids)
@@ -143,7 +148,7 @@ def _connect_tiles(rows: pa.RecordBatch, matcher: Matcher) -> Columns:
     stray = (block != _NONE) & (stray_block == _NONE) & (label != label[opens][tile])
     told = np.flatnonzero((root != ids) | stray)
     told = told[changes(tile[told], ids[told], root[told])]
-    return group[told], ids[told], root[told], stray[told]
+    return group[told], ids[told], root[told], stray[told], payloads.lengths[told]
 
 
 def _label(tile: np.ndarray, asks: np.ndarray, answers: np.ndarray, similar: Similar) -> np.ndarray:

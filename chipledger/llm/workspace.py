@@ -1,10 +1,11 @@
-"""The intermediate tables of one run of an operator."""
+"""The intermediate tables of one run of an operator, and how they are joined."""
 
 from __future__ import annotations
 
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chipledger.session import preferring
 from chipledger.sources.scratch import scratch_root
@@ -59,3 +60,13 @@ class Workspace:
         """Remove tables that nothing will read again."""
         for table in saved:
             self._saved.pop(table).remove()
+
+
+def summary_to_join(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    """``groupBy(key).agg(...)``, for joining back to rows in which a key may be hot.
+
+    Spark splits a hot key of a join only if both sides come straight from a shuffle. Taking the key
+    from an aggregate hides that the summary is partitioned by it already.
+    """
+    summary = rows.groupBy(F.col(key).alias("_key")).agg(F.max(key).alias(key), *aggregates)
+    return summary.drop("_key")
