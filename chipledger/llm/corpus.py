@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chipledger.llm.workspace import broadcast_if_few
 from chipledger.operators.sizes import spread_if_small
 from chipledger.sources.storage import PathArgument
 
@@ -79,9 +80,10 @@ def merge_spans(spans: DataFrame) -> DataFrame:
 
 
 def attach_spans(docs: DataFrame, merged_spans: DataFrame) -> DataFrame:
-    """The documents with their ``removed_spans``, an empty list where they have none."""
+    """The documents with their saved ``removed_spans``, an empty list where they have none."""
     none = F.array().cast("array<struct<start: int, end: int>>")
-    joined = docs.drop("removed_spans").join(merged_spans, "doc_id", "left")
+    spans = broadcast_if_few(merged_spans, "removed_spans")
+    joined = docs.drop("removed_spans").join(spans, "doc_id", "left")
     return joined.withColumn("removed_spans", F.coalesce("removed_spans", none))
 
 

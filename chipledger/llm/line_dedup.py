@@ -34,7 +34,7 @@ from chipledger.llm.corpus import (
 from chipledger.llm.edit_distance import within_edits
 from chipledger.llm.linking import BLOCK_ROWS, Similar, link_within_groups
 from chipledger.llm.words import DIGIT, classify, single_spaced, word_ranges
-from chipledger.llm.workspace import Workspace, summary_to_join
+from chipledger.llm.workspace import Workspace, broadcast_if_few, summary_to_join
 
 _LINE = ["digest", "simhash"]
 # With more unrelated lines in a bucket, comparing them costs more than shuffling more keys.
@@ -83,7 +83,7 @@ def dedup_lines(
         close = functools.partial(_hashes_close, max_bits)
         candidates = link_within_groups(_pigeonholes(lines, max_bits), close, work, block_rows)
         families = with_roots(connected_components(candidates, work)).join(lines, "id")
-        members = work.save(_with_text(families, texts))
+        members = work.save(_with_text(families, texts, work))
         alike = functools.partial(_texts_alike, min_similarity)
         groups = connected_components(link_within_groups(members, alike, work, block_rows), work)
 
@@ -164,7 +164,7 @@ def _hashes_close(max_bits: int, payloads: Ragged, _tile: np.ndarray) -> Similar
     return lambda left, right: np.bitwise_count(hashes[left] ^ hashes[right]) <= max_bits
 
 
-def _with_text(families: DataFrame, texts: DataFrame) -> DataFrame:
+def _with_text(families: DataFrame, texts: DataFrame, work: Workspace) -> DataFrame:
     """Cut each line of a family out of the document where it first occurs."""
     member = F.struct(F.col("root").alias("group"), "id", "weight", "first")
     wanted = families.groupBy("first.doc_id").agg(F.collect_list(member).alias("members"))
@@ -175,7 +175,8 @@ def _with_text(families: DataFrame, texts: DataFrame) -> DataFrame:
 
     data = F.col("text").cast("binary")
     members = let(data, lambda bound: F.transform("members", lambda line: cut(bound, line)))
-    return texts.join(wanted, "doc_id").select(F.inline(members))
+    holders = texts.join(broadcast_if_few(work.save(wanted), "members"), "doc_id")
+    return holders.select(F.inline(members))
 
 
 def _texts_alike(min_similarity: float, payloads: Ragged, _tile: np.ndarray) -> Similar:

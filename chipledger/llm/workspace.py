@@ -11,6 +11,9 @@ from chipledger.session import preferring
 from chipledger.sources.scratch import scratch_root
 from chipledger.sources.storage import Folder, OwnFolder
 
+# At a few numbers each, this many entries take well under 100 MB.
+BROADCAST_ENTRIES = 1_000_000
+
 _WHILE_WRITING = {
     # Split the partition of a hot join key even where the next step must then shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -70,3 +73,13 @@ def summary_to_join(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame
     """
     summary = rows.groupBy(F.col(key).alias("_key")).agg(F.max(key).alias(key), *aggregates)
     return summary.drop("_key")
+
+
+def broadcast_if_few(saved: DataFrame, listed: str | None = None) -> DataFrame:
+    """Mark a saved table of ids and positions for broadcast, if it is measured to be small.
+
+    That spares the texts a shuffle. The size is the number of rows plus the number of entries in
+    the array column ``listed``. Beyond :data:`BROADCAST_ENTRIES`, the join shuffles as usual.
+    """
+    entries = F.count("*") + (F.zeroifnull(F.sum(F.size(listed))) if listed else 0)
+    return F.broadcast(saved) if saved.agg(entries).first()[0] <= BROADCAST_ENTRIES else saved
