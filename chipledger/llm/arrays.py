@@ -151,12 +151,14 @@ def hash_ranges(
 ) -> np.ndarray:
     """A 64-bit hash of the content of each of the given ranges of ``values``."""
     starts, sizes = starts * values.itemsize, (ends - starts) * values.itemsize
-    counts = (sizes + 7) >> 3
+    counts = np.maximum((sizes + 7) >> 3, 1)
     offsets = offsets_of(counts)
-    step = ranges(0, counts) << 3
-    words = eight_bytes_at(values.view(np.uint8))[np.repeat(starts, counts) + step]
-    filled = sizes > 0
-    words[offsets[1:][filled] - 1] &= _FIRST_BYTES[((sizes[filled] - 1) & 7) + 1]
+    last = offsets[1:] - 1
+    owner = np.repeat(np.arange(len(counts)), counts)
+    step = (np.arange(offsets[-1]) - offsets.take(owner)) << 3
+    words = eight_bytes_at(values.view(np.uint8))[starts.take(owner) + step]
+    words[last] &= _FIRST_BYTES.take(sizes - step.take(last))
     # Each word is mixed with its place before the sum, so their order counts.
     words += (step.view(np.uint64) + np.uint64((seed << 40) + 1)) * GOLDEN
-    return mix(Ragged(mix(words), offsets).sums() + sizes.astype(np.uint64))
+    sums = np.diff(np.cumsum(mix(words)).take(last), prepend=np.uint64(0))
+    return mix(sums + sizes.astype(np.uint64))

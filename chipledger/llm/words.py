@@ -24,7 +24,8 @@ class Characters(NamedTuple):
 
 def classify(texts: Ragged) -> Characters:
     """Classify valid UTF-8. No byte moves: a letter whose lower case has another size stays."""
-    lowered, kinds = (table[texts.values] for table in _ASCII_TABLES)
+    data = bytearray(texts.values)
+    lowered, kinds = (np.frombuffer(data.translate(table), np.uint8) for table in _ASCII_TABLES)
     wide = np.flatnonzero(texts.values >= 0x80)
     if len(wide):
         points = np.frombuffer(texts.values[wide].tobytes().decode().encode("utf-32-le"), "<u4")
