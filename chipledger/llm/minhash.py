@@ -27,7 +27,7 @@ from chipledger.llm.components import connected_components, with_roots
 from chipledger.llm.corpus import ids_and_texts, one_per_id
 from chipledger.llm.linking import BLOCK_ROWS, Similar, link_within_groups
 from chipledger.llm.words import hashed_words
-from chipledger.llm.workspace import Workspace
+from chipledger.llm.workspace import Workspace, broadcast_if_few, summary_to_join
 
 # Signatures may agree this many standard deviations less than the threshold predicts.
 _SIGNATURE_SLACK = 5
@@ -148,47 +148,50 @@ def near_duplicates(
     schema = "doc_id long, n_shingles long, digest_a long, digest_b long, signature binary"
     with Workspace(docs.sparkSession) as work:
         sketches = work.save(map_texts(texts, method.sketch, schema))
-        copies = work.keep(_first_equal_sets(sketches, work))
-        originals = copies.where("doc_id = id AND n_shingles > 0").select("doc_id")
-        signed = sketches.join(originals, "doc_id").select(F.col("doc_id").alias("id"), "signature")
-        bucketed = _shared_buckets(work.save(signed), method, work)
-        work.discard(sketches)
+        originals = work.save(_first_of_each_set(sketches))
+        bucketed = work.save(_shared_buckets(originals.select("id", "signature"), method))
 
         in_buckets = bucketed.select(
             F.explode("buckets").alias("group"), "id", "weight", F.col("signature").alias("payload")
         )
         candidates = link_within_groups(in_buckets, method.signatures_agree, work, block_rows)
+        families = with_roots(connected_components(candidates, work))
+        wanted = work.save(families.join(bucketed.select("id", "weight"), "id"))
         in_families = work.save(
-            with_roots(connected_components(candidates, work))
-            .join(bucketed.select("id", "weight"), "id")
-            .join(texts.withColumnRenamed("doc_id", "id"), "id")
-            .withColumnsRenamed({"root": "group", "text": "payload"})
+            texts.withColumnsRenamed({"doc_id": "id", "text": "payload"})
+            .join(broadcast_if_few(wanted), "id")
+            .withColumnRenamed("root", "group")
         )
         links = link_within_groups(in_families, method.sets_overlap, work, block_rows)
-        components = work.keep(connected_components(links, work))
-
-    component = F.coalesce("root", "id")
-    return copies.join(components, "id", "left").select(
-        "doc_id",
-        "n_shingles",
-        component.alias("component_id"),
-        (component == F.col("doc_id")).alias("kept"),
-    )
+
+        component = F.coalesce("root", "id")
+        return work.keep(
+            sketches.join(originals.where("copies > 1"), _SET_DIGEST, "left")
+            .withColumn("id", F.coalesce("id", "doc_id"))
+            .join(connected_components(links, work), "id", "left")
+            .select(
+                "doc_id",
+                "n_shingles",
+                component.alias("component_id"),
+                (component == F.col("doc_id")).alias("kept"),
+            )
+        )
 
 
-def _first_equal_sets(sketches: DataFrame, work: Workspace) -> DataFrame:
-    """Each document with ``id``, the first document that has the same non-empty set."""
-    firsts = work.save(
+def _first_of_each_set(sketches: DataFrame) -> DataFrame:
+    """Each non-empty set once, with the ``id`` of the first document that has it."""
+    return (
         sketches.where("n_shingles > 0")
         .groupBy(_SET_DIGEST)
-        .agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
-        .where("copies > 1")
+        .agg(
+            F.min("doc_id").alias("id"),
+            F.count("*").alias("copies"),
+            F.any_value("signature").alias("signature"),
+        )
     )
-    joined = sketches.join(firsts, _SET_DIGEST, "left")
-    return joined.select("doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("id"))
 
 
-def _shared_buckets(signed: DataFrame, method: MinHash, work: Workspace) -> DataFrame:
+def _shared_buckets(signed: DataFrame, method: MinHash) -> DataFrame:
     """The documents that share a bucket, with those ``buckets``.
 
     Their ``weight`` is the size of these buckets together, which is highest for the document that
@@ -198,8 +201,8 @@ def _shared_buckets(signed: DataFrame, method: MinHash, work: Workspace) -> Data
     placed = signed.withColumn("band", F.explode(F.lit(list(range(method.bands))))).select(
         "id", F.xxhash64("band", band).alias("bucket")
     )
-    shared = work.save(placed.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"))
-    return work.save(
+    shared = summary_to_join(placed, "bucket", F.count("*").alias("size")).where("size > 1")
+    return (
         placed.join(shared, "bucket")
         .repartition("id")
         .groupBy("id")
