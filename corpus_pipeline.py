@@ -18,7 +18,7 @@ from chipledger.llm.line_dedup import dedup_lines
 from chipledger.llm.minhash import MinHash, near_duplicates
 from chipledger.llm.packing import pack_documents
 from chipledger.llm.tokenizer import load_encoder
-from chipledger.llm.workspace import Workspace
+from chipledger.llm.workspace import Workspace, broadcast_if_few
 
 # Text that no learned language explains better than the others scores below this.
 MIN_LANGUAGE_SCORE = 0.1
@@ -89,4 +89,4 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     identified = one_per_id(docs.select(*DOCUMENT_COLUMNS))
-    return identified.join(rejected.select("doc_id"), "doc_id", "left_anti")
+    return identified.join(broadcast_if_few(rejected.select("doc_id")), "doc_id", "left_anti")
