@@ -74,7 +74,7 @@ def find_contamination(
     texts = ids_and_texts(one_per_id(docs))
     with Workspace(docs.sparkSession) as work:
         index = work.save(_index(benchmark, window))
-        probes = work.save(_probes(index, window))
+        probes = work.save(index.select(F.explode("probes").alias("probe")).distinct())
         known = F.broadcast(probes) if probes.count() <= broadcast_probes else probes
         matches = _document_windows(texts, known, window).join(index, "template")
         found = work.keep(
@@ -100,26 +100,35 @@ def words_of(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_WORD), 0)
 
 
-def placeholder(word: Column) -> Column:
-    """The type of slot that a word fills, or null for a fixed word."""
-    lower = _lower(word)
-    rest = F.substring(word, 2, F.octet_length(word))
-    capitalised = (word != lower) & (rest != "") & (rest == _lower(rest))
-    return (
-        F.when(F.ascii(word).between(ord("0"), ord("9")) | lower.isin(NUMBER_WORDS), _NUMBER)
-        .when(lower.isin(UNIT_WORDS), _UNIT)
-        .when(capitalised, _NAME)
-    )
+def template_word(word: Column) -> Column:
+    """The placeholder for a word that fills a slot, and any other word in lower case."""
+
+    def typed(lower: Column) -> Column:
+        rest = F.substring(word, 2, F.octet_length(word))
+        return (
+            F.when(((word >= "0") & (word < ":")) | lower.isin(NUMBER_WORDS), _NUMBER)
+            .when(lower.isin(UNIT_WORDS), _UNIT)
+            .when((word != lower) & (rest != "") & (rest == F.lower(rest)), _NAME)
+            .otherwise(lower)
+        )
+
+    return let(F.lower(word), typed)
 
 
-def _lower(word: Column) -> Column:
-    return F.lower(word)
+def _with_codes(rows: DataFrame) -> DataFrame:
+    """Add ``codes``, the hashed template of ``words``. This is the only work done for every word."""
+    return rows.withColumn("codes", F.transform("words", lambda w: F.xxhash64(template_word(w))))
 
 
-def _template(words: Column, start: Column | int, length: int) -> Column:
+def _hashed(start: Column, length: int) -> Column:
     """The hash of the template of ``length`` words from ``start`` on."""
-    chosen = [F.get(words, start + step) for step in range(length)]
-    return F.xxhash64(*(F.coalesce(placeholder(word), _lower(word)) for word in chosen))
+    return F.xxhash64(*(F.get("codes", start + step) for step in range(length)))
+
+
+def _starts(length: int, first: int = 0, step: int = 1) -> Column:
+    """A row for every ``step``-th place from ``first`` on that ``length`` words follow."""
+    last = F.size("codes") - length
+    return F.explode(F.when(last >= first, F.sequence(F.lit(first), last, F.lit(step))))
 
 
 def _probe_shape(window: int) -> tuple[int, int]:
@@ -128,62 +137,52 @@ def _probe_shape(window: int) -> tuple[int, int]:
     return length, window - length + 1
 
 
-def _windows(words: Column, length: int, step: int = 1) -> Column:
-    """The runs of ``length`` words that start at every ``step``-th word; the last may be shorter."""
-
-    def cut(bound: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.size(bound), F.lit(1)), F.lit(step))
-        return F.transform(starts, lambda start: F.slice(bound, start, length))
-
-    return let(words, cut)
-
-
 def _index(benchmark: DataFrame, window: int) -> DataFrame:
-    """Every window of every reading of every item."""
-    readings = F.explode(F.array(valid_text(), _lower(valid_text()))).alias("text")
+    """Every window of every reading of every item, with the probes that it contains."""
+    length, spacing = _probe_shape(window)
+    readings = F.explode(F.array(valid_text(), F.lower(valid_text()))).alias("text")
+    items = benchmark.select("item_id", readings).withColumn("words", words_of(F.col("text")))
+    at = F.col("item_at")
     return (
-        benchmark.select("item_id", readings)
-        .select("item_id", words_of(F.col("text")).alias("words"))
-        .distinct()
+        _with_codes(items.select("item_id", "words").distinct())
+        .withColumn("reading", F.xxhash64("words"))
+        .withColumn("item_at", _starts(window))
         .select(
             "item_id",
-            F.xxhash64("words").alias("reading"),
+            "reading",
+            "item_at",
             F.size("words").alias("item_length"),
-            F.posexplode(_windows(F.col("words"), window)).alias("item_at", "item_words"),
+            F.slice("words", at + 1, window).alias("item_words"),
+            _hashed(at, window).alias("template"),
+            F.array(*(_hashed(at + offset, length) for offset in range(spacing))).alias("probes"),
         )
-        .where(F.size("item_words") == window)
-        .withColumn("template", _template(F.col("item_words"), 0, window))
     )
 
 
-def _probes(index: DataFrame, window: int) -> DataFrame:
-    length, spacing = _probe_shape(window)
-    starts = index.withColumn("start", F.explode(F.lit(list(range(spacing)))))
-    probe = _template(F.col("item_words"), F.col("start"), length)
-    return starts.select(probe.alias("probe")).distinct()
-
-
 def _document_windows(texts: DataFrame, probes: DataFrame, window: int) -> DataFrame:
     """The windows of the documents that contain a known probe."""
     length, spacing = _probe_shape(window)
     # A probe's context is the span of the windows that contain it; blanks precede the first word.
-    lead = spacing - 1
+    lead, probe_at, at = spacing - 1, F.col("probe_at"), F.col("at")
     words = F.concat(F.array_repeat(F.lit(""), lead), words_of(F.col("text")))
-    contexts = texts.select(
-        "doc_id", F.posexplode(_windows(words, lead + window, spacing)).alias("number", "context")
-    )
-    probe = _template(F.col("context"), lead, length)
-    return (
-        contexts.join(probes, probe == F.col("probe"), "left_semi")
+    contexts = (
+        _with_codes(texts.select("doc_id", words.alias("words")))
+        .withColumn("probe_at", _starts(length, lead, spacing))
         .select(
-            "doc_id", "number", F.posexplode(_windows(F.col("context"), window)).alias("at", "words")
+            "doc_id",
+            "probe_at",
+            _hashed(probe_at, length).alias("probe"),
+            *(F.slice(n, probe_at - lead + 1, lead + window).alias(n) for n in ("words", "codes")),
         )
-        .where(F.size("words") == window)
+    )
+    return (
+        contexts.join(probes, "probe")
+        .withColumn("at", _starts(window))
         .select(
             "doc_id",
-            (F.col("number") * spacing - lead + F.col("at")).alias("at"),
-            "words",
-            _template(F.col("words"), 0, window).alias("template"),
+            (probe_at + at).alias("at"),
+            F.slice("words", at + 1, window).alias("words"),
+            _hashed(at, window).alias("template"),
         )
     )
 
@@ -194,9 +193,9 @@ def _passages(matches: DataFrame, window: int, min_words: int) -> DataFrame:
     def pair(item_word: Column, step: Column) -> Column:
         return F.struct(
             (F.col("item_at") + step).alias("at"),
-            placeholder(item_word).alias("slot"),
-            _lower(item_word).alias("was"),
-            _lower(F.col("words")[step]).alias("now"),
+            let(template_word(item_word), lambda t: F.when(t.startswith("<"), t)).alias("slot"),
+            F.lower(item_word).alias("was"),
+            F.lower(F.col("words")[step]).alias("now"),
         )
 
     def distinct(condition: Column, *fields: str) -> Column:
