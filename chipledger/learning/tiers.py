@@ -7,7 +7,6 @@ bands, and each step can only improve on them.
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -19,8 +18,6 @@ from chipledger.operators.statistics import MODEL, MULTI, SINGLE
 from chipledger.sources.scratch import materialize, scratch_scope
 from chipledger.sources.tables import Table
 
-log = logging.getLogger(__name__)
-
 # Squared distances below this are rounding noise: the two points are the same.
 _SAME_POINT = 1e-24
 
@@ -51,7 +48,7 @@ def model_points(results: DataFrame) -> DataFrame:
 
 
 def assign_tiers(
-    points: DataFrame, tiers: int = 5, tolerance: float = 0.01, max_steps: int = 100
+    points: DataFrame, tiers: int = 5, tolerance: float = 0.01
 ) -> tuple[DataFrame, list[Centre]]:
     """Add ``tier`` to :func:`model_points`, 1 being the slowest; also return the tiers' centres.
 
@@ -67,14 +64,13 @@ def assign_tiers(
 
     seeds = _band_centres(points, count, tiers)
     means, _ = _step(points, seeds, seeds)
-    for _ in range(max_steps):
+    # A step that moves a point lowers the total squared distance, so the steps come to an end.
+    while True:
         centres = _fill_up(points, list(means.values()), tiers)
         next_means, moved = _step(points, centres, seeds)
         if len(means) == len(centres) and moved <= tolerance * count:
             break
         seeds, means = centres, next_means
-    else:
-        log.warning("performance tiers still moving after %d steps", max_steps)
 
     order = sorted(means, key=lambda index: (means[index].log_multi, means[index].log_single))
     tier = F.array_position(F.lit(order), _nearest(seeds)).cast("int")

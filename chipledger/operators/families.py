@@ -21,9 +21,12 @@ from chipledger.sources.scratch import materialize
 
 FAMILY = ["maker", "family"]
 
+# Most names need no second pass after this many words; each further pass doubles the depth.
+_FIRST_PASS_WORDS = 8
+
 
 def system_families(
-    system_names: DataFrame, min_names: int = 3, agreement: float = 0.9, maker_words: int = 6
+    system_names: DataFrame, min_names: int = 3, agreement: float = 0.9
 ) -> DataFrame:
     """Each ``system_id`` with its name, ``maker`` and ``family``, in their commonest spelling.
 
@@ -34,11 +37,10 @@ def system_families(
         min_names: How many machines it takes to establish a maker or a family.
         agreement: The share of a first word's names that must go on alike for the following words
             to count as part of the maker.
-        maker_words: The most words a maker's name can have.
     """
     words = F.array_remove(F.split(F.regexp_replace("system", SPACE, " "), " "), "")
     named = SYSTEMS.name_per_id(system_names).withColumn("words", words)
-    openings = materialize(_shared_openings(named, maker_words + 1, min_names))
+    openings = _shared_openings(named, min_names)
     makers = materialize(_makers(openings, agreement))
 
     depth = F.col("depth")
@@ -89,12 +91,26 @@ def _opening(depth: Column) -> Column:
     return F.lower(_spelled_opening(depth))
 
 
-def _shared_openings(named: DataFrame, max_depth: int, min_names: int) -> DataFrame:
-    """The sequences of opening words that enough names have, with their ``names`` count."""
-    depths = F.sequence(F.lit(1), F.least(F.array_size("words"), F.lit(max_depth)))
+def _shared_openings(named: DataFrame, min_names: int) -> DataFrame:
+    """The sequences of opening words, of any length, that enough names have; ``names`` counts them.
+
+    Only names whose opening is still shared at the end of a pass go on to the next.
+    """
+    deepest = _FIRST_PASS_WORDS
+    openings = found = materialize(_openings_between(named, 1, deepest, min_names))
+    while not (shared := found.where(F.col("depth") == deepest).select("opening")).isEmpty():
+        opened = named.withColumn("opening", _opening(F.lit(deepest)))
+        named = materialize(lookup(opened, shared, "opening", "left_semi").drop("opening"))
+        found = materialize(_openings_between(named, deepest + 1, 2 * deepest, min_names))
+        openings, deepest = openings.union(found), 2 * deepest
+    return openings
+
+
+def _openings_between(named: DataFrame, first: int, last: int, min_names: int) -> DataFrame:
+    depths = F.sequence(F.lit(first), F.least(F.array_size("words"), F.lit(last)))
     commonest = F.min(F.struct(-F.col("names"), "spelling")).spelling
     return (
-        named.where(F.array_size("words") > 0)
+        named.where(F.array_size("words") >= first)
         .withColumn("depth", F.explode(depths))
         .groupBy("depth", _spelled_opening(F.col("depth")).alias("spelling"))
         .agg(F.count("*").alias("names"))
