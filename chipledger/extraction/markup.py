@@ -29,14 +29,13 @@ _MARKUP = re.compile(
 )
 _TAG_NAME = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)")
 _ATTRIBUTE = re.compile(r"""([^\s=/>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""")
+# Python refuses to convert thousands of digits; eight already lie beyond the last code point.
+_OVERLONG_ENTITY = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _START, _END, _LEAF = range(3)
 
 
 def _decoded(text: str) -> str:
-    try:
-        return unescape(text)
-    except ValueError:  # A numeric entity with more digits than Python will convert.
-        return text
+    return unescape(_OVERLONG_ENTITY.sub(r"&#\1", text))
 
 
 class _Tags(dict):
@@ -71,12 +70,13 @@ def parse(html: str) -> Element:
     """The page as a tree; an element's ``class`` is a list of names.
 
     An end tag closes the nearest open element of its name, and is ignored if there is none.
-    Comments, scripts and styles become elements without content.
+    Comments, scripts and styles become elements without content. The root's ``unfinished`` lists
+    the elements that were still open where the page ends.
     """
     builder = TreeBuilder()
     start, end, data = builder.start, builder.end, builder.data
-    open_tags, open_count = ["#page"], defaultdict(int)
-    start("#page", {})
+    open_tags, open_count, unfinished = [], defaultdict(int), []
+    start("#page", {"unfinished": unfinished})
     pieces = _MARKUP.split(html)
     for (kind, name, attributes), tail in zip(map(_TAGS.__getitem__, pieces[1::2]), pieces[2::2]):
         if kind == _START:
@@ -94,9 +94,8 @@ def parse(html: str) -> Element:
                 end(closed)
         if tail:
             data(_decoded(tail) if "&" in tail else tail)
-    while open_tags:
-        end(open_tags.pop())
-    return builder.close()
+    unfinished.extend(map(end, reversed(open_tags)))
+    return end("#page")
 
 
 def find_all(scope: Element, tag: str, css_class: str | None = None) -> list[Element]:

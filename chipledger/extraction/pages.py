@@ -36,7 +36,8 @@ def parse_pages(
         faults: Conditions on those columns, by reason. A page's reason is ``no_html`` or else the
             first that holds, and null for a sound page.
 
-    Only faulty pages keep their ``html``, which the quarantine needs.
+    Only faulty pages keep their ``html``, which the quarantine needs. Bytes that are not UTF-8,
+    as at the end of a download that broke off, are read as U+FFFD.
     """
     arrow_type = to_arrow_type(located)
 
@@ -53,6 +54,7 @@ def parse_pages(
     parsed_once = locate_texts.asNondeterministic()
     return (
         spread_if_small(pages, "page_id")
+        .withColumn("html", F.make_valid_utf8("html"))
         .withColumn("located", parsed_once("html"))
         .select(F.lit(kind).alias("kind"), *pages.columns, "located.*")
         .withColumn("reason", reason)

@@ -39,9 +39,12 @@ def scores_unreadable() -> Column:
 
 
 def judged_for_names(parsed: DataFrame) -> DataFrame:
-    """The parsed pages with ``reason`` as name discovery sees it: junk scores are no fault."""
-    no_html = F.col("reason") == "no_html"
-    return parsed.withColumn("reason", F.when(no_html, "no_html").when(_lacks_a_link(), "no_link"))
+    """The parsed pages as name discovery sees them: junk scores alone are no fault.
+
+    A page that is faulty here keeps its first reason, so all jobs set it aside under the same one.
+    """
+    unusable = (F.col("reason") == "no_html") | _lacks_a_link()
+    return parsed.withColumn("reason", F.when(unusable, F.col("reason")))
 
 
 def ranked_names(parsed: DataFrame) -> DataFrame:

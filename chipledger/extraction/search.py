@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 from xml.etree.ElementTree import Element
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, BooleanType
 
 from chipledger.extraction.markup import find, find_all, next_siblings, text, within
 from chipledger.extraction.pages import parse_pages, sound
@@ -28,12 +29,16 @@ _LABELS = {
 _ENTRY = struct(
     href=TEXT, system=TEXT, model=TEXT, uploaded=TEXT, platform=TEXT, single=TEXT, multi=TEXT
 )
-_LOCATED = struct(entries=ArrayType(_ENTRY), pagination=ArrayType(TEXT))
+_LOCATED = struct(entries=ArrayType(_ENTRY), list_is_cut=BooleanType(), pagination=ArrayType(TEXT))
 _PAGINATION = struct(pagination=ArrayType(TEXT))
 
 
-def parse_search_pages(pages: DataFrame) -> DataFrame:
-    """Locate each page's entries and pagination labels, and name its fault if it has one."""
+def parse_search_pages(pages: DataFrame, *, whole_entries: bool = False) -> DataFrame:
+    """Locate each page's entries and pagination labels, and name its fault if it has one.
+
+    Args:
+        whole_entries: Leave out an entry that is still open where its page ends.
+    """
     faults = {
         "no_list": F.col("entries").isNull(),
         "bad_id": F.exists(
@@ -41,7 +46,7 @@ def parse_search_pages(pages: DataFrame) -> DataFrame:
         ),
         "no_model": F.exists("entries.model", F.isnull),
     }
-    return parse_pages(pages, "search", _locate, _LOCATED, faults)
+    return parse_pages(pages, "search", partial(_locate, whole_entries), _LOCATED, faults)
 
 
 def listed_runs(parsed: DataFrame) -> DataFrame:
@@ -95,12 +100,20 @@ def extract_page_counts(pages: DataFrame) -> DataFrame:
     return page_counts(parse_pages(first_pages, "search", _locate_pagination, _PAGINATION, {}))
 
 
-def _locate(page: Element) -> dict:
+def _locate(whole_entries: bool, page: Element) -> dict:
     main_columns = _divs(_divs([page], "row"), "col-12 col-lg-9")
     # The main column opens with a heading; the block after that holds the list.
     run_list = within(main_columns, "div")[1:2]
-    entries = [_locate_entry(entry) for entry in _divs(run_list, "col-12 list-col")]
-    return {"entries": entries if run_list else None, **_locate_pagination(page)}
+    if not run_list:
+        return _locate_pagination(page)
+    unfinished = set(page.get("unfinished"))
+    left_out = unfinished if whole_entries else ()
+    entries = [entry for entry in _divs(run_list, "col-12 list-col") if entry not in left_out]
+    return {
+        "entries": list(map(_locate_entry, entries)),
+        "list_is_cut": run_list[0] in unfinished,
+        **_locate_pagination(page),
+    }
 
 
 def _locate_pagination(page: Element) -> dict:

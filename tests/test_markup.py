@@ -54,6 +54,11 @@ def test_hostile_pages_take_linear_time(piece):
     assert markup.find(markup.parse(piece * 300_000), "table") is None
 
 
+def test_an_absurd_entity_leaves_its_neighbours_decoded():
+    html = f"<p>A &amp; B &#{'1' * 5000}; &#{'0' * 5000}65; &#{'0' * 5000};</p>"
+    assert markup.text(markup.parse(html)) == "A & B \ufffd A \ufffd"
+
+
 def test_an_absurd_entity_does_not_fail_the_page():
     assert markup.text(markup.find(markup.parse(f"<p>&#{'1' * 5000};</p><b>1</b>"), "b")) == "1"
 
