@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chipledger.operators import comparisons, families
+from chipledger.operators import comparisons, families, neighbours
 from chipledger.sources.inputs import read_input, read_inputs
 
 
@@ -124,3 +124,8 @@ def group_system_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores per maker and product family, also against what their processors usually reach."""
     results = read_input(spark, data_dir, "cpu_model_results")
     return families.family_scores(system_families(spark, data_dir), results)
+
+
+def similar_processors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each processor, the five others whose median scores are most like its own."""
+    return neighbours.similar_processors(read_input(spark, data_dir, "cpu_model_results"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from chipledger.functions.dates import Moment
-from chipledger.operators import audits, matching
+from chipledger.operators import audits, dating, matching
 from chipledger.plans import repairs, results
 from chipledger.queries.defaults import REPAIRED_MODEL, RUN_TIME
 from chipledger.schemas import WAREHOUSE_TABLES
@@ -194,3 +194,22 @@ WITH RECURSIVE traits AS (
 )
 SELECT id AS cpu_model_id, min(reached) AS group_id, count(*) AS group_size FROM reach GROUP BY id
 """
+
+
+def date_undated_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each undated run, the dated runs next to it by id, and their day if they share one."""
+    return dating.date_undated_results(read_input(spark, data_dir, "cpu_model_results"))
+
+
+DATE_UNDATED_RESULTS_SQL = """
+WITH ids AS (
+    SELECT cpu_result_id AS id, min(uploaded) AS uploaded
+    FROM cpu_model_results WHERE cpu_result_id IS NOT NULL GROUP BY 1
+), dated AS (SELECT * FROM ids WHERE uploaded IS NOT NULL)
+SELECT undated.id AS cpu_result_id, below.id AS previous_result_id, above.id AS next_result_id,
+       below.uploaded AS previous_uploaded, above.uploaded AS next_uploaded,
+       CASE WHEN below.uploaded = above.uploaded THEN above.uploaded END AS inferred_uploaded
+FROM (SELECT id FROM ids WHERE uploaded IS NULL) undated
+ASOF LEFT JOIN dated below ON undated.id > below.id
+ASOF LEFT JOIN dated above ON undated.id < above.id
+"""
