@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chipledger.operators.group_sums import MAX_WINDOW_ROWS
 from chipledger.operators.joins import lookup
 from chipledger.operators.numbering import number_rows
 from chipledger.schemas import SCORES
@@ -101,23 +102,42 @@ def trimmed_means(results: DataFrame) -> DataFrame:
     return aggregate_with_trimmed_means(known, F.count("*").alias("data_count"))
 
 
-def rank_scores(results: DataFrame) -> DataFrame:
+def rank_scores(results: DataFrame, max_window_rows: int = MAX_WINDOW_ROWS) -> DataFrame:
     """Every run's ascending position among its processor's runs, on both scores.
 
-    A window would sort a popular processor in one task. Instead the whole table is numbered in
-    each order, and the position where a processor's rows begin is subtracted.
+    One shuffle and two windows serve every processor whose runs fit a task. The runs of a more
+    popular one are numbered in ranges instead; the ranks are the same either way.
     """
     runs = results.select(MODEL, "cpu_result_id", SINGLE, MULTI)
-    by_single = number_rows(runs, [MODEL, *SINGLE_ORDER], "single_place")
-    placed = number_rows(by_single, [MODEL, *MULTI_ORDER, "single_place"], "multi_place")
+    sizes = runs.groupBy(MODEL).agg(F.count("*").alias("group_size"))
+    popular = sizes.where(F.col("group_size") > max_window_rows).select(MODEL)
+    if popular.isEmpty():
+        ranked = _rank_in_windows(runs)
+    else:
+        ordinary = lookup(runs, popular, MODEL, "left_anti", match_nulls=True)
+        hot = lookup(runs, popular, MODEL, "left_semi", match_nulls=True)
+        ranked = _rank_in_windows(ordinary).unionByName(_rank_in_ranges(hot))
+    return ranked.select(MODEL, "single_rank", "multi_rank", "group_size", *runs.columns[1:])
+
+
+def _rank_in_windows(runs: DataFrame) -> DataFrame:
+    model = Window.partitionBy(MODEL)
+    by_single = model.orderBy(*SINGLE_ORDER)
+    everything = by_single.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    by_multi = model.orderBy(*MULTI_ORDER, "single_rank")
+    return runs.select(
+        "*",
+        F.row_number().over(by_single).cast("long").alias("single_rank"),
+        F.count("*").over(everything).alias("group_size"),
+    ).withColumn("multi_rank", F.row_number().over(by_multi).cast("long"))
+
+
+def _rank_in_ranges(runs: DataFrame) -> DataFrame:
+    """Number all runs in each order, and subtract the position where a processor's runs begin."""
+    by_single = number_rows(runs, [MODEL, *SINGLE_ORDER], "single_rank")
+    placed = number_rows(by_single, [MODEL, *MULTI_ORDER, "single_rank"], "multi_rank")
     groups = placed.groupBy(MODEL).agg(
-        (F.min("single_place") - 1).alias("before"), F.count("*").alias("group_size")
-    )
-    return lookup(placed, groups, MODEL, match_nulls=True).select(
-        MODEL,
-        *((F.col(f"{kind}_place") - F.col("before")).alias(f"{kind}_rank") for kind in SCORES),
-        "group_size",
-        "cpu_result_id",
-        SINGLE,
-        MULTI,
+        (F.min("single_rank") - 1).alias("before"), F.count("*").alias("group_size")
     )
+    ranks = {f"{kind}_rank": F.col(f"{kind}_rank") - F.col("before") for kind in SCORES}
+    return lookup(placed, groups, MODEL, match_nulls=True).withColumns(ranks).drop("before")
