@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from chipledger import queries
 from chipledger.functions.dates import as_datetime
 from chipledger.plans import details, migration, publishing, quarantine, refresh, repairs, results
+from chipledger.plans.salvage import salvage_runs
 from chipledger.schemas import WAREHOUSE_TABLES
 from chipledger.session import build_session
 from chipledger.sources.inputs import read_input
@@ -35,6 +36,7 @@ _EXPECTED_ERRORS = (
     AnalysisException,
     quarantine.FaultyPagesError,
     details.UnknownLabelsError,
+    pages.UnfinishedRunError,
 )
 _STREAMS = {
     "results": pages.stream_results,
@@ -83,6 +85,17 @@ def _bootstrap(warehouse: Warehouse, args: Namespace) -> None:
     refresh.bootstrap(warehouse, args.inputs, args.as_of)
 
 
+def _load_landed(warehouse: Warehouse, args: Namespace) -> None:
+    """Run the four loads on a folder of saved html files."""
+    refresh.load_landed_pages(warehouse, args.files, args.as_of)
+
+
+def _salvage(warehouse: Warehouse, args: Namespace) -> None:
+    """Recover the complete runs from search pages that were cut off, and list those to refetch."""
+    fetched = read_input(warehouse.spark, args.inputs, "search_pages")
+    _hand_over(salvage_runs(warehouse, fetched), args.output)
+
+
 def _check_pages(warehouse: Warehouse, args: Namespace) -> None:
     """Validate all four page tables and set the faulty pages aside."""
     read = partial(read_input, warehouse.spark, args.inputs)
@@ -117,7 +130,7 @@ def _dedup(warehouse: Warehouse, _args: Namespace) -> None:
 def _compact(warehouse: Warehouse, args: Namespace) -> None:
     """Merge the small files that many loads leave behind."""
     for name in args.table or WAREHOUSE_TABLES:
-        print(f"{name}: merged {warehouse.table(name).compact()} versions")
+        print(f"{name}: merged {warehouse.table(name).compact()} writes")
 
 
 def _delete(warehouse: Warehouse, args: Namespace) -> bool:
@@ -162,6 +175,11 @@ def _stream(warehouse: Warehouse, args: Namespace) -> None:
     _STREAMS[args.stream](warehouse, inbox, **options).awaitTermination()
 
 
+def _end_run(warehouse: Warehouse, _args: Namespace) -> None:
+    """Give the results and details streams new cutoffs and a new backlog at their next start."""
+    pages.end_run(warehouse)
+
+
 def _query(warehouse: Warehouse, args: Namespace) -> None:
     """Run an analysis, or a job as a dry run; the warehouse is not changed."""
     _hand_over(available_queries()[args.query](warehouse.spark, warehouse.root), args.output)
@@ -177,6 +195,7 @@ def _hand_over(rows: DataFrame, path: str | None) -> None:
 def _parser() -> argparse.ArgumentParser:
     options = {
         "inputs": dict(help="folder with the input tables, each as <name>.parquet"),
+        "files": dict(help="folder with a subfolder of saved html files for each kind of page"),
         "model": dict(help="exact processor name"),
         "since": dict(type=as_datetime, help="ISO date or time, in UTC"),
         "tables": dict(help="JSON file that lists the tables to copy"),
@@ -193,6 +212,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = {
         "refresh": (_refresh, "inputs", "--job", "--as-of", "--output"),
         "bootstrap": (_bootstrap, "inputs", "--as-of"),
+        "load-landed": (_load_landed, "files", "--as-of"),
+        "salvage": (_salvage, "inputs", "--output"),
         "check-pages": (_check_pages, "inputs", "--strict"),
         "backfill": (_backfill, "inputs"),
         "load-results": (_load_results, "inputs"),
@@ -205,6 +226,7 @@ def _parser() -> argparse.ArgumentParser:
         "migrate": (_migrate, "tables"),
         "export-months": (_export_months, "--output"),
         "stream": (_stream, "stream", "inbox", "--as-of", "--poll"),
+        "end-run": (_end_run,),
         "query": (_query, "query", "--output"),
     }
     parser = argparse.ArgumentParser("chipledger", description="A warehouse of CPU benchmark runs.")

@@ -88,6 +88,12 @@ def month_start(time: Column) -> Column:
     return F.trunc(time.cast("date"), "month")
 
 
+def month_label(time: Column) -> Column:
+    """The time's month as ``2024-03``, or ``unknown`` without a time."""
+    day = time.cast("date").cast("string")
+    return F.coalesce(F.left(day, F.length(day) - 3), F.lit("unknown"))
+
+
 def timestamp_text(time: Column) -> Column:
     """The time as ``2024-03-05 16:30:00``. ``date_format`` would pass through the session zone."""
     return F.substring_index(time.cast("string"), ".", 1)

@@ -59,12 +59,21 @@ def filled_field_count(records: Iterable[Record]) -> Column:
 
 def text_value_count(records: Iterable[Record]) -> Column:
     """How many texts the stored structs hold; a workload's score and description each count."""
-    return _count_filled(
+    return _count_filled(_text_paths(records))
+
+
+def text_value_chars(records: Iterable[Record]) -> Column:
+    """How many characters the texts of the stored structs have in all."""
+    return F.length(F.concat_ws("", *_text_paths(records))).cast("long")
+
+
+def _text_paths(records: Iterable[Record]) -> list[str]:
+    return [
         path + leaf
         for record in records
         for path in _field_paths(record)
         for leaf in ([".score", ".description"] if record.value_type == WORKLOAD else [""])
-    )
+    ]
 
 
 def _field_paths(record: Record) -> list[str]:

@@ -116,6 +116,51 @@ def model_coverage(
     )
 
 
+def name_coverage(
+    model_names: DataFrame, results: DataFrame, benchmarks: DataFrame, details: DataFrame
+) -> DataFrame:
+    """Per registered name, what the other tables hold under any of its ids."""
+    model, names = "cpu_model_id", model_names.distinct()
+    measured = results.groupBy(model, "system_id").agg(
+        F.count("*").alias("runs"), F.max("uploaded").alias("uploaded")
+    )
+    described = details.groupBy(model).agg(F.max("cpu_result_id").alias("cpu_result_id"))
+    facts = measured.unionByName(described, allowMissingColumns=True)
+    published = benchmarks.select(
+        "cpu_model", F.col("single_core_score").alias("benchmark_single_core_score")
+    )
+    return (
+        lookup(facts, names, model, "inner", skewed_like=results)
+        .unionByName(names, allowMissingColumns=True)
+        .groupBy("cpu_model")
+        .agg(
+            F.zeroifnull(F.sum("runs")).alias("result_rows"),
+            F.count_distinct("system_id").alias("system_count"),
+            F.max("uploaded").alias("last_uploaded"),
+            F.max("cpu_result_id").alias("detail_result_id"),
+        )
+        .join(published, "cpu_model", "left")
+    )
+
+
+def additions_per_name(model_names: DataFrame, cutoffs: DataFrame, added: DataFrame) -> DataFrame:
+    """Per registered name, its ``cutoff`` in a load and the rows that the load added.
+
+    Args:
+        added: Rows of ``cpu_model_id``, ``results_added`` and ``details_added``, to be summed.
+    """
+    counts = [F.zeroifnull(F.sum(name)).alias(name) for name in ("results_added", "details_added")]
+    per_id = added.groupBy("cpu_model_id").agg(*counts)
+    return (
+        model_names.distinct()
+        .join(per_id, "cpu_model_id", "left")
+        .groupBy("cpu_model")
+        .agg(*counts)
+        .join(cutoffs.withColumnRenamed("search_term", "cpu_model"), "cpu_model", "left")
+        .select("cpu_model", "cutoff", "results_added", "details_added")
+    )
+
+
 def _tally(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.groupBy(*columns).agg(F.count("*").alias("copies"))
 

@@ -40,12 +40,10 @@ def union_batches(*batches: DataFrame) -> DataFrame:
 def possible_copies(stored: DataFrame, runs: DataFrame) -> DataFrame:
     """A part of the stored results that holds every row equal to one of ``runs``.
 
-    A load compares its runs with this part instead of shuffling the whole table. The bound on the
-    upload time reaches the Parquet scan, and a small batch also filters by id before the shuffle.
+    ``stored`` should hold only the months of the runs. A small batch also filters it by id, before
+    the shuffle that compares whole rows.
     """
-    uploaded = F.col("uploaded")
-    recent = stored.where(uploaded.isNull() | (uploaded >= runs.select(F.min(uploaded)).scalar()))
     ids = runs.select(F.col("cpu_result_id").alias("run_id")).distinct()
     if not fits_broadcast(ids):
-        return recent
-    return recent.join(F.broadcast(ids), F.expr("cpu_result_id <=> run_id"), "left_semi")
+        return stored
+    return stored.join(F.broadcast(ids), F.expr("cpu_result_id <=> run_id"), "left_semi")

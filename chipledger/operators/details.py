@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chipledger.extraction.pages import sound
@@ -103,15 +103,22 @@ def unknown_labels(built: DataFrame) -> DataFrame:
     )
 
 
-def details_overview(details: DataFrame) -> DataFrame:
-    """A flat view of details rows: the plain columns, two nested values, and how full they are."""
+def details_overview(details: DataFrame, *measures: Column) -> DataFrame:
+    """A flat view of details rows: the plain columns, two nested values, and how full they are.
+
+    Args:
+        measures: How to measure that; by default, as the numbers of specs and workloads.
+    """
+    measures = measures or (
+        records.filled_field_count(SPEC_RECORDS.values()).alias("spec_count"),
+        records.filled_field_count(WORKLOAD_RECORDS.values()).alias("workload_count"),
+    )
     missing = sum(F.col(each.column).isNull().cast("int") for each in RECORDS)
     return details.select(
         *PLAIN_COLUMNS,
         F.col("memory_info.size").alias("memory_size"),
         F.col("single_core_benchmarks.hdr.score").alias("single_hdr_score"),
-        records.filled_field_count(SPEC_RECORDS.values()).alias("spec_count"),
-        records.filled_field_count(WORKLOAD_RECORDS.values()).alias("workload_count"),
+        *measures,
         missing.alias("null_records"),
     )
 

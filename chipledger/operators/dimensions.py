@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from chipledger.operators.joins import distinct_except, lookup
 from chipledger.operators.numbering import number_rows
+from chipledger.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -36,7 +37,9 @@ class Dimension:
 
         Ids follow the names' order, null first, so the same input always gets the same ids.
         """
-        unseen = self.unseen_names(rows, stored)
+        unseen = materialize(self.unseen_names(rows, stored))
+        if unseen.isEmpty():
+            return stored.select(self.id, self.name).limit(0)
         numbered = number_rows(unseen, [self.name], self.id, start=self.highest_id(stored) + 1)
         return numbered.select(self.id, self.name)
 

@@ -125,3 +125,30 @@ def _cell_text(field: StructField) -> Column:
         # A plain cast turns to scientific notation at ten million.
         value = value.cast("decimal(38,1)")
     return value.cast("string")
+
+
+def sheet_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per ``cpu_model`` cell of two editions of the sheet: its rows and runs, and ``change_kind``.
+
+    Positions are not compared. Nor are the medians, which are estimates and may move by themselves.
+    """
+    compared = [name for name in LABELS if not name.startswith("median_")]
+    first = F.col("is_first")
+    copies = (
+        before.select(*compared, F.lit(True).alias("is_first"))
+        .union(after.select(*compared, F.lit(False)))
+        .groupBy(compared)
+        .agg(F.count_if(first).alias("before"), F.count_if(~first).alias("after"))
+    )
+    change = (
+        F.when(F.sum("before") == 0, "added")
+        .when(F.sum("after") == 0, "removed")
+        .when(F.bool_and(F.col("before") == F.col("after")), "unchanged")
+        .otherwise("changed")
+    )
+    runs, editions = F.col("data_count").cast("long"), ("before", "after")
+    return copies.groupBy("cpu_model").agg(
+        *(F.sum(edition).alias(f"rows_{edition}") for edition in editions),
+        *(F.sum(runs * F.col(edition)).alias(f"runs_{edition}") for edition in editions),
+        change.alias("change_kind"),
+    )

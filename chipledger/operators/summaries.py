@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from chipledger.operators.statistics import MODEL
+from chipledger.operators.statistics import MODEL, high_water_measures
 from chipledger.schemas import LONG, SCORES, TEXT, TIME, struct
 
 # Per score: how many there are, their sum, and the sum of their squared distances from the mean.
@@ -17,42 +17,43 @@ SUMMARY = struct(
     single=_MOMENTS,
     multi=_MOMENTS,
     max_uploaded=TIME,
+    max_result_id=LONG,
     change_kind=TEXT,
 )
 
 
-def merge_into_summary(summary: DataFrame, results: DataFrame) -> DataFrame:
+def merge_into_summary(summary: DataFrame, results: DataFrame, key: str = MODEL) -> DataFrame:
     """The summary after taking in ``results``; ``change_kind`` says what that did to a row."""
-    increment = results.groupBy(MODEL).agg(
+    increment = results.groupBy(key).agg(
         F.count("*").alias("data_count"),
         *(_moments(F.col(column)).alias(kind) for kind, column in SCORES.items()),
-        F.max("uploaded").alias("max_uploaded"),
+        *high_water_measures(),
     )
 
     def both(name: str) -> tuple[Column, Column]:
         return F.col(f"old.{name}"), F.col(f"new.{name}")
 
-    old_id, new_id = both(MODEL)
+    old_id, new_id = both(key)
     old_count, new_count = both("data_count")
     change = F.when(old_count.isNull(), "inserted").when(new_count.isNull(), "unchanged")
     return (
         summary.alias("old")
         .join(increment.alias("new"), old_id.eqNullSafe(new_id), "full")
         .select(
-            F.coalesce(old_id, new_id).alias(MODEL),
+            F.coalesce(old_id, new_id).alias(key),
             _add(old_count, new_count).alias("data_count"),
             *(_merged_moments(*both(kind)).alias(kind) for kind in SCORES),
-            F.greatest(*both("max_uploaded")).alias("max_uploaded"),
+            *(F.greatest(*both(name)).alias(name) for name in ("max_uploaded", "max_result_id")),
             change.otherwise("updated").alias("change_kind"),
         )
     )
 
 
-def summary_figures(summary: DataFrame) -> DataFrame:
+def summary_figures(summary: DataFrame, key: str = MODEL) -> DataFrame:
     """The summary with means and population deviations in place of its running moments."""
     moments = {column: F.col(kind) for kind, column in SCORES.items()}
     return summary.select(
-        MODEL,
+        key,
         "data_count",
         *(F.try_divide(of.total, of.n).alias(f"mean_{name}") for name, of in moments.items()),
         *(
@@ -60,6 +61,7 @@ def summary_figures(summary: DataFrame) -> DataFrame:
             for name, of in moments.items()
         ),
         "max_uploaded",
+        "max_result_id",
         "change_kind",
     )
 

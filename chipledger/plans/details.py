@@ -86,5 +86,5 @@ def report_unknown_labels(warehouse: Warehouse, built: DataFrame, *, strict: boo
 def _report(warehouse: Warehouse, table: str, findings: DataFrame) -> int:
     written = warehouse.table(table).replace(findings)
     if written.row_count:
-        log.warning("%s: %d findings in %s", table, written.row_count, written.path)
+        log.warning("%s: %d findings in %s", table, written.row_count, warehouse.path(table))
     return written.row_count

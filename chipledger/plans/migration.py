@@ -9,9 +9,13 @@ from typing import Any
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from chipledger.sources.legacy import FileSource, JdbcSource, Source
+from chipledger.functions.records import parse_record, record_labels
+from chipledger.functions.text import strip
+from chipledger.schemas import RECORDS
+from chipledger.sources.legacy import FileSource, JdbcSource, RowFilter, Source
 from chipledger.sources.tables import Table
 from chipledger.sources.warehouse import Warehouse
 
@@ -24,7 +28,7 @@ class Migration:
 
     source: Source
     target: Table
-    row_filter: Column | str | None = None
+    row_filter: RowFilter = None
 
     @classmethod
     def from_settings(cls, warehouse: Warehouse, settings: Mapping[str, Any]) -> Migration:
@@ -48,20 +52,33 @@ def migrate_tables(migrations: Iterable[Migration]) -> list[Outcome]:
     """Replace each target with its source's rows, in order.
 
     A source that is empty or fails, even halfway through, leaves its target as it was, and the
-    later ones still run.
+    later ones still run. Detail records that the source holds as JSON text arrive as structs;
+    text that is no JSON object fails its source, and unknown labels are left out as in a load.
     """
     return [_migrate(migration) for migration in migrations]
 
 
 def _migrate(migration: Migration) -> Outcome:
     try:
-        rows = migration.source.read(migration.target.spark)
-        if migration.row_filter is not None:
-            rows = rows.where(migration.row_filter)
+        rows = migration.source.read(migration.target.spark, migration.row_filter)
         if rows.isEmpty():
             log.warning("nothing to migrate from %s", migration.source)
             return Outcome(migration, "empty")
-        return Outcome(migration, "copied", migration.target.write(rows, "replace").row_count)
+        nested = _with_records_parsed(rows, migration.target)
+        return Outcome(migration, "copied", migration.target.write(nested, "replace").row_count)
     except (PySparkException, Py4JJavaError, ValueError) as error:
         log.error("could not migrate %s: %s", migration.source, error)
         return Outcome(migration, "failed", error=str(error))
+
+
+def _with_records_parsed(rows: DataFrame, target: Table) -> DataFrame:
+    texts = {name.lower() for name, kind in rows.dtypes if kind == "string"}
+    declared = {field.name: field.dataType for field in target.schema or []}
+    parsed = {}
+    for record in RECORDS:
+        if record.column in texts and declared.get(record.column) == record.stored_type:
+            text = F.nullif(strip(F.col(record.column)), F.lit("null"))
+            failure = F.when(text.isNotNull(), F.raise_error(f"{record.column} is no JSON object"))
+            value = parse_record(text, record_labels(text), record)
+            parsed[record.column] = F.coalesce(value, failure)
+    return rows.withColumns(parsed)

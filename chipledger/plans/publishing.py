@@ -1,4 +1,7 @@
-"""Exports for readers outside the warehouse. Each replaces the one before, all at once."""
+"""Exports for readers outside the warehouse.
+
+The files of an export lie in ``<path>/current``, where a new export replaces the one before.
+"""
 
 from __future__ import annotations
 
@@ -6,17 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chipledger.functions.dates import Moment
+from chipledger.functions.dates import Moment, month_label
 from chipledger.operators import report
 from chipledger.operators.details import codenames
 from chipledger.operators.dimensions import MODELS, SYSTEMS
 from chipledger.operators.joins import lookup
 from chipledger.schemas import RESULTS, TEXT, struct
+from chipledger.sources.editions import published, publishing
 from chipledger.sources.scratch import scratch_scope
 from chipledger.sources.sheets import read_numbered_sheet, read_sheet, write_sheet
 from chipledger.sources.storage import PathArgument
 from chipledger.sources.tables import read_parquet
-from chipledger.sources.versions import Versions
 from chipledger.sources.warehouse import Warehouse
 
 MONTHLY_EXPORT = StructType(
@@ -38,7 +41,7 @@ def publish_score_report(
     header: bool = False,
     exact: bool = False,
 ) -> str:
-    """Export the score report as text, and return the folder of this export.
+    """Export the score report as text, and return its fixed folder.
 
     The folder holds the sheets ``report`` and ``last_update``. They have no header by default,
     because they are meant to be pasted below the headings of a formatted spreadsheet.
@@ -46,25 +49,31 @@ def publish_score_report(
     spark = warehouse.spark
     stamp = report.update_stamp(spark, as_of)
     sheet = report.as_sheet(warehouse_score_report(warehouse, exact=exact))
-    with Versions(spark, path).write() as version:
-        write_sheet(sheet, f"{version}/report", header=header)
-        write_sheet(stamp, f"{version}/last_update", header=header)
-    return version
+    with publishing(spark, path) as export:
+        write_sheet(sheet, f"{export}/report", header=header)
+        write_sheet(stamp, f"{export}/last_update", header=header)
+    return published(path)
 
 
 def read_published_report(
     spark: SparkSession, path: PathArgument, *, header: bool = False
 ) -> DataFrame:
     """The newest export under the report's column names, with ``sheet_row`` and ``last_update``."""
-    version = Versions(spark, path).latest_path()
-    cells = read_numbered_sheet(spark, f"{version}/report", None if header else list(report.LABELS))
-    stamp = read_sheet(spark, f"{version}/last_update", None if header else [report.STAMP_LABEL])
+    export = published(path)
+    cells = read_numbered_sheet(spark, f"{export}/report", None if header else list(report.LABELS))
+    stamp = read_stamp(spark, path, header=header)
     return cells.toDF("sheet_row", *report.LABELS).withColumn("last_update", stamp.scalar())
 
 
+def read_stamp(spark: SparkSession, path: PathArgument, *, header: bool = False) -> DataFrame:
+    """The one cell that says when the report was last published."""
+    columns = None if header else [report.STAMP_LABEL]
+    return read_sheet(spark, f"{published(path)}/last_update", columns)
+
+
 @scratch_scope()
 def export_results_by_month(warehouse: Warehouse, path: PathArgument) -> str:
-    """Export the distinct results with their names spelled out; return the folder of this export.
+    """Export the distinct results with their names spelled out; return its fixed folder.
 
     It has one Parquet folder per ``upload_month``, such as ``2025-03``, and ``unknown`` for
     undated runs.
@@ -75,20 +84,19 @@ def export_results_by_month(warehouse: Warehouse, path: PathArgument) -> str:
     )
     systems = SYSTEMS.name_per_id(warehouse.system_names.read())
     with_models = lookup(results.distinct(), models, MODELS.id, skewed_like=results)
-    month = F.substring_index(F.col("uploaded").cast("date").cast("string"), "-", 2)
-    with Versions(warehouse.spark, path).write() as version:
+    with publishing(warehouse.spark, path) as export:
         (
             lookup(with_models, systems, SYSTEMS.id, skewed_like=results)
-            .withColumn("upload_month", F.coalesce(month, F.lit("unknown")))
+            .withColumn("upload_month", month_label(F.col("uploaded")))
             .select(MONTHLY_EXPORT.fieldNames())
             # Few files for a quiet month, and many tasks for a busy one.
             .hint("rebalance", "upload_month")
             .write.partitionBy("upload_month")
-            .parquet(version)
+            .parquet(export)
         )
-    return version
+    return published(path)
 
 
 def read_monthly_export(spark: SparkSession, path: PathArgument) -> DataFrame:
     """The newest :func:`export_results_by_month`; a filter on the month opens only its folder."""
-    return read_parquet(spark, MONTHLY_EXPORT, Versions(spark, path).latest_path())
+    return read_parquet(spark, MONTHLY_EXPORT, published(path))

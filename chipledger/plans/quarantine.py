@@ -37,7 +37,8 @@ def set_aside(warehouse: Warehouse, *parsed: DataFrame, strict: bool = False) ->
     table = warehouse.quarantine
     new = faulty.join(table.read().select(key), key, "left_anti")
     if count := new.count():
-        log.warning("set aside %d faulty pages in %s", count, table.append(new).path)
+        table.append(new)
+        log.warning("set aside %d faulty pages in %s", count, table.path)
     if strict and not faulty.isEmpty():
         raise FaultyPagesError(f"found faulty pages; see {table.path}")
 

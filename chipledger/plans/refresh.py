@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import logging
 from collections.abc import Callable, Sequence
 
@@ -14,25 +15,32 @@ from chipledger.plans.names import sync_model_names
 from chipledger.plans.publishing import publish_score_report
 from chipledger.plans.results import sync_results
 from chipledger.schemas import WAREHOUSE_TABLES
+from chipledger.session import side_by_side
 from chipledger.sources.inputs import read_input
+from chipledger.sources.landing import read_landed_pages
+from chipledger.sources.progress import pages_digest
+from chipledger.sources.scratch import materialize, scratch_scope
 from chipledger.sources.storage import PathArgument
 from chipledger.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-JOBS = (
-    "sync_results",
-    "sync_details",
-    "sync_model_names",
-    "sync_benchmarks",
-    "publish_score_report",
-)
+# The loads in their regular order, with the kinds of page that each reads.
+_PAGES_READ = {
+    "sync_results": ["search"],
+    "sync_details": ["detail"],
+    "sync_model_names": ["latest", "ranking"],
+    "sync_benchmarks": ["ranking"],
+}
+LOADS = tuple(_PAGES_READ)
+JOBS = (*LOADS, "publish_score_report")
 # Only registered names are searched, so an empty warehouse needs its names first.
 BOOTSTRAP_JOBS = ("sync_model_names", "sync_benchmarks", "sync_results", "sync_details")
 
 REPORT_FOLDER = "exports/score_report"
 
 
+@scratch_scope()
 def refresh(
     warehouse: Warehouse,
     pages_dir: PathArgument,
@@ -40,19 +48,25 @@ def refresh(
     jobs: Sequence[str] = JOBS,
     *,
     report_path: PathArgument | None = None,
+    landed: bool = False,
 ) -> list[str]:
     """Run jobs in order, each on the tables as the earlier ones left them; return those that ran.
 
-    If the same list of jobs was stopped before, the ones that had finished are skipped.
+    If the same jobs were stopped before, on the same pages and with the same run time, the ones
+    that had finished are skipped.
 
     Args:
         pages_dir: The folder with the page tables; each job reads only those it needs.
         report_path: Where the report is published; by default inside the warehouse.
+        landed: The folder holds :mod:`saved html files <chipledger.sources.landing>`, not tables.
     """
     as_of = as_datetime(as_of)
     report_path = report_path or warehouse.path(REPORT_FOLDER)
 
+    @functools.cache
     def pages(kind: str) -> DataFrame:
+        if landed:
+            return materialize(read_landed_pages(warehouse.spark, pages_dir, kind))
         return read_input(warehouse.spark, pages_dir, f"{kind}_pages")
 
     steps: dict[str, Callable[[], object]] = {
@@ -66,6 +80,9 @@ def refresh(
         raise ValueError(f"unknown jobs {unknown}; choose from {list(steps)}")
 
     progress = warehouse.progress(f"refresh/{'-'.join(jobs)}")
+    kinds = sorted({kind for job in jobs for kind in _PAGES_READ.get(job, ())})
+    digests = [lambda kind=kind: pages_digest(pages(kind)) for kind in kinds]
+    progress.begin(" ".join(side_by_side(warehouse.spark, as_of.isoformat, *digests)))
     finished = progress.offset()
     for number, job in enumerate(jobs[finished:], start=finished + 1):
         log.info("running %s", job)
@@ -80,3 +97,8 @@ def bootstrap(warehouse: Warehouse, pages_dir: PathArgument, as_of: Moment) -> N
     refresh(warehouse, pages_dir, as_of, BOOTSTRAP_JOBS)
     for name in WAREHOUSE_TABLES:
         warehouse.table(name).create()
+
+
+def load_landed_pages(warehouse: Warehouse, folder: PathArgument, as_of: Moment) -> None:
+    """Run the four loads on a folder of saved html files."""
+    refresh(warehouse, folder, as_of, LOADS, landed=True)

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chipledger.functions.dates import Moment, timestamp_literal
+from chipledger.functions.dates import Moment, as_datetime, month_label, timestamp_literal
 from chipledger.operators.dimensions import (
     MODELS,
     ambiguous_model_ids,
@@ -16,7 +16,7 @@ from chipledger.operators.dimensions import (
     repeated_model_ids,
 )
 from chipledger.operators.joins import lookup
-from chipledger.plans.results import distinct_tag, sync_results
+from chipledger.plans.results import sync_results
 from chipledger.session import side_by_side
 from chipledger.sources.scratch import materialize, scratch_scope
 from chipledger.sources.tables import Written
@@ -41,7 +41,8 @@ def delete_results_since(warehouse: Warehouse, cpu_model: str, since: Moment) ->
     """Delete a processor's results uploaded at or after ``since``, so they can be collected again.
 
     Undated results stay, and an unknown name deletes nothing. A name that several rows of the
-    name table hold is refused, since the wrong results might go.
+    name table hold is refused, since the wrong results might go. Only the months from ``since``
+    on are read, and only those that lose a row are rewritten.
 
     Raises:
         ValueError: If ``since`` is no valid date.
@@ -55,13 +56,13 @@ def delete_results_since(warehouse: Warehouse, cpu_model: str, since: Moment) ->
 
     table = warehouse.results
     doomed = (F.col(MODELS.id) == F.lit(model_id)) & (F.col("uploaded") >= start)
-    version = table.earliest_version(lambda rows: rows.where(doomed))
-    if version is None:
-        return Deletion()
-    affected = table.read(version)
-    kept = affected.where(~F.coalesce(doomed, F.lit(False)))
-    table.replace(kept, since=version, tag=distinct_tag(warehouse))
-    count = affected.where(doomed).count()
+    recent = table.read_months(table.months_from(as_datetime(since).isoformat()[:7]))
+    counts = dict(recent.where(doomed).groupBy(month_label(F.col("uploaded"))).count().collect())
+    if counts:
+        unchecked = table.unchecked_months()
+        kept = table.read_months(counts).where(~F.coalesce(doomed, F.lit(False)))
+        table.replace_months(kept, counts, distinct=unchecked == [])
+    count = sum(counts.values())
     log.info("deleted %d results of %r", count, cpu_model)
     return Deletion(count)
 
@@ -105,6 +106,7 @@ def merge_repeated_model_ids(warehouse: Warehouse) -> Written:
 
     The lower ids leave the name table last, so after a stop the next run finds the same moves.
     Ids stored under different names are left alone and listed in ``ambiguous_model_ids``.
+    Only the months in which a result moves are rewritten.
 
     Returns:
         The table ``merged_model_ids``: per retired id, where its rows went and how many.
@@ -118,15 +120,22 @@ def merge_repeated_model_ids(warehouse: Warehouse) -> Written:
         lambda: warehouse.table(AMBIGUOUS_IDS).replace(ambiguous_model_ids(names)),
     )
     if ambiguous.row_count:
-        log.warning("left %d ambiguous ids alone; see %s", ambiguous.row_count, ambiguous.path)
+        log.warning("left %d ambiguous ids alone; see %s", ambiguous.row_count, AMBIGUOUS_IDS)
+
+    retired = moves.select(F.col("old_id").alias(MODELS.id))
+
+    def move_results() -> None:
+        table = warehouse.results
+        keys = results.select(MODELS.id, "uploaded", "cpu_result_id")
+        if months := table.months_of(lookup(keys, retired, MODELS.id, "left_semi")):
+            table.replace_months(move_model_ids(table.read_months(months), moves), months)
+
+    def move_details() -> None:
+        if not lookup(details.select(MODELS.id), retired, MODELS.id, "left_semi").isEmpty():
+            warehouse.details.replace(move_model_ids(details, moves))
 
     if not moves.isEmpty():
-        side_by_side(
-            warehouse.spark,
-            lambda: warehouse.results.replace(move_model_ids(results, moves)),
-            lambda: warehouse.details.replace(move_model_ids(details, moves)),
-        )
-        retired = moves.select(F.col("old_id").alias(MODELS.id))
+        side_by_side(warehouse.spark, move_results, move_details)
         warehouse.model_names.replace(lookup(names, retired, MODELS.id, "left_anti"))
 
     counted = {

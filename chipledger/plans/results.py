@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chipledger.extraction.search import listed_runs, parse_search_pages
-from chipledger.functions.dates import Moment
+from chipledger.functions.dates import Moment, as_datetime
 from chipledger.operators.batches import possible_copies
 from chipledger.operators.dimensions import MODELS, SYSTEMS, encode_keys, spell_out_keys
 from chipledger.operators.joins import distinct_except, lookup
@@ -17,17 +17,13 @@ from chipledger.plans.names import register_names
 from chipledger.plans.quarantine import set_aside
 from chipledger.schemas import RESULTS, RUNS
 from chipledger.session import side_by_side
-from chipledger.sources.progress import Progress
+from chipledger.sources.progress import Progress, content_digest, pages_digest
 from chipledger.sources.scratch import materialize, scratch_scope
 from chipledger.sources.tables import Written
 from chipledger.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-# The tag of a write that leaves the results table without repeated rows. While the last write has
-# it, loads only append, and the table is never rewritten just to find nothing to remove.
-_DISTINCT = "distinct"
-
 
 def named_results(warehouse: Warehouse, rows: DataFrame | None = None) -> DataFrame:
     """Result rows, by default all, with the names that the warehouse now has for their ids."""
@@ -35,19 +31,19 @@ def named_results(warehouse: Warehouse, rows: DataFrame | None = None) -> DataFr
     return spell_out_keys(rows, warehouse.model_names.read(), warehouse.system_names.read())
 
 
-def distinct_tag(warehouse: Warehouse) -> str:
-    """The tag for a write to the results that cannot introduce a repeated row."""
-    return _DISTINCT if warehouse.results.tags()[-1:] == [_DISTINCT] else ""
-
-
 def dedup_results(warehouse: Warehouse) -> int:
-    """Keep one of the results that are equal in all columns, and return how many rows went."""
-    if distinct_tag(warehouse):
+    """Keep one of the results that are equal in all columns, and return how many rows went.
+
+    Only the months that may hold repeats are read, so after regular loads there is nothing to do.
+    """
+    months = warehouse.results.unchecked_months()
+    if months == []:
         return 0
-    stored = warehouse.results.read()
-    removed = stored.count() - warehouse.results.replace(stored.distinct(), tag=_DISTINCT).row_count
-    log.info("removed %d repeated results", removed)
-    return removed
+    stored = warehouse.results.read_months(months)
+    before = stored.count()
+    written = warehouse.results.replace_months(stored.distinct(), months, distinct=True)
+    log.info("removed %d repeated results", before - written.row_count)
+    return before - written.row_count
 
 
 @scratch_scope()
@@ -55,39 +51,48 @@ def append_new_results(warehouse: Warehouse, runs: DataFrame) -> Written:
     """Append each distinct run that is not stored yet, so that replaying a batch adds nothing.
 
     New names are registered first: a stop in between leaves unused names, never unknown ids.
-    ``runs`` is read several times, so it should be a table or materialized.
+    Only the stored months that the runs fall in are read. ``runs`` is read several times, so it
+    should be a table or materialized.
     """
     runs = runs.select(RUNS.fieldNames())
-    side_by_side(
+    months, *_ = side_by_side(
         warehouse.spark,
+        lambda: warehouse.results.months_of(runs),
         lambda: register_names(warehouse.model_names, MODELS, runs),
         lambda: register_names(warehouse.system_names, SYSTEMS, runs),
     )
     encoded = encode_keys(runs, warehouse.model_names.read(), warehouse.system_names.read())
-    stored = possible_copies(warehouse.results.read(), runs)
+    stored = possible_copies(warehouse.results.read_months(months), runs)
     new = distinct_except(encoded.select(RESULTS.fieldNames()), stored)
-    return warehouse.results.append(new, tag=distinct_tag(warehouse))
+    return warehouse.results.append(new, distinct=True)
 
 
+@scratch_scope()
 def load_scraped_results(
     warehouse: Warehouse, scraped: DataFrame, batches_per_commit: int = 250
 ) -> int:
     """Append scraped runs in ``batch_id`` order, in commits; return the number of rows added.
 
-    The last batch of each finished commit is saved, and a restart goes on after it.
+    The last batch of each finished commit is saved, with a digest of all batches up to it. A
+    restart goes on from there if those are unchanged, and otherwise loads everything again.
     """
     progress = warehouse.progress("load_scraped_results")
     batch = F.col("batch_id")
-    done = progress.load().get("last_batch_id")
+    row_hash = F.xxhash64(*RUNS.fieldNames()).cast("decimal(38, 0)")
+    batches = materialize(scraped.groupBy(batch).agg(F.sum(row_hash).alias("content")))
+    saved = progress.load()
+    done = saved.get("last_batch_id")
+    if done is not None and saved.get("input") != content_digest(batches.where(batch <= done)):
+        done = None
     added = 0
     while True:
-        pending = scraped if done is None else scraped.where(batch > done)
-        upcoming = pending.select(batch).distinct().orderBy(batch).limit(batches_per_commit)
+        pending = F.lit(True) if done is None else batch > done
+        upcoming = batches.where(pending).orderBy(batch).limit(batches_per_commit)
         done = upcoming.agg(F.max(batch)).first()[0]
         if done is None:
             break
-        added += append_new_results(warehouse, pending.where(batch <= done)).row_count
-        progress.save(last_batch_id=done)
+        added += append_new_results(warehouse, scraped.where(pending & (batch <= done))).row_count
+        progress.save(last_batch_id=done, input=content_digest(batches.where(batch <= done)))
     progress.clear()
     return added
 
@@ -112,7 +117,8 @@ def sync_results(
 ) -> int:
     """Load the new runs on search pages, and return the number of rows added.
 
-    Both name tables grow as needed, and the results table ends without repeated rows.
+    Both name tables grow as needed, and the results table ends without repeated rows. After a stop,
+    finished commits are skipped only if the pages and the run time are the same.
 
     Args:
         as_of: The run time, from which processors without results look back.
@@ -122,7 +128,7 @@ def sync_results(
     progress = warehouse.progress("sync_results")
     watermarks, parsed = side_by_side(
         warehouse.spark,
-        lambda: frozen_watermarks(warehouse, progress, as_of),
+        lambda: _begin_load(warehouse, progress, search_pages, as_of),
         lambda: materialize(parse_search_pages(search_pages)),
     )
     runs = prepare_load(warehouse, parsed, watermarks)
@@ -172,6 +178,19 @@ def prepare_load(warehouse: Warehouse, parsed: DataFrame, watermarks: DataFrame)
     )[0]
 
 
+def _begin_load(
+    warehouse: Warehouse, progress: Progress, search_pages: DataFrame, as_of: Moment
+) -> DataFrame:
+    """The watermarks for a load, which may follow one that was stopped."""
+    input_changed = progress.begin(f"{as_datetime(as_of)} {pages_digest(search_pages)}")
+    marks = frozen_watermarks(warehouse, progress, as_of)
+    if not input_changed:
+        return marks
+    # The stopped load has raised marks without finishing, so its own hold; new names join them.
+    newcomers = _watermarks(warehouse, as_of).join(marks, [MODELS.id, MODELS.name], "left_anti")
+    return progress.store("watermarks", marks.unionByName(newcomers))
+
+
 def _watermarks(warehouse: Warehouse, as_of: Moment) -> DataFrame:
     return model_watermarks(warehouse.model_names.read(), warehouse.results.read(), as_of)
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 
 from chipledger.operators.sketches import monthly_summaries
 from chipledger.operators.summaries import SUMMARY, merge_into_summary, summary_figures
-from chipledger.sources.tables import Table, Written
+from chipledger.sources.saved_models import load_model, save_model
+from chipledger.sources.tables import Table, Written, no_rows
 from chipledger.sources.warehouse import Warehouse
 
 SCORE_SUMMARY = "score_summary"
@@ -19,19 +20,29 @@ def merge_increment(warehouse: Warehouse, results: DataFrame, increment_id: str)
     The id is recorded by the same write that changes the summary, so an increment that is
     delivered twice counts once, wherever an earlier attempt stopped.
     """
-    table = warehouse.table(SCORE_SUMMARY, SUMMARY)
-    if increment_id in table.tags():
+    summary, merged = _stored_summary(warehouse)
+    if increment_id in merged:
         return False
-    table.replace(merge_into_summary(table.read(), results), tag=increment_id)
+    updated = merge_into_summary(summary, results)
+    save_model(warehouse.path(SCORE_SUMMARY), updated, increments=[*merged, increment_id])
     return True
 
 
 def read_score_summary(warehouse: Warehouse) -> DataFrame:
     """The figures over all increments so far."""
-    return summary_figures(warehouse.table(SCORE_SUMMARY, SUMMARY).read())
+    summary, _ = _stored_summary(warehouse)
+    return summary_figures(summary).drop("max_result_id")
 
 
 def rebuild_monthly_summaries(warehouse: Warehouse) -> Written:
     """Write ``monthly_score_summaries``, from which any range of months can be combined."""
     table = Table(warehouse.spark, warehouse.path(MONTHLY_SUMMARIES), sort_by=["upload_month"])
     return table.replace(monthly_summaries(warehouse.results.read()))
+
+
+def _stored_summary(warehouse: Warehouse) -> tuple[DataFrame, list[str]]:
+    try:
+        summary, values = load_model(warehouse.spark, warehouse.path(SCORE_SUMMARY))
+    except FileNotFoundError:
+        return no_rows(warehouse.spark, SUMMARY), []
+    return summary, values["increments"]

@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chipledger.functions.dates import Moment
-from chipledger.plans import publishing
+from chipledger.functions.dates import Moment, as_datetime
+from chipledger.operators.report import sheet_changes
+from chipledger.plans import publishing, results
 from chipledger.queries.defaults import RUN_TIME
 from chipledger.schemas import BENCHMARKS
 from chipledger.sources import dumps
 from chipledger.sources.inputs import read_input
-from chipledger.sources.scratch import scratch_folder
+from chipledger.sources.scratch import materialize, scratch_folder
 from chipledger.sources.sheets import read_sheet, write_sheet
-from chipledger.sources.versions import Versions
 from chipledger.sources.warehouse import Warehouse
 
 
@@ -24,6 +26,24 @@ def publish_score_report(spark: SparkSession, data_dir: str, as_of: Moment = RUN
     return publishing.read_published_report(spark, folder)
 
 
+def republish_score_report(
+    spark: SparkSession, data_dir: str, as_of: Moment = RUN_TIME
+) -> DataFrame:
+    """Which processors change in the published report when the scraped runs are loaded.
+
+    The first edition is stamped a day before the second. Both are read from the one fixed place.
+    """
+    warehouse, folder = Warehouse.branch(spark, data_dir), scratch_folder(spark, "report")
+    publishing.publish_score_report(warehouse, folder, as_datetime(as_of) - timedelta(days=1))
+    before = materialize(publishing.read_published_report(spark, folder))
+
+    results.append_new_results(warehouse, read_input(spark, data_dir, "scraped_results"))
+    results.dedup_results(warehouse)
+    publishing.publish_score_report(warehouse, folder, as_of)
+    changes = sheet_changes(before, publishing.read_published_report(spark, folder))
+    return changes.withColumn("last_update", publishing.read_stamp(spark, folder).scalar())
+
+
 def export_results_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct results as exported by upload month, with names and codenames spelled out."""
     folder = scratch_folder(spark, "results")
@@ -46,8 +66,8 @@ FROM (SELECT DISTINCT * FROM cpu_model_results) r
 def sheet_text_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The machine names, exported as a sheet and read back with every cell as text."""
     names = read_input(spark, data_dir, "system_names")
-    with Versions(spark, scratch_folder(spark, "sheet")).write() as sheet:
-        write_sheet(names.orderBy("system_id"), sheet)
+    sheet = f"{scratch_folder(spark, 'sheet')}/names"
+    write_sheet(names.orderBy("system_id"), sheet)
     return read_sheet(spark, sheet)
 
 

@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chipledger.functions.dates import Moment
-from chipledger.operators.audits import model_coverage
+from chipledger.operators.audits import model_coverage, name_coverage
 from chipledger.operators.details import details_overview
 from chipledger.operators.dimensions import MODELS, SYSTEMS, encode_keys
 from chipledger.plans import benchmarks, details, names, publishing, refresh, results
+from chipledger.plans.quarantine import PAGE_KINDS
 from chipledger.queries.defaults import RUN_TIME
 from chipledger.schemas import RESULTS
 from chipledger.sources.inputs import read_input, read_inputs
+from chipledger.sources.landing import land_pages
+from chipledger.sources.scratch import scratch_folder
 from chipledger.sources.warehouse import Warehouse
 
 
@@ -144,6 +147,17 @@ def bootstrap_warehouse(spark: SparkSession, data_dir: str, as_of: Moment = RUN_
     return model_coverage(*(table.read() for table in tables))
 
 
+def load_landed_pages(spark: SparkSession, data_dir: str, as_of: Moment = RUN_TIME) -> DataFrame:
+    """Save all pages as html files and load those; give what the warehouse then holds per name."""
+    folder = scratch_folder(spark, "pages")
+    for kind in PAGE_KINDS:
+        land_pages(read_input(spark, data_dir, f"{kind}_pages"), kind, folder)
+    warehouse = Warehouse.branch(spark, data_dir)
+    refresh.load_landed_pages(warehouse, folder, as_of)
+    tables = (warehouse.model_names, warehouse.results, warehouse.benchmarks, warehouse.details)
+    return name_coverage(*(table.read() for table in tables))
+
+
 def _marking_new(after: DataFrame, before: DataFrame, key: str) -> DataFrame:
     highest = before.select(F.zeroifnull(F.max(key))).scalar()
     return after.withColumn("is_new", F.col(key) > highest)

@@ -80,8 +80,9 @@ def read_landed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the latest and ranking pages as html files; give the size and digest of each file."""
     folder = scratch_folder(spark, "pages")
     for kind in ("latest", "ranking"):
-        landing.land_pages(read_input(spark, data_dir, f"{kind}_pages"), kind, folder)
-    return landing.read_landed_pages(spark, folder).select(
+        answered = read_input(spark, data_dir, f"{kind}_pages").where(F.col("html") != "")
+        landing.land_pages(answered, kind, folder)
+    return landing.read_landed_files(spark, folder).select(
         "kind",
         "page_id",
         "crawl_id",

@@ -7,19 +7,25 @@ first is picked up from the checkpoint.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chipledger.extraction.search import SEARCH
-from chipledger.functions.dates import Moment
+from chipledger.functions.dates import Moment, timestamp_literal
+from chipledger.operators.audits import additions_per_name
 from chipledger.operators.details import details_overview
-from chipledger.plans.results import named_results
+from chipledger.operators.dimensions import MODELS
+from chipledger.operators.joins import lookup
+from chipledger.operators.watermarks import search_cutoffs
+from chipledger.plans.results import dedup_results, named_results
 from chipledger.queries.defaults import RUN_TIME
 from chipledger.schemas import RUNS
 from chipledger.sources.inputs import read_input
 from chipledger.sources.scratch import scratch_folder
+from chipledger.sources.tables import MAIN_PART
 from chipledger.sources.warehouse import Warehouse
 from chipledger.streaming import pages, runs
 from chipledger.streaming.inbox import Inbox
@@ -37,13 +43,56 @@ def stream_results(spark: SparkSession, data_dir: str, as_of: Moment = RUN_TIME)
 def stream_model_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The processor names that the streamed latest pages add, with their ids."""
     warehouse = _replay(spark, data_dir, "latest_pages", ["page_id"], pages.stream_model_names)
-    return warehouse.model_names.read(since=1).select("cpu_model", "cpu_model_id")
+    return warehouse.model_names.read([MAIN_PART]).select("cpu_model", "cpu_model_id")
 
 
 def stream_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """An overview of the details rows that the streamed detail pages leave for the backlog."""
     warehouse = _replay(spark, data_dir, "detail_pages", ["page_id"], pages.stream_details)
-    return details_overview(warehouse.details.read(since=1)).drop("null_records")
+    added = warehouse.details.read([pages.details_run(warehouse)])
+    return details_overview(added).drop("null_records")
+
+
+def stream_successive_crawls(
+    spark: SparkSession, data_dir: str, run_times: tuple[Moment, Moment] = ("2025-12-22", RUN_TIME)
+) -> DataFrame:
+    """Per stream run and processor name, its cutoff and the results and details that the run added.
+
+    The first run takes the searches that began before its time, and the second the rest. The names
+    on the latest pages are registered in between.
+    """
+    warehouse = Warehouse.branch(spark, data_dir)
+    searches, details, latest = (Inbox(scratch_folder(spark, "inbox")) for _ in range(3))
+    details.add(read_input(spark, data_dir, "detail_pages"))
+    latest.add(read_input(spark, data_dir, "latest_pages"))
+    fetched = read_input(spark, data_dir, "search_pages")
+    early = fetched.where(F.col("fetched_at") < timestamp_literal(run_times[0])).select(SEARCH)
+
+    def stored_rows(sign: int) -> DataFrame:
+        results = warehouse.results.read().select(MODELS.id, F.lit(sign).alias("results_added"))
+        described = warehouse.details.read().select(MODELS.id, F.lit(sign).alias("details_added"))
+        return results.unionByName(described, allowMissingColumns=True)
+
+    def run(as_of: Moment, how: str) -> tuple[DataFrame, DataFrame]:
+        before = stored_rows(-1)
+        searches.add(lookup(fetched, early.distinct(), SEARCH, how))
+        pages.stream_results(warehouse, searches, as_of).awaitTermination()
+        pages.stream_details(warehouse, details).awaitTermination()
+        cutoffs = search_cutoffs(warehouse.progress("stream_results").frozen("watermarks"))
+        pages.end_run(warehouse)
+        return cutoffs, before.union(stored_rows(1))
+
+    # Without repeats to begin with, the growth of the results is their new distinct rows.
+    dedup_results(warehouse)
+    first = run(run_times[0], "left_semi")
+    pages.stream_model_names(warehouse, latest).awaitTermination()
+    second = run(run_times[1], "left_anti")
+    names = warehouse.model_names.read()
+    reports = (
+        additions_per_name(names, *outcome).select(F.lit(number).alias("run_number"), "*")
+        for number, outcome in enumerate([first, second], start=1)
+    )
+    return reduce(DataFrame.union, reports)
 
 
 def stream_benchmark_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +118,7 @@ def stream_score_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live statistics per processor name, after the scraped runs have streamed in."""
     stream = runs.stream_score_stats
     warehouse = _replay(spark, data_dir, "scraped_results", ["batch_id", "search_term"], stream)
-    return runs.SCORE_STATS.read(warehouse)
+    return runs.live_score_stats(warehouse)
 
 
 STREAM_SCORE_STATS_SQL = f"""

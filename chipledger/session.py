@@ -21,6 +21,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # One load runs more plans than the default cache holds, and a stream repeats them every batch.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    # A few years of month folders are listed faster directly than by a Spark job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # Recording a Python call site costs several JVM calls for every column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

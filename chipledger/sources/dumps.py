@@ -1,4 +1,7 @@
-"""Plain-text dumps for people and tools outside Spark. A new dump replaces the one before."""
+"""Plain-text dumps for people and tools outside Spark.
+
+The files of a dump lie in ``<path>/current``, where a new dump replaces the one before.
+"""
 
 from __future__ import annotations
 
@@ -9,9 +12,9 @@ from pyspark.sql.types import StructType
 from chipledger.operators.joins import lookup
 from chipledger.schemas import RUNS, TEXT, struct
 from chipledger.session import preferring, shuffle_partitions
+from chipledger.sources.editions import published, publishing
 from chipledger.sources.sheets import CSV_OPTIONS, read_sheet, write_sheet
 from chipledger.sources.storage import PathArgument
-from chipledger.sources.versions import Versions
 
 _RUN_OPTIONS = {
     **CSV_OPTIONS,
@@ -23,13 +26,13 @@ _READABLE_FOLDER_CHARACTERS = 60
 
 def dump_json(rows: DataFrame, path: PathArgument) -> None:
     """Write one JSON object per row, with every column as a key, even where it is null."""
-    with Versions(rows.sparkSession, path).write() as version:
-        rows.write.json(version, ignoreNullFields=False, encoding="UTF-8")
+    with publishing(rows.sparkSession, path) as dump:
+        rows.write.json(dump, ignoreNullFields=False, encoding="UTF-8")
 
 
 def read_json_dump(spark: SparkSession, path: PathArgument, schema: StructType) -> DataFrame:
     """Read the newest :func:`dump_json`; a malformed record is an error."""
-    return spark.read.json(Versions(spark, path).latest_path(), schema, mode="FAILFAST")
+    return spark.read.json(published(path), schema, mode="FAILFAST")
 
 
 def dump_runs_by_search(runs: DataFrame, path: PathArgument) -> None:
@@ -40,28 +43,28 @@ def dump_runs_by_search(runs: DataFrame, path: PathArgument) -> None:
     """
     spark = runs.sparkSession
     folder = _folder_name(F.col("search_term")).alias("search")
-    with Versions(spark, path).write() as version:
+    with publishing(spark, path) as dump:
         (
             runs.select(*RUNS.fieldNames(), folder)
             # Ranges keep a small search in one file, and cut a large one into several.
             .repartitionByRange(shuffle_partitions(spark), "search", "cpu_result_id")
             .write.partitionBy("search")
             .options(**_RUN_OPTIONS)
-            .csv(f"{version}/runs")
+            .csv(f"{dump}/runs")
         )
         terms = runs.select("search_term").distinct().select(folder, "search_term")
-        write_sheet(terms, f"{version}/terms", header=False)
+        write_sheet(terms, f"{dump}/terms", header=False)
 
 
 def read_runs_by_search(spark: SparkSession, path: PathArgument) -> DataFrame:
     """Read the newest :func:`dump_runs_by_search`. As always in CSV, empty text comes back null."""
-    version = Versions(spark, path).latest_path()
+    dump = published(path)
     schema = StructType([*RUNS, *struct(search=TEXT)])
     # By default Spark lists every folder in a task of its own.
     cores = spark.sparkContext.defaultParallelism
     with preferring(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}):
-        runs = spark.read.options(**_RUN_OPTIONS).csv(f"{version}/runs", schema)
-    terms = read_sheet(spark, f"{version}/terms", ["search", "search_term"])
+        runs = spark.read.options(**_RUN_OPTIONS).csv(f"{dump}/runs", schema)
+    terms = read_sheet(spark, f"{dump}/terms", ["search", "search_term"])
     return lookup(runs, terms, "search").drop("search")
 
 

@@ -1,4 +1,9 @@
-"""Saved html files, laid out as ``<kind>/<crawl_id>/<page_id>.html``."""
+"""Fetched pages as saved html files.
+
+Each kind has a folder. A page's html is in ``<kind>/<crawl_id>/<page_id>.html``; detail pages
+belong to no crawl, and lie in blocks of ids. Beside them, ``<kind>/fetches`` is the crawler's log:
+JSON lines with the other columns of every fetch, also of those that got no answer.
+"""
 
 from __future__ import annotations
 
@@ -9,17 +14,23 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from chipledger.operators.sizes import spread_if_small
+from chipledger.schemas import LONG, TABLES, struct
 from chipledger.sources.storage import Folder, PathArgument
 
+_LOG = "fetches"
+_LOG_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]", "mode": "FAILFAST"}
+_PAGES_PER_BLOCK = 10_000
+
 
 def land_pages(pages: DataFrame, kind: str, path: PathArgument) -> int:
-    """Save each page that has html as one UTF-8 file, and return the number of files.
+    """Save each page that has html as one UTF-8 file, log every fetch, and count the files.
 
     Spark's text writer would end every file with a line break, so the tasks write the exact
     bytes through Arrow's file systems (local, HDFS, S3, GCS or Azure). A file gets its name only
-    when it is complete, and a retried task writes the same file again.
+    when it is complete, and a retried task writes the same file again. The log is written last.
     """
     folder = Folder(pages.sparkSession, f"{path}/{kind}")
     folder.make()
@@ -31,30 +42,32 @@ def land_pages(pages: DataFrame, kind: str, path: PathArgument) -> int:
         else:
             files, base = fs.FileSystem.from_uri(root.replace("s3a://", "s3://", 1))
         for batch in batches:
-            for crawl_id in batch["crawl_id"].unique():
-                files.create_dir(f"{base}/{crawl_id}")
-            for crawl_id, page_id, html in zip(*batch.columns):
-                draft = f"{base}/{crawl_id}/.{uuid.uuid4().hex}"
+            for subfolder in batch["subfolder"].unique():
+                files.create_dir(f"{base}/{subfolder}")
+            for subfolder, page_id, html in zip(*batch.columns):
+                draft = f"{base}/{subfolder}/.{uuid.uuid4().hex}"
                 with files.open_output_stream(draft) as file:
                     file.write(html.as_buffer())
-                files.move(draft, f"{base}/{crawl_id}/{page_id}.html")
+                files.move(draft, f"{base}/{subfolder}/{page_id}.html")
             yield pa.record_batch({"files": [batch.num_rows]})
 
-    answered = pages.where(F.col("html") != "").select("crawl_id", "page_id", "html")
-    return (
-        spread_if_small(answered, "page_id")
-        .mapInArrow(save, "files bigint")
-        .agg(F.zeroifnull(F.sum("files")))
-        .first()[0]
-    )
+    block = F.concat(F.lit("block-"), F.floor(F.col("page_id") / _PAGES_PER_BLOCK))
+    subfolder = (F.col("crawl_id") if "crawl_id" in pages.columns else block).alias("subfolder")
+    answered = pages.dropna(subset="html").select(subfolder, "page_id", "html")
+    saved = spread_if_small(answered, "page_id").mapInArrow(save, "files bigint")
+    count = saved.agg(F.zeroifnull(F.sum("files"))).first()[0]
+    fetches = pages.withColumn("html_bytes", F.octet_length("html")).drop("html")
+    fetches.write.options(**_LOG_OPTIONS).json(folder.child(_LOG), mode="append")
+    return count
 
 
-def read_landed_pages(
+def read_landed_files(
     spark: SparkSession, path: PathArgument, kind: str | None = None
 ) -> DataFrame:
-    """One row per file: ``kind``, ``page_id`` and ``crawl_id`` from its path, and its ``html``.
+    """Per non-empty file: ``kind``, ``page_id`` and ``crawl_id`` from its path, and ``html``.
 
-    With ``kind``, the folders of other kinds are not even listed.
+    With ``kind``, the folders of other kinds are not even listed. Bytes that are not UTF-8 are read
+    as U+FFFD.
     """
     files = spark.read.schema("html string").text(
         f"{path}/{kind or ''}", wholetext=True, pathGlobFilter="*.html", recursiveFileLookup=True
@@ -63,6 +76,20 @@ def read_landed_pages(
     return files.select(
         steps_up[2].alias("kind"),
         F.substring_index(steps_up[0], ".", 1).cast("bigint").alias("page_id"),
-        steps_up[1].cast("bigint").alias("crawl_id"),
-        "html",
+        steps_up[1].try_cast("bigint").alias("crawl_id"),
+        F.make_valid_utf8("html").alias("html"),
     )
+
+
+def read_landed_pages(spark: SparkSession, path: PathArgument, kind: str) -> DataFrame:
+    """The page table of one kind, as the loads take it: a row per logged fetch.
+
+    A fetch whose file is missing has null html, like one that got no answer.
+    """
+    schema = TABLES[f"{kind}_pages"]
+    logged = StructType([*(f for f in schema if f.name != "html"), *struct(html_bytes=LONG)])
+    fetches = spark.read.options(**_LOG_OPTIONS).json(f"{path}/{kind}/{_LOG}", logged).distinct()
+    files = read_landed_files(spark, path, kind).select("page_id", "html")
+    # Spark skips files without content.
+    html = F.coalesce("html", F.when(F.col("html_bytes") == 0, ""))
+    return fetches.join(files, "page_id", "left").withColumn("html", html).select(schema.names)

@@ -3,20 +3,26 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from contextlib import suppress
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chipledger.sources.storage import PathArgument
 
+RowFilter = Column | str | None
+
 
 class Source(Protocol):
     """Anything that a migration can read a table from."""
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The table's rows; filters on them are pushed down to the source."""
+    def read(self, spark: SparkSession, row_filter: RowFilter = None) -> DataFrame:
+        """The table's rows that pass the filter, which is pushed down to the source."""
 
 
 @dataclass(frozen=True)
@@ -28,10 +34,10 @@ class FileSource:
     schema: StructType | None = None
     options: Mapping[str, str] = field(default_factory=dict)
 
-    def read(self, spark: SparkSession) -> DataFrame:
+    def read(self, spark: SparkSession, row_filter: RowFilter = None) -> DataFrame:
         """The rows of all files; a corrupt file is an error."""
         reader = spark.read.options(**self.options).option("ignoreCorruptFiles", False)
-        return reader.load(str(self.path), self.format, self.schema)
+        return _passing(reader.load(str(self.path), self.format, self.schema), row_filter)
 
 
 @dataclass(frozen=True)
@@ -49,21 +55,38 @@ class JdbcSource:
     connections: int = 8
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The table's rows, including those where ``split_by`` is null."""
-
-        def load(**options: object) -> DataFrame:
-            defaults = {"url": self.url, "fetchsize": 10_000, "preferTimestampNTZ": True}
-            return spark.read.load(format="jdbc", **{**defaults, **self.options, **options})
-
-        bounds = f"MIN({self.split_by}) AS lowest, MAX({self.split_by}) AS highest"
-        lowest, highest = load(query=f"SELECT {bounds} FROM {self.table}").first()
+    def read(self, spark: SparkSession, row_filter: RowFilter = None) -> DataFrame:
+        """The rows that pass, even where ``split_by`` is null. Only their range is divided."""
+        return _passing(self._split(spark, *self._bounds(spark, row_filter)), row_filter)
+
+    def _bounds(self, spark: SparkSession, row_filter: RowFilter) -> tuple[object, object]:
+        extremes = f"MIN({self.split_by}) AS lowest, MAX({self.split_by}) AS highest"
+        query = f"SELECT {extremes} FROM {self.table}"
+        if row_filter is None:
+            return self._load(spark, query=query).first()
+        if isinstance(row_filter, str):
+            with suppress(PySparkException, Py4JJavaError):
+                return self._load(spark, query=f"{query} WHERE {row_filter}").first()
+        # The database cannot read this filter as it is, so Spark applies it and fetches one column.
+        passing = self.read(spark).where(row_filter)
+        return passing.agg(F.min(self.split_by), F.max(self.split_by)).first()
+
+    def _split(self, spark: SparkSession, lowest: object, highest: object) -> DataFrame:
         if lowest is None:
-            return load(dbtable=self.table)
-        return load(
+            return self._load(spark, dbtable=self.table)
+        return self._load(
+            spark,
             dbtable=self.table,
             partitionColumn=self.split_by,
             lowerBound=lowest,
             upperBound=highest,
             numPartitions=self.connections,
         )
+
+    def _load(self, spark: SparkSession, **options: object) -> DataFrame:
+        defaults = {"url": self.url, "fetchsize": 10_000, "preferTimestampNTZ": True}
+        return spark.read.load(format="jdbc", **{**defaults, **self.options, **options})
+
+
+def _passing(rows: DataFrame, row_filter: RowFilter) -> DataFrame:
+    return rows if row_filter is None else rows.where(row_filter)

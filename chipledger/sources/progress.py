@@ -9,7 +9,9 @@ from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from chipledger.sources.editions import archive
 from chipledger.sources.storage import Folder, PathArgument
 from chipledger.sources.tables import Table
 
@@ -19,6 +21,17 @@ _NOTE = re.compile(r"\d+\.json")
 _FROZEN = "frozen"
 
 
+def content_digest(rows: DataFrame) -> str:
+    """A short text that tells one input from another, whatever the order of its rows."""
+    count, total = rows.agg(F.count("*"), F.sum(F.xxhash64("*").cast("decimal(38, 0)"))).first()
+    return f"{count}:{total}"
+
+
+def pages_digest(pages: DataFrame) -> str:
+    """:func:`content_digest` of fetched pages. Their keys and fetch times stand for their html."""
+    return content_digest(pages.drop("html"))
+
+
 class Progress:
     """A job's saved values and frozen inputs, kept on shared storage.
 
@@ -48,15 +61,24 @@ class Progress:
         """Save ``values``, keeping the other saved ones."""
         self._add_note({**self.load(), **values})
 
-    def clear(self) -> None:
-        """Forget all saved values and frozen inputs, so that the next run starts afresh."""
-        self._add_note({})
+    def clear(self, **values: Any) -> None:
+        """Forget all saved values and frozen inputs, so that the next run has only ``values``."""
+        self._add_note(values)
 
     def offset(self) -> int:
         """The saved position in the job's work list, or 0 if there is no usable one."""
         offset = self.load().get("offset")
         return offset if type(offset) is int and offset > 0 else 0
 
+    def begin(self, identity: str) -> bool:
+        """Tie the progress to an input; return whether a stopped run had another one.
+
+        Its offset says nothing about this input, and is dropped. Frozen inputs stay.
+        """
+        changed = self.load().get("input", identity) != identity
+        self.save(input=identity, offset=0 if changed else self.offset())
+        return changed
+
     def freeze(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
         """Store an input on the first call, and return the stored rows until :meth:`clear`.
 
@@ -64,10 +86,13 @@ class Progress:
         a restart, they would describe the half-loaded tables.
         """
         rows = self.frozen(name)
-        if rows is None:
-            rows = Table(self._spark, self._folder.child(name)).replace(compute()).read()
-            self.save(**{name: _FROZEN})
-        return rows
+        return self.store(name, compute()) if rows is None else rows
+
+    def store(self, name: str, rows: DataFrame) -> DataFrame:
+        """Freeze ``rows`` in place of anything frozen under that name; return them as stored."""
+        stored = Table(self._spark, self._folder.child(name)).replace(rows).read()
+        self.save(**{name: _FROZEN})
+        return stored
 
     def frozen(self, name: str) -> DataFrame | None:
         """The input that :meth:`freeze` has stored under that name, if any."""
@@ -76,7 +101,10 @@ class Progress:
         return Table(self._spark, self._folder.child(name)).read()
 
     def _add_note(self, values: dict[str, Any]) -> None:
-        self._folder.create(self._note_name(self._last_number() + 1), json.dumps(values))
+        last = self._last_number()
+        self._folder.create(self._note_name(last + 1), json.dumps(values))
+        if last:
+            archive(self._folder, self._note_name(last))
 
     def _last_number(self) -> int:
         notes = filter(_NOTE.fullmatch, self._folder.names())

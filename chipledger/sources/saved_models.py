@@ -1,4 +1,4 @@
-"""Fitted models on shared storage: one table and a few numbers, saved together or not at all."""
+"""Fitted models and summaries: one table and a few values, saved together or not at all."""
 
 from __future__ import annotations
 
@@ -7,21 +7,28 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chipledger.sources.editions import Editions, drafting
 from chipledger.sources.storage import Folder, PathArgument
 from chipledger.sources.tables import read_parquet
-from chipledger.sources.versions import Versions
+
+_MODEL = "model"
 
 
 def save_model(path: PathArgument, table: DataFrame, **values: Any) -> None:
-    """Save a new version of the model at ``path``."""
+    """Save a new edition of the model at ``path``. It may be computed from the one before."""
     spark = table.sparkSession
-    with Versions(spark, path).write() as version:
-        table.write.parquet(f"{version}/table")
-        Folder(spark, version).create("values.json", json.dumps(values))
+    editions = Editions(spark, path)
+    with drafting(editions.folder) as draft:
+        table.write.parquet(f"{draft}/table")
+        Folder(spark, draft).create("values.json", json.dumps(values))
+        editions.replace({_MODEL: draft})
 
 
 def load_model(spark: SparkSession, path: PathArgument) -> tuple[DataFrame, dict[str, Any]]:
-    """The table and values of the newest version."""
-    version = Versions(spark, path).latest_path()
-    values = json.loads(Folder(spark, version).read_text("values.json"))
-    return read_parquet(spark, None, f"{version}/table"), values
+    """The table and values of the newest edition; a ``FileNotFoundError`` if there is none."""
+    editions = Editions(spark, path)
+    if not editions.names():
+        raise FileNotFoundError(f"nothing has been saved at {path}")
+    saved = Folder(spark, editions.path(_MODEL))
+    values = json.loads(saved.read_text("values.json"))
+    return read_parquet(spark, None, saved.child("table")), values

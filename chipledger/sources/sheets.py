@@ -28,7 +28,7 @@ def write_sheet(rows: DataFrame, path: str, *, header: bool = True) -> None:
     """Write rows to a new folder with every cell quoted, so that ``007`` stays text.
 
     The files, taken by name, keep the order of sorted ``rows``. To replace an earlier sheet,
-    write to a path from :meth:`chipledger.sources.versions.Versions.write`.
+    write to a path from :func:`chipledger.sources.editions.publishing`.
     """
     rows.write.options(**CSV_OPTIONS, header=header, quoteAll=True).csv(path)
 

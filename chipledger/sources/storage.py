@@ -66,15 +66,16 @@ class Folder:
         finally:
             stream.close()
         if draft != name:
-            self.rename(draft, name)
+            self.move_in(self.child(draft), name)
 
-    def rename(self, name: str, new_name: str) -> None:
-        """Give an entry a name that is not in use."""
-        source, target = (self._hadoop_path(self.child(each)) for each in (name, new_name))
+    def move_in(self, path: str, name: str) -> None:
+        """Rename a file or folder of the same storage to an entry name that is not in use."""
+        target = self._hadoop_path(self.child(name))
         if self._files.exists(target):
-            raise FileExistsError(self.child(new_name))
-        if not self._files.rename(source, target):
-            raise OSError(f"could not rename {self.child(name)} to {new_name}")
+            raise FileExistsError(self.child(name))
+        self._files.mkdirs(target.getParent())
+        if not self._files.rename(self._hadoop_path(path), target):
+            raise OSError(f"could not rename {path} to {self.child(name)}")
 
     def new_subfolder(self, label: str) -> OwnFolder:
         """Make an empty subfolder under a random name that nobody else uses."""

@@ -1,27 +1,51 @@
-"""Parquet tables that can be appended to and replaced without ever showing a partial write."""
+"""Parquet tables that can be appended to and replaced without ever showing a partial write.
+
+A table is plain Parquet in named *parts*, such as months. Every write is a folder of its own::
+
+    <table>/rows.2/part=2025-03.1/write=<id>/*.parquet
+
+The numbers are :mod:`editions <chipledger.sources.editions>`, of the whole table and of one part.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import uuid
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass, field
-from functools import cached_property, reduce
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chipledger.functions.text import first_match
-from chipledger.sources.storage import PathArgument
-from chipledger.sources.versions import VERSION_IN_PATH, Version, Versions
+from chipledger.functions.dates import month_label
+from chipledger.sources.editions import Editions, drafting
+from chipledger.sources.storage import Folder, PathArgument
+
+# The part that takes a table's rows unless another is named.
+MAIN_PART = "main"
+
+_ROWS = "rows"
+_PART = "part="
+# An empty file in the folder of a month that may hold a row twice.
+_UNCHECKED = "_unchecked"
 
 
 class TableNotEmptyError(RuntimeError):
     """A write in ``fail`` mode met a table that already has rows."""
 
 
-def read_parquet(spark: SparkSession, schema: StructType | None, *paths: str) -> DataFrame:
-    """Read Parquet strictly: a corrupt or vanished file is an error, whatever the session says."""
-    reader = spark.read.options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
+def read_parquet(
+    spark: SparkSession, schema: StructType | None, *paths: str, nested: bool = False
+) -> DataFrame:
+    """Read Parquet strictly: a corrupt or vanished file is an error, whatever the session says.
+
+    Args:
+        nested: Read all subfolders, without taking their names for columns.
+    """
+    reader = spark.read.options(
+        ignoreCorruptFiles=False, ignoreMissingFiles=False, recursiveFileLookup=nested
+    )
     return (reader if schema is None else reader.schema(schema)).parquet(*paths)
 
 
@@ -37,25 +61,27 @@ class Written:
 
     spark: SparkSession = field(repr=False)
     schema: StructType = field(repr=False)
-    path: str
+    paths: Sequence[str]
 
     @cached_property
     def row_count(self) -> int:
         """The number of rows, from the footers of the written files."""
-        return self.read().count()
+        return self.read().count() if self.paths else 0
 
     def read(self) -> DataFrame:
         """The rows of this write alone, from the table's files."""
-        return read_parquet(self.spark, self.schema, self.path)
+        if not self.paths:
+            return no_rows(self.spark, self.schema)
+        return read_parquet(self.spark, self.schema, *self.paths, nested=True)
 
 
 class Table:
-    """A table in a folder of :mod:`versions <chipledger.sources.versions>`.
+    """A table in a folder.
 
     Args:
         schema: The declared columns. Without it the table takes the columns it is written with.
         seed: Parquet files that hold the table's first rows. They are read where they lie, and
-            never changed, until the table is first replaced.
+            never changed, until the table is first replaced. They belong to no part.
         sort_by: Columns to sort each file by, so that filters on them can skip most of it.
     """
 
@@ -71,76 +97,58 @@ class Table:
         self.spark = spark
         self.path = str(path)
         self.schema = None if schema is None else schema.toNullable()
-        self.versions = Versions(spark, path)
         self._seed = seed
         self._sort_by = sort_by
 
-    def paths(self, since: int = 0) -> list[str]:
-        """The Parquet files and folders behind :meth:`read`, for readers outside this library."""
-        current = self.versions.current()
-        seed = self._remaining_seed(current) if since == 0 else []
-        return [*seed, *(version.path for version in current if version.number >= since)]
+    def paths(self) -> list[str]:
+        """The seed and the folder of every current write, for readers outside this library."""
+        seed, parts = self._open()
+        folders = [Folder(self.spark, parts.path(name)) for name in parts.names()]
+        return [*seed, *(f.child(name) for f in folders for name in f.names() if "=" in name)]
 
     def exists(self) -> bool:
         """Whether the table was ever seeded or written, even without rows."""
-        return bool(self.paths())
+        return bool(self._seed or Editions(self.spark, self.path).names())
 
     def create(self) -> None:
-        """Write the table without rows, under its declared schema, unless it exists."""
-        if not self.exists():
-            self.append(self.read())
+        """Write the table without rows, under its declared schema, unless it has files."""
+        if not self.paths():
+            self._append(self.read(), MAIN_PART)
 
-    def read(self, since: int = 0) -> DataFrame:
-        """The rows as they stand now; later writes do not change the returned frame.
+    def read(self, parts: Collection[str] | None = None) -> DataFrame:
+        """The rows as they stand now, or only those of some ``parts``.
 
-        A table with a declared schema that does not exist yet reads as empty.
-
-        Args:
-            since: Read only the versions from this number on. The seed is version 0.
+        Later writes do not change the returned frame, and it outlasts two replacements. A table
+        with a declared schema that does not exist yet reads as empty.
         """
-        if paths := self.paths(since):
-            return read_parquet(self.spark, self.schema, *paths)
+        seed, stored = self._open()
+        names = [n for n in stored.names() if parts is None or n.removeprefix(_PART) in parts]
+        if paths := [*(seed if parts is None else []), *map(stored.path, names)]:
+            return read_parquet(self.spark, self.schema, *paths, nested=True)
         if self.schema is None:
             raise FileNotFoundError(f"no table at {self.path}")
         return no_rows(self.spark, self.schema)
 
-    def earliest_version(self, affected: Callable[[DataFrame], DataFrame]) -> int | None:
-        """The first version holding a row that the filter ``affected`` keeps, if there is one.
-
-        To change those rows, it is enough to read and replace the table from that version on.
-        """
-        current = self.versions.current()
-        number = first_match(F.col("_metadata.file_path"), VERSION_IN_PATH).cast("int")
-        sources = [(self._remaining_seed(current), F.lit(0)), (self.paths(since=1), number)]
-        parts = [
-            read_parquet(self.spark, self.schema, *paths).withColumn("_version", version)
-            for paths, version in sources
-            if paths
-        ]
-        if not parts:
-            return None
-        return affected(reduce(DataFrame.union, parts)).agg(F.min("_version")).first()[0]
-
-    def tags(self) -> list[str]:
-        """The tag of every finished write, oldest first; empty text for an untagged one."""
-        return [version.tag for version in self.versions.finished()]
-
-    def append(self, rows: DataFrame, *, tag: str = "") -> Written:
+    def append(self, rows: DataFrame) -> Written:
         """Add ``rows`` to the stored ones."""
-        return self._write(rows, since=None, tag=tag)
+        return self._append(rows, MAIN_PART)
 
     def append_if_any(self, rows: DataFrame) -> DataFrame:
         """Append rows that are cheap to compute, and return them as written.
 
-        Without rows nothing is written, so frequent runs do not pile up empty versions.
+        Without rows nothing is written, so frequent runs do not pile up empty files.
         """
         if rows.isEmpty():
             return no_rows(self.spark, self.schema or rows.schema)
         return self.append(rows).read()
 
-    def replace(self, rows: DataFrame, *, since: int = 0, tag: str = "") -> Written:
-        """Put ``rows`` in place of what ``read(since)`` returns. They may be computed from it."""
-        return self._write(rows, since=since, tag=tag)
+    def replace(self, rows: DataFrame) -> Written:
+        """Put ``rows`` in place of the whole table. They may be computed from it."""
+        return self._replace(rows, MAIN_PART)
+
+    def write_part(self, rows: DataFrame, part: str, *, replace: bool) -> Written:
+        """Add ``rows`` to a part, or put them in its place; the other parts are not touched."""
+        return self._replace_parts(rows, part, [part]) if replace else self._append(rows, part)
 
     def write(self, rows: DataFrame, mode: str = "fail") -> Written:
         """Write in ``append``, ``replace`` or ``fail`` mode; every mode creates a missing table.
@@ -155,34 +163,145 @@ class Table:
         declared = {name.lower() for name in (self.schema or rows.schema).fieldNames()}
         if extra := [name for name in rows.columns if name.lower() not in declared]:
             raise ValueError(f"{self.path} has no columns {extra}")
-        if mode == "replace":
+        if mode == "replace" or not self.exists():
             return self.replace(rows)
-        if mode != "append" and self.exists() and not self.read().isEmpty():
+        if mode != "append" and not self.read().isEmpty():
             raise TableNotEmptyError(f"{self.path} already has rows (mode {mode!r})")
         return self.append(rows)
 
     def compact(self) -> int:
-        """Merge the versions after the table's oldest into one; return how many were merged.
-
-        Frequent loads leave many small files. The oldest version, usually the bulk, is not touched.
-        """
-        current = self.versions.current()
-        later = current if self._remaining_seed(current) else current[1:]
-        if len(later) < 2:
-            return 0
-        since = later[0].number
-        rows = self.read(since).hint("rebalance", *self._sort_by)
-        self.replace(rows, since=since, tag=later[-1].tag)
-        return len(later)
-
-    def _remaining_seed(self, current: list[Version]) -> Sequence[str]:
-        return [] if any(version.since == 0 for version in current) else self._seed
-
-    def _write(self, rows: DataFrame, *, since: int | None, tag: str) -> Written:
+        """Merge the writes of each part that has several; return how many were merged."""
+        _, parts = self._open()
+        merged = 0
+        for name in parts.names():
+            entries = Folder(self.spark, parts.path(name)).names()
+            if (writes := sum("=" in entry for entry in entries)) > 1:
+                part = name.removeprefix(_PART)
+                rows = self.read([part]).hint("rebalance", *self._sort_by)
+                self._replace_parts(rows, part, [part], unchecked=_UNCHECKED in entries)
+                merged += writes
+        return merged
+
+    def _open(self) -> tuple[Sequence[str], Editions]:
+        """The seed, if it still counts, and the parts."""
+        whole = Editions(self.spark, self.path)
+        return () if whole.number(_ROWS) else self._seed, Editions(self.spark, whole.path(_ROWS))
+
+    def _append(self, rows: DataFrame, part: str | Column, unchecked: bool = False) -> Written:
+        _, parts = self._open()
+        with drafting(Folder(self.spark, self.path)) as draft:
+            names, write = self._draft(rows, part, draft)
+            for name in names:
+                target = Folder(self.spark, parts.path(name))
+                if unchecked and not target.has(_UNCHECKED):
+                    target.create(_UNCHECKED)
+                target.move_in(f"{draft}/{name}.0/{write}", write)
+        return self._written(rows, names, write)
+
+    def _replace(self, rows: DataFrame, part: str | Column, unchecked: bool = False) -> Written:
+        whole = Editions(self.spark, self.path)
+        with drafting(whole.folder) as draft:
+            names, write = self._draft(rows, part, draft, unchecked)
+            whole.replace({_ROWS: draft})
+        return self._written(rows, names, write)
+
+    def _replace_parts(
+        self, rows: DataFrame, part: str | Column, old: Collection[str], unchecked: bool = False
+    ) -> Written:
+        _, parts = self._open()
+        with drafting(Folder(self.spark, self.path)) as draft:
+            names, write = self._draft(rows, part, draft, unchecked)
+            drafts = {f"{_PART}{each}": f"{draft}/{_PART}{each}.0" for each in old}
+            if outside := set(names) - drafts.keys():
+                raise ValueError(f"rows belong to {sorted(outside)}, which are not being replaced")
+            for emptied in drafts.keys() - set(names):
+                Folder(self.spark, drafts[emptied]).make()
+            parts.replace(drafts)
+        return self._written(rows, names, write)
+
+    def _draft(
+        self, rows: DataFrame, part: str | Column, draft: str, unchecked: bool = False
+    ) -> tuple[list[str], str]:
+        """Write rows in the table's layout; return the parts with files, and this write's name."""
         if self.schema is not None:
             rows = rows.select(self.schema.fieldNames()).to(self.schema)
-        if self._sort_by:
-            rows = rows.sortWithinPartitions(*self._sort_by)
-        with self.versions.write(since=since, tag=tag) as path:
-            rows.write.parquet(path)
-        return Written(self.spark, rows.schema, path)
+        write = uuid.uuid4().hex
+        if isinstance(part, str):
+            rows = rows.sortWithinPartitions(*self._sort_by) if self._sort_by else rows
+            rows.write.parquet(f"{draft}/{_PART}{part}.0/write={write}")
+        else:
+            (
+                rows.withColumns({"part": F.concat(part, F.lit(".0")), "write": F.lit(write)})
+                # Few files for a quiet part, and many tasks for a busy one.
+                .hint("rebalance", "part")
+                .write.partitionBy("part", "write")
+                .parquet(draft)
+            )
+        drafted = Editions(self.spark, draft)
+        for name in drafted.names() if unchecked else []:
+            drafted.folder.create(f"{name}.0/{_UNCHECKED}")
+        return drafted.names(), f"write={write}"
+
+    def _written(self, rows: DataFrame, names: list[str], write: str) -> Written:
+        _, parts = self._open()
+        paths = [f"{parts.path(name)}/{write}" for name in names]
+        return Written(self.spark, self.schema or rows.schema, paths)
+
+
+class MonthlyTable(Table):
+    """A table with a part for each month of ``uploaded``, and ``unknown`` for undated rows.
+
+    Equal rows share a month, so loads and repairs open only the months that concern them. A write
+    with ``distinct`` promises to bring no repeated row; any other marks its months as unchecked.
+    Appends and :meth:`replace_months` take effect month by month, so a stop may leave some undone.
+    """
+
+    def months_of(self, rows: DataFrame) -> list[str]:
+        """The months that ``rows`` fall in."""
+        return sorted(month for (month,) in rows.select(_month()).distinct().collect())
+
+    def months_from(self, first: str) -> list[str] | None:
+        """The stored months that are not before ``first``; ``None`` for a seed, which has none."""
+        seed, parts = self._open()
+        months = [name.removeprefix(_PART) for name in parts.names()]
+        # Years after 9999 are written with a plus sign.
+        later = [m for m in months if m.startswith("+") or (m[0].isdigit() and m >= first)]
+        return None if seed else later
+
+    def unchecked_months(self) -> list[str] | None:
+        """The months that may hold repeated rows; ``None`` for a seed, where any may."""
+        seed, parts = self._open()
+        if seed:
+            return None
+        marks = {name: f"{name}.{parts.number(name)}/{_UNCHECKED}" for name in parts.names()}
+        return [name.removeprefix(_PART) for name, mark in marks.items() if parts.folder.has(mark)]
+
+    def read_months(self, months: Collection[str] | None) -> DataFrame:
+        """The rows of some months, or of all. A seed has no parts, and is scanned whole."""
+        if months is None:
+            return self.read()
+        seed, _ = self._open()
+        return self.read().where(_month().isin(*months)) if seed else self.read(months)
+
+    def append(self, rows: DataFrame, *, distinct: bool = False) -> Written:
+        """Add ``rows`` to their months. Without rows nothing is written."""
+        return self._append(rows, _month(), unchecked=not distinct)
+
+    def replace(self, rows: DataFrame, *, distinct: bool = False) -> Written:
+        """Put ``rows`` in place of the whole table, all at once."""
+        return self._replace(rows, _month(), unchecked=not distinct)
+
+    def replace_months(
+        self, rows: DataFrame, months: Collection[str] | None, *, distinct: bool = False
+    ) -> Written:
+        """Put ``rows`` in place of :meth:`read_months`. A seed is rewritten into months, once."""
+        if months is None:
+            return self.replace(rows, distinct=distinct)
+        seed, _ = self._open()
+        if seed:
+            return self.replace(self.read().where(~_month().isin(*months)).unionByName(rows))
+        return self._replace_parts(rows, _month(), months, unchecked=not distinct)
+
+
+def _month() -> Column:
+    return month_label(F.col("uploaded"))

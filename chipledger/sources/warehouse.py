@@ -12,12 +12,11 @@ from chipledger import schemas
 from chipledger.sources.progress import Progress
 from chipledger.sources.scratch import scratch_folder
 from chipledger.sources.storage import Folder, PathArgument
-from chipledger.sources.tables import Table
+from chipledger.sources.tables import MonthlyTable, Table
 
 # Where a branch notes the files that its tables started from.
 _SEEDS = "seeds.json"
-# Loads and repairs filter the results by upload time.
-_SORT_ORDERS = {"cpu_model_results": ["uploaded"]}
+_RESULTS = "cpu_model_results"
 
 
 class Warehouse:
@@ -43,8 +42,8 @@ class Warehouse:
     ) -> Warehouse:
         """A working copy of the five tables at ``source``, made without copying a row.
 
-        All writes go to ``root``, a new scratch folder unless given. The source's current files
-        must stay where they are for as long as the branch is used.
+        All writes go to ``root``, a new scratch folder unless given. The branch reads the source's
+        current files, which stay in place until their table has been replaced three times.
         """
         origin = cls(spark, Folder(spark, source).uri)
         if not origin._folder.names():
@@ -57,9 +56,10 @@ class Warehouse:
         return cls(spark, target.path)
 
     @cached_property
-    def results(self) -> Table:
-        """One row per uploaded run."""
-        return self.table("cpu_model_results")
+    def results(self) -> MonthlyTable:
+        """One row per uploaded run, stored by upload month."""
+        path, seed = self.path(_RESULTS), self._seed(_RESULTS)
+        return MonthlyTable(self.spark, path, schemas.RESULTS, seed=seed)
 
     @cached_property
     def model_names(self) -> Table:
@@ -88,15 +88,10 @@ class Warehouse:
 
     def table(self, name: str, schema: StructType | None = None) -> Table:
         """Any table by name, such as a summary or a job's findings."""
-        plain = f"{name}.parquet"
-        seed = [self.path(plain)] if self._folder.has(plain) else self._seeds.get(name, [])
-        return Table(
-            self.spark,
-            self.path(name),
-            schema or schemas.TABLES.get(name),
-            seed=seed,
-            sort_by=_SORT_ORDERS.get(name, []),
-        )
+        if name == _RESULTS:
+            return self.results
+        schema = schema or schemas.TABLES.get(name)
+        return Table(self.spark, self.path(name), schema, seed=self._seed(name))
 
     def progress(self, job: str) -> Progress:
         """The saved progress of a job."""
@@ -106,6 +101,10 @@ class Warehouse:
         """A path under the root."""
         return self._folder.child(name)
 
+    def _seed(self, name: str) -> list[str]:
+        plain = f"{name}.parquet"
+        return [self.path(plain)] if self._folder.has(plain) else self._seeds.get(name, [])
+
     @cached_property
     def _seeds(self) -> dict[str, list[str]]:
         return json.loads(self._folder.read_text(_SEEDS)) if self._folder.has(_SEEDS) else {}

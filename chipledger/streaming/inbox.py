@@ -12,11 +12,12 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from chipledger.session import on_one_machine, preferring
+from chipledger.sources.editions import drafting
 from chipledger.sources.scratch import scratch_scope
 from chipledger.sources.storage import Folder, PathArgument
 from chipledger.sources.warehouse import Warehouse
 
-# Streams here remember every key they have seen, so their state belongs on disk, not on the heap.
+# Windows here never close, so their state belongs on disk, not on the heap.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -46,6 +47,13 @@ class Inbox:
             reader = reader.option("maxFilesPerTrigger", self.max_files)
         return reader.parquet(str(self.path))
 
+    def add(self, rows: DataFrame) -> None:
+        """Put ``rows`` into the inbox as one delivery, which a stream sees whole or not at all."""
+        inbox = Folder(rows.sparkSession, self.path)
+        with drafting(inbox) as draft:
+            rows.write.parquet(draft)
+            inbox.move_in(draft, uuid.uuid4().hex)
+
     def deliver(self, rows: DataFrame, together: Sequence[str], deliveries: int) -> Iterator[int]:
         """Feed a whole table to the inbox in parts, one each time the iterator advances.
 
@@ -61,7 +69,7 @@ class Inbox:
         filled = waiting.names()
         for number in range(deliveries):
             if f"part={number}" in filled:
-                inbox.rename(f"_{replay}/part={number}", f"{replay}-{number}")
+                inbox.move_in(waiting.child(f"part={number}"), f"{replay}-{number}")
             yield number
 
 
@@ -86,7 +94,7 @@ def start(
     writer = (
         stream.writeStream.foreachBatch(write_and_tidy)
         .outputMode(output_mode)
-        .option("checkpointLocation", warehouse.path(f"checkpoints/{name}"))
+        .option("checkpointLocation", _checkpoint(warehouse, name))
     )
     if inbox.poll_interval is None:
         writer = writer.trigger(availableNow=True)
@@ -100,3 +108,17 @@ def start(
     # A query copies the session's settings when it starts.
     with preferring(spark, settings):
         return writer.start()
+
+
+def has_unfinished_batch(warehouse: Warehouse, name: str) -> bool:
+    """Whether the stream of that name has begun a batch that it will deliver again."""
+
+    def last_batch(log: str) -> int:
+        names = Folder(warehouse.spark, f"{_checkpoint(warehouse, name)}/{log}").names()
+        return max(map(int, filter(str.isdigit, names)), default=-1)
+
+    return last_batch("offsets") > last_batch("commits")
+
+
+def _checkpoint(warehouse: Warehouse, name: str) -> str:
+    return warehouse.path(f"checkpoints/{name}")

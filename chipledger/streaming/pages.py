@@ -1,11 +1,14 @@
 """Loading fetched pages as they arrive.
 
 These streams keep no state of their own: the warehouse tables say what is known, and every write
-is one that a replayed batch can safely repeat.
+is one that a replayed batch can safely repeat. The results and details streams work in *runs*: the
+cutoffs and the backlog are fixed at the first start, through any restart, until :func:`end_run`.
 """
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,11 +17,12 @@ from chipledger import schemas
 from chipledger.extraction.detail import parse_detail_pages
 from chipledger.extraction.latest import listed_names, parse_latest_pages
 from chipledger.extraction.ranking import parse_ranking_pages, ranking_rows, scores_unreadable
-from chipledger.extraction.search import parse_search_pages
+from chipledger.extraction.search import SEARCH, parse_search_pages
 from chipledger.functions.dates import Moment
 from chipledger.operators.details import backlog_pages, details_from_pages
 from chipledger.operators.dimensions import MODELS
-from chipledger.operators.joins import keep_last
+from chipledger.operators.joins import distinct_except, keep_last, lookup
+from chipledger.operators.watermarks import search_cutoffs
 from chipledger.plans.details import open_backlog
 from chipledger.plans.names import register_names
 from chipledger.plans.quarantine import set_aside
@@ -32,9 +36,15 @@ from chipledger.schemas import INT, LONG, TEXT, struct
 from chipledger.session import side_by_side
 from chipledger.sources.scratch import materialize
 from chipledger.sources.warehouse import Warehouse
-from chipledger.streaming.inbox import Inbox, start
+from chipledger.streaming.inbox import Inbox, has_unfinished_batch, start
 from chipledger.streaming.upserts import KeyedTable, upsert
 
+log = logging.getLogger(__name__)
+
+# The table of searches that were not loaded because their term had no cutoff.
+DROPPED_SEARCHES = "dropped_searches"
+
+_SEARCHES = struct(crawl_id=LONG, search_term=TEXT)
 _DETAIL_SOURCES = struct(cpu_model_id=LONG, page_id=LONG)
 _LATEST_RANKINGS = struct(
     cpu_model=TEXT,
@@ -48,18 +58,57 @@ _LATEST_RANKINGS = struct(
 )
 
 
+class UnfinishedRunError(RuntimeError):
+    """A run cannot end while a stopped batch still needs its cutoffs."""
+
+
+def end_run(warehouse: Warehouse) -> None:
+    """End the run of the results and details streams, which must not be running.
+
+    At their next start they take new cutoffs and a new backlog, and so collect the processors that
+    were registered meanwhile. Searches are not read again. Detail pages are, since the new backlog
+    may want one that came earlier.
+
+    Raises:
+        UnfinishedRunError: If the results stream was stopped inside a batch; start it again first.
+    """
+    if has_unfinished_batch(warehouse, "stream_results"):
+        raise UnfinishedRunError("the results stream has an unfinished batch")
+    warehouse.progress("stream_results").clear()
+    progress = warehouse.progress("stream_details")
+    progress.clear(run=progress.load().get("run", 1) + 1)
+
+
+def details_run(warehouse: Warehouse) -> str:
+    """The name of the details stream's current run, and of the table part that it writes."""
+    return f"stream_details-{warehouse.progress('stream_details').load().get('run', 1)}"
+
+
 def stream_results(warehouse: Warehouse, inbox: Inbox, as_of: Moment) -> StreamingQuery:
     """Load search pages into the results and name tables.
 
-    All pages of one search must arrive together. The cutoffs are fixed when the stream first
-    starts and never move, so no run is lost for arriving after a newer one.
+    All pages of one search must arrive together. The cutoffs do not move until
+    :func:`end_run`, so no result is lost for arriving after a newer one. Searches without a cutoff
+    are listed in ``dropped_searches``.
     """
     watermarks = frozen_watermarks(warehouse, warehouse.progress("stream_results"), as_of)
     dedup_results(warehouse)
+    dropped = warehouse.table(DROPPED_SEARCHES, _SEARCHES)
+
+    def report_dropped(searches: DataFrame) -> None:
+        unknown = lookup(searches, search_cutoffs(watermarks), "search_term", "left_anti")
+        new = materialize(distinct_except(unknown, dropped.read()))
+        if count := new.count():
+            dropped.append(new)
+            log.warning("dropped %d searches without a cutoff; see %s", count, dropped.path)
 
     def write_batch(pages: DataFrame, _number: int) -> None:
         parsed = materialize(parse_search_pages(pages))
-        append_new_results(warehouse, prepare_load(warehouse, parsed, watermarks))
+        side_by_side(
+            warehouse.spark,
+            lambda: append_new_results(warehouse, prepare_load(warehouse, parsed, watermarks)),
+            lambda: report_dropped(parsed.select(SEARCH).distinct()),
+        )
 
     pages = inbox.read(warehouse.spark, schemas.SEARCH_PAGES)
     return start("stream_results", pages, inbox, warehouse, write_batch)
@@ -83,10 +132,10 @@ def stream_model_names(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
 def stream_details(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
     """Fill the details backlog from arriving detail pages.
 
-    The backlog is fixed when the stream first starts, so that a newer fetch can still replace the
-    row that an older one added. An older fetch that arrives late changes nothing.
+    The backlog is fixed until :func:`end_run`, so that a newer fetch can still replace the row
+    that an older one added. An older fetch that arrives late changes nothing.
     """
-    progress = warehouse.progress("stream_details")
+    run, progress = details_run(warehouse), warehouse.progress("stream_details")
     backlog = progress.freeze("backlog", lambda: open_backlog(warehouse))
     sources = warehouse.table("detail_sources", _DETAIL_SOURCES)
 
@@ -105,11 +154,11 @@ def stream_details(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
         )
         if not newer.isEmpty():
             # A stop between these two writes only makes the replay write the same rows again.
-            upsert(warehouse.details, newer, [MODELS.id])
+            upsert(warehouse.details, run, newer, [MODELS.id])
             sources.append(newer)
 
     pages = inbox.read(warehouse.spark, schemas.DETAIL_PAGES)
-    return start("stream_details", pages, inbox, warehouse, write_batch)
+    return start(run, pages, inbox, warehouse, write_batch)
 
 
 def latest_rankings(warehouse: Warehouse) -> KeyedTable:

@@ -1,22 +1,26 @@
-"""Live views of arriving runs, kept in Spark's state store and written out after each batch."""
+"""Live views of arriving runs, written out after each batch."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from chipledger.operators.statistics import MULTI, SINGLE, high_water_measures, spread_measures
-from chipledger.schemas import LONG, RESULTS, RUNS, struct
+from chipledger.operators.batches import possible_copies
+from chipledger.operators.joins import distinct_except
+from chipledger.operators.statistics import MULTI, SINGLE
+from chipledger.operators.summaries import SUMMARY, merge_into_summary, summary_figures
+from chipledger.schemas import LONG, RESULTS, RUNS, TEXT, struct
+from chipledger.sources.tables import MonthlyTable
 from chipledger.sources.warehouse import Warehouse
 from chipledger.streaming.inbox import Inbox, start
 from chipledger.streaming.upserts import KeyedTable
 
+_BATCH = struct(batch=LONG)
+
 
 @dataclass(frozen=True)
 class LiveView:
@@ -31,7 +35,7 @@ class LiveView:
 
     def maintain(self, groups: DataFrame, inbox: Inbox, warehouse: Warehouse) -> StreamingQuery:
         """Start the aggregation ``groups``, and upsert the groups that each batch changes."""
-        warehouse.table(self.name, StructType([*groups.schema, *struct(batch=LONG)])).create()
+        warehouse.table(self.name, StructType([*groups.schema, *_BATCH])).create()
         keyed = self._table(warehouse)
 
         def write_batch(changed: DataFrame, number: int) -> None:
@@ -44,33 +48,49 @@ class LiveView:
 
 
 DISTINCT_RUNS = "distinct_runs"
-SCORE_STATS = LiveView("live_score_stats", ("cpu_model",))
+SCORE_STATS = "live_score_stats"
 UPLOAD_WINDOWS = LiveView("upload_windows", ("window_start", "platform"))
 
 
 def stream_distinct_results(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
-    """Append each scraped run to ``distinct_runs`` once, however long after it is repeated."""
-    table = warehouse.table(DISTINCT_RUNS, RUNS)
+    """Append each scraped run to ``distinct_runs`` once, however long after it is repeated.
 
-    def write_batch(runs: DataFrame, number: int) -> None:
-        tag = f"batch-{number}"
-        if tag in table.tags():
-            # Already written, but the state store only learns the rows by computing the batch.
-            runs.write.format("noop").mode("append").save()
-        else:
-            table.append(runs, tag=tag)
+    The table itself is the stream's memory, so a replayed batch adds nothing.
+    """
+    table = MonthlyTable(warehouse.spark, warehouse.path(DISTINCT_RUNS), RUNS)
+
+    def write_batch(runs: DataFrame, _number: int) -> None:
+        table.append(_unseen(runs, table, table.months_of(runs)), distinct=True)
 
-    return start(DISTINCT_RUNS, _distinct_runs(warehouse, inbox), inbox, warehouse, write_batch)
+    return start(DISTINCT_RUNS, inbox.read(warehouse.spark, RUNS), inbox, warehouse, write_batch)
 
 
 def stream_score_stats(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
-    """Keep :data:`SCORE_STATS`: statistics and high-water marks per name, over distinct runs."""
-    stats = (
-        _distinct_runs(warehouse, inbox)
-        .groupBy("cpu_model")
-        .agg(*spread_measures(), *high_water_measures())
-    )
-    return SCORE_STATS.maintain(stats, inbox, warehouse)
+    """Keep :func:`live_score_stats`: statistics and high-water marks per name, over distinct runs.
+
+    Each run is stored with the number of the batch that first brought it, and each name with the
+    last batch that it took in. So a batch that is replayed after either write counts once.
+    """
+    schema = StructType([*RUNS, *_BATCH])
+    counted = MonthlyTable(warehouse.spark, warehouse.path("counted_runs"), schema)
+    summary = _score_summary(warehouse)
+
+    def write_batch(runs: DataFrame, number: int) -> None:
+        this_batch, months = F.lit(number).cast(LONG), counted.months_of(runs)
+        unseen = _unseen(runs, counted, months)
+        counted.append(unseen.withColumn("batch", this_batch), distinct=True)
+        if summary.table.read().where(F.col("batch") == this_batch).isEmpty():
+            brought = counted.read_months(months).where(F.col("batch") == this_batch)
+            merged = merge_into_summary(summary.read(), brought, key="cpu_model")
+            changed = merged.where(F.col("change_kind") != "unchanged")
+            summary.upsert(changed.withColumn("batch", this_batch))
+
+    return start(SCORE_STATS, inbox.read(warehouse.spark, RUNS), inbox, warehouse, write_batch)
+
+
+def live_score_stats(warehouse: Warehouse) -> DataFrame:
+    """The figures of :func:`stream_score_stats`, as of the last batch written."""
+    return summary_figures(_score_summary(warehouse).read(), key="cpu_model").drop("change_kind")
 
 
 def stream_upload_windows(warehouse: Warehouse, inbox: Inbox, days: int = 7) -> StreamingQuery:
@@ -92,12 +112,10 @@ def stream_upload_windows(warehouse: Warehouse, inbox: Inbox, days: int = 7) ->
     return UPLOAD_WINDOWS.maintain(windows, inbox, warehouse)
 
 
-def _distinct_runs(warehouse: Warehouse, inbox: Inbox) -> DataFrame:
-    # On a stream, dropDuplicates shuffles every copy of a row to one task. So copies that lie
-    # close together are removed first, as a batch query's partial aggregation would do.
-    def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.table(batch).group_by(batch.column_names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
+def _unseen(runs: DataFrame, table: MonthlyTable, months: list[str]) -> DataFrame:
+    return distinct_except(runs, possible_copies(table.read_months(months), runs))
+
 
-    return inbox.read(warehouse.spark, RUNS).mapInArrow(drop_nearby_copies, RUNS).dropDuplicates()
+def _score_summary(warehouse: Warehouse) -> KeyedTable:
+    schema = StructType([*struct(cpu_model=TEXT), *SUMMARY[1:], *_BATCH])
+    return KeyedTable(warehouse.table(SCORE_STATS, schema), ["cpu_model"], ["batch"])

@@ -16,13 +16,13 @@ class KeyedTable:
     """A table with one current row per key, for streams that change keys all over it.
 
     An upsert costs only as much as its own rows: they are appended, and reading picks the row that
-    is greatest by ``order``. Once there are ``max_versions``, the outdated rows are merged away.
+    is greatest by ``order``. Once there are ``max_writes``, the outdated rows are merged away.
     """
 
     table: Table
     keys: Sequence[str]
     order: Sequence[str]
-    max_versions: int = 16
+    max_writes: int = 16
 
     def read(self) -> DataFrame:
         """The current row of every key."""
@@ -31,24 +31,22 @@ class KeyedTable:
     def upsert(self, rows: DataFrame) -> None:
         """Make each row its key's current one, unless the stored one is greater by ``order``."""
         self.table.append(rows)
-        if len(self.table.paths()) >= self.max_versions:
+        if len(self.table.paths()) >= self.max_writes:
             self.table.replace(self.read())
 
 
-def upsert(table: Table, changes: DataFrame, keys: Sequence[str]) -> None:
-    """Put materialized ``changes`` in place of the stored rows with the same keys.
+def upsert(table: Table, part: str, changes: DataFrame, keys: Sequence[str]) -> None:
+    """Put materialized ``changes`` in place of the rows with the same keys in one part of a table.
 
-    This is for tables that other jobs read as they are. Versions older than the first one with a
-    changed key are not rewritten.
+    This is for tables that other jobs read as they are. The part is rewritten only if a key recurs.
     """
-    changed = changes.select(*keys)
+    stored = table.read([part])
 
-    def join_changed(rows: DataFrame, how: str) -> DataFrame:
-        return lookup(rows, changed, keys, how, match_nulls=True)
+    def join_changed(how: str) -> DataFrame:
+        return lookup(stored, changes.select(*keys), keys, how, match_nulls=True)
 
-    since = table.earliest_version(lambda rows: join_changed(rows, "left_semi"))
-    if since is None:
-        table.append(changes)
+    if join_changed("left_semi").isEmpty():
+        table.write_part(changes, part, replace=False)
     else:
-        kept = join_changed(table.read(since), "left_anti")
-        table.replace(kept.unionByName(changes.select(kept.columns)), since=since)
+        merged = join_changed("left_anti").unionByName(changes.select(stored.columns))
+        table.write_part(merged, part, replace=True)

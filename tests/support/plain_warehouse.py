@@ -8,7 +8,6 @@ from chipledger import schemas
 from tests.support import plain_pages
 from tests.support.frames import nulls_first, read_rows
 
-DEFAULT_CUTOFF = datetime(2025, 12, 2)
 NAME_TABLES = {
     "cpu_model": ("cpu_model_names", "cpu_model_id"),
     "system": ("system_names", "system_id"),
@@ -19,6 +18,8 @@ SECTIONS = {**schemas.SPEC_RECORDS, **schemas.WORKLOAD_RECORDS}
 class PlainWarehouse(dict):
     """All tables of an input folder by name, as lists of dicts."""
 
+    default_cutoff = datetime(2025, 12, 2)
+
     def __init__(self, data_dir):
         super().__init__({name: read_rows(data_dir, name) for name in schemas.TABLES})
 
@@ -35,8 +36,13 @@ class PlainWarehouse(dict):
         newest = {search(page): page for page in sorted(firsts, key=lambda page: page["page_id"])}
         return [{**p, "total_pages": plain_pages.total_pages(p["html"])} for p in newest.values()]
 
-    def judged_entries(self):
-        """The entries of searches with a cutoff, each with the reason it is dropped, if any."""
+    def ids_by_name(self):
+        ids = {}
+        for row in self["cpu_model_names"]:
+            ids.setdefault(row["cpu_model"], set()).add(row["cpu_model_id"])
+        return ids
+
+    def cutoffs(self):
         uploads = {}
         for row in self["cpu_model_results"]:
             if row["uploaded"]:
@@ -44,9 +50,13 @@ class PlainWarehouse(dict):
         cutoffs = {}
         for row in self["cpu_model_names"]:
             if row["cpu_model"] not in (None, "ARM"):
-                mark = max(uploads.get(row["cpu_model_id"], [DEFAULT_CUTOFF]))
+                mark = max(uploads.get(row["cpu_model_id"], [self.default_cutoff]))
                 cutoffs[row["cpu_model"]] = min(mark, cutoffs.get(row["cpu_model"], mark))
+        return cutoffs
 
+    def judged_entries(self):
+        """The entries of searches with a cutoff, each with the reason it is dropped, if any."""
+        cutoffs = self.cutoffs()
         entries = [entry for entry in self.entries() if entry["search_term"] in cutoffs]
         stops = {}
         for entry in sorted(entries, key=lambda entry: entry["page"]):

@@ -1,6 +1,7 @@
 """The command line."""
 
 import json
+from pathlib import Path
 
 import pytest
 
@@ -31,7 +32,7 @@ def test_one_job_runs_by_name_at_a_given_time(spark, odd_dir):
     assert main(["refresh", warehouse.root, odd_dir, *options]) == 0
     report = read_published_report(spark, warehouse.path(REPORT_FOLDER))
     assert set(tuples_of(report, "last_update")) == {("2026-03-01 16:00:00+08:00",)}
-    assert warehouse.results.tags() == []
+    assert not Path(warehouse.results.path.removeprefix("file:")).exists()
 
 
 def test_a_refused_delete_fails_the_command(spark, odd_dir):

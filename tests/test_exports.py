@@ -5,19 +5,24 @@ import json
 from datetime import datetime
 from pathlib import Path
 
+import duckdb
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from chipledger import schemas
+from chipledger.functions.records import record_to_json
 from chipledger.operators.report import LABELS
 from chipledger.plans import publishing
 from chipledger.plans.migration import Migration, migrate_tables
 from chipledger.queries import exports, scores
 from chipledger.sources import dumps, landing, sheets
+from chipledger.sources.inputs import read_input
 from chipledger.sources.legacy import FileSource, JdbcSource
 from tests.support import frames
-from tests.support.frames import frame, rows_of, tuples_of, write_tables
+from tests.support.frames import frame, rows_of, run_sql, tuples_of, write_tables
+from tests.support.plain_warehouse import PlainWarehouse
 from tests.support.site import fetch
 
 
@@ -68,6 +73,7 @@ def test_a_new_report_replaces_the_old_and_can_have_headings(spark, warehouse, t
 
     warehouse.results.append(frame(spark, schemas.RESULTS, [{}]))
     second = publishing.publish_score_report(warehouse, path, "2026-01-01 20:00", header=True)
+    assert second == first
     assert csv_rows(f"{second}/report") == [list(LABELS.values()), [""] * 16 + ["1"]]
     found = tuples_of(publishing.read_published_report(spark, path, header=True))
     assert found == [(2, *[""] * 16, "1", "2026-01-02 04:00:00+08:00")]
@@ -80,6 +86,17 @@ def test_a_new_monthly_export_drops_the_months_that_are_gone(spark, warehouse, t
     months = publishing.read_monthly_export(spark, tmp_path / "months")
     assert tuples_of(months, "upload_month") == [("2025-03",), ("unknown",)]
     assert spark.read.parquet(f"{folder}/upload_month=2025-03").count() == 1
+    assert folder == f"{tmp_path}/months/current" and spark.read.parquet(folder).count() == 2
+    outside = duckdb.sql(f"SELECT upload_month FROM '{folder}/**/*.parquet' ORDER BY 1").fetchall()
+    assert outside == [("2025-03",), ("unknown",)]
+
+
+def test_a_failed_export_leaves_the_one_before(spark, tmp_path):
+    dumps.dump_json(spark.range(1), tmp_path)
+    with pytest.raises(Exception, match="is not true"):
+        dumps.dump_json(spark.range(3).where("assert_true(id < 2) IS NULL"), tmp_path)
+    assert [path.name for path in tmp_path.iterdir()] == ["current"]
+    assert tuples_of(spark.read.json(f"{tmp_path}/current")) == [(0,)]
 
 
 def test_each_search_gets_a_folder_even_where_case_is_ignored(spark, tmp_path):
@@ -87,7 +104,7 @@ def test_each_search_gets_a_folder_even_where_case_is_ignored(spark, tmp_path):
     for batch in (["old"], terms):
         runs = frame(spark, schemas.SCRAPED_RESULTS, [{"search_term": term} for term in batch])
         dumps.dump_runs_by_search(runs, tmp_path)
-    folders = list(tmp_path.glob("000002-full/runs/search=*"))
+    folders = list(tmp_path.glob("current/runs/search=*"))
     assert len({folder.name.lower() for folder in folders}) == len(terms)
     assert csv_rows(folders[0]) == [schemas.RUNS.fieldNames(), [""] * 9]
     found = tuples_of(dumps.read_runs_by_search(spark, tmp_path), "search_term")
@@ -96,10 +113,12 @@ def test_each_search_gets_a_folder_even_where_case_is_ignored(spark, tmp_path):
 
 def test_a_json_dump_spells_out_nulls_and_rejects_damage(spark, tmp_path):
     row = dict(zip(schemas.BENCHMARKS.fieldNames(), ["雲🐌", "", 8, None, 1]))
-    dumps.dump_json(frame(spark, schemas.BENCHMARKS, [row]), tmp_path)
-    written = "".join(path.read_text(encoding="utf-8") for path in tmp_path.glob("*/*.json"))
+    for rows in ([("old", None, 1, 2, 3)], [row]):
+        dumps.dump_json(frame(spark, schemas.BENCHMARKS, rows), tmp_path)
+    assert spark.read.json(f"{tmp_path}/current", recursiveFileLookup=True).count() == 1
+    written = "".join(path.read_text(encoding="utf-8") for path in tmp_path.glob("current/*.json"))
     assert json.loads(written) == row and "雲🐌" in written
-    (tmp_path / "000001-full" / "damaged.json").write_text('{"cores": "made-up damage')
+    (tmp_path / "current" / "damaged.json").write_text('{"cores": "made-up damage')
     with pytest.raises(Exception, match="damaged.json"):
         dumps.read_json_dump(spark, tmp_path, schemas.BENCHMARKS).collect()
 
@@ -107,13 +126,24 @@ def test_a_json_dump_spells_out_nulls_and_rejects_damage(spark, tmp_path):
 def test_landed_files_hold_exactly_the_html(spark, tmp_path):
     html, root = "\ufeff<p>é\r\n\r", tmp_path / "saved pages"
     pages = frame(spark, schemas.RANKING_PAGES, [fetch(7, html), fetch(8, ""), fetch(9, None)])
-    assert [landing.land_pages(pages, kind, root) for kind in ("latest", "ranking")] == [1, 1]
+    assert [landing.land_pages(pages, kind, root) for kind in ("latest", "ranking")] == [2, 2]
     assert (root / "ranking/1/7.html").read_bytes() == html.encode()
-    assert tuples_of(landing.read_landed_pages(spark, root, "ranking")) == [("ranking", 7, 1, html)]
+    assert tuples_of(landing.read_landed_files(spark, root, "ranking")) == [("ranking", 7, 1, html)]
+
+
+def test_landed_pages_read_back_as_their_table_even_if_landed_twice(spark, tmp_path):
+    terms = ["", " a/b ", "A%2Fb", '"雲"\n\\', "x" * 5000]
+    rows = [fetch(at, [None, "", "<p>"][at % 3], search_term=term) for at, term in enumerate(terms)]
+    rows[0]["fetched_at"] = datetime(2025, 9, 7, 0, 30, 0, 123456)
+    pages = frame(spark, schemas.SEARCH_PAGES, rows)
+    for _ in range(2):
+        landing.land_pages(pages, "search", tmp_path)
+    found = landing.read_landed_pages(spark, tmp_path, "search")
+    assert found.dtypes == pages.dtypes and tuples_of(found) == tuples_of(pages)
 
 
 def test_a_folder_without_pages_reads_as_empty(spark, tmp_path):
-    assert landing.read_landed_pages(spark, tmp_path).isEmpty()
+    assert landing.read_landed_files(spark, tmp_path).isEmpty()
 
 
 def test_empty_and_failing_sources_leave_their_targets_alone(spark, warehouse, tmp_path):
@@ -152,7 +182,45 @@ def test_a_relational_source_is_read_in_parallel_with_its_null_keys(spark, wareh
 
     sources = [JdbcSource(url, name, "RUN", connections=3) for name in ("runs", "no_runs", "gone")]
     assert sources[0].read(spark).rdd.getNumPartitions() == 3
+    # The database understands only the first of these filters.
+    for recent in ("RUN >= 13", "`RUN` >= 13L", F.col("RUN") >= 13):
+        shares = sources[0].read(spark, recent).groupBy(F.spark_partition_id()).count()
+        assert tuples_of(shares, "count") == [(2,), (2,), (3,)]
     target = warehouse.table("runs")
     outcomes = migrate_tables(Migration(source, target, "CORES = 0") for source in sources)
     assert [outcome.status for outcome in outcomes] == ["copied", "empty", "failed"]
     assert tuples_of(target.read()) == [row for row in rows if row[1] == 0]
+
+
+def test_details_held_as_json_text_arrive_as_the_same_structs(spark, warehouse, data_dir, tmp_path):
+    hollow = {"cpu_info": {}, "memory_info": {"size": ""}, "multi_core_benchmarks": {"hdr": {}}}
+    stored = read_input(spark, data_dir, "cpu_model_details")
+    nested = stored.union(frame(spark, schemas.DETAILS, [hollow, {}]))
+    flat = nested.withColumns({each.column: record_to_json(each) for each in schemas.RECORDS})
+    flat.toDF(*map(str.upper, flat.columns)).write.parquet(f"{tmp_path}/sound")
+    flat.withColumn("cpu_info", F.lit('{"Name": "made-up damage')).write.parquet(f"{tmp_path}/cut")
+
+    sources = [FileSource(tmp_path / name) for name in ("sound", "cut")]
+    copied, failed = migrate_tables(Migration(source, warehouse.details) for source in sources)
+    assert (copied.status, failed.status) == ("copied", "failed") and "cpu_info" in failed.error
+    assert sorted(map(str, rows_of(warehouse.details.read()))) == sorted(map(str, rows_of(nested)))
+
+
+def test_republishing_shows_which_processors_a_load_changed(spark, odd_dir, tmp_path):
+    def edition(folder):
+        rows = {}
+        for row in run_sql(scores.SCORE_REPORT_EXACT_SQL, folder).to_pylist():
+            cells = ["" if row[n] is None else str(row[n]) for n in LABELS if "median" not in n]
+            rows.setdefault(row["cpu_model"] or "", []).append((row["data_count"], cells))
+        return rows
+
+    plain = PlainWarehouse(odd_dir)
+    plain.load(plain["scraped_results"])
+    before, after = edition(odd_dir), edition(write_tables(tmp_path, **plain))
+    expected = []
+    for name in sorted(before | after):
+        old, new = (sorted(rows.get(name, [])) for rows in (before, after))
+        kind = ("unchanged" if old == new else "changed" if new else "removed") if old else "added"
+        runs = [sum(count for count, _ in rows) for rows in (old, new)]
+        expected.append((name, len(old), len(new), *runs, kind, "2026-01-01 08:00:00+08:00"))
+    assert tuples_of(exports.republish_score_report(spark, odd_dir)) == expected

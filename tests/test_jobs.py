@@ -3,10 +3,14 @@
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from chipledger import schemas
 from chipledger.plans import benchmarks, details, names, quarantine, refresh, repairs, results
+from chipledger.plans.salvage import UNFINISHED_DOWNLOADS, salvage_runs
 from chipledger.plans.summaries import merge_increment, read_score_summary
+from chipledger.sources import landing
+from chipledger.sources.storage import Folder
 from chipledger.sources.warehouse import Warehouse
 from tests.support.frames import frame, tuples_of, write_tables
 from tests.support.site import detail, entry, fetch, listing, ranked, ranking
@@ -46,7 +50,7 @@ def test_a_restarted_load_keeps_its_cutoffs_and_skips_finished_commits(spark, ho
     set_aside = tuples_of(warehouse.quarantine.read(), "reason", "html")
     assert set_aside == [("no_list", "<p>Try later</p>")]
     assert warehouse.progress("sync_results").load() == {}
-    assert [version.since for version in warehouse.results.versions.finished()] == [0, 2, 3]
+    assert len(warehouse.results.paths()) == 2
 
 
 @pytest.mark.parametrize("after", [False, True])
@@ -55,7 +59,7 @@ def test_scraped_runs_are_stored_once_wherever_the_load_stops(spark, warehouse,
     scraped = frame(spark, schemas.SCRAPED_RESULTS, [*rows, {**rows[0], "batch_id": 70}])
     with stopped_at(warehouse.results, "append", call=2, after=after):
         results.load_scraped_results(warehouse, scraped, batches_per_commit=2)
-    assert warehouse.progress("load_scraped_results").load() == {"last_batch_id": 0}
+    assert warehouse.progress("load_scraped_results").load()["last_batch_id"] == 0
 
     assert results.load_scraped_results(warehouse, scraped) == (0 if after else 1)
     assert run_ids(warehouse) == [-3, 0, 70]
@@ -66,8 +70,9 @@ def test_scraped_runs_are_stored_once_wherever_the_load_stops(spark, warehouse,
 def test_results_are_rewritten_only_while_they_may_hold_repeats(spark, holding):
     rows = [{"cpu_result_id": 1}] * 3 + [{"cpu_result_id": 1, "cores": 2}]
     warehouse = holding(cpu_model_results=rows)
-    assert [results.dedup_results(warehouse) for _ in range(2)] == [2, 0]
-    assert len(warehouse.results.tags()) == 1
+    assert results.dedup_results(warehouse) == 2
+    written = warehouse.results.paths()
+    assert (results.dedup_results(warehouse), warehouse.results.paths()) == (0, written)
     warehouse.results.append(frame(spark, schemas.RESULTS, rows[:1]))
     assert results.dedup_results(warehouse) == 1
 
@@ -114,12 +119,15 @@ def test_published_scores_stay_when_no_crawl_is_sound(spark, holding):
 
 def test_names_come_from_pages_with_junk_scores_but_not_from_those_lacking_a_link(spark, warehouse):
     found = [ranking([ranked("Kept", "?")]), ranking([ranked("Lost", "?"), ranked(None)])]
+    found.append(ranking([ranked("Lost too"), ranked(None)]))
     ranking_pages = frame(spark, schemas.RANKING_PAGES, [fetch(*page) for page in enumerate(found)])
     latest_pages = frame(spark, schemas.LATEST_PAGES, [fetch(1, None)])
     added = [names.sync_model_names(warehouse, latest_pages, ranking_pages) for _ in range(2)]
     assert [tuples_of(each) for each in added] == [[(1, "Kept")], []]
     set_aside = tuples_of(warehouse.quarantine.read(), "kind", "page_id", "reason")
-    assert set_aside == [("latest", 1, "no_html"), ("ranking", 1, "no_link")]
+    # A page with both faults is set aside under the first, as every other job would do.
+    faults = [("ranking", 1, "bad_score"), ("ranking", 2, "no_link")]
+    assert set_aside == [("latest", 1, "no_html"), *faults]
 
 
 def test_a_strict_check_fails_on_faulty_pages_even_if_they_are_known(spark, warehouse):
@@ -145,8 +153,9 @@ def test_details_are_added_once_and_unknown_labels_reported(spark, holding):
     assert unknown == [("system_info", "Colour", 1, 7)]
     assert tuples_of(warehouse.quarantine.read(), "page_id") == [(7,)]
 
+    written = warehouse.details.paths()
     assert details.sync_details(warehouse, pages).isEmpty()
-    assert (warehouse.details.read().count(), len(warehouse.details.tags())) == (2, 1)
+    assert (warehouse.details.read().count(), warehouse.details.paths()) == (2, written)
 
 
 def test_a_strict_load_of_records_reports_and_writes_no_details(spark, warehouse):
@@ -186,3 +195,114 @@ def test_a_bootstrap_without_pages_creates_five_empty_tables(spark, warehouse, t
     for name, schema in schemas.WAREHOUSE_TABLES.items():
         written = spark.read.parquet(*warehouse.table(name).paths())
         assert written.schema == schema and written.isEmpty()
+
+
+def test_a_lower_batch_that_arrives_after_a_stop_is_loaded(spark, warehouse):
+    def batches(*numbers):
+        rows = [{"cpu_result_id": at, "batch_id": at} for at in numbers]
+        return frame(spark, schemas.SCRAPED_RESULTS, rows)
+
+    with stopped_at(warehouse.results, "append", call=2):
+        results.load_scraped_results(warehouse, batches(70, 71), batches_per_commit=1)
+    assert results.load_scraped_results(warehouse, batches(5, 70, 71)) == 2
+    assert run_ids(warehouse) == [5, 70, 71]
+
+
+def test_a_stopped_load_takes_new_pages_whole_under_its_old_cutoffs(spark, holding):
+    warehouse = holding(cpu_model_names=[(1, "Z8"), (2, "Z9")])
+
+    def pages(*runs):
+        found = [
+            fetch(at, listing(entry(at, f"Dec {at}, 2025", model)), search_term=model, crawl_id=at)
+            for at, model in runs
+        ]
+        return frame(spark, schemas.SEARCH_PAGES, found)
+
+    with stopped_at(warehouse.results, "append", call=2):
+        results.sync_results(warehouse, pages((25, "Z8"), (26, "Z9")), NOW, models_per_commit=1)
+    warehouse.model_names.append(frame(spark, schemas.MODEL_NAMES, [(3, "Z10")]))
+    results.sync_results(warehouse, pages((10, "Z8"), (11, "Z10")), NOW, models_per_commit=3)
+    assert run_ids(warehouse) == [10, 11, 25]
+
+
+def test_a_stopped_refresh_starts_over_on_new_pages_or_another_day(warehouse, odd_dir, tmp_path):
+    jobs = ["sync_benchmarks", "publish_score_report"]
+    newer = write_tables(tmp_path / "newer", ranking_pages=[fetch(1, ranking([ranked("New")]))])
+    for pages_dir, as_of in ((odd_dir, "2026-01-02"), (newer, NOW)):
+        with stopped_at(refresh, "publish_score_report"):
+            refresh.refresh(warehouse, odd_dir, NOW, jobs)
+        assert refresh.refresh(warehouse, pages_dir, as_of, jobs) == jobs
+    assert tuples_of(warehouse.benchmarks.read(), "cpu_model") == [("New",)]
+
+
+@pytest.fixture
+def four_months(spark, warehouse):
+    """Processor 1 has a run in the second and third month, and processor 3 one in each."""
+    runs = [(3, month) for month in (1, 2, 3, 4)] + [(1, 2), (1, 3)]
+    rows = [{"cpu_model_id": model, "uploaded": datetime(2025, month, 9)} for model, month in runs]
+    warehouse.model_names.append(frame(spark, schemas.MODEL_NAMES, [(1, "a"), (3, "b")]))
+    return set(warehouse.results.append(frame(spark, schemas.RESULTS, rows), distinct=True).paths)
+
+
+def rewritten_months(warehouse, before):
+    return sorted(path.split("part=")[1][:7] for path in set(warehouse.results.paths()) - before)
+
+
+def test_a_delete_rewrites_only_its_months_and_a_stop_loses_no_row(warehouse, four_months):
+    with stopped_at(Folder, "move_in", call=2):
+        repairs.delete_results_since(warehouse, "a", "2025-01-01")
+    assert tuples_of(warehouse.results.read(), "cpu_model_id") == [(1,)] + [(3,)] * 4
+    assert repairs.delete_results_since(warehouse, "a", "2025-01-01").rows_deleted == 1
+    assert tuples_of(warehouse.results.read(), "cpu_model_id") == [(3,)] * 4
+    assert rewritten_months(warehouse, four_months) == ["2025-02", "2025-03"]
+    assert warehouse.results.unchecked_months() == []
+
+
+def test_a_merge_of_ids_rewrites_only_its_months(spark, warehouse, four_months):
+    warehouse.model_names.append(frame(spark, schemas.MODEL_NAMES, [(2, "a")]))
+    repairs.merge_repeated_model_ids(warehouse)
+    assert tuples_of(warehouse.results.read(), "cpu_model_id") == [(2,)] * 2 + [(3,)] * 4
+    moved = ["2025-02", "2025-03"]
+    assert rewritten_months(warehouse, four_months) == moved == warehouse.results.unchecked_months()
+    assert not warehouse.details.exists()
+
+
+def test_saved_files_of_all_kinds_load_even_with_bad_bytes(spark, holding, tmp_path):
+    fetched = {
+        "search": fetch(1, listing(entry(7, system="Café")), search_term="Acme Z8"),
+        "latest": fetch(2, listing(entry(model="Neué")) + "雲"),
+        "ranking": fetch(3, ranking([ranked()])),
+        "detail": fetch(4, detail(), cpu_result_id=7),
+    }
+    for kind, page in fetched.items():
+        pages = frame(spark, schemas.TABLES[f"{kind}_pages"], [page, fetch(9, None, crawl_id=2)])
+        landing.land_pages(pages, kind, tmp_path / "files")
+    # Made-up damage: one file in Latin-1, and one that ends inside a character.
+    (tmp_path / "files/search/1/1.html").write_bytes(fetched["search"]["html"].encode("latin-1"))
+    (tmp_path / "files/latest/1/2.html").write_bytes(fetched["latest"]["html"].encode()[:-1])
+
+    warehouse = holding(cpu_model_names=[(1, "Acme Z8")])
+    refresh.load_landed_pages(warehouse, tmp_path / "files", NOW)
+    loaded = tuples_of(results.named_results(warehouse), "cpu_result_id", "system")
+    assert loaded == [(7, "Caf\ufffd")]
+    assert tuples_of(warehouse.model_names.read()) == [(1, "Acme Z8"), (2, "Neué")]
+    assert warehouse.details.read().count() == warehouse.benchmarks.read().count() == 1
+    assert set(tuples_of(warehouse.quarantine.read(), "page_id", "reason")) == {(9, "no_html")}
+
+
+def test_a_download_cut_at_any_byte_gives_exactly_its_whole_entries(spark, warehouse):
+    entries = [entry(1, system="雲"), entry(2)]
+    html = listing(*entries).encode()
+    ends = [html.index(each.encode()) + len(each.encode()) for each in entries]
+    pages = frame(spark, schemas.SEARCH_PAGES, [fetch(size, "") for size in range(len(html) + 1)])
+    cut = F.substring(F.lit(html), 1, F.col("page_id").cast("int")).cast("string")
+
+    found = salvage_runs(warehouse, pages.withColumn("html", cut))
+    assert tuples_of(found, "page_id", "pos", "system", "multi_core_score") == [
+        (size, pos, system, 11500)
+        for size in range(len(html) + 1)
+        for pos, system, end in zip((1, 2), ("雲", "Tower"), ends)
+        if end <= size
+    ]
+    refetched = tuples_of(warehouse.table(UNFINISHED_DOWNLOADS).read(), "page_id")
+    assert refetched == [(size,) for size in range(ends[-1] + len("</div>"))]

@@ -3,7 +3,7 @@
 import ast
 import json
 from collections import Counter
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 
@@ -12,7 +12,7 @@ from chipledger.queries import details, loads, scores, streams, upkeep
 from chipledger.queries.defaults import REPAIRED_MODEL
 from tests.support import plain_pages
 from tests.support.frames import assert_same_rows, rows_of, run_sql, write_tables
-from tests.support.plain_warehouse import SECTIONS, PlainWarehouse, nested, overview
+from tests.support.plain_warehouse import SECTIONS, PlainWarehouse, nested, overview, search
 
 
 @pytest.fixture
@@ -198,3 +198,65 @@ def test_bootstrap_warehouse(spark, data_dir, plain):
             }
         )
     assert_same_rows(loads.bootstrap_warehouse(spark, data_dir), expected)
+
+
+def test_load_landed_pages(spark, odd_dir):
+    plain = PlainWarehouse(odd_dir)
+    plain.sync_results()
+    plain.sync_details()
+    plain.sync_model_names()
+    plain.sync_benchmarks()
+    published = {r["cpu_model"]: r["single_core_score"] for r in plain["cpu_model_benchmarks"]}
+
+    def values(table, column, ids):
+        return {row[column] for row in plain[table] if row["cpu_model_id"] in ids} - {None}
+
+    def highest(table, column, ids):
+        return max(values(table, column, ids), default=None)
+
+    expected = [
+        {
+            "cpu_model": name,
+            "result_rows": sum(row["cpu_model_id"] in ids for row in plain["cpu_model_results"]),
+            "system_count": len(values("cpu_model_results", "system_id", ids)),
+            "last_uploaded": highest("cpu_model_results", "uploaded", ids),
+            "detail_result_id": highest("cpu_model_details", "cpu_result_id", ids),
+            "benchmark_single_core_score": published.get(name),
+        }
+        for name, ids in plain.ids_by_name().items()
+    ]
+    assert_same_rows(loads.load_landed_pages(spark, odd_dir), expected)
+
+
+def test_stream_successive_crawls(spark, sample_dir):
+    plain = PlainWarehouse(sample_dir)
+    plain.load([])
+    fetched, times = plain["search_pages"], [datetime(2025, 12, 22), datetime(2026, 1, 1)]
+    early = {search(page) for page in fetched if page["fetched_at"] < times[0]}
+
+    def rows_per_id(table):
+        return Counter(row["cpu_model_id"] for row in plain[table])
+
+    runs = []
+    for number, time in enumerate(times, start=1):
+        plain["search_pages"] = [p for p in fetched if (search(p) in early) == (number == 1)]
+        plain.default_cutoff = time - timedelta(days=30)
+        cutoffs, before = plain.cutoffs(), rows_per_id("cpu_model_results")
+        plain.sync_results()
+        described = Counter(row["cpu_model_id"] for row in plain.sync_details())
+        runs.append((number, cutoffs, rows_per_id("cpu_model_results") - before, described))
+        listed = [name for kind, _, name in plain.sightings() if kind == "latest"]
+        plain.register("cpu_model", listed)
+
+    expected = [
+        {
+            "run_number": number,
+            "cpu_model": name,
+            "cutoff": cutoffs.get(name),
+            "results_added": sum(added[each] for each in ids),
+            "details_added": sum(described[each] for each in ids),
+        }
+        for number, cutoffs, added, described in runs
+        for name, ids in plain.ids_by_name().items()
+    ]
+    assert_same_rows(streams.stream_successive_crawls(spark, sample_dir), expected)

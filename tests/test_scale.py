@@ -3,17 +3,20 @@
 import random
 import re
 from datetime import datetime
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from chipledger.operators.batches import possible_copies
+from chipledger import schemas
 from chipledger.operators.components import lowest_connected
 from chipledger.operators.joins import lookup
 from chipledger.operators.numbering import number_rows
 from chipledger.operators.sizes import spread_for_expansion
+from chipledger.operators.statistics import rank_scores
+from chipledger.plans.results import append_new_results
 from chipledger.queries import comparisons, details, estimates, pages, scores, upkeep, worklists
-from chipledger.schemas import LONG, RUNS, TEXT, struct
+from chipledger.schemas import LONG, TEXT, struct
 from chipledger.sources.inputs import read_input
 from tests.support.frames import frame, plan_of, settings, tuples_of
 
@@ -98,11 +101,33 @@ def test_top_systems_are_limited_before_the_shuffle(spark, sample_dir):
     assert re.search(r"WindowGroupLimit .* Partial", plan)
 
 
-def test_a_load_pushes_its_time_bound_into_the_scan_of_stored_results(spark, sample_dir):
-    runs = frame(spark, RUNS, [{"uploaded": datetime(2025, 11, 30)}])
-    copies = possible_copies(read_input(spark, sample_dir, "cpu_model_results"), runs)
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-        assert "GreaterThanOrEqual(uploaded" in plan_of(copies)
+def scanned_rows(plan, column):
+    """The rows that the executed file scans with that column returned."""
+    if plan.nodeName().startswith("Scan parquet") and column in plan.schema().fieldNames():
+        return plan.metrics().apply("numOutputRows").value()
+    children = plan.children()
+    return sum(scanned_rows(children.apply(at), column) for at in range(children.size()))
+
+
+def test_a_load_scans_only_the_stored_months_of_its_runs(spark, warehouse, twelve_partitions):
+    times = [None, *(datetime(year, month, 5) for year in (2024, 2025) for month in range(1, 13))]
+    stored = [{"cpu_result_id": run, "uploaded": time} for run in range(10) for time in times]
+    warehouse.results.append(frame(spark, schemas.RESULTS, stored))
+    arrived = [datetime(2025, 12, 30), datetime(2025, 12, 31), datetime(2024, 2, 1), None]
+    runs = frame(spark, schemas.RUNS, [{"uploaded": time} for time in arrived])
+
+    with mock.patch.object(warehouse.results, "append") as append:
+        append_new_results(warehouse, runs)
+    (new,) = append.call_args.args
+    assert len(new.collect()) == 4
+    assert scanned_rows(new._jdf.queryExecution().executedPlan(), "uploaded") == 3 * 10
+
+
+def test_ranks_are_the_same_for_popular_and_ordinary_processors(spark, odd_dir):
+    results = read_input(spark, odd_dir, "cpu_model_results")
+    in_windows = rank_scores(results)
+    assert plan_of(in_windows).count("Exchange") == 1 and len(in_windows.inputFiles()) == 1
+    assert tuples_of(rank_scores(results, max_window_rows=4)) == tuples_of(in_windows)
 
 
 @pytest.mark.parametrize(

@@ -1,5 +1,7 @@
 """Tables, saved progress and scratch."""
 
+import shutil
+from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -11,9 +13,11 @@ from chipledger.session import side_by_side
 from chipledger.sources import scratch
 from chipledger.sources.inputs import read_input
 from chipledger.sources.progress import Progress
+from chipledger.sources.storage import Folder
 from chipledger.sources.tables import Table, TableNotEmptyError
 from chipledger.sources.warehouse import Warehouse
 from tests.support.frames import frame, settings, tuples_of, write_tables
+from tests.support.stops import stopped_at
 
 
 @pytest.fixture
@@ -37,7 +41,7 @@ def test_a_missing_table_reads_as_empty_with_its_schema(table):
 
 def test_a_corrupt_table_never_reads_as_empty(spark, table):
     written = table.append(names(spark, 1))
-    Path(written.path, "damaged.parquet").write_text("made-up damage, not Parquet")
+    Path(written.paths[0], "damaged.parquet").write_text("made-up damage, not Parquet")
     lenient = {"spark.sql.files.ignoreCorruptFiles": "true"}
     with settings(spark, lenient), pytest.raises(Exception, match="damaged.parquet"):
         table.read().count()
@@ -45,7 +49,7 @@ def test_a_corrupt_table_never_reads_as_empty(spark, table):
 
 def test_foreign_files_never_read_as_an_empty_table(spark, table):
     names(spark, 1).write.parquet(table.path)
-    with pytest.raises(OSError, match="not a version"):
+    with pytest.raises(OSError, match="not an edition"):
         table.read()
 
 
@@ -59,13 +63,13 @@ def test_the_default_and_unknown_modes_write_only_to_a_table_without_rows(spark,
 
 
 def test_a_table_can_be_replaced_by_rows_read_from_it(spark, table):
-    first = table.write(names(spark, 1, 2), "append")
-    second = table.write(names(spark, 2), "append")
+    table.write(names(spark, 1, 2), "append")
+    table.write(names(spark, 2), "append")
     before = table.read()
-    table.write(before.where("cpu_model_id = 2"), "replace")
+    replaced = table.write(before.where("cpu_model_id = 2"), "replace")
     assert ids(table.read()) == [2, 2]
     assert ids(before) == [1, 2, 2]
-    assert table.versions.obsolete() == [first.path, second.path]
+    assert table.paths() == replaced.paths
 
 
 @pytest.mark.parametrize("write", [Table.append, Table.replace])
@@ -79,31 +83,23 @@ def test_a_failed_write_changes_nothing(spark, table, write):
     assert ids(table.read()) == [1, 4]
 
 
-def test_files_of_an_unfinished_write_are_not_read(spark, table):
+@pytest.mark.parametrize("write", [Table.append, Table.replace])
+def test_files_of_an_unfinished_write_are_not_read(spark, table, write):
     table.append(names(spark, 1))
-    with pytest.raises(KeyboardInterrupt), table.versions.write() as path:
-        names(spark, 2).write.parquet(path)
-        raise KeyboardInterrupt
+    with stopped_at(Folder, "move_in"):
+        write(table, names(spark, 2))
+    # What a process that was killed leaves behind.
+    names(spark, 3).write.parquet(f"{table.path}/_draft-killed/new/part=main.0/write=killed")
     assert ids(table.read()) == [1]
 
 
-def test_a_tag_cannot_name_another_folder(spark, table):
-    with pytest.raises(ValueError, match="tag"):
-        table.append(names(spark, 1), tag="../elsewhere")
-
-
-def test_only_versions_from_the_first_affected_one_are_rewritten(spark, tmp_path):
+def test_replacing_a_part_leaves_the_seed_and_the_other_parts(spark, tmp_path):
     source = write_tables(tmp_path / "source", cpu_model_names=[(1, "seeded")])
     table = Warehouse.branch(spark, source).model_names
-    untouched = [*table.paths(), table.append(names(spark, 2)).path]
-    table.append(names(spark, 3, 4))
-    table.append(names(spark, 5))
-
-    def earliest(condition):
-        return table.earliest_version(lambda rows: rows.where(f"cpu_model_id {condition}"))
-
-    assert [earliest("= 1"), earliest("> 3"), earliest("> 5")] == [0, 2, None]
-    table.replace(table.read(2).where("cpu_model_id <> 4"), since=2)
+    untouched = [*table.paths(), *table.append(names(spark, 2)).paths]
+    table.write_part(names(spark, 3, 4), "own", replace=False)
+    table.write_part(names(spark, 5), "own", replace=False)
+    table.write_part(table.read(["own"]).where("cpu_model_id <> 4"), "own", replace=True)
     assert ids(table.read()) == [1, 2, 3, 5]
     assert table.paths()[:-1] == untouched
 
@@ -111,16 +107,35 @@ def test_only_versions_from_the_first_affected_one_are_rewritten(spark, tmp_path
 def test_replacing_a_replacement_does_not_bring_the_seed_back(spark, tmp_path):
     table = Warehouse(spark, write_tables(tmp_path, cpu_model_names=[(1, "seeded")])).model_names
     table.replace(names(spark, 2))
-    table.replace(names(spark, 3), since=1)
+    table.write_part(names(spark, 3), "main", replace=True)
     assert ids(table.read()) == [3]
 
 
-def test_compacting_merges_all_but_the_oldest_version_and_keeps_the_tags(spark, table):
-    oldest, *_ = [table.append(names(spark, at, at), tag=f"batch-{at}") for at in range(3)]
-    assert [table.compact(), table.compact()] == [2, 0]
-    assert ids(table.read()) == [0, 0, 1, 1, 2, 2]
-    assert table.paths()[:-1] == [oldest.path]
-    assert table.tags() == ["batch-0", "batch-1", "batch-2", "batch-2"]
+def test_compacting_merges_only_busy_months_and_remembers_their_repeats(spark, warehouse):
+    def append(*months, **options):
+        rows = [{"uploaded": datetime(2025, month, 1)} for month in months]
+        return warehouse.results.append(frame(spark, schemas.RESULTS, rows), **options)
+
+    quiet = append(1, 2, distinct=True).paths[0]
+    append(2)
+    assert [warehouse.results.compact() for _ in range(2)] == [2, 0]
+    assert warehouse.results.read().count() == 3
+    assert warehouse.results.paths()[:-1] == [quiet]
+    assert warehouse.results.unchecked_months() == ["2025-02"]
+
+
+def test_what_is_listed_stays_bounded_after_thousands_of_writes(spark, table, tmp_path):
+    (first,) = table.append(names(spark, 1).coalesce(1)).paths
+    for copy in range(1999):
+        shutil.copytree(first, f"{first}-{copy}")
+    assert table.compact() == 2000
+    for step in range(5):
+        table.replace(table.read())
+        Progress(spark, tmp_path / "progress").save(offset=step)
+
+    assert len(table.paths()) == 1 and table.read().count() == 2000
+    assert Folder(spark, table.path).names() == ["_earlier", "rows.3", "rows.4", "rows.5"]
+    assert Folder(spark, tmp_path / "progress").names() == ["000005.json", "_earlier"]
 
 
 def test_a_branch_and_its_source_do_not_see_each_others_writes(spark, tmp_path):

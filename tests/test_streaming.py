@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from chipledger import schemas
-from chipledger.sources.tables import Table
+from chipledger.sources.tables import MonthlyTable
 from chipledger.streaming import pages, runs
 from chipledger.streaming.inbox import Inbox
 from chipledger.streaming.upserts import KeyedTable
@@ -66,7 +66,7 @@ def test_the_newest_detail_page_wins_whenever_it_arrives(spark, warehouse, feedi
     feed(fetches[2], fetch(4, "", cpu_result_id=7))
     found = tuples_of(warehouse.details.read(), "cpu_model_id", "title")
     assert found == [(1, "given"), (1, "given"), (2, "fetch 3")]
-    assert given.path in warehouse.details.paths()
+    assert given.paths[0] in warehouse.details.paths()
     assert tuples_of(warehouse.quarantine.read(), "page_id", "reason") == [(4, "few_tables")]
 
 
@@ -81,7 +81,7 @@ def test_an_older_ranking_never_overwrites_a_newer_one(warehouse, feeding):
 
 def test_a_replayed_batch_is_written_once_and_still_remembered(warehouse, feeding):
     feed = feeding(runs.stream_distinct_results, schemas.SCRAPED_RESULTS)
-    with stopped_at(Table, "append", after=True):
+    with stopped_at(MonthlyTable, "append", after=True):
         feed({"cpu_result_id": 1, "batch_id": 1}, {})
     feed({"cpu_result_id": 1, "batch_id": 2}, {"cpu_result_id": 1, "cores": 2}, {})
     found = tuples_of(warehouse.table(runs.DISTINCT_RUNS).read(), "cpu_result_id", "cores")
@@ -90,17 +90,19 @@ def test_a_replayed_batch_is_written_once_and_still_remembered(warehouse, feedin
 
 def test_live_statistics_count_a_run_once_across_deliveries(spark, warehouse, feeding):
     def figures():
-        stats = runs.SCORE_STATS.read(warehouse)
+        stats = runs.live_score_stats(warehouse)
         return tuples_of(stats, "cpu_model", "data_count", "mean_single_core_score")
 
     settings = spark.conf.getAll
     feed = feeding(runs.stream_score_stats, schemas.SCRAPED_RESULTS)
-    with stopped_at(KeyedTable, "upsert", after=True):
+    with stopped_at(MonthlyTable, "append", after=True):
         feed({"single_core_score": 10}, {"cpu_model": "A"})
+    with stopped_at(KeyedTable, "upsert", after=True):
+        feed()
     assert figures() == [(None, 1, 10), ("A", 1, None)]
     feed({"single_core_score": 10, "batch_id": 2}, {"single_core_score": 20})
     assert figures() == [(None, 2, 15), ("A", 1, None)]
-    assert "RocksDB" in Path(warehouse.path("checkpoints/live_score_stats/offsets/0")).read_text()
+    assert not list(Path(warehouse.path("checkpoints/live_score_stats")).glob("state/*/*"))
     assert spark.conf.getAll == settings
 
 
@@ -113,11 +115,12 @@ def test_a_very_late_result_corrects_its_windows(warehouse, feeding):
     counts = tuples_of(runs.UPLOAD_WINDOWS.read(warehouse), "window_start", "data_count")
     assert str(counts[0][0]) == "2023-03-04"
     assert [count for _, count in counts] == [1, 2, 2, 2, 2, 2, 2, 1] + [1] * 7
+    assert "RocksDB" in Path(warehouse.path("checkpoints/upload_windows/offsets/0")).read_text()
 
 
 def test_a_keyed_table_sheds_outdated_rows_without_changing(spark, warehouse):
     table = warehouse.table("newest", schemas.SYSTEM_NAMES)
-    keyed = KeyedTable(table, keys=["system"], order=["system_id"], max_versions=3)
+    keyed = KeyedTable(table, keys=["system"], order=["system_id"], max_writes=3)
     for rows, stored in (([(2, None), (1, "a")], 2), ([(1, None)], 3), ([(2, None)], 2)):
         keyed.upsert(frame(spark, schemas.SYSTEM_NAMES, rows))
         assert tuples_of(keyed.read()) == [(1, "a"), (2, None)]
@@ -135,4 +138,24 @@ def test_a_polling_stream_takes_files_as_they_come(warehouse, tmp_path):
         query.processAllAvailable()
     finally:
         query.stop()
-    assert warehouse.table(runs.DISTINCT_RUNS).tags() == ["batch-0", "batch-1"]
+    table = warehouse.table(runs.DISTINCT_RUNS)
+    assert len(table.paths()) == 2 and tuples_of(table.read(), "cpu_result_id") == [(1,), (2,)]
+
+
+def test_a_processor_registered_between_two_runs_is_collected_in_the_second(
+    spark, warehouse, feeding
+):
+    def search(run):
+        return fetch(run, listing(entry(run, model="Z9")), search_term="Z9", crawl_id=run)
+
+    feed = feeding(pages.stream_results, schemas.SEARCH_PAGES, as_of="2026-01-01")
+    with stopped_at(warehouse.results, "append"):
+        feed(search(1))
+    with pytest.raises(pages.UnfinishedRunError):
+        pages.end_run(warehouse)
+    warehouse.model_names.append(frame(spark, schemas.MODEL_NAMES, [(1, "Z9")]))
+    feed()
+    pages.end_run(warehouse)
+    feed(search(2))
+    assert tuples_of(warehouse.results.read(), "cpu_result_id") == [(2,)]
+    assert tuples_of(warehouse.table(pages.DROPPED_SEARCHES).read()) == [(1, "Z9")]
