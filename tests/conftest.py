@@ -22,6 +22,10 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(home / "catalog"),
             "spark.log.level": "OFF",
             "spark.driver.memory": "4g",
+            # Thousands of tiny jobs gain less from the optimizing compiler than it costs.
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+            ),
             # A zone that skips midnight when summer time starts exposes any use of the zone.
             "spark.sql.session.timeZone": "America/Santiago",
         },
@@ -32,6 +36,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
