@@ -42,7 +42,7 @@ def map_texts(
     schema: str,
     chunk_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
-    """Call ``kernel(chunk, texts)`` on chunks of whole rows; ``texts`` are the bytes of ``text``."""
+    """Call ``kernel(chunk, texts)`` on chunks of whole rows; ``texts`` is their ``text``."""
 
     def task(batches: Batches) -> Iterator[Columns]:
         for chunk in chunks(batches, "text", chunk_bytes):

@@ -57,13 +57,14 @@ def find_contamination(
     fewer than ``window`` words are too short to tell from chance, and match nothing.
 
     A null or empty text, on either side, matches nothing. Repeated items count once; one without an
-    id still contaminates, but is not listed. Documents without an id, repeated ids and other columns
-    follow the rules of :mod:`chipledger.llm`. With an empty benchmark all documents are clean.
+    id still contaminates, but is not listed. Documents without an id, repeated ids and other
+    columns follow the rules of :mod:`chipledger.llm`. With an empty benchmark all documents are
+    clean, and an empty table gives no rows.
 
     Args:
         window: The words in a window.
-        broadcast_probes: The benchmark's probes, of 8 bytes each, are broadcast if there are no more
-            than this, and are joined by shuffle otherwise. It changes no result.
+        broadcast_probes: The benchmark's probes, of 8 bytes each, are broadcast if there are no
+            more than this, and are joined by shuffle otherwise. It changes no result.
 
     Returns:
         Per document: ``doc_id``, ``contaminated``, ``item_ids``, ``matched_words`` (of its longest
@@ -116,7 +117,7 @@ def template_word(word: Column) -> Column:
 
 
 def _with_codes(rows: DataFrame) -> DataFrame:
-    """Add ``codes``, the hashed template of ``words``. This is the only work done for every word."""
+    """Add ``codes``, the hashed template of ``words``. Nothing else is done for every word."""
     return rows.withColumn("codes", F.transform("words", lambda w: F.xxhash64(template_word(w))))
 
 

@@ -38,7 +38,7 @@ def sketch(digests: Column, width: Column | int = DEFAULT_WIDTH) -> Column:
 
 
 def to_text(cells: Column) -> Column:
-    """A sketch as a string. Its size is bounded by the width, and equal sketches give equal text."""
+    """A sketch as a string, of a size bounded by the width. Equal sketches give equal text."""
     shown = F.transform(
         cells, lambda c: F.concat_ws(":", c["cell"], c["count"], F.hex(c.digests), F.hex(c.checks))
     )
@@ -79,8 +79,8 @@ def peel(difference: Column, width: Column | int = DEFAULT_WIDTH) -> Column:
         def side(count: int) -> Column:
             return F.sort_array(F.filter(state["found"], lambda e: e["count"] == count)["digest"])
 
-        complete = F.size(state["cells"]) == 0
-        return F.struct(side(1).alias("removed"), side(-1).alias("added"), complete.alias("complete"))
+        complete = (F.size(state["cells"]) == 0).alias("complete")
+        return F.struct(side(1).alias("removed"), side(-1).alias("added"), complete)
 
     nothing = F.array().cast("array<struct<digest: bigint, count: bigint>>")
     start = _peeling(difference, nothing, F.lit(False))
@@ -126,12 +126,13 @@ def reconcile(old: Column, new: Column, width: int = DEFAULT_WIDTH) -> Column:
 def compare_versions(rows: DataFrame, *others: str, width: int = DEFAULT_WIDTH) -> DataFrame:
     """Fingerprint ``text``, and compare it with each of the text columns named in ``others``.
 
-    Adds ``fingerprint``, and for each other column ``<name>_fingerprint`` and ``<name>_difference``,
-    a struct as of :func:`reconcile`. Columns that have these names already are replaced.
+    Adds ``fingerprint``, and for each other column ``<name>_fingerprint`` and a struct
+    ``<name>_difference`` as of :func:`reconcile`. Columns with these names are replaced.
 
-    A null text is empty, and has the fingerprint ``[]``. A repeated paragraph counts once, and order
-    does not count. Every row is handled alone and without a shuffle, so null ids and repeated rows
-    stay, and an empty table gives no rows. A text of ``n`` paragraphs takes about ``n log n`` steps.
+    A null text is empty, and has the fingerprint ``[]``. A repeated paragraph counts once, and
+    order does not count. A text of ``n`` paragraphs takes about ``n log n`` steps. Every row is
+    handled alone and without a shuffle, so null ids and repeated rows stay, and an empty table
+    gives no rows.
     """
     results = {"text": "fingerprint"} | {name: f"{name}_fingerprint" for name in others}
     differences = {name: f"{name}_difference" for name in others}

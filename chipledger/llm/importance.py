@@ -1,9 +1,9 @@
 """Selecting documents that resemble a target, by importance resampling.
 
-See Xie et al., "Data Selection for Language Models via Importance Resampling" (2023). Words and word
-pairs are hashed into buckets. One bag-of-buckets model is fitted to the target texts and one to the
-whole raw corpus; a document's weight is the ratio of its likelihoods. Taking the ``k`` largest
-log weights after adding Gumbel noise samples ``k`` documents by weight, without replacement.
+See Xie et al., "Data Selection for Language Models via Importance Resampling" (2023). Words and
+word pairs are hashed into buckets. One bag-of-buckets model is fitted to the target texts and one
+to the whole raw corpus; a document's weight is the ratio of its likelihoods. Taking the ``k``
+largest log weights after adding Gumbel noise samples ``k`` by weight, without replacement.
 """
 
 from __future__ import annotations

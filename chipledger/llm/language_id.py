@@ -91,10 +91,10 @@ def learn_languages(
 def identify_languages(docs: DataFrame, languages: list[Language]) -> DataFrame:
     """Add ``lang_pred`` and ``score`` to every row, judging by its whole ``text`` alone.
 
-    Only the lower-case letters of a text count, with one space between words. The score is the share
-    of the runner-up's cross entropy that the winner saves: near 0 for text that fits no language or
-    two, and at most 1. A tie goes to the first name, with score 0. A text that is null or has no
-    letter is ``und`` with score 0, as is every text if no language was learned.
+    Only the lower-case letters of a text count, with one space between words. The score is the
+    share of the runner-up's cross entropy that the winner saves: near 0 for text that fits no
+    language or two, and at most 1. A tie goes to the first name, with score 0. A text that is null
+    or has no letter is ``und`` with score 0, as is every text if no language was learned.
 
     Rows are judged one by one, without a shuffle, so null and repeated ids stay. Columns already
     named ``lang_pred`` or ``score`` are replaced, and an empty table gives no rows.

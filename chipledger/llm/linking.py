@@ -107,7 +107,7 @@ def _all_of(count: str) -> Column:
 def _tiled(
     members: DataFrame, block: Column | int = _NONE, stray_block: Column | int = _NONE
 ) -> DataFrame:
-    """Place members in tiles. A row that ``asks`` is compared with the later ones that ``answers``."""
+    """Place members in tiles. A row that ``asks`` meets each later row that ``answers``."""
     return members.select(
         "group",
         F.lit(block).alias("block"),
@@ -135,7 +135,7 @@ def _scan(tiled: DataFrame, matcher: Matcher) -> DataFrame:
 
 
 def _connect_tiles(rows: pa.RecordBatch, matcher: Matcher) -> Columns:
-    """Each member with the smallest id that it is connected to in its tile, if it is worth telling."""
+    """The linked members and the strays, each with the smallest id it reaches in its tile."""
     group, block, stray_block, ids, asks, answers = numbers(rows, *_TILE, "id", "asks", "answers")
     opens = changes(group, block, stray_block)
     tile = np.cumsum(opens) - 1

@@ -77,9 +77,9 @@ def pack_documents(
 ) -> DataFrame:
     """Place every token of every document, and ``end_id`` after each, in exactly one sequence.
 
-    A null or empty text is just ``end_id``. Equal texts are packed once each. Pieces of equal length
-    are placed in the order of ``doc_id`` and ``start``, so the result does not depend on how the
-    table is partitioned. Rows without an id, repeated ids and other columns follow the rules of
+    A null or empty text is just ``end_id``. Equal texts are packed once each. Pieces of equal
+    length are placed in the order of ``doc_id`` and ``start``, so the result does not depend on how
+    the table is partitioned. Rows without an id, repeated ids and other columns follow the rules of
     :mod:`chipledger.llm`; an empty table gives no rows.
 
     Args:

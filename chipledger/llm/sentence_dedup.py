@@ -22,7 +22,7 @@ from chipledger.llm.corpus import (
 from chipledger.llm.words import SPACE, Characters, classify, word_ranges
 from chipledger.llm.workspace import Workspace
 
-# Signs that end a sentence: the first if white space follows before the next word, the others always.
+# A stop ends a sentence if white space follows before the next word; a break always does.
 _STOPS = ".!?"
 _BREAKS = "\n。！？"
 _SPAN = ["digest_a", "digest_b"]

@@ -92,7 +92,7 @@ def length_quantiles(histogram: DataFrame, shares: Sequence[float]) -> DataFrame
 
 
 def truncated_totals(histogram: DataFrame, limits: Sequence[int]) -> DataFrame:
-    """For each ``context_limit``, the ``cut_docs`` that exceed it and the ``truncated_tokens`` left.
+    """For each ``context_limit``, the ``cut_docs`` beyond it and the ``truncated_tokens`` left.
 
     The limits need not be lengths that occur.
     """
@@ -101,8 +101,9 @@ def truncated_totals(histogram: DataFrame, limits: Sequence[int]) -> DataFrame:
     cut_docs = F.zeroifnull(F.max(F.when(exceeds, F.col("longer_docs") + F.col("n_docs"))))
     from_here = F.col("longer_tokens") + F.col("n_tokens") * F.col("n_docs")
     whole_tokens = F.max("total_tokens") - F.zeroifnull(F.max(F.when(exceeds, from_here)))
+    truncated = whole_tokens + limit * cut_docs
     return (
         histogram.withColumn("context_limit", F.explode(F.lit(list(limits)).cast("array<long>")))
         .groupBy(limit)
-        .agg(cut_docs.alias("cut_docs"), (whole_tokens + limit * cut_docs).alias("truncated_tokens"))
+        .agg(cut_docs.alias("cut_docs"), truncated.alias("truncated_tokens"))
     )

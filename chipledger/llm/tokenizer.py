@@ -95,7 +95,7 @@ def _is_plain_byte_level(settings: dict) -> bool:
 
 
 def _ids_follow_merges(tokenizer: Tokenizer, model: dict) -> bool:
-    """Whether merging by least id equals merging by the list: ids rise, and tokens are reachable."""
+    """Whether merging by least id is merging by the list: ids rise, and tokens are reachable."""
     merged = [left + right for left, right in model["merges"]]
     ids = [model["vocab"][token] for token in merged]
     split = tokenizer.model.tokenize
