@@ -32,9 +32,10 @@ _SPAN = ["digest_a", "digest_b"]
 class Spans:
     """Which runs of sentences are compared. Sentences are equal if their lower-case words are.
 
-    A span starts at every sentence. It is the shortest run from there that has ``sentences``
-    sentences and ``min_words`` words, since a few curt sentences repeat by chance. A run with
-    ``enough_words`` words needs no further sentence. Spans cross lines, but not documents.
+    A run is long enough if it has ``sentences`` sentences and ``min_words`` words, since a few curt
+    sentences repeat by chance, or if it has ``enough_words`` words. The spans are the shortest such
+    run from each sentence on and the shortest up to each sentence, so they cover a repeated passage
+    from its first sentence to its last. Spans cross lines, but not documents.
     """
 
     sentences: int = 3
@@ -56,13 +57,8 @@ class Spans:
         words = hash_ranges(characters.lowered.values, word_starts, word_ends)
         sentences = hash_ranges(words, words_before[:-1], words_before[1:])
 
-        stop = np.clip(
-            np.arange(len(starts)) + self.sentences,
-            np.searchsorted(words_before, first_word + self.min_words),
-            np.searchsorted(words_before, first_word + self.enough_words),
-        )
-        first = np.flatnonzero(stop <= np.searchsorted(doc, doc, "right"))
-        stop, doc = stop[first], doc[first]
+        first, stop = self._runs(words_before, doc)
+        doc = doc[first]
         digests = [hash_ranges(sentences, first, stop, seed).view(np.int64) for seed in (0, 1)]
 
         doc_ids, base = rows["doc_id"].to_numpy()[doc], texts.offsets[doc]
@@ -71,6 +67,19 @@ class Spans:
         seen[order] = ~changes(*(half[order] for half in digests))
         return doc_ids, starts[first] - base, ends[stop - 1] - base, *digests, seen
 
+    def _runs(self, words_before: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The spans as ranges of sentence numbers, in order."""
+        number, sizes = np.arange(len(words_before)), (self.min_words, self.enough_words)
+        ahead = [np.searchsorted(words_before, words_before + size) for size in sizes]
+        behind = [np.searchsorted(words_before, words_before - size, "right") - 1 for size in sizes]
+        first = np.append(number, np.clip(number - self.sentences, *reversed(behind)))
+        stop = np.append(np.clip(number + self.sentences, *ahead), number)
+        inside = (first >= 0) & (stop <= len(doc))
+        pairs = np.sort(first[inside] * len(number) + stop[inside])
+        first, stop = np.divmod(pairs[changes(pairs)], len(number))
+        in_one_document = doc[first] == doc[stop - 1]
+        return first[in_one_document], stop[in_one_document]
+
 
 def dedup_sentence_spans(docs: DataFrame, spans: Spans | None = None) -> DataFrame:
     """Remove the sentences that lie in any span of which there is an earlier occurrence.

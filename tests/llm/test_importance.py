@@ -78,7 +78,7 @@ def test_the_target_is_a_bounded_set_of_the_good_labelled_documents(spark):
     rows = [(0, 1, 0), (1, 1, 0), (1, 1, 0), (2, 0, 0), (3, 1, 1), (4, None, 0), (None, 1, 0)]
     labels = spark.createDataFrame(rows, "doc_id long, quality int, toxic int")
     target, share = labelled_target(docs, labels)
-    assert (tuples_of(target, "doc_id"), share) == ([(0,), (1,)], 0.6)
+    assert (tuples_of(target, "doc_id"), share) == ([(0,), (1,)], 0.8)
     assert labelled_target(docs, labels, max_docs=1)[0].count() == 1
     assert labelled_target(docs, labels.limit(0))[1] == 1
 

@@ -27,19 +27,29 @@ def words_of(sentence):
     return tuple(re.findall(r"[^\W_]+", sentence.lower()))
 
 
+def spans_of(sentences, rule):
+    def is_enough(run):
+        span = sentences[slice(*run)]
+        needed = rule.min_words if len(span) >= rule.sentences else rule.enough_words
+        return sum(map(len, span)) >= needed
+
+    shortest = set()
+    for at in range(len(sentences)):
+        onward = ((at, stop) for stop in range(at + 1, len(sentences) + 1))
+        backward = ((first, at + 1) for first in range(at, -1, -1))
+        shortest.update(next(filter(is_enough, runs), None) for runs in (onward, backward))
+    return sorted(shortest - {None})
+
+
 def by_brute_force(texts, rule):
     seen, outcome = set(), []
     for doc_id, text in sorted(texts.items()):
         opening, sentences = sentences_of(text)
         words, gone = [words_of(sentence) for sentence in sentences], set()
-        for first in range(len(words)):
-            for stop in range(first + 1, len(words) + 1):
-                span = tuple(words[first:stop])
-                needed = rule.min_words if len(span) >= rule.sentences else rule.enough_words
-                if sum(map(len, span)) >= needed:
-                    gone.update(range(first, stop) if span in seen else ())
-                    seen.add(span)
-                    break
+        for first, stop in spans_of(words, rule):
+            span = tuple(words[first:stop])
+            gone.update(range(first, stop) if span in seen else ())
+            seen.add(span)
         kept = (sentence for at, sentence in enumerate(sentences) if at not in gone)
         outcome.append((doc_id, opening + "".join(kept)))
     return outcome
