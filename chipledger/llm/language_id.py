@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,6 +23,7 @@ from chipledger.llm.automaton import SuffixAutomaton
 from chipledger.llm.batches import Batches, Columns, chunks, map_batches
 from chipledger.llm.corpus import spread, valid_text
 from chipledger.llm.words import LETTER, MARK, classify, single_spaced
+from chipledger.llm.workspace import Workspace
 
 UNDETERMINED = "und"
 
@@ -30,6 +31,7 @@ UNDETERMINED = "und"
 BLOCK_BYTES = 512
 _CHUNK_BYTES = 4 << 20
 _LENGTH_BITS = 8
+_SPARE_PASSAGES = 32
 
 
 class Language(NamedTuple):
@@ -66,22 +68,19 @@ def learn_languages(
     """
     slack = F.greatest(F.length("text") - passage_chars, F.lit(0))
     start = (F.pmod(F.xxhash64("text"), slack + 1) + 1).cast("int")
-    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
-    samples = (
+    passages = (
         labelled.where(F.col("lang") != UNDETERMINED)
         .select("lang", F.make_valid_utf8(F.substring("text", start, passage_chars)).alias("text"))
-        .distinct()
         .where(F.col("text").rlike(r"\p{L}"))
-        # Spark applies this limit in every task first, so no language is gathered in one.
-        .withColumn("place", F.row_number().over(by_hash))
-        .where(F.col("place") <= sample_passages)
-        .groupBy("lang")
-        .agg(F.array_join(F.sort_array(F.collect_list("text")), " ").alias("text"))
     )
-    schema = "lang string, sample_bytes long, sources binary, symbols binary, targets binary"
-    built = map_batches(samples, _build_automata, schema).orderBy("lang").head(max_languages + 1)
-    if len(built) > max_languages:
-        raise ValueError(f"the labels name more than max_languages={max_languages} languages")
+    with Workspace(labelled.sparkSession) as work:
+        passages = work.save(passages.distinct())
+        counts = work.save(passages.groupBy("lang").count())
+        if counts.count() > max_languages:
+            raise ValueError(f"the labels name more than max_languages={max_languages} languages")
+        samples = _least_hashed(passages.join(F.broadcast(counts), "lang"), sample_passages)
+        schema = "lang string, sample_bytes long, sources binary, symbols binary, targets binary"
+        built = sorted(map_batches(samples, _build_automata, schema).collect())
     return [
         Language(name, size, SuffixAutomaton(*(np.frombuffer(part, np.int32) for part in parts)))
         for name, size, *parts in built
@@ -114,6 +113,21 @@ def identify_languages(docs: DataFrame, languages: list[Language]) -> DataFrame:
     return rows.mapInArrow(task, schema).select("row.*", "lang_pred", "score")
 
 
+def _least_hashed(passages: DataFrame, wanted: int) -> DataFrame:
+    """Per language, the ``wanted`` passages with the least hashes as one ``text``.
+
+    Hashes of distinct passages are uniform, so with a language's ``count`` nearly all can be ruled
+    out where they lie. About twice as many as wanted are gathered, whatever the size of the table.
+    """
+    drawn = F.shiftrightunsigned(F.xxhash64("text"), 1)
+    ordered = F.sort_array(F.collect_list(F.struct(drawn, "text")))
+    return (
+        passages.where(drawn / 2.0**63 * F.col("count") < 2 * wanted + _SPARE_PASSAGES)
+        .groupBy("lang")
+        .agg(F.array_join(F.slice(ordered, 1, wanted)["text"], " ").alias("text"))
+    )
+
+
 def _build_automata(batches: Batches) -> Iterator[Columns]:
     for row in chunks(batches, "text", 1):
         sample = single_spaced(classify(Ragged.of_bytes(row["text"])), MARK).values
