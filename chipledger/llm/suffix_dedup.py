@@ -104,7 +104,8 @@ def remove_repeated_bytes(
     with Workspace(docs.sparkSession) as work:
         suspects = work.save(_screen(texts, min_bytes, shard_bytes, crowd))
         pieces = map_batches(
-            texts.join(suspects, "doc_id"),
+            # Saving this frees the shuffled texts before the pieces are shuffled.
+            work.save(texts.join(suspects, "doc_id")),
             functools.partial(_sort_shards, min_bytes, shard_bytes),
             f"anchor long, {_PLACE}, text binary, ranking binary",
         )
