@@ -26,7 +26,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chipledger.llm.arrays import (
@@ -51,7 +51,7 @@ from chipledger.llm.corpus import (
     without_spans,
 )
 from chipledger.llm.suffix_array import MAX_BYTES, common_prefixes, suffix_array
-from chipledger.llm.workspace import Workspace
+from chipledger.llm.workspace import Workspace, summary_to_join
 
 _PLACE = "doc_id long, start int, end int"
 # A task compares about this many bytes of windows at a time.
@@ -102,7 +102,11 @@ def remove_repeated_bytes(
     raw = F.coalesce("text", F.lit("")).cast("binary")
     texts = ids_and_texts(one_per_id(docs), text=raw)
     with Workspace(docs.sparkSession) as work:
-        suspects = work.save(_screen(texts, min_bytes, shard_bytes, crowd))
+        list_anchors = functools.partial(_list_anchors, min_bytes, shard_bytes)
+        anchors = work.save(map_batches(texts, list_anchors, f"anchor long, copies long, {_PLACE}"))
+        suspects = work.save(_screen(anchors, crowd))
+        work.discard(anchors)
+
         pieces = map_batches(
             # Saving this frees the shuffled texts before the pieces are shuffled.
             work.save(texts.join(suspects, "doc_id")),
@@ -123,27 +127,21 @@ def remove_repeated_bytes(
     )
 
 
-def _screen(texts: DataFrame, width: int, shard_bytes: int, crowd: int) -> DataFrame:
-    """Per document, the ``suspects``: ranges of window starts whose anchor occurs more than once."""
-    anchors = map_batches(
-        texts,
-        functools.partial(_list_anchors, width, shard_bytes),
-        f"anchor long, copies long, {_PLACE}, more array<struct<{_PLACE}>>",
-    )
-    # A shard sends one row per anchor, however often it holds it.
-    counted = anchors.withColumn("copies", F.sum("copies").over(Window.partitionBy("anchor")))
-    place = F.array(F.struct("doc_id", "start", "end"))
+def _screen(anchors: DataFrame, crowd: int) -> DataFrame:
+    """Per document, the ``suspects``: ranges of window starts whose anchor is not unique."""
+    totals = summary_to_join(anchors, "anchor", F.sum("copies").alias("total")).where("total > 1")
+    suspect = F.struct("start", "end", (F.col("total") > crowd).alias("crowded"))
     return (
-        counted.where("copies > 1")
-        .select(F.inline(F.coalesce("more", place)), (F.col("copies") > crowd).alias("crowded"))
+        anchors.join(totals, "anchor")
+        .select("doc_id", suspect.alias("suspect"))
         .repartition("doc_id")
         .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("start", "end", "crowded")).alias("suspects"))
+        .agg(F.collect_list("suspect").alias("suspects"))
     )
 
 
 def _list_anchors(width: int, shard_bytes: int, batches: Batches) -> Iterator[Columns]:
-    """A row per shard and anchor, with its first range of windows, and all if it has ``more``."""
+    """A row for each range of windows with one anchor, and how often it occurs there."""
     for batch in batches:
         texts = Ragged.of_bytes(batch["text"])
         long = np.flatnonzero(texts.lengths >= width)
@@ -154,20 +152,7 @@ def _list_anchors(width: int, shard_bytes: int, batches: Batches) -> Iterator[Co
             # An anchor that stays although its string has left the window has occurred once more.
             left = np.flatnonzero(leaves)
             copies = 1 + np.searchsorted(left, last - 1) - np.searchsorted(left, first)
-
-            order = np.argsort(anchor[first])
-            anchors = anchor[first[order]]
-            places = [column[order] for column in shard.places(first, last)]
-            opens = np.flatnonzero(changes(anchors))
-            counts = np.diff(opens, append=len(order))
-            several = np.repeat(counts > 1, counts)
-            more = pa.ListArray.from_arrays(
-                offsets_of(counts * (counts > 1)),
-                pa.StructArray.from_arrays([c[several] for c in places], ["doc_id", "start", "end"]),
-                mask=pa.array(counts == 1),
-            )
-            totals = np.add.reduceat(copies[order], opens)
-            yield anchors[opens], totals, *(column[opens] for column in places), more
+            yield anchor[first], copies, *shard.places(first, last)
 
 
 def _shards(
@@ -323,7 +308,8 @@ def _merge_runs(
         fresh, staying = later[~found], pair[~is_later]
         within = slot[~found] - np.searchsorted(pair[earlier], pair[fresh])
         target = np.searchsorted(staying, pair[fresh]) + within
-        at, run = np.insert(at[~is_later], target, at[fresh]), np.insert(staying, target, pair[fresh])
+        at = np.insert(at[~is_later], target, at[fresh])
+        run = np.insert(staying, target, pair[fresh])
         step *= 2
     return at, run
 
