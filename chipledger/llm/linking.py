@@ -165,9 +165,10 @@ def _label(tile: np.ndarray, asks: np.ndarray, answers: np.ndarray, similar: Sim
         sizes = np.diff(starts, append=len(remaining))
         pivot = np.repeat(remaining[starts], sizes)
         apart = label[pivot] != label[remaining]
-        undone = np.repeat(np.logical_or.reduceat(apart, starts) & asks[remaining[starts]], sizes)
+        any_apart, any_asks = (np.logical_or.reduceat(f, starts) for f in (apart, asks[remaining]))
+        undone = np.repeat(any_apart & any_asks, sizes)
 
-        met = np.flatnonzero(apart & undone & answers[remaining])
+        met = np.flatnonzero(apart & asks[pivot] & answers[remaining])
         linked = met[similar(pivot[met], remaining[met])] if len(met) else met
         if len(linked):
             renamed = np.arange(len(label))

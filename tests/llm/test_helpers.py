@@ -11,13 +11,15 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from chipledger.llm import workspace
 from chipledger.llm.arrays import Ragged, covered, hash_ranges
 from chipledger.llm.batches import whole_groups
 from chipledger.llm.corpus import attach_spans, merge_spans, one_per_id, without_spans
 from chipledger.llm.words import DIGIT, classify, single_spaced, word_ranges
-from chipledger.llm.workspace import Workspace
+from chipledger.llm.workspace import Workspace, broadcast_if_few, summary_to_join
 from chipledger.sources.scratch import scratch_root
 from tests.llm.corpora import TEXTS, odd_documents
+from tests.support import frames
 from tests.support.frames import frame, plan_of, tuples_of
 
 many = settings(max_examples=200, deadline=None, database=None)
@@ -101,6 +103,27 @@ def test_a_workspace_leaves_only_the_kept_tables_even_after_a_failure(spark):
     assert tuples_of(kept) == [(1,), (2,)]
 
 
+def test_a_summary_joined_back_lets_spark_split_the_hot_key(spark, no_broadcast):
+    key = F.when(F.col("id") % 3 > 0, 0).otherwise(F.col("id")).alias("key")
+    rows = spark.range(0, 90_000, numPartitions=12).select(key, F.xxhash64("id").alias("value"))
+    small_is_skewed = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+    }
+    with frames.settings(spark, small_is_skewed):
+        joined = rows.join(summary_to_join(rows, "key", F.min("value").alias("least")), "key")
+        assert joined.toArrow().num_rows == 90_000
+    assert "skew=true" in plan_of(joined)
+
+
+def test_only_tables_that_are_measured_to_be_small_are_broadcast(spark, no_broadcast, monkeypatch):
+    lists = spark.range(4).withColumn("listed", F.lit([1, 2]))
+    monkeypatch.setattr(workspace, "BROADCAST_ENTRIES", 11)
+    joins = (spark.range(9).join(broadcast_if_few(lists, name), "id") for name in (None, "listed"))
+    assert ["Broadcast" in plan_of(joined) for joined in joins] == [True, False]
+
+
 def test_the_rest_of_the_library_does_not_import_these_operators():
     library = Path(__file__).parents[2] / "chipledger"
     others = [path for path in library.rglob("*.py") if path.parent.name != "llm"]
