@@ -12,7 +12,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass, field
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -123,8 +123,15 @@ class Table:
         """
         seed, stored = self._open()
         names = [n for n in stored.names() if parts is None or n.removeprefix(_PART) in parts]
-        if paths := [*(seed if parts is None else []), *map(stored.path, names)]:
-            return read_parquet(self.spark, self.schema, *paths, nested=True)
+        # The subfolders of a seed may stand for columns; those of the parts never do.
+        sources = {False: seed if parts is None else [], True: list(map(stored.path, names))}
+        frames = [
+            read_parquet(self.spark, self.schema, *paths, nested=nested)
+            for nested, paths in sources.items()
+            if paths
+        ]
+        if frames:
+            return reduce(DataFrame.unionByName, frames)
         if self.schema is None:
             raise FileNotFoundError(f"no table at {self.path}")
         return no_rows(self.spark, self.schema)

@@ -150,6 +150,14 @@ def test_a_branch_and_its_source_do_not_see_each_others_writes(spark, tmp_path):
         Warehouse.branch(spark, source.root, branch.root)
 
 
+def test_a_given_table_may_keep_a_column_in_its_folder_names(spark, tmp_path):
+    given = str(tmp_path / "cpu_model_names.parquet")
+    names(spark, 1, 2).write.partitionBy("cpu_model").parquet(given)
+    table = Warehouse(spark, tmp_path).model_names
+    table.append(names(spark, 3))
+    assert tuples_of(table.read()) == tuples_of(names(spark, 1, 2, 3))
+
+
 def test_missing_input_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_input(spark, tmp_path, "search_pages")
