@@ -32,6 +32,7 @@ BLOCK_BYTES = 512
 _CHUNK_BYTES = 4 << 20
 _LENGTH_BITS = 8
 _SPARE_PASSAGES = 32
+_VERDICT = StructType().add("lang_pred", "string").add("score", "double").add("fit", "double")
 
 
 class Language(NamedTuple):
@@ -88,15 +89,17 @@ def learn_languages(
 
 
 def identify_languages(docs: DataFrame, languages: list[Language]) -> DataFrame:
-    """Add ``lang_pred`` and ``score`` to every row, judging by its whole ``text`` alone.
+    """Add ``lang_pred``, ``score`` and ``fit`` to every row, judging by its whole ``text`` alone.
 
     Only the lower-case letters of a text count, with one space between words. The score is the
     share of the runner-up's cross entropy that the winner saves: near 0 for text that fits no
-    language or two, and at most 1. A tie goes to the first name, with score 0. A text that is null
-    or has no letter is ``und`` with score 0, as is every text if no language was learned.
+    language or two, and at most 1. ``fit`` tells those cases apart: it is the share saved against
+    knowing no language, if each block of the text takes its own best one. A tie goes to the first
+    name, with score 0. A text that is null or has no letter is ``und`` with both at 0, as is every
+    text if no language was learned.
 
-    Rows are judged one by one, without a shuffle, so null and repeated ids stay. Columns already
-    named ``lang_pred`` or ``score`` are replaced, and an empty table gives no rows.
+    Rows are judged one by one, without a shuffle, so null and repeated ids stay. Columns that have
+    one of the three names already are replaced, and an empty table gives no rows.
     """
     plain = [(name, size, tuple(automaton)) for name, size, automaton in languages]
     shared = docs.sparkSession.sparkContext.broadcast(plain)
@@ -104,13 +107,13 @@ def identify_languages(docs: DataFrame, languages: list[Language]) -> DataFrame:
     def task(batches: Batches) -> Batches:
         learned = [Language(name, n, SuffixAutomaton(*parts)) for name, n, parts in shared.value]
         for chunk in chunks(batches, "text", _CHUNK_BYTES):
-            names, scores = _judge(Ragged.of_bytes(chunk["text"]), learned)
-            verdicts = [chunk["row"], pa.array(names, pa.string()), pa.array(scores)]
-            yield pa.record_batch(verdicts, names=["row", "lang_pred", "score"])
+            names, *shares = _judge(Ragged.of_bytes(chunk["text"]), learned)
+            verdicts = [pa.array(names, pa.string()), *map(pa.array, shares)]
+            yield pa.record_batch([chunk["row"], *verdicts], names=["row", *_VERDICT.names])
 
-    rows = spread(docs.drop("lang_pred", "score")).select(F.struct("*").alias("row"), valid_text())
-    schema = StructType([rows.schema["row"]]).add("lang_pred", "string").add("score", "double")
-    return rows.mapInArrow(task, schema).select("row.*", "lang_pred", "score")
+    rows = spread(docs.drop(*_VERDICT.names)).select(F.struct("*").alias("row"), valid_text())
+    judged = rows.mapInArrow(task, StructType([rows.schema["row"], *_VERDICT]))
+    return judged.select("row.*", *_VERDICT.names)
 
 
 def _least_hashed(passages: DataFrame, wanted: int) -> DataFrame:
@@ -135,27 +138,26 @@ def _build_automata(batches: Batches) -> Iterator[Columns]:
         yield row["lang"], [len(sample)], *([part.tobytes()] for part in automaton)
 
 
-def _judge(texts: Ragged, languages: list[Language]) -> tuple[np.ndarray, np.ndarray]:
+def _judge(texts: Ragged, languages: list[Language]) -> tuple[np.ndarray, ...]:
     names = np.full(len(texts.lengths), UNDETERMINED, object)
-    scores = np.zeros(len(names))
+    scores, fits = np.zeros((2, len(names)))
     characters = classify(texts)
     lettered = Ragged(characters.kinds == LETTER, texts.offsets).sums()
     if not languages or not lettered.any():
-        return names, scores
+        return names, scores, fits
 
-    letters = single_spaced(characters, MARK)
-    lanes, blocks = _lanes(letters)
-    padding = np.diff(blocks) * BLOCK_BYTES - letters.lengths
-    phrases = np.array(
-        [Ragged(each.automaton.count_phrases(lanes), blocks).sums() - padding for each in languages]
-    )
+    lanes, blocks = _lanes(single_spaced(characters, MARK))
+    sizes = np.count_nonzero(lanes, axis=0)
+    phrases = [each.automaton.count_phrases(lanes) - (BLOCK_BYTES - sizes) for each in languages]
     bits = np.log2([each.sample_bytes for each in languages]) + _LENGTH_BITS
     # Knowing nothing costs a phrase per byte. That never wins, but may be the runner-up.
-    costs = np.vstack([phrases * bits[:, None], letters.lengths * bits.min()])[:, lettered]
+    block_costs = np.vstack([phrases * bits[:, None], sizes * bits.min()])
+    costs = np.array([Ragged(row, blocks).sums()[lettered] for row in block_costs])
     best, runner_up = np.sort(costs, axis=0)[:2]
-    names[lettered] = np.array([each.name for each in languages], object)[costs.argmin(axis=0)]
+    names[lettered] = np.array([each.name for each in languages], object)[costs[:-1].argmin(axis=0)]
     scores[lettered] = 1 - best / runner_up
-    return names, scores
+    fits[lettered] = 1 - Ragged(block_costs.min(axis=0), blocks).sums()[lettered] / costs[-1]
+    return names, scores, fits
 
 
 def _lanes(texts: Ragged) -> tuple[np.ndarray, np.ndarray]:

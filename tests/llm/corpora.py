@@ -25,6 +25,7 @@ SYLLABLES = {
 CLASHING_NAMES = """
     id root group start end length offset ids row rows score lang_pred kept rank selected noise
     removed_spans n_bytes n_tokens fingerprint contaminated words weight payload anchor set0 a.b
+    fit
 """.split()
 
 
