@@ -20,12 +20,14 @@ from chipledger.llm.packing import pack_documents
 from chipledger.llm.tokenizer import load_encoder
 from chipledger.llm.workspace import Workspace, broadcast_if_few
 
-# Text that no learned language explains better than the others scores below this.
+# A text is in no learned language if none stands out by this score, and none fits it this well.
+# That fit means phrases of 2.5 bytes on average, which text in two learned languages exceeds.
 MIN_LANGUAGE_SCORE = 0.1
+MIN_LANGUAGE_FIT = 0.6
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that are clearly in a learned language, and set ``lang`` to it.
+    """Keep the documents written in learned languages, and set ``lang`` to the main one.
 
     Texts that are null or have no letter go. If the labels teach no language, nothing can be told
     about the other documents, and they stay as they are.
@@ -34,7 +36,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     languages = learn_languages(docs.where(~is_held_out()))
     if not languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    judged = identify_languages(docs, languages).where(F.col("score") >= MIN_LANGUAGE_SCORE)
+    known = (F.col("score") >= MIN_LANGUAGE_SCORE) | (F.col("fit") >= MIN_LANGUAGE_FIT)
+    judged = identify_languages(docs, languages).where(known)
     return judged.withColumn("lang", F.col("lang_pred")).select(*DOCUMENT_COLUMNS)
 
 
