@@ -63,6 +63,13 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     assert all(row["n_chars"] == len(row["text"]) and row["lang"] for row in rows)
 
 
+def test_a_document_in_two_learned_languages_stays(spark):
+    mixed = [f"{prose(-1, 100, 'north')} {prose(-1, n, 'south')}" for n in range(80, 200, 9)]
+    rows = [document(*row) for row in [*CLEAN.items(), *enumerate(mixed, start=200)]]
+    kept = corpus_pipeline.keep_known_languages(spark, frame(spark, DOCUMENTS, rows), "")
+    assert kept.count() == len(rows)
+
+
 def test_the_packed_tokens_are_the_cleaned_texts(spark, tokenizer, tmp_path):
     scratch = Path(scratch_root(spark))
     before = set(scratch.glob("*"))
