@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from chipledger.llm.arrays import Ragged, offsets_of, ranges
 from chipledger.llm.automaton import SuffixAutomaton
-from chipledger.llm.batches import Batches, Columns, chunks, map_batches
+from chipledger.llm.batches import Batches, Columns, chunks, map_arrow, map_batches
 from chipledger.llm.corpus import spread, valid_text
 from chipledger.llm.words import LETTER, MARK, classify, single_spaced
 from chipledger.llm.workspace import Workspace
@@ -29,7 +29,7 @@ UNDETERMINED = "und"
 
 # Texts are parsed in blocks of this many bytes, side by side. A phrase ends with its block.
 BLOCK_BYTES = 512
-_CHUNK_BYTES = 4 << 20
+_CHUNK_BYTES = 3 << 20
 _LENGTH_BITS = 8
 _SPARE_PASSAGES = 32
 _VERDICT = StructType().add("lang_pred", "string").add("score", "double").add("fit", "double")
@@ -112,7 +112,7 @@ def identify_languages(docs: DataFrame, languages: list[Language]) -> DataFrame:
             yield pa.record_batch([chunk["row"], *verdicts], names=["row", *_VERDICT.names])
 
     rows = spread(docs.drop(*_VERDICT.names)).select(F.struct("*").alias("row"), valid_text())
-    judged = rows.mapInArrow(task, StructType([rows.schema["row"], *_VERDICT]))
+    judged = map_arrow(rows, task, StructType([rows.schema["row"], *_VERDICT]))
     return judged.select("row.*", *_VERDICT.names)
 
 
