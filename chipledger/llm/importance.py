@@ -4,17 +4,22 @@ See Xie et al., "Data Selection for Language Models via Importance Resampling" (
 word pairs are hashed into buckets. One bag-of-buckets model is fitted to the target texts and one
 to the whole raw corpus; a document's weight is the ratio of its likelihoods. Taking the ``k``
 largest log weights after adding Gumbel noise samples ``k`` by weight, without replacement.
+
+A single raw model cannot see a fault that is thinly spread: the good words of a long text outweigh
+its few insults. So raw text may be modelled as a mixture, of the corpus' model and one for each
+kind of *fault*. A document that any of them explains better than the target gets a low weight.
 """
 
 from __future__ import annotations
 
 import functools
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chipledger.llm.arrays import GOLDEN, Ragged, mix
@@ -27,73 +32,137 @@ from chipledger.operators.numbering import number_rows
 _UNIFORM_BITS = 52
 
 
+class Examples(NamedTuple):
+    """Wanted texts, the texts with each fault, and how many of those there are per wanted one."""
+
+    target: DataFrame
+    faults: list[DataFrame]
+    fault_odds: list[float]
+
+
 def fit_log_ratios(
-    target: DataFrame, raw: DataFrame, *, bucket_bits: int = 18, pseudo_count: float = 4
+    target: DataFrame,
+    raw: DataFrame,
+    faults: Sequence[DataFrame] = (),
+    *,
+    bucket_bits: int = 18,
+    pseudo_count: float = 4,
+    min_lift: float = 8,
 ) -> np.ndarray:
-    """For each bucket, the log of its probability in ``target`` over that in ``raw``.
+    """For each bucket, the log of its probability in ``target`` over that in other texts.
 
-    Every row of both tables counts, with its whole text. Case and runs of punctuation are features
-    too, since they say much about quality. An empty target gives zeros: no text is preferred.
+    The first row of the result is for ``raw``, and one follows for each table of ``faults``. Every
+    row of every table counts, with its whole text. Case and runs of punctuation are features too,
+    since they say much about quality. An empty target is modelled like ``raw``, and an empty table
+    of faults like the target, so their rows are zeros.
 
     Args:
         bucket_bits: There are ``2**bucket_bits`` buckets, which bounds the model's size.
         pseudo_count: Added both to a bucket's count in the target and to the count that the raw
             model expects there, so that a small target does not condemn every word that it lacks.
+        min_lift: A fault's model is the target's, raised in the buckets that its examples use over
+            this many times as often. The chance differences of all other buckets would drown them.
     """
-    if not 1 <= bucket_bits <= 24 or pseudo_count <= 0:
-        raise ValueError("need 1 <= bucket_bits <= 24 and a positive pseudo_count")
+    if not 1 <= bucket_bits <= 24 or pseudo_count <= 0 or min_lift < 1:
+        raise ValueError("need 1 <= bucket_bits <= 24, a positive pseudo_count and min_lift >= 1")
     in_target, in_raw = (_count_features(rows, bucket_bits) for rows in (target, raw))
     raw_model = (in_raw + 1) / (in_raw.sum() + len(in_raw))
-    ratios = (in_target + pseudo_count) / (in_target.sum() * raw_model + pseudo_count)
-    return np.log(ratios / np.average(ratios, weights=raw_model))
-
-
-def resample(docs: DataFrame, log_ratios: np.ndarray, *, share: float, seed: int = 0) -> DataFrame:
-    """Weigh every row, and select ``share`` of them (rounded) by Gumbel top-k.
+    over_raw = _normalised(_lifts(in_target, raw_model, pseudo_count), raw_model)
+    target_model = raw_model * over_raw
+
+    log_ratios = [np.log(over_raw)]
+    for faulty in faults:
+        lifts = _lifts(_count_features(faulty, bucket_bits), target_model, 1)
+        log_ratios.append(-np.log(_normalised(np.where(lifts > min_lift, lifts, 1), target_model)))
+    return np.array(log_ratios)
+
+
+def resample(
+    docs: DataFrame,
+    log_ratios: np.ndarray,
+    fault_odds: Sequence[float] = (),
+    *,
+    share: float | None = None,
+    seed: int = 0,
+) -> DataFrame:
+    """Weigh every row by the models of :func:`fit_log_ratios`, and select by Gumbel top-k.
 
     The noise is a hash of ``seed``, ``doc_id`` and ``text``, so a rerun or a retried task draws the
     same sample. A null or empty text has log weight 0. Rows are weighed one by one, so null and
     repeated ids stay; repeated rows tie, and take consecutive ranks. Other columns are ignored, and
     an empty table gives no rows.
 
+    Args:
+        fault_odds: For each fault, how many documents have it for each one that has none.
+        share: The share of rows to select, rounded. By default, as many are selected as the models
+            expect to be free of faults; without any fault, that is all.
+
     Returns:
-        Per row: ``doc_id``, ``n_features``, ``log_weight``, ``sample_key`` (with the noise), its
-        ``rank`` from 1 for the largest, and ``selected``.
+        Per row: ``doc_id``, ``n_features``, ``log_weight``, ``fault_risk`` (the chance that it has
+        a fault), ``sample_key`` (the log weight with the noise), its ``rank`` from 1 for the
+        largest, and ``selected``.
     """
-    if not 0 <= share <= 1:
+    log_ratios = np.atleast_2d(log_ratios)
+    if share is not None and not 0 <= share <= 1:
         raise ValueError("share must lie between 0 and 1")
+    if len(fault_odds) != len(log_ratios) - 1 or min(fault_odds, default=1) <= 0:
+        raise ValueError("need positive odds for each fault of log_ratios")
     shared = docs.sparkSession.sparkContext.broadcast(log_ratios)
-    bucket_bits = len(log_ratios).bit_length() - 1
+    bucket_bits = log_ratios.shape[1].bit_length() - 1
+    log_odds = np.log([1, *fault_odds])[:, None]
 
     def weigh(rows: pa.RecordBatch, texts: Ragged) -> Columns:
-        features = _features(texts, bucket_bits)
-        weights = Ragged(shared.value[features.values], features.offsets).sums()
-        return rows["doc_id"], features.lengths, weights, weights + rows["noise"].to_numpy()
+        buckets, offsets = features = _features(texts, bucket_bits)
+        # For each part of the mixture, the log of its odds against the target, given the text.
+        parts = log_odds - [Ragged(ratios.take(buckets), offsets).sums() for ratios in shared.value]
+        weights = np.logaddexp.reduce(log_odds) - np.logaddexp.reduce(parts)
+        risks = 1 - np.exp(-np.logaddexp.reduce(parts[1:], initial=0))
+        return rows["doc_id"], features.lengths, weights, risks, weights + rows["noise"].to_numpy()
 
     drawn = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 64 - _UNIFORM_BITS)
     noise = -F.log(-F.log((drawn + 0.5) / 2**_UNIFORM_BITS))
-    schema = "doc_id long, n_features long, log_weight double, sample_key double"
+    schema = "doc_id long, n_features long, log_weight double, fault_risk double, sample_key double"
+    # Decimals add up to the same size in any order.
+    faultless = F.zeroifnull(F.sum((1 - F.col("fault_risk")).cast("decimal(20, 6)")))
+    size = faultless if share is None else share * F.count("*")
     with Workspace(docs.sparkSession) as work:
         weighed = work.save(map_texts(ids_and_texts(docs, noise.alias("noise")), weigh, schema))
-        wanted = math.floor(share * weighed.count() + 0.5)
+        wanted = math.floor(weighed.agg(size.cast("double")).first()[0] + 0.5)
         ranked = number_rows(weighed, [F.desc("sample_key"), "doc_id"], "rank")
     return ranked.withColumn("selected", F.col("rank") <= wanted)
 
 
-def labelled_target(
-    docs: DataFrame, labels: DataFrame, *, max_docs: int = 200_000
-) -> tuple[DataFrame, float]:
-    """The documents labelled as of good quality and not toxic, and the share of good quality.
+def labelled_examples(docs: DataFrame, labels: DataFrame, *, max_docs: int = 200_000) -> Examples:
+    """The documents labelled as good and not toxic, as of low quality, and as good but toxic.
 
-    Labels with a null are ignored; without any label the share is 1. At most ``max_docs`` ids are
-    taken, chosen by hash. That bounds their broadcast, and no text is shuffled.
+    Labels with a null are ignored, repeated ones count once, and a fault that no label has is left
+    out. Of each kind at most ``max_docs`` ids are taken, chosen by hash. That bounds their
+    broadcast, and no text is shuffled. The odds are those of all labels.
     """
-    known = labels.dropna(subset=["doc_id", "quality", "toxic"])
-    good = F.col("quality") == 1
-    share = known.agg(F.coalesce(F.avg(good.cast("double")), F.lit(1.0))).first()[0]
-    exemplary = known.where(good & (F.col("toxic") == 0)).select("doc_id")
-    ids = exemplary.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_docs)
-    return docs.join(F.broadcast(ids), "doc_id", "left_semi"), share
+    known = labels.select("doc_id", "quality", "toxic").dropna().distinct()
+    good, harmless = F.col("quality") == 1, F.col("toxic") == 0
+    wanted, faults = good & harmless, [~good, good & ~harmless]
+    n_wanted, *counts = known.agg(*map(F.count_if, [wanted, *faults])).first()
+
+    def labelled(kind: Column) -> DataFrame:
+        ids = known.where(kind).select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id")
+        return docs.join(F.broadcast(ids.limit(max_docs)), "doc_id", "left_semi")
+
+    return Examples(
+        labelled(wanted),
+        [labelled(fault) for fault, count in zip(faults, counts) if count],
+        [count / max(n_wanted, 1) for count in counts if count],
+    )
+
+
+def _lifts(counts: np.ndarray, model: np.ndarray, pseudo_count: float) -> np.ndarray:
+    """How many times as often each bucket was counted as the model expects."""
+    return (counts + pseudo_count) / (counts.sum() * model + pseudo_count)
+
+
+def _normalised(lifts: np.ndarray, model: np.ndarray) -> np.ndarray:
+    """Scale the lifts so that they turn the model into another distribution."""
+    return lifts / np.average(lifts, weights=model)
 
 
 def _features(texts: Ragged, bucket_bits: int) -> Ragged:

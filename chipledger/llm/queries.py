@@ -105,11 +105,11 @@ def template_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def importance_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weigh all documents by their likeness to the good ones in ``labels``, and sample by weight.
 
-    The sample takes the same share of the corpus as good quality has of the labels.
+    The sample takes as many documents as are expected to be neither of low quality nor toxic.
     """
     docs = _texts(spark, data_dir)
-    target, share = importance.labelled_target(docs, read_table(spark, data_dir, "labels"))
-    return importance.resample(docs, importance.fit_log_ratios(target, docs), share=share)
+    target, faults, odds = importance.labelled_examples(docs, read_table(spark, data_dir, "labels"))
+    return importance.resample(docs, importance.fit_log_ratios(target, docs, faults), odds)
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:

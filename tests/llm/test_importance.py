@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chipledger.llm import queries
-from chipledger.llm.importance import fit_log_ratios, labelled_target, resample
+from chipledger.llm.importance import fit_log_ratios, labelled_examples, resample
 from tests.llm.corpora import TEXTS, odd_documents, prose
 from tests.support.frames import frame, read_rows, rows_of, tuples_of
 
@@ -71,16 +71,42 @@ def test_odd_rows_are_all_ranked_and_an_empty_target_prefers_nothing(spark, no_d
 def test_an_empty_table(no_documents):
     ratios = fit_log_ratios(no_documents, no_documents)
     assert rows_of(resample(no_documents, ratios, share=1)) == []
+    ratios = fit_log_ratios(no_documents, no_documents, [no_documents])
+    assert rows_of(resample(no_documents, ratios, [1])) == []
 
 
-def test_the_target_is_a_bounded_set_of_the_good_labelled_documents(spark):
+def test_the_examples_are_bounded_sets_of_the_labelled_documents(spark):
     docs = frame(spark, TEXTS, [(at, "text") for at in range(9)])
     rows = [(0, 1, 0), (1, 1, 0), (1, 1, 0), (2, 0, 0), (3, 1, 1), (4, None, 0), (None, 1, 0)]
     labels = spark.createDataFrame(rows, "doc_id long, quality int, toxic int")
-    target, share = labelled_target(docs, labels)
-    assert (tuples_of(target, "doc_id"), share) == ([(0,), (1,)], 0.8)
-    assert labelled_target(docs, labels, max_docs=1)[0].count() == 1
-    assert labelled_target(docs, labels.limit(0))[1] == 1
+    target, faults, odds = labelled_examples(docs, labels)
+    assert tuples_of(target, "doc_id") == [(0,), (1,)]
+    assert ([tuples_of(each, "doc_id") for each in faults], odds) == ([[(2,)], [(3,)]], [0.5, 0.5])
+    assert labelled_examples(docs, labels, max_docs=1).target.count() == 1
+
+    target, faults, odds = labelled_examples(docs, labels.limit(0))
+    unguided = resample(docs, fit_log_ratios(target, docs, faults), odds)
+    assert tuples_of(unguided, "fault_risk", "selected") == [(0, True)] * 9
+
+
+def test_a_few_bad_words_in_a_long_good_text_are_not_outweighed(spark):
+    # "grumph" stands in for an insult, and the shouting is made-up junk.
+    def text(at):
+        good = prose(at, 40 + 7 * at)
+        return {0: good + " grumph" * (3 + at // 20), 1: good.upper()}.get(at % 5, good)
+
+    docs = frame(spark, TEXTS, [*((at, text(at)) for at in range(200)), (None, None)])
+    taught = docs.where("doc_id % 2 = 0")
+    target, *faults = (taught.where(f"doc_id % 5 {kind}") for kind in ("> 1", "= 1", "= 0"))
+    found = resample(docs, fit_log_ratios(target, docs, faults), [1 / 3, 1 / 3])
+    by_id = {row["doc_id"]: row for row in rows_of(found)}
+    empty = by_id.pop(None)
+    assert (empty["log_weight"], empty["fault_risk"]) == (0, pytest.approx(0.4))
+    clean = {doc_id for doc_id in by_id if doc_id % 5 > 1}
+    assert {doc_id for doc_id, row in by_id.items() if row["fault_risk"] < 0.5} == clean
+    # The empty text takes part in the draw, and may win the place of a clean one.
+    selected = {doc_id for doc_id, row in by_id.items() if row["selected"]}
+    assert selected <= clean and len(selected) + empty["selected"] == len(clean)
 
 
 def test_the_query_tells_good_from_junk_on_labels_that_it_has_not_seen(spark, data_root, tmp_path):
@@ -98,3 +124,4 @@ def test_the_query_tells_good_from_junk_on_labels_that_it_has_not_seen(spark, da
 
     assert kept(quality=1, toxic=0) > 0.95
     assert kept(quality=0, toxic=0) < 0.2
+    assert kept(quality=1, toxic=1) < 0.5
