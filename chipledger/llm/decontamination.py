@@ -79,7 +79,7 @@ def find_contamination(
         known = F.broadcast(probes) if probes.count() <= broadcast_probes else probes
         matches = _document_windows(texts, known, window).join(index, "template")
         found = work.keep(
-            _passages(matches, window, min_words)
+            _passages(matches, min_words)
             .groupBy("doc_id")
             .agg(
                 F.sort_array(F.collect_set("item_id")).alias("item_ids"),
@@ -126,6 +126,18 @@ def _hashed(start: Column, length: int) -> Column:
     return F.xxhash64(*(F.get("codes", start + step) for step in range(length)))
 
 
+def _window_key(start: Column, window: int) -> Column:
+    """What windows are joined on: their template, and their words too if it is mostly slots.
+
+    Such a template, like that of any row of numbers, tells nothing. Joined by itself, it would pair
+    every table of figures in the corpus with every one in the benchmark.
+    """
+    placeholders = [F.xxhash64(F.lit(slot)) for slot in (_NUMBER, _NAME, _UNIT)]
+    slots = F.size(F.filter(F.slice("codes", start + 1, window), lambda c: c.isin(placeholders)))
+    words = F.transform(F.slice("words", start + 1, window), lambda word: F.lower(word))
+    return F.xxhash64(_hashed(start, window), F.when(2 * slots > window + 2, words))
+
+
 def _starts(length: int, first: int = 0, step: int = 1) -> Column:
     """A row for every ``step``-th place from ``first`` on that ``length`` words follow."""
     last = F.size("codes") - length
@@ -154,7 +166,7 @@ def _index(benchmark: DataFrame, window: int) -> DataFrame:
             "item_at",
             F.size("words").alias("item_length"),
             F.slice("words", at + 1, window).alias("item_words"),
-            _hashed(at, window).alias("template"),
+            _window_key(at, window).alias("template"),
             F.array(*(_hashed(at + offset, length) for offset in range(spacing))).alias("probes"),
         )
     )
@@ -183,12 +195,12 @@ def _document_windows(texts: DataFrame, probes: DataFrame, window: int) -> DataF
             "doc_id",
             (probe_at + at).alias("at"),
             F.slice("words", at + 1, window).alias("words"),
-            _hashed(at, window).alias("template"),
+            _window_key(at, window).alias("template"),
         )
     )
 
 
-def _passages(matches: DataFrame, window: int, min_words: int) -> DataFrame:
+def _passages(matches: DataFrame, min_words: int) -> DataFrame:
     """The alignments that cover enough of their item. A group is no larger than the item."""
 
     def pair(item_word: Column, step: Column) -> Column:
@@ -207,8 +219,6 @@ def _passages(matches: DataFrame, window: int, min_words: int) -> DataFrame:
         (F.col("at") - F.col("item_at")).alias("shift"),
         F.transform("item_words", pair).alias("pairs"),
     ).withColumn("verbatim", F.forall("pairs", lambda each: each["was"] == each["now"]))
-    # A window that is mostly slots, like any row of numbers, counts only word for word.
-    telling = 2 * F.size(F.filter("pairs", lambda each: each["slot"].isNull())) >= window - 2
     is_slot, is_name = F.col("slot").isNotNull(), F.col("slot") == _NAME
     consistent = (distinct(is_slot, "slot", "was", "now") == distinct(is_slot, "slot", "was")) & (
         distinct(is_name, "was", "now") == distinct(is_name, "now")
@@ -217,8 +227,7 @@ def _passages(matches: DataFrame, window: int, min_words: int) -> DataFrame:
     covered = distinct(F.lit(True), "at")
     contains = (consistent & (covered >= needed)) | (distinct(F.col("verbatim"), "at") >= needed)
     return (
-        paired.where(F.col("verbatim") | telling)
-        .select(*_PASSAGE, "item_length", "verbatim", F.inline("pairs"))
+        paired.select(*_PASSAGE, "item_length", "verbatim", F.inline("pairs"))
         .groupBy(_PASSAGE)
         .agg(
             covered.alias("covered"),

@@ -5,7 +5,7 @@ from unittest import mock
 
 import pytest
 
-from chipledger.llm import queries
+from chipledger.llm import decontamination, queries
 from chipledger.llm.decontamination import find_contamination
 from chipledger.llm.workspace import Workspace
 from tests.llm.corpora import BENCHMARK, TEXTS, odd_documents, prose
@@ -76,6 +76,24 @@ def test_empty_texts_are_clean_and_no_step_runs_python(outcome):
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", "".join(plans))
 
 
+def test_tables_of_figures_are_not_all_paired_with_one_another(spark):
+    def figures(first):
+        return " ".join(map(str, range(100 * first, 100 * first + 20)))
+
+    docs = frame(spark, TEXTS, [(at, figures(at)) for at in range(30)])
+    benchmark = frame(spark, BENCHMARK, [(at, figures(at)) for at in range(29, 60)])
+    joined_windows, passages = [], decontamination._passages
+
+    def counting(matches, min_words):
+        joined_windows.append(matches.count())
+        return passages(matches, min_words)
+
+    with mock.patch.object(decontamination, "_passages", counting):
+        found = find_contamination(docs, benchmark).where("contaminated")
+    assert tuples_of(found, "doc_id", "item_ids") == [(29, [29])]
+    assert joined_windows == [13]
+
+
 def test_an_empty_table_or_benchmark(spark, no_documents):
     assert rows_of(find_contamination(no_documents, frame(spark, BENCHMARK, ITEMS))) == []
     found = find_contamination(frame(spark, TEXTS, [(1, ITEM)]), frame(spark, BENCHMARK, []))
