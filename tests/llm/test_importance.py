@@ -104,9 +104,11 @@ def test_a_few_bad_words_in_a_long_good_text_are_not_outweighed(spark):
     assert (empty["log_weight"], empty["fault_risk"]) == (0, pytest.approx(0.4))
     clean = {doc_id for doc_id in by_id if doc_id % 5 > 1}
     assert {doc_id for doc_id, row in by_id.items() if row["fault_risk"] < 0.5} == clean
-    # The empty text takes part in the draw, and may win the place of a clean one.
     selected = {doc_id for doc_id, row in by_id.items() if row["selected"]}
-    assert selected <= clean and len(selected) + empty["selected"] == len(clean)
+    assert selected <= clean
+    # Short clean texts keep a little risk, which together costs the sample one place.
+    faultless = sum(1 - row["fault_risk"] for row in [*by_id.values(), empty])
+    assert len(selected) + empty["selected"] == round(faultless) == len(clean) - 1
 
 
 def test_the_query_tells_good_from_junk_on_labels_that_it_has_not_seen(spark, data_root, tmp_path):
