@@ -94,8 +94,8 @@ def resample(
 
     Args:
         fault_odds: For each fault, how many documents have it for each one that has none.
-        share: The share of rows to select, rounded. By default, as many are selected as the models
-            expect to be free of faults; without any fault, that is all.
+        share: The share of rows to select, rounded. By default, as many are selected as are more
+            likely than not to be free of faults; without any fault, that is all.
 
     Returns:
         Per row: ``doc_id``, ``n_features``, ``log_weight``, ``fault_risk`` (the chance that it has
@@ -122,12 +122,10 @@ def resample(
     drawn = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 64 - _UNIFORM_BITS)
     noise = -F.log(-F.log((drawn + 0.5) / 2**_UNIFORM_BITS))
     schema = "doc_id long, n_features long, log_weight double, fault_risk double, sample_key double"
-    # Decimals add up to the same size in any order.
-    faultless = F.zeroifnull(F.sum((1 - F.col("fault_risk")).cast("decimal(20, 6)")))
-    size = faultless if share is None else share * F.count("*")
+    size = F.count_if(F.col("fault_risk") < 0.5) if share is None else share * F.count("*")
     with Workspace(docs.sparkSession) as work:
         weighed = work.save(map_texts(ids_and_texts(docs, noise.alias("noise")), weigh, schema))
-        wanted = math.floor(weighed.agg(size.cast("double")).first()[0] + 0.5)
+        wanted = math.floor(weighed.agg(size).first()[0] + 0.5)
         ranked = number_rows(weighed, [F.desc("sample_key"), "doc_id"], "rank")
     return ranked.withColumn("selected", F.col("rank") <= wanted)
 

@@ -105,7 +105,7 @@ def template_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def importance_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weigh all documents by their likeness to the good ones in ``labels``, and sample by weight.
 
-    The sample takes as many documents as are expected to be neither of low quality nor toxic.
+    The sample takes as many documents as are likely to be neither of low quality nor toxic.
     """
     docs = _texts(spark, data_dir)
     target, faults, odds = importance.labelled_examples(docs, read_table(spark, data_dir, "labels"))

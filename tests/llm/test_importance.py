@@ -102,13 +102,8 @@ def test_a_few_bad_words_in_a_long_good_text_are_not_outweighed(spark):
     by_id = {row["doc_id"]: row for row in rows_of(found)}
     empty = by_id.pop(None)
     assert (empty["log_weight"], empty["fault_risk"]) == (0, pytest.approx(0.4))
-    clean = {doc_id for doc_id in by_id if doc_id % 5 > 1}
-    assert {doc_id for doc_id, row in by_id.items() if row["fault_risk"] < 0.5} == clean
-    selected = {doc_id for doc_id, row in by_id.items() if row["selected"]}
-    assert selected <= clean
-    # Short clean texts keep a little risk, which together costs the sample one place.
-    faultless = sum(1 - row["fault_risk"] for row in [*by_id.values(), empty])
-    assert len(selected) + empty["selected"] == round(faultless) == len(clean) - 1
+    for doc_id, row in by_id.items():
+        assert row["selected"] == (row["fault_risk"] < 0.5) == (doc_id % 5 > 1)
 
 
 def test_the_query_tells_good_from_junk_on_labels_that_it_has_not_seen(spark, data_root, tmp_path):
