@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from os.path import commonprefix
 
+import numpy as np
+
 _ANCHOR_LENGTH = 12
 
 
@@ -33,6 +35,29 @@ def levenshtein(left: str, right: str) -> int:
     return len(right) + rising.bit_count() - falling.bit_count()
 
 
+def distances_to(line: str, others: list[str]) -> np.ndarray:
+    """:func:`levenshtein` from one line to many at once, 64 rows of their tables at a time."""
+    lengths = np.array([len(other) for other in others])
+    points = np.array(others).view(np.uint32).reshape(len(others), -1).T.copy()
+    rises, falls = np.ones(points.shape, np.uint64), np.zeros(points.shape, np.uint64)
+    for start in range(0, len(line), 64):
+        band = line[start : start + 64]
+        places = np.zeros(max(int(points.max()), *map(ord, band)) + 1, np.uint64)
+        for place, character in enumerate(band):
+            places[ord(character)] |= np.uint64(1 << place)
+        falling = np.zeros(len(others), np.uint64)
+        rising, last = ~falling, len(band) - 1
+        for characters, rise, fall in zip(points, rises, falls):
+            equal = places.take(characters) | falling | fall
+            level = (((equal & rising) + rising) ^ rising) | equal
+            up, down = falling | ~(level | rising), level & rising
+            grown, shrunk = up << 1 | rise, down << 1 | fall
+            rise[:], fall[:] = up >> last & 1, down >> last & 1
+            rising, falling = shrunk | ~(level | grown), level & grown
+    inside = np.arange(len(points))[:, None] < lengths
+    return len(line) + (rises - falls).view(np.int64).sum(axis=0, where=inside)
+
+
 def _differing_middles(left: str, right: str) -> tuple[str, str]:
     head = len(commonprefix([left, right]))
     left, right = left[head:], right[head:]

@@ -5,7 +5,9 @@
    that differ in at most ``d`` bits agree on at least ``b - d`` blocks, so joining on every choice
    of that many blocks finds all close hashes (Manku et al., 2007). Connected ones form a family.
 3. Within a family, lines are linked if their edit similarity is high enough.
-4. Of all occurrences of the lines in a connected group, the first stays.
+4. A few edits can move a SimHash any distance, so :mod:`chipledger.llm.edit_join` then finds every
+   similar pair that is still unconnected.
+5. Of all occurrences of the lines in a connected group, the first stays.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +35,7 @@ from chipledger.llm.corpus import (
     without_spans,
 )
 from chipledger.llm.edit_distance import within_edits
+from chipledger.llm.edit_join import link_similar
 from chipledger.llm.linking import BLOCK_ROWS, Similar, link_within_groups
 from chipledger.llm.words import DIGIT, classify, single_spaced, word_ranges
 from chipledger.llm.workspace import Workspace, broadcast_if_few, summary_to_join
@@ -57,8 +61,8 @@ def dedup_lines(
     ids and other columns follow the rules of :mod:`chipledger.llm`; an empty table gives no rows.
 
     Args:
-        max_bits: Lines are candidates if a chain of SimHashes at most this far apart joins them.
-            A changed word moves the hash of a short line further than that of a long one.
+        max_bits: Lines are compared first if a chain of SimHashes at most this far apart joins
+            them. It changes no result.
         min_similarity: The least ``1 - edits / length of the longer`` of linked normalised lines.
         block_rows: See :func:`~chipledger.llm.linking.link_within_groups`; it changes no result.
 
@@ -85,11 +89,18 @@ def dedup_lines(
         families = with_roots(connected_components(candidates, work)).join(lines, "id")
         members = work.save(_with_text(families, texts, work))
         alike = functools.partial(_texts_alike, min_similarity)
-        groups = connected_components(link_within_groups(members, alike, work, block_rows), work)
+        known = connected_components(link_within_groups(members, alike, work, block_rows), work)
+
+        rooted = lines.join(known, "id", "left").withColumn("root", F.coalesce("root", "id"))
+        written = _with_text(rooted, texts, work).select("group", F.col("payload").alias("text"))
+        normalised = work.save(map_texts(written, _normalise, "id long, text string, length int"))
+        groups = connected_components(
+            known.union(link_similar(normalised, min_similarity, work)), work
+        )
 
         # What goes: the later copies of each line, and each line that is not its group's first.
         copies = occurrences.join(lines.where("weight > 1"), _LINE).where(place != F.col("first"))
-        grouped = members.join(groups, "id", "left").withColumn("root", F.coalesce("root", "id"))
+        grouped = lines.join(with_roots(groups), "id")
         keepers = summary_to_join(grouped, "root", F.min("first").alias("keeper"))
         variants = grouped.join(keepers, "root").where("first <> keeper").select("first.*")
         later = copies.select(variants.columns).union(variants)
@@ -179,6 +190,11 @@ def _with_text(families: DataFrame, texts: DataFrame, work: Workspace) -> DataFr
     return holders.select(F.inline(members))
 
 
+def _normalise(rows: pa.RecordBatch, texts: Ragged) -> Columns:
+    lines = single_spaced(classify(texts), DIGIT).to_binary().cast(pa.string())
+    return rows["group"], lines, pc.utf8_length(lines)
+
+
 def _texts_alike(min_similarity: float, payloads: Ragged, _tile: np.ndarray) -> Similar:
     lines = single_spaced(classify(payloads), DIGIT).to_binary().cast(pa.string()).to_pylist()
 

@@ -6,16 +6,18 @@ from functools import cache
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from chipledger.llm import queries
+from chipledger.llm import edit_join, queries
 from chipledger.llm.arrays import Ragged, hash_ranges, offsets_of
-from chipledger.llm.edit_distance import levenshtein, within_edits
+from chipledger.llm.edit_distance import distances_to, levenshtein, within_edits
 from chipledger.llm.line_dedup import dedup_lines, pigeonhole_masks, simhashes
-from tests.llm.corpora import odd_documents, prose, reworded, smallest_connected
-from tests.support.frames import read_rows, rows_of, tuples_of
+from chipledger.llm.workspace import Workspace
+from tests.llm.corpora import TEXTS, odd_documents, prose, reworded, smallest_connected
+from tests.support.frames import frame, read_rows, rows_of, tuples_of
 
 many = settings(max_examples=200, deadline=None, database=None)
 piece = st.sampled_from(["a", "b", "abcdefghijklmn", "ba" * 10])
@@ -43,14 +45,14 @@ def normalised(line):
     return " ".join(re.findall(r"[^\W_]+", line.lower()))
 
 
-def by_brute_force(texts, max_bits):
+def alike(left, right, percent=90):
+    limit = (100 - percent) * max(len(left), len(right)) // 100
+    return abs(len(left) - len(right)) <= limit and edits(left, right) <= limit
+
+
+def by_brute_force(texts):
     lines = {normalised(line) for text in texts.values() for line in text.split("\n")} - {""}
-    family = smallest_connected(
-        lines, lambda a, b: (simhash(a) ^ simhash(b)).bit_count() <= max_bits
-    )
-    group = smallest_connected(
-        lines, lambda a, b: family[a] == family[b] and 10 * edits(a, b) <= max(len(a), len(b))
-    )
+    group = smallest_connected(lines, alike)
     seen, outcome = set(), []
     for doc_id, text in sorted(texts.items()):
         kept = []
@@ -68,6 +70,7 @@ def by_brute_force(texts, max_bits):
 def test_edit_distances_and_their_shortcuts(left, right):
     distance = edits(left, right)
     assert levenshtein(left, right) == distance
+    assert distances_to(left, [right, left, ""]).tolist() == [distance, 0, len(left)]
     assert within_edits(left, right, distance) and not within_edits(left, right, distance - 1)
 
 
@@ -99,13 +102,64 @@ def test_one_occurrence_of_each_connected_group_stays(spark, max_bits, block_row
         for at in range(1, 40)
     ]
     docs, meant = odd_documents(spark, [*texts, texts[0], prose(50, 20_000), "x\n" * 20_000])
-    expected, fuzzy_links = by_brute_force(meant, max_bits)
+    expected, fuzzy_links = by_brute_force(meant)
     found = dedup_lines(docs, max_bits=max_bits, block_rows=block_rows)
     assert tuples_of(found, "doc_id", "text") == expected
     assert fuzzy_links > 0
     assert sorted(found.columns) == sorted(docs.columns)
 
 
+def test_similar_lines_go_however_far_apart_their_simhashes_are(spark):
+    # Made-up damage: a wrong letter at every tenth place, the most that still counts as similar.
+    originals = [normalised(prose(words, words)) for words in (3, 8, 25, 60, 150)]
+    copies = [re.sub("(.{9}).", r"\1q", line) for line in originals]
+    assert all((simhash(a) ^ simhash(b)).bit_count() > 3 for a, b in zip(originals, copies))
+    found = dedup_lines(frame(spark, TEXTS, enumerate(originals + copies)))
+    assert tuples_of(found, "doc_id", "text") == list(enumerate(originals + [""] * 5))
+
+
+def mistyped_lines():
+    """Made-up lines of many lengths, each with copies on both sides of the threshold."""
+    draw, lines = random.Random(7), set()
+    for at, words in enumerate([1, 1, 2, 2, 3, 4, 6, 9, 14, 30]):
+        for _ in range(6):
+            line = normalised(prose(at, words, ["north", "east"][at % 2]))
+            for _ in range(draw.randint(0, 1 + len(line) // 8)):
+                cut = draw.randrange(len(line))
+                line = line[:cut] + draw.choice(["", "q", "雲"]) + line[cut + draw.randint(0, 1) :]
+            lines.add(line)
+    return sorted(lines)
+
+
+def assert_links_connect_all_similar(links, lines, percent):
+    nodes = range(len(lines))
+    expected = smallest_connected(nodes, lambda a, b: alike(lines[a], lines[b], percent))
+    assert smallest_connected(nodes, lambda a, b: (max(a, b), min(a, b)) in links) == expected
+    assert links
+
+
+@pytest.mark.parametrize("percent", [90, 75])
+def test_no_similar_pair_is_lost_between_blocks(spark, percent):
+    lines = mistyped_lines()
+    rows = frame(spark, TEXTS, enumerate(lines))
+    rows = rows.selectExpr("doc_id AS id", "text", "length(text) AS length")
+    with Workspace(spark) as work:
+        links = set(tuples_of(edit_join.link_similar(rows, percent / 100, work, block_size=900)))
+    assert_links_connect_all_similar(links, lines, percent)
+
+
+@pytest.mark.parametrize("pairs_at_once", [2, 256])
+def test_no_similar_pair_is_lost_in_a_crowd(monkeypatch, pairs_at_once):
+    monkeypatch.setattr(edit_join, "_MISSES", 0)
+    monkeypatch.setattr(edit_join, "_CROWD", 0)
+    monkeypatch.setattr(edit_join, "_ENTRIES_AT_ONCE", 5)
+    monkeypatch.setattr(edit_join, "_PAIRS_AT_ONCE", pairs_at_once)
+    lines = mistyped_lines()
+    rows = pa.record_batch({"id": range(len(lines)), "text": lines})
+    links = set(zip(*edit_join._link_block([rows], iter(()), 0.9)))
+    assert_links_connect_all_similar(links, lines, 90)
+
+
 def test_an_empty_table(no_documents):
     assert tuples_of(dedup_lines(no_documents)) == []
 
