@@ -39,6 +39,7 @@ UNIT_WORDS = """
 _WORD = r"[\p{L}\p{M}]++|[0-9]++(?:[.,][0-9]++){0,6}+|[$€£¥₹%°]"
 _NUMBER, _NAME, _UNIT = "<number>", "<name>", "<unit>"
 _PASSAGE = ["doc_id", "item_id", "reading", "shift"]
+_MATCH = ["doc_id", "at", "words", "item_id", "reading", "item_at", "item_length", "item_words"]
 
 
 def find_contamination(
@@ -54,7 +55,9 @@ def find_contamination(
     A document contains an item if one passage covers ``min_words`` words of it, or all of a shorter
     item, either word for word or with consistent slots. A name is any capitalised word. Items are
     also read in lower case, so that copies in all lower or all upper case are found. Items with
-    fewer than ``window`` words are too short to tell from chance, and match nothing.
+    fewer than ``window`` words are too short to tell from chance, and match nothing. Nor do slots
+    alone tell anything: a passage needs one window that is word for word, or in which at most
+    ``window // 2 + 1`` words are slots. Its other windows then count however many slots they have.
 
     A null or empty text, on either side, matches nothing. Repeated items count once; one without an
     id still contaminates, but is not listed. Documents without an id, repeated ids and other
@@ -77,7 +80,10 @@ def find_contamination(
         index = work.save(_index(benchmark, window))
         probes = work.save(index.select(F.explode("probes").alias("probe")).distinct())
         known = F.broadcast(probes) if probes.count() <= broadcast_probes else probes
-        matches = _document_windows(texts, known, window).join(index, "template")
+        matches = _document_windows(texts, known, window).join(index, ["key", "template"])
+        if not index.where("mostly_slots").isEmpty():
+            seeds = work.save(matches.select(_MATCH))
+            matches = seeds.union(_aligned_slot_windows(seeds, texts, index, window))
         found = work.keep(
             _passages(matches, min_words)
             .groupBy("doc_id")
@@ -126,16 +132,20 @@ def _hashed(start: Column, length: int) -> Column:
     return F.xxhash64(*(F.get("codes", start + step) for step in range(length)))
 
 
+def _mostly_slots(start: Column, window: int) -> Column:
+    placeholders = [F.xxhash64(F.lit(slot)) for slot in (_NUMBER, _NAME, _UNIT)]
+    slots = F.size(F.filter(F.slice("codes", start + 1, window), lambda c: c.isin(placeholders)))
+    return 2 * slots > window + 2
+
+
 def _window_key(start: Column, window: int) -> Column:
     """What windows are joined on: their template, and their words too if it is mostly slots.
 
     Such a template, like that of any row of numbers, tells nothing. Joined by itself, it would pair
     every table of figures in the corpus with every one in the benchmark.
     """
-    placeholders = [F.xxhash64(F.lit(slot)) for slot in (_NUMBER, _NAME, _UNIT)]
-    slots = F.size(F.filter(F.slice("codes", start + 1, window), lambda c: c.isin(placeholders)))
     words = F.transform(F.slice("words", start + 1, window), lambda word: F.lower(word))
-    return F.xxhash64(_hashed(start, window), F.when(2 * slots > window + 2, words))
+    return F.xxhash64(_hashed(start, window), F.when(_mostly_slots(start, window), words))
 
 
 def _starts(length: int, first: int = 0, step: int = 1) -> Column:
@@ -166,7 +176,9 @@ def _index(benchmark: DataFrame, window: int) -> DataFrame:
             "item_at",
             F.size("words").alias("item_length"),
             F.slice("words", at + 1, window).alias("item_words"),
-            _window_key(at, window).alias("template"),
+            _window_key(at, window).alias("key"),
+            _hashed(at, window).alias("template"),
+            _mostly_slots(at, window).alias("mostly_slots"),
             F.array(*(_hashed(at + offset, length) for offset in range(spacing))).alias("probes"),
         )
     )
@@ -193,13 +205,41 @@ def _document_windows(texts: DataFrame, probes: DataFrame, window: int) -> DataF
         .withColumn("at", _starts(window))
         .select(
             "doc_id",
-            (probe_at + at).alias("at"),
+            (probe_at - 2 * lead + at).alias("at"),
             F.slice("words", at + 1, window).alias("words"),
-            _window_key(at, window).alias("template"),
+            _window_key(at, window).alias("key"),
+            _hashed(at, window).alias("template"),
         )
     )
 
 
+def _aligned_slot_windows(
+    seeds: DataFrame, texts: DataFrame, index: DataFrame, window: int
+) -> DataFrame:
+    """The windows of mostly slots that match with other values, at the alignments of the seeds."""
+    # Items with one reading have the same windows, and an item's id may be null.
+    dense, at = index.where("mostly_slots"), F.col("at")
+    places = dense.groupBy("reading").agg(F.collect_set("item_at").alias("places"))
+    alignments = (
+        seeds.select("doc_id", "reading", (at - F.col("item_at")).alias("shift"))
+        .distinct()
+        .join(places, "reading")
+        .groupBy("doc_id")
+        .agg(F.collect_list(F.struct("reading", "shift", "places")).alias("alignments"))
+    )
+    aligned = texts.join(alignments, "doc_id").withColumn("words", words_of(F.col("text")))
+    windows = (
+        aligned.select("doc_id", "words", F.inline("alignments"))
+        .withColumn("item_at", F.explode("places"))
+        .withColumn("at", F.col("item_at") + F.col("shift"))
+        .where(at.between(0, F.size("words") - window))
+        .withColumn("words", F.slice("words", at + 1, window))
+    )
+    templates = _with_codes(windows).withColumn("template", _hashed(F.lit(0), window))
+    matches = templates.join(dense, ["reading", "item_at", "template"])
+    return matches.where(F.col("key") != _window_key(F.lit(0), window)).select(_MATCH)
+
+
 def _passages(matches: DataFrame, min_words: int) -> DataFrame:
     """The alignments that cover enough of their item. A group is no larger than the item."""
 

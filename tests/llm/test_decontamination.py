@@ -17,6 +17,8 @@ QUESTION = (
 )
 ITEM = QUESTION.format("Mira", "12", "km", "Tobin", "12", "km", "Mira")
 SHORT_ITEM = "what is the tallest tree in the old northern wood"
+MEAN = "What is the mean of {}, {}, {}, {}, {}, {} and {}?"
+SERIES = "{} {} {} {} {} {} {} {} is a series with which rule?"
 ITEMS = [
     (1, ITEM),
     (1, ITEM),
@@ -26,6 +28,8 @@ ITEMS = [
     (None, prose("unnumbered", 20)),
     (5, None),
     (6, ""),
+    (7, MEAN.format(*range(12, 31, 3))),
+    (None, SERIES.format(1, 1, 2, 3, 5, 8, 13, 21)),
 ]
 # Each text with the items it contains, or None if it is clean, and whether their slots differ.
 CASES = {
@@ -44,6 +48,12 @@ CASES = {
     "a short item": ("it is too short to tell for now, we think", None, False),
     "the same numbers": (ITEMS[4][1], [4], False),
     "other numbers": (" ".join(map(str, range(50, 90))), None, False),
+    "many other numbers": (MEAN.format(*range(40, 47)), [7], True),
+    "many other numbers, inside": (f"{prose(4, 7)} {MEAN.format(*range(50, 57))} so", [7], True),
+    "many other numbers first": (SERIES.format(4, 4, 8, 12, 20, 32, 52, 84), [], True),
+    "many numbers, one becomes two": (SERIES.format(3, 4, 7, 11, 18, 29, 47, 76), None, False),
+    "many numbers, twelve words": (SERIES.format("", "", 8, 12, 20, 32, 52, 84), None, False),
+    "many numbers, another word": (MEAN.format(*range(40, 47)).replace("and", "or"), None, False),
     "an item without an id": (ITEMS[5][1], [], False),
     "clean": (prose(3, 500), None, False),
 }
