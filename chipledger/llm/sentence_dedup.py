@@ -1,7 +1,14 @@
-"""Removing passages that repeat across a corpus, by sliding spans of sentences."""
+"""Removing passages that repeat across a corpus, by sliding spans of sentences.
+
+A long passage may start or end inside a sentence, so long *windows* of words are compared too.
+Each picks an *anchor*, the run of half its length with the least hash, and neighbours that pick the
+same one form a *stretch*. Equal windows have equal anchors, so stretches are compared whole, and
+are taken apart into windows only where different ones share an anchor.
+"""
 
 from __future__ import annotations
 
+import functools
 from dataclasses import dataclass
 
 import numpy as np
@@ -9,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chipledger.llm.arrays import Ragged, changes, hash_ranges
+from chipledger.llm.arrays import Ragged, changes, hash_ranges, mix, ranges
 from chipledger.llm.batches import Columns, map_texts
 from chipledger.llm.corpus import (
     attach_spans,
@@ -20,12 +27,16 @@ from chipledger.llm.corpus import (
     without_spans,
 )
 from chipledger.llm.words import SPACE, Characters, classify, word_ranges
-from chipledger.llm.workspace import Workspace
+from chipledger.llm.workspace import Workspace, broadcast_if_few
 
 # A stop ends a sentence if white space follows before the next word; a break always does.
 _STOPS = ".!?"
 _BREAKS = "\n。！？"
 _SPAN = ["digest_a", "digest_b"]
+_HASHED = "doc_id long, start int, end int, digest_a long, digest_b long, seen boolean"
+# Different sentences begin or end with fewer equal words than this by chance.
+_FRAGMENT_WORDS = 5
+_RUNS_AT_ONCE = 2048
 
 
 @dataclass(frozen=True)
@@ -36,15 +47,21 @@ class Spans:
     sentences repeat by chance, or if it has ``enough_words`` words. The spans are the shortest such
     run from each sentence on and the shortest up to each sentence, so they cover a repeated passage
     from its first sentence to its last. Spans cross lines, but not documents.
+
+    Any ``passage_words`` words in a row are a span too, wherever they start and end. If it holds
+    only the first or last few words of a sentence, fewer than five, it leaves that sentence whole.
     """
 
     sentences: int = 3
     min_words: int = 20
     enough_words: int = 40
+    passage_words: int = 50
 
     def __post_init__(self) -> None:
         if self.sentences < 1 or not 1 <= self.min_words <= self.enough_words:
             raise ValueError(f"need a sentence and 1 <= min_words <= enough_words: {self}")
+        if self.passage_words < 2 * _FRAGMENT_WORDS:
+            raise ValueError(f"need passage_words >= {2 * _FRAGMENT_WORDS}: {self}")
 
     def hash_spans(self, rows: pa.RecordBatch, texts: Ragged) -> Columns:
         """Every span's document, bytes and 128-bit digest, and whether the chunk has it earlier."""
@@ -62,9 +79,7 @@ class Spans:
         digests = [hash_ranges(sentences, first, stop, seed).view(np.int64) for seed in (0, 1)]
 
         doc_ids, base = rows["doc_id"].to_numpy()[doc], texts.offsets[doc]
-        order = np.lexsort([doc_ids, *digests])
-        seen = np.empty(len(order), bool)
-        seen[order] = ~changes(*(half[order] for half in digests))
+        seen = _seen(doc_ids, digests)
         return doc_ids, starts[first] - base, ends[stop - 1] - base, *digests, seen
 
     def _runs(self, words_before: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -82,7 +97,7 @@ class Spans:
 
 
 def dedup_sentence_spans(docs: DataFrame, spans: Spans | None = None) -> DataFrame:
-    """Remove the sentences that lie in any span of which there is an earlier occurrence.
+    """Remove the text that lies in any span of which there is an earlier occurrence.
 
     Earlier means a smaller ``doc_id``, then a smaller position; spans are judged on the input, so
     of equal texts the first stays. A sentence goes together with the white space after it. A text
@@ -95,23 +110,116 @@ def dedup_sentence_spans(docs: DataFrame, spans: Spans | None = None) -> DataFra
     Returns:
         The documents, with ``text`` cut and ``removed_spans``, the byte ranges that went.
     """
-    docs = one_per_id(docs)
-    schema = "doc_id long, start int, end int, digest_a long, digest_b long, seen boolean"
+    docs, spans = one_per_id(docs), spans or Spans()
+    texts = ids_and_texts(docs)
     with Workspace(docs.sparkSession) as work:
-        hashed = work.save(map_texts(ids_and_texts(docs), (spans or Spans()).hash_spans, schema))
-        unseen = hashed.where(~F.col("seen"))
-        repeated = work.save(
-            unseen.groupBy(_SPAN)
-            .agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
-            .where("copies > 1")
-        )
-        later = unseen.join(repeated, _SPAN).where("doc_id > first").select(hashed.columns)
-        removed = work.keep(merge_spans(later.union(hashed.where("seen"))))
+        passages = _repeated_passages(texts, spans.passage_words, work)
+        hashed = work.save(map_texts(texts, spans.hash_spans, _HASHED))
+        removed = work.keep(merge_spans(_later(hashed, work).union(passages)))
     return attach_spans(docs, removed).withColumn(
         "text", without_spans(valid_text()).cast("string")
     )
 
 
+def _repeated_passages(texts: DataFrame, size: int, work: Workspace) -> DataFrame:
+    """Byte ranges that cover every window of ``size`` words that occurs earlier."""
+    schema = f"{_HASHED}, word int"
+    hash_stretches = functools.partial(_hash_stretches, size)
+    stretches = work.save(map_texts(texts, hash_stretches, f"{schema}, windows int, anchor long"))
+    unseen = stretches.where(~F.col("seen"))
+    differ = F.min("digest_a") != F.max("digest_a")
+    shared = work.save(unseen.groupBy("anchor").agg(differ.alias("differ")).where("differ"))
+    wanted = work.save(
+        unseen.join(broadcast_if_few(shared), "anchor")
+        .groupBy(_SPAN)
+        .agg(F.min(F.struct("doc_id", "word", "windows")).alias("first"))
+        .groupBy("first.doc_id")
+        .agg(F.collect_list("first").alias("stretches"))
+    )
+    holders = texts.join(broadcast_if_few(wanted, "stretches"), "doc_id")
+    windows = work.save(map_texts(holders, functools.partial(_hash_windows, size), schema))
+    later = work.save(_later(stretches, work).union(_later(windows, work)))
+    work.discard(stretches, windows)
+    return later
+
+
+def _later(hashed: DataFrame, work: Workspace) -> DataFrame:
+    """The bytes of all but the first of equal spans."""
+    unseen = hashed.where(~F.col("seen"))
+    repeated = work.save(
+        unseen.groupBy(_SPAN)
+        .agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
+        .where("copies > 1")
+    )
+    later = unseen.join(repeated, _SPAN).where("doc_id > first")
+    return later.select(hashed.columns).union(hashed.where("seen")).select("doc_id", "start", "end")
+
+
+class _Words:
+    """The words of a chunk of documents, and where its texts may be cut."""
+
+    def __init__(self, rows: pa.RecordBatch, texts: Ragged) -> None:
+        characters = classify(texts)
+        starts, ends = word_ranges(characters)
+        self.hashes = Ragged(
+            hash_ranges(characters.lowered.values, starts, ends),
+            np.searchsorted(starts, texts.offsets),
+        )
+        first_word, first_byte = _sentences(characters, starts)
+        self._cuts = np.append(starts, len(texts.values))
+        self._cuts[first_word] = first_byte
+        self._sentences = np.append(first_word, len(starts))
+        self._doc_ids, self._offsets = rows["doc_id"].to_numpy(), texts.offsets
+
+    def hash_runs(self, first: np.ndarray, stop: np.ndarray) -> Columns:
+        """As :meth:`Spans.hash_spans` for ordered ranges of words, with their first words."""
+        digests = np.empty((2, len(first)), np.int64)
+        for at in range(0, len(first), _RUNS_AT_ONCE):
+            part = slice(at, at + _RUNS_AT_ONCE)
+            for seed in (0, 1):
+                digests[seed, part] = hash_ranges(self.hashes.values, first[part], stop[part], seed)
+        onward = self._sentences[np.searchsorted(self._sentences, first)]
+        back = self._sentences[np.searchsorted(self._sentences, stop, "right") - 1]
+        start = self._cuts[np.where(onward - first < _FRAGMENT_WORDS, onward, first)]
+        end = self._cuts[np.where(stop - back < _FRAGMENT_WORDS, back, stop)]
+        doc = self.hashes.rows_at(first)
+        doc_ids, base = self._doc_ids[doc], self._offsets[doc]
+        end, word = np.minimum(end, self._offsets[doc + 1]), first - self.hashes.offsets[doc]
+        return doc_ids, start - base, end - base, *digests, _seen(doc_ids, list(digests)), word
+
+
+def _hash_stretches(size: int, rows: pa.RecordBatch, texts: Ragged) -> Columns:
+    words, half = _Words(rows, texts), size // 2
+    sums = np.cumsum(np.append(np.uint64(0), words.hashes.values))
+    anchors = mix(sums[half:] - sums[:-half])
+    # With its place in the low bits, the least value is the first of the least anchors.
+    least, reach = anchors >> 32 << 32 | np.arange(len(anchors), dtype=np.uint64), 1
+    while step := min(reach, size - half + 1 - reach):
+        least, reach = np.minimum(least[:-step], least[step:]), reach + step
+    windows = ranges(words.hashes.offsets[:-1], np.maximum(words.hashes.lengths - size + 1, 0))
+    picked = least[windows].astype(np.uint32)
+    opens = np.flatnonzero(changes(picked))
+    first, counts = windows[opens], np.diff(opens, append=len(windows))
+    hashed = words.hash_runs(first, first + counts - 1 + size)
+    return *hashed, counts, anchors[picked[opens]].view(np.int64)
+
+
+def _hash_windows(size: int, rows: pa.RecordBatch, texts: Ragged) -> Columns:
+    words, stretches = _Words(rows, texts), rows["stretches"]
+    word, counts = (stretches.flatten().field(name).to_numpy() for name in ("word", "windows"))
+    base = np.repeat(words.hashes.offsets[:-1], stretches.value_lengths().to_numpy())
+    first = np.sort(ranges(base + word, counts))
+    return words.hash_runs(first, first + size)
+
+
+def _seen(doc_ids: np.ndarray, digests: list[np.ndarray]) -> np.ndarray:
+    """Flags all but the first of equal spans. Those of a document must be in order."""
+    order = np.lexsort([doc_ids, *digests])
+    seen = np.empty(len(order), bool)
+    seen[order] = ~changes(*(half[order] for half in digests))
+    return seen
+
+
 def _sentences(characters: Characters, word_starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The first word and the first byte of every sentence."""
     texts, kinds = characters

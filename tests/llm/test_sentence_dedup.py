@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -41,8 +42,28 @@ def spans_of(sentences, rule):
     return sorted(shortest - {None})
 
 
+def pieces_of(sentence):
+    """The sentence, cut before each word but the first."""
+    cuts = [0, *(found.start() for found in re.finditer(r"[^\W_]+", sentence)), len(sentence)]
+    return [sentence[start:end] for start, end in zip([0, *cuts[2:]], cuts[2:])]
+
+
+def in_earlier_windows(sentences, size, seen):
+    """The words that go with repeated windows, as numbers of a sentence and of a word in it."""
+    places = [(at, step) for at, words in enumerate(sentences) for step in range(len(words))]
+    words, gone = [word for sentence in sentences for word in sentence], set()
+    for first in range(len(words) - size + 1):
+        window = " ".join(words[first : first + size])
+        if window in seen:
+            held = places[first : first + size]
+            counts = Counter(at for at, _ in held)
+            gone.update(p for p in held if counts[p[0]] >= min(5, len(sentences[p[0]])))
+        seen.add(window)
+    return gone
+
+
 def by_brute_force(texts, rule):
-    seen, outcome = set(), []
+    seen, windows, outcome = set(), set(), []
     for doc_id, text in sorted(texts.items()):
         opening, sentences = sentences_of(text)
         words, gone = [words_of(sentence) for sentence in sentences], set()
@@ -50,12 +71,18 @@ def by_brute_force(texts, rule):
             span = tuple(words[first:stop])
             gone.update(range(first, stop) if span in seen else ())
             seen.add(span)
-        kept = (sentence for at, sentence in enumerate(sentences) if at not in gone)
+        cut = in_earlier_windows(words, rule.passage_words, windows)
+        kept = (
+            piece
+            for at, sentence in enumerate(sentences)
+            for step, piece in enumerate(pieces_of(sentence))
+            if at not in gone and (at, step) not in cut
+        )
         outcome.append((doc_id, opening + "".join(kept)))
     return outcome
 
 
-@pytest.mark.parametrize("rule", [Spans(), Spans(2, 1, 9)])
+@pytest.mark.parametrize("rule", [Spans(), Spans(2, 1, 9), Spans(9, 90, 90, 11)])
 def test_sentences_of_later_spans_go(spark, rule):
     draw = random.Random(5)
     pool = [prose(at, 25) for at in range(5)]
@@ -81,6 +108,16 @@ def test_a_passage_in_many_documents_stays_in_the_first_and_chance_repeats_stay_
     assert [text for _, text in found] == [texts[0], *(t.replace(passage, "") for t in texts[1:])]
 
 
+def test_a_long_passage_goes_even_if_it_holds_no_whole_sentence(spark):
+    def words(name, count):
+        return " ".join(f"{name}{at}" for at in range(count))
+
+    passages = [f"{words('a', 25)}. {words('b', 26)}", words("c", 50), words("d", 49)]
+    texts = [f"Own{at} {passages[at % 3]} end{at}." for at in range(6)]
+    found = tuples_of(dedup_sentence_spans(frame(spark, TEXTS, enumerate(texts))), "doc_id", "text")
+    assert [text for _, text in found] == [*texts[:3], "Own3 end3.", "Own4 end4.", texts[5]]
+
+
 def test_bytes_that_are_not_utf8_are_replaced(spark):
     # Made-up damage: a Latin-1 letter, and a character that is cut short.
     damaged = F.lit(b"caf\xe9 \xe3\x80").cast("string")
