@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from chipledger.llm.packing import ID_TYPE
 from chipledger.sources.scratch import scratch_root
-from tests.llm.corpora import BENCHMARK, CLASHING_NAMES, DOCUMENTS, prose
+from tests.llm.corpora import BENCHMARK, CLASHING_NAMES, DOCUMENTS, prose, reworded
 from tests.support.frames import arrow_table, frame, rows_of, tuples_of
 
 ITEM, FOOTER, ORIGINAL = prose("item", 30), prose("footer", 6), prose("original", 400)
@@ -83,6 +83,20 @@ def test_the_packed_tokens_are_the_cleaned_texts(spark, tokenizer, tmp_path):
     assert len(set(scratch.glob("*")) - before) <= 5
 
 
+def test_no_paragraph_of_a_lightly_edited_copy_is_packed(spark, tokenizer, tmp_path):
+    paragraphs = [prose(f"paragraph {at}", 60) for at in range(8)]
+    # A made-up copy, with three other words in all but its first two paragraphs.
+    edited = [reworded(text, 3 * (at >= 2), at) for at, text in enumerate(paragraphs)]
+    original, ending = "\n".join(paragraphs), prose("ending", 40)
+    texts = CLEAN | {200: original, 201: "\n".join([*edited, ending])}
+    folder = write_input(tmp_path, [document(*row) for row in texts.items()])
+    ids = {}
+    for doc_id, _, piece in tuples_of(corpus_pipeline.run(spark, folder), "doc_id", "start", "ids"):
+        ids.setdefault(doc_id, []).extend(np.frombuffer(piece, ID_TYPE).tolist())
+    packed = {doc_id: tokenizer.decode(own[:-1]) for doc_id, own in ids.items()}
+    assert packed == texts | {201: ending}
+
+
 def test_an_empty_corpus(spark, tmp_path):
     assert rows_of(corpus_pipeline.run(spark, write_input(tmp_path, []))) == []
 
