@@ -7,12 +7,15 @@ from os.path import commonprefix
 import numpy as np
 
 _ANCHOR_LENGTH = 12
+_PIECE_LENGTH = 5
 
 
 def within_edits(left: str, right: str, limit: int) -> bool:
     """Whether the Levenshtein distance is at most ``limit``. Cheap bounds decide most pairs."""
     if abs(len(left) - len(right)) > limit:
         return False
+    if _too_many_pieces_spoiled(left, right, limit):
+        return False
     left, right = _differing_middles(left, right)
     return _upper_bound(left, right) <= limit or levenshtein(left, right) <= limit
 
@@ -58,6 +61,17 @@ def distances_to(line: str, others: list[str]) -> np.ndarray:
     return len(line) + (rises - falls).view(np.int64).sum(axis=0, where=inside)
 
 
+def _too_many_pieces_spoiled(left: str, right: str, limit: int) -> bool:
+    """Each disjoint piece of ``left`` that ``right`` lacks near its place takes an edit."""
+    growth = len(right) - len(left)
+    back, ahead = (limit - growth) // 2, (limit + growth) // 2 + _PIECE_LENGTH
+    for at in range(0, len(left), _PIECE_LENGTH):
+        limit -= right.find(left[at : at + _PIECE_LENGTH], max(0, at - back), at + ahead) < 0
+        if limit < 0:
+            return True
+    return False
+
+
 def _differing_middles(left: str, right: str) -> tuple[str, str]:
     head = len(commonprefix([left, right]))
     left, right = left[head:], right[head:]

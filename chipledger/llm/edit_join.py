@@ -2,11 +2,13 @@
 
 ``k`` edits spoil at most ``k`` disjoint *pieces* of a line. So of any ``k + n`` pieces, ``n`` occur
 unchanged, and nearly in place, in every line that is within ``k`` edits (Li et al., "Pass-Join",
-2011). Lines are dealt by length into blocks of bounded size. A task indexes the rarest pieces of a
-block, and looks up every substring of its own lines and of its *guests*, the slightly shorter ones.
+2011). Such pieces are too short to be rare, so all but the shortest lines are cut into longer ones
+of three parts. One edit leaves two of the three intact, and these make a rarer *seed*.
 
-A line visits every block that could hold a match, so the work grows with the square of the text
-once lines of about one length fill several blocks.
+Lines are stored once, dealt by length into blocks of bounded size. A task indexes the seeds of a
+block, and looks up every possible seed of its own lines and of its *guests*, the slightly shorter
+ones. A line is read by every block that could hold a match. So once lines of about one length fill
+several blocks, the time grows with the square of the text, though memory and disk do not.
 """
 
 from __future__ import annotations
@@ -15,10 +17,12 @@ import functools
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from itertools import chain, compress, groupby, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chipledger.llm.arrays import (
@@ -33,34 +37,43 @@ from chipledger.llm.arrays import (
 from chipledger.llm.batches import CHUNK_BYTES, Batches, Columns, chunks, map_batches, numbers
 from chipledger.llm.edit_distance import distances_to, within_edits
 from chipledger.llm.workspace import Workspace
+from chipledger.session import preferring
 
 BLOCK_SIZE = 16 << 20
+# Indexing takes about ten bytes a character, which leaves most of a core's memory to Spark.
+_MEMORY_PER_CHARACTER = 48
+_BLOCKS_PER_JOB = 256
 # What a line takes up in a block besides its characters.
 _LINE_SIZE = 32
 _LOOKUP_BYTES = 1 << 17
 _ENTRIES_AT_ONCE = 1 << 17
-# A line that meets more index entries than this may be one of many near copies.
+# A line that meets more index entries than this per thousand characters may have many near copies.
 _CROWD = 1 << 13
 # From this many pairs with one line on, measuring them together is quicker.
 _PAIRS_AT_ONCE = 256
 # A host that was too far from this many lines collects its further pairs, to measure them together.
 _MISSES = 16
 _CHARACTER_CLASSES = 32
+# Odd numbers that mix a seed's first part, its gap and its zone into one key.
+_HEAD, _GAP, _ZONE = np.array([0x85EBCA6B, 0xC2B2AE35, 0x27D4EB2F], np.uint32)
 
 # An id and its text.
 _Line = tuple[int, str]
 
 
 def link_similar(
-    lines: DataFrame, min_similarity: float, work: Workspace, block_size: int = BLOCK_SIZE
+    lines: DataFrame, min_similarity: float, work: Workspace, block_size: int | None = None
 ) -> DataFrame:
     """Links ``id > root`` that connect exactly what all similar pairs of lines would connect.
 
     Args:
-        lines: A saved table of ``id``, a non-empty ``text`` and its ``length`` in characters. Lines
-            that are known to be connected may share an id, and are then not compared.
-        block_size: About the most characters that a task indexes at a time. It changes no result.
+        lines: ``id``, a non-empty ``text`` and its ``length`` in characters. Lines that are known
+            to be connected may share an id, and are then not compared.
+        block_size: About the most characters that a task indexes at a time; by default as many as
+            suit the executors' memory. It changes no result.
     """
+    spark = lines.sparkSession
+    block_size = block_size or _block_size(spark)
     links = lines.select("id", F.col("id").alias("root")).limit(0)
     counted = sorted(lines.groupBy("length").count().collect())
     if not counted:
@@ -68,37 +81,50 @@ def link_similar(
     lengths, counts = np.array(counted, np.int64).T
     sizes = counts * (lengths + _LINE_SIZE)
     before = offsets_of(sizes)
-    longest = np.searchsorted(lengths - _edit_limits(lengths, min_similarity), lengths, "right")
-    last = (before[longest] - 1) // block_size
-    layout = lines.sparkSession.createDataFrame(
-        pa.table({"length": lengths, "before": before[:-1], "size": sizes, "last": last})
-    )
+    layout = pa.table({"length": lengths, "before": before[:-1], "size": sizes})
     place = F.col("before") + F.pmod(F.xxhash64("text"), F.col("size"))
-    dealt = (
-        lines.join(F.broadcast(layout), "length")
-        .withColumn("home", F.floor(place / block_size))
-        .withColumn("block", F.explode(F.sequence("home", "last")))
-        .withColumn("guest", F.col("block") != F.col("home"))
+    edges = np.arange(0, before[-1], block_size)
+    stored = work.save(
+        lines.join(F.broadcast(spark.createDataFrame(layout)), "length")
+        .select("id", "text", "length", F.floor(place / block_size).cast("int").alias("home"))
+        .repartitionById(len(edges), "home"),
+        "home",
     )
 
-    # Blocks take turns, so that no shuffle holds much more than one copy of the lines.
-    load = np.zeros(last[-1] + 2, np.int64)
-    np.add.at(load, before[:-1] // block_size, sizes)
-    np.subtract.at(load, last + 1, sizes)
-    task = functools.partial(_link_blocks, min_similarity)
-    for start, end in slices(offsets_of(np.cumsum(load)[:-1]), max(before[-1], 32 * BLOCK_SIZE)):
-        needed = lengths[(last >= start) & (before[:-1] // block_size < end)]
-        ordered = (
-            dealt.where(F.col("length").between(int(needed[0]), int(needed[-1])))
-            .where(F.col("block").between(start, end - 1))
-            .select("block", "guest", "id", "text")
-            .repartition(4 * (end - start), "block")
-            .sortWithinPartitions("block", "guest")
+    shortest = lengths[np.searchsorted(before, edges, "right") - 1]
+    shortest_guest = shortest - _edit_limits(shortest, min_similarity)
+    first_home = before[np.searchsorted(lengths, shortest_guest)] // block_size
+
+    def with_guests(block: int) -> DataFrame:
+        home = F.col("home")
+        return (
+            stored.where(home.between(int(first_home[block]), block))
+            .where(F.col("length") >= int(shortest_guest[block]))
+            .select(F.lit(block).alias("block"), (home != block).alias("guest"), "id", "text")
+            .coalesce(1)
         )
-        links = links.union(work.save(map_batches(ordered, task, "id long, root long")))
+
+    task = functools.partial(_link_blocks, min_similarity)
+    slowest_first = range(len(edges))[::-1]
+    # Otherwise Spark runs a union of single partitions as one task.
+    with preferring(spark, {"spark.sql.unionOutputPartitioning": "false"}):
+        for start in range(0, len(edges), _BLOCKS_PER_JOB):
+            blocks = map(with_guests, slowest_first[start : start + _BLOCKS_PER_JOB])
+            dealt = functools.reduce(DataFrame.union, blocks)
+            ordered = dealt.sortWithinPartitions("block", "guest")
+            links = links.union(work.save(map_batches(ordered, task, "id long, root long")))
+    work.discard(stored)
     return links
 
 
+def _block_size(spark: SparkSession) -> int:
+    """Larger blocks have fewer guests for their size, so they grow with the memory of a core."""
+    context = spark.sparkContext
+    cores = int(spark.conf.get("spark.executor.cores", None) or context.defaultParallelism)
+    memory = context._jsc.sc().executorMemory() << 20
+    return min(max(memory // cores // _MEMORY_PER_CHARACTER, BLOCK_SIZE), 3 * BLOCK_SIZE)
+
+
 def _edit_limits(lengths: np.ndarray, min_similarity: float) -> np.ndarray:
     # The small term keeps rounding from costing a pair that lies exactly on the threshold.
     return np.floor((1 - min_similarity) * lengths + 1e-9).astype(np.int64)
@@ -123,12 +149,10 @@ def _link_blocks(min_similarity: float, batches: Batches) -> Iterator[Columns]:
 
 
 def _link_block(own: list[pa.RecordBatch], guests: Batches, min_similarity: float) -> Columns:
-    hosts, forest = _Lines(pa.concat_batches(own), min_similarity), _Forest()
-    widths = np.clip(hosts.lengths // (hosts.limits + 1), 1, 8)
-    indexes = [
-        _Index(hosts, np.flatnonzero(widths == width), width, forest)
-        for width in np.unique(widths).tolist()
-    ]
+    # Replacing the parts by the whole frees them.
+    own[:] = [pa.concat_batches(own)]
+    hosts, forest = _Lines(own[0], min_similarity), _Forest()
+    indexes = [_Index(hosts, rows, cut, forest) for cut, rows in _cuts(hosts)]
     for chunk in chunks(chain(own, guests), "text", _LOOKUP_BYTES):
         lines = _Lines(chunk, min_similarity)
         for index in indexes:
@@ -163,54 +187,125 @@ class _Forest:
 
 
 class _Lines:
-    """Lines in which each character stands as its last byte, which can only hide differences."""
+    """A batch of lines, and the most edits that each may be away from a shorter one."""
 
     def __init__(self, rows: pa.RecordBatch, min_similarity: float) -> None:
-        self.ids, self.texts = rows["id"].to_pylist(), rows["text"]
-        codes, tallies = [], []
-        for chunk in chunks(iter([rows]), "text", CHUNK_BYTES):
-            data = Ragged.of_bytes(chunk["text"])
-            if data.values.max() >= 0x80:
-                data = data.where(np.append(data.values[1:] & 0xC0 != 0x80, True))
-            cells = np.repeat(np.arange(len(chunk)) * _CHARACTER_CLASSES, data.lengths)
-            cells += data.values & (_CHARACTER_CLASSES - 1)
-            codes.append(data.values)
-            tally = np.bincount(cells, minlength=len(chunk) * _CHARACTER_CLASSES)
-            tallies.append(tally.astype(np.int32))
-        self.tallies = np.concatenate(tallies).reshape(-1, _CHARACTER_CLASSES)
-        self.lengths = self.tallies.sum(axis=1)
+        self.ids, self.texts = rows["id"].to_numpy(), rows["text"]
+        self.lengths = pc.utf8_length(self.texts).to_numpy().astype(np.int64)
         self.limits = _edit_limits(self.lengths, min_similarity)
-        self.offsets = offsets_of(self.lengths)
-        self._eights = eight_bytes_at(np.concatenate(codes))
+        self._tallies = np.zeros((len(rows), _CHARACTER_CLASSES), np.int32)
+        self._tallied = np.zeros(len(rows), bool)
 
     def line(self, row: int) -> _Line:
-        return self.ids[row], self.texts[row].as_py()
+        return self.ids.item(row), self.texts[row].as_py()
+
+    def codes(self, rows: np.ndarray) -> Ragged:
+        """Each character as its last byte, which can only hide differences."""
+        data = Ragged.of_bytes(self.texts.take(rows)).values
+        offsets = offsets_of(self.lengths[rows])
+        if len(data) > offsets[-1]:
+            data = data[np.append(data[1:] & 0xC0 != 0x80, True)]
+        return Ragged(data, offsets)
+
+    def in_chunks(self, rows: np.ndarray) -> Iterator[np.ndarray]:
+        for start, end in slices(offsets_of(self.lengths[rows]), CHUNK_BYTES):
+            yield rows[start:end]
+
+    def tallies(self, rows: np.ndarray) -> np.ndarray:
+        """How often each class of characters occurs in each of the rows."""
+        if len(missing := rows[~self._tallied[rows]]):
+            for some in self.in_chunks(np.unique(missing)):
+                codes = self.codes(some)
+                cells = np.repeat(np.arange(len(some)) * _CHARACTER_CLASSES, codes.lengths)
+                cells += codes.values & (_CHARACTER_CLASSES - 1)
+                tally = np.bincount(cells, minlength=len(some) * _CHARACTER_CLASSES)
+                self._tallies[some], self._tallied[some] = tally.reshape(len(some), -1), True
+        return self._tallies.take(rows, axis=0)
+
+
+class _Cut(NamedTuple):
+    """Pieces of one or three ``parts``, each of ``width`` characters.
+
+    A piece of one part is its own seed. A piece of three has every two of its parts as seeds.
+    """
+
+    parts: int
+    width: int
+
+    @property
+    def strength(self) -> int:
+        """A piece keeps at least this many seeds, less one for each edit in it."""
+        return 1 if self.parts == 1 else 2
+
+    @property
+    def seeds(self) -> list[tuple[int, int]]:
+        """Where each seed starts in its piece, and the distance from there to its second part."""
+        width = self.width
+        return [(0, 0)] if self.parts == 1 else [(0, width), (width, width), (0, 2 * width)]
+
+    @property
+    def distances(self) -> list[int]:
+        """How far apart the parts of a seed can lie after one edit."""
+        width = self.width
+        return [0] if self.parts == 1 else [width, 2 * width - 1, 2 * width, 2 * width + 1]
+
+    def hash_parts(self, eights: np.ndarray) -> np.ndarray:
+        return ((eights & np.uint64((1 << 8 * self.width) - 1)) * GOLDEN >> 32).astype(np.uint32)
 
-    def substrings(self, starts: np.ndarray, width: int) -> np.ndarray:
-        """A hash of the ``width`` characters from each of the positions on."""
-        return (self._eights[starts] & np.uint64((1 << 8 * width) - 1)) * GOLDEN
+    def keys(self, heads: np.ndarray, tails: np.ndarray, distance: int) -> np.ndarray:
+        if distance > self.width:
+            return heads + tails + _GAP
+        return heads + tails if distance else heads
+
+
+def _cuts(lines: _Lines) -> Iterator[tuple[_Cut, np.ndarray]]:
+    """Ranges of lengths, each with the longest seeds that its lines' edits cannot all spoil.
+
+    Lengths in a range differ at most threefold, since its longest line sets the size of its zones.
+    """
+    left = np.ones(len(lines.lengths), bool)
+    for cut in (_Cut(3, 6), _Cut(3, 5), *(_Cut(1, width) for width in range(8, 0, -1))):
+        weak = cut.strength * (lines.lengths // (cut.parts * cut.width)) <= lines.limits
+        too_short = lines.lengths[weak].max(initial=0) if cut.width > 1 else 0
+        while (fitting := left & (lines.lengths > too_short)).any():
+            rows = np.flatnonzero(fitting & (lines.lengths <= 3 * lines.lengths[fitting].min()))
+            left[rows] = False
+            yield cut, rows
+
+
+def _marks_of(check: np.ndarray) -> np.ndarray:
+    one = np.ones_like(check)
+    return one << (check & 15) | one << (check >> 4 & 15)
 
 
 class _Index:
-    """A hash table of pieces of one width, by their content and their rough place.
+    """A hash table of the seeds of one cut, by their content and their rough place.
 
     A *place* is twice the distance from the line's middle. ``k`` edits move it by at most ``k``.
+    Each entry sets two of its slot's sixteen *marks*, so one read turns most lookups away.
     """
 
-    def __init__(self, hosts: _Lines, rows: np.ndarray, width: int, forest: _Forest) -> None:
-        self._hosts, self._width, self._forest = hosts, width, forest
+    def __init__(self, hosts: _Lines, rows: np.ndarray, cut: _Cut, forest: _Forest) -> None:
+        self._hosts, self._cut, self._forest = hosts, cut, forest
         lengths, limits = hosts.lengths[rows], hosts.limits[rows]
         self._shortest, self._longest = (lengths - limits).min(), lengths.max()
-        self._zone = 2 * int(limits.max()) + 1
-        self._needed = 1 + np.maximum(hosts.lengths // width - hosts.limits, 0) // 3
-        owner, place, pieces = self._rarest_pieces(rows)
-
-        self._bits = (4 * len(owner)).bit_length()
-        slots, order = self._entries(owner, place, pieces)
-        self._owner, self._place = owner[order], place[order]
-        self._check = (pieces >> 32).astype(np.uint16)[order]
-        self._starts = np.zeros((1 << self._bits) + 1, np.int32)
-        np.add.at(self._starts[1:], slots, np.int32(1))
+        self._zone = 6 * int(limits.max()) + 1
+        pieces = hosts.lengths // (cut.parts * cut.width)
+        spare = np.maximum(cut.strength * pieces - hosts.limits - 1, 0)
+        kept = pieces - spare // (2 * cut.strength)
+        self._needed = np.maximum(cut.strength * kept - hosts.limits, 1)
+
+        keys, self._owner, self._place = self._entries(*self._rarest_seeds(rows, pieces, kept))
+        self._shift = 32 - min(len(keys).bit_length(), 24)
+        slots, self._check = keys >> self._shift, keys.astype(np.uint16)
+        self._starts = np.zeros((1 << 32 - self._shift) + 1, np.int32)
+        self._marks = np.zeros(len(self._starts), np.uint16)
+        for start in range(0, len(slots), _ENTRIES_AT_ONCE):
+            some = slice(start, start + _ENTRIES_AT_ONCE)
+            np.add.at(self._starts[1:], slots[some], np.int32(1))
+            firsts = np.flatnonzero(changes(slots[some]))
+            marks = np.bitwise_or.reduceat(_marks_of(self._check[some]), firsts)
+            self._marks[slots[some][firsts]] |= marks
         np.cumsum(self._starts, dtype=np.int32, out=self._starts)
         self._opens, self._runs, self._met = changes(slots), None, 0
         self._misses, self._waiting, self._waiting_size = Counter(), defaultdict(list), 0
@@ -218,21 +313,16 @@ class _Index:
     def link(self, lines: _Lines) -> None:
         """Connect each of the lines to the similar indexed ones that are at least as long."""
         rows = np.flatnonzero((lines.lengths >= self._shortest) & (lines.lengths <= self._longest))
-        counts = np.maximum(lines.lengths[rows] - self._width + 1, 0)
-        starts = ranges(lines.offsets[rows], counts)
-        place = 2 * starts - np.repeat(lines.offsets[rows] + lines.offsets[rows + 1], counts)
-        hashes = lines.substrings(starts, self._width)
-        slots = self._slots(hashes, place // self._zone)
+        if not len(rows):
+            return
+        keys, place, bounds = self._marked_seeds(lines.codes(rows))
+        slots, check = (keys >> self._shift).astype(np.intp), keys.astype(np.uint16)
         first, stop = self._starts.take(slots), self._starts[1:].take(slots)
-        hit = np.flatnonzero(first != stop)
-        first, stop, place = first.take(hit), stop.take(hit), place.take(hit)
-        check = (hashes.take(hit) >> 32).astype(np.uint16)
-        bounds = np.searchsorted(hit, offsets_of(counts))
         line = np.repeat(rows, np.diff(bounds))
 
         sizes = stop - first
         met = Ragged(sizes, bounds).sums(np.int64)
-        for at in np.flatnonzero(met > _CROWD):
+        for at in np.flatnonzero(met > _CROWD * (1 + lines.lengths[rows] // 1000)):
             own = slice(bounds[at], bounds[at + 1])
             self._link_in_crowd(lines, rows[at], first[own], stop[own], place[own], check[own])
             sizes[own] = met[at] = 0
@@ -250,30 +340,81 @@ class _Index:
         self._waiting.clear()
         self._waiting_size = 0
 
-    def _rarest_pieces(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        hosts = self._hosts
-        counts = hosts.lengths[rows] // self._width
-        owner, number = np.repeat(rows, counts), ranges(0, counts)
-        pieces = hosts.substrings(hosts.offsets[owner] + number * self._width, self._width)
-        bins = (pieces >> (63 - len(pieces).bit_length())).view(np.int64)
-        order = np.argsort(owner << 32 | np.bincount(bins)[bins])
-        kept = order[number < (hosts.limits + self._needed)[owner]]
-        place = 2 * self._width * number[kept] - hosts.lengths[owner[kept]]
-        return owner[kept].astype(np.int32), place.astype(np.int32), pieces[kept]
+    def _marked_seeds(self, codes: Ragged) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The keys and places of the lines' seeds that may be indexed, and each line's range.
+
+        A seed that runs past the end of its line can only add a candidate.
+        """
+        cut, size = self._cut, len(codes.values)
+        padded = np.append(codes.values, np.zeros(cut.distances[-1], np.uint8))
+        parts = cut.hash_parts(eight_bytes_at(padded))
+        middles = (codes.offsets[:-1] + codes.offsets[1:]).astype(np.int32)
+        place = np.arange(0, 2 * size, 2, np.int32) - np.repeat(middles, codes.lengths)
+        heads = parts[:size] * _HEAD + self._zone_of(place)
+        found = []
+        for distance in cut.distances:
+            keys = cut.keys(heads, parts[distance : distance + size], distance)
+            marks = _marks_of(keys.astype(np.uint16))
+            hit = np.flatnonzero(self._marks.take(keys >> self._shift) & marks == marks)
+            found.append(hit << 32 | keys.take(hit))
+        found = np.sort(np.concatenate(found))
+        hit = found >> 32
+        return found.astype(np.uint32), place.take(hit), np.searchsorted(hit, codes.offsets)
+
+    def _seeds(self, rows: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """A row of keys for each piece of some hosts."""
+        cut, codes = self._cut, self._hosts.codes(rows)
+        eights = eight_bytes_at(codes.values)
+        starts = np.repeat(codes.offsets[:-1], counts) + cut.parts * cut.width * ranges(0, counts)
+        offsets = range(0, cut.parts * cut.width, cut.width)
+        parts = {at: cut.hash_parts(eights[starts + at]) for at in offsets}
+        return np.column_stack(
+            [cut.keys(parts[at] * _HEAD, parts[at + far], far) for at, far in cut.seeds]
+        )
 
-    def _entries(
-        self, owner: np.ndarray, place: np.ndarray, pieces: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The slot and the piece of each entry: one for each zone that a piece can move to."""
-        low, high = ((place + sign * self._hosts.limits[owner]) // self._zone for sign in (-1, 1))
-        twice = np.flatnonzero(low != high)
-        low, high = self._slots(pieces, low), self._slots(pieces[twice], high[twice])
-        entries = np.append(low << 32 | np.arange(len(low)), high << 32 | twice)
-        entries.sort()
-        return (entries >> 32).astype(np.int32), entries.astype(np.int32)
+    def _rarest_seeds(
+        self, rows: np.ndarray, pieces: np.ndarray, kept: np.ndarray
+    ) -> tuple[np.ndarray, ...]:
+        """The key, host and place of each seed of the hosts' ``kept`` rarest pieces."""
+        hosts, cut = self._hosts, self._cut
+        seeded = [(some, self._seeds(some, pieces[some])) for some in hosts.in_chunks(rows)]
+        shift = 32 - min(int(pieces[rows].sum()).bit_length() + 2, 22)
+        frequency = np.zeros(1 << 32 - shift, np.int32)
+        for _, keys in seeded:
+            np.add.at(frequency, keys.ravel() >> shift, np.int32(1))
+        inside = np.array([at for at, _ in cut.seeds])
+        found = []
+        while seeded:
+            some, keys = seeded.pop()
+            owner, number = np.repeat(some, pieces[some]), ranges(0, pieces[some])
+            order = np.argsort(owner << 32 | frequency.take(keys >> shift).sum(axis=1))
+            chosen = order[number < kept[owner]]
+            owner, starts = owner[chosen], cut.parts * cut.width * number[chosen, None] + inside
+            place = (2 * starts - hosts.lengths[owner, None]).astype(np.int32)
+            owner = np.repeat(owner.astype(np.int32), len(inside))
+            found.append((keys[chosen].ravel(), owner, place.ravel()))
+        return tuple(map(np.concatenate, zip(*found)))
 
-    def _slots(self, hashes: np.ndarray, zones: np.ndarray) -> np.ndarray:
-        return ((hashes + zones.view(np.uint64)) * GOLDEN >> (64 - self._bits)).view(np.int64)
+    def _entries(
+        self, keys: np.ndarray, owner: np.ndarray, place: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The seeds in order of their keys, once for each zone that they can move to."""
+        entries, count = np.empty(2 * len(keys), "<u8"), 0
+        halves = entries.view("<u4").reshape(-1, 2)
+        for start in range(0, len(keys), _ENTRIES_AT_ONCE):
+            seed = np.arange(start, min(start + _ENTRIES_AT_ONCE, len(keys)))
+            reach = self._hosts.limits[owner[seed]].astype(np.int32)
+            low, high = self._zone_of(place[seed] - reach), self._zone_of(place[seed] + reach)
+            seed, zone = np.append(seed, seed[low != high]), np.append(low, high[low != high])
+            halves[count : count + len(seed), 0] = seed
+            halves[count : count + len(seed), 1] = keys[seed] + zone
+            count += len(seed)
+        entries[:count].sort()
+        seed, zoned = halves[:count].T
+        return zoned.copy(), owner[seed], place[seed]
+
+    def _zone_of(self, place: np.ndarray) -> np.ndarray:
+        return (place // self._zone).view(np.uint32) * _ZONE
 
     def _matches(
         self, first: np.ndarray, sizes: np.ndarray, place: np.ndarray, check: np.ndarray
@@ -289,7 +430,7 @@ class _Index:
 
     def _sort_into_runs(self) -> tuple[np.ndarray, np.ndarray]:
         """Put each slot's connected entries in a run; return the hosts' roots and the edges."""
-        roots = np.array([self._forest.root(node) for node in self._hosts.ids])
+        roots = np.array([self._forest.root(node) for node in self._hosts.ids.tolist()])
         keys = np.cumsum(self._opens) << 32 | np.unique(roots, return_inverse=True)[1][self._owner]
         order = np.argsort(keys, kind="stable")
         for column in (self._owner, self._place, self._check):
@@ -316,7 +457,7 @@ class _Index:
         fullest = np.argsort(first - stop)[:3]
         likely = self._owner[(first[fullest] + stop[fullest]) // 2]
         self._compare(lines, np.full(len(likely), row), likely, self._needed[likely])
-        own = self._forest.root(lines.ids[row])
+        own = self._forest.root(lines.ids.item(row))
         reached = [own, *(r for r in roots[likely].tolist() if self._forest.root(r) == own)]
 
         shared = np.zeros(len(roots), np.int64)
@@ -341,18 +482,20 @@ class _Index:
         hosts, forest = self._hosts, self._forest
         enough = (shared >= self._needed[host]) & (lines.lengths[row] <= hosts.lengths[host])
         row, host = row[enough], host[enough]
-        surplus = np.maximum(hosts.tallies[host] - lines.tallies[row], 0).sum(axis=1)
+        apart = lines.ids[row] != hosts.ids[host]
+        row, host = row[apart], host[apart]
+        surplus = np.maximum(hosts.tallies(host) - lines.tallies(row), 0).sum(axis=1)
         possible = surplus <= hosts.limits[host]
         row, host = row[possible], host[possible]
         if len(row) >= _PAIRS_AT_ONCE and row[0] == row[-1]:
-            others = zip((hosts.ids[b] for b in host), hosts.texts.take(host).to_pylist())
+            others = zip(hosts.ids[host].tolist(), hosts.texts.take(host).to_pylist())
             self._measure(lines.line(row[0]), list(others), hosts.limits[host])
             return
         asking = {a: lines.line(a) for a in set(row.tolist())}
         for a, b in zip(row.tolist(), host.tolist()):
             if self._misses[b] < _MISSES:
                 self._misses[b] += not self._join(asking[a], hosts.line(b), hosts.limits[b])
-            elif forest.root(lines.ids[a]) != forest.root(hosts.ids[b]):
+            elif forest.root(lines.ids.item(a)) != forest.root(hosts.ids.item(b)):
                 self._waiting[b].append(asking[a])
                 self._waiting_size += len(asking[a][1])
                 if self._waiting_size > 2 * BLOCK_SIZE:

@@ -19,7 +19,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chipledger.llm.arrays import Ragged, hash_ranges, offsets_of, ranges, runs
@@ -41,6 +41,7 @@ from chipledger.llm.words import DIGIT, classify, single_spaced, word_ranges
 from chipledger.llm.workspace import Workspace, broadcast_if_few, summary_to_join
 
 _LINE = ["digest", "simhash"]
+_PLACE = ["doc_id", "start", "end"]
 # With more unrelated lines in a bucket, comparing them costs more than shuffling more keys.
 _LINES_PER_BUCKET = 64
 _LOW_BIT_OF_EACH_BYTE = np.uint64(0x0101010101010101)
@@ -74,15 +75,20 @@ def dedup_lines(
         raise ValueError("need 0 <= max_bits < 16 and 0 < min_similarity <= 1")
     docs = one_per_id(docs)
     texts = ids_and_texts(docs)
-    place = F.struct("doc_id", "start", "end")
+    place = F.struct(*_PLACE)
     with Workspace(docs.sparkSession) as work:
         schema = "doc_id long, start int, end int, digest long, simhash long"
-        occurrences = work.save(map_texts(texts, _hash_lines, schema))
+        hashed = map_texts(texts, _hash_lines, f"{schema}, text string, length int")
+        occurrences = work.save(hashed.withColumn("id", F.monotonically_increasing_id()))
         lines = work.save(
-            occurrences.groupBy(_LINE)
-            .agg(F.min(place).alias("first"), F.count("*").alias("weight"))
-            .withColumn("id", F.monotonically_increasing_id())
+            occurrences.groupBy(_LINE).agg(
+                F.min(place).alias("first"),
+                F.count("*").alias("weight"),
+                F.min_by("id", place).alias("id"),
+            )
         )
+        repeated = occurrences.join(lines.where("weight > 1").select(*_LINE, "first"), _LINE)
+        copies = work.save(repeated.where(place != F.col("first")).select("id", *_PLACE))
 
         close = functools.partial(_hashes_close, max_bits)
         candidates = link_within_groups(_pigeonholes(lines, max_bits), close, work, block_rows)
@@ -91,15 +97,12 @@ def dedup_lines(
         alike = functools.partial(_texts_alike, min_similarity)
         known = connected_components(link_within_groups(members, alike, work, block_rows), work)
 
-        rooted = lines.join(known, "id", "left").withColumn("root", F.coalesce("root", "id"))
-        written = _with_text(rooted, texts, work).select("group", F.col("payload").alias("text"))
-        normalised = work.save(map_texts(written, _normalise, "id long, text string, length int"))
+        normalised = _first_occurrences(occurrences, copies, known, work)
         groups = connected_components(
             known.union(link_similar(normalised, min_similarity, work)), work
         )
 
         # What goes: the later copies of each line, and each line that is not its group's first.
-        copies = occurrences.join(lines.where("weight > 1"), _LINE).where(place != F.col("first"))
         grouped = lines.join(with_roots(groups), "id")
         keepers = summary_to_join(grouped, "root", F.min("first").alias("keeper"))
         variants = grouped.join(keepers, "root").where("first <> keeper").select("first.*")
@@ -150,6 +153,10 @@ def _hash_lines(rows: pa.RecordBatch, texts: Ragged) -> Columns:
         np.append(first_words[worded], len(word_starts)),
     )
     hashes = hash_ranges(words.values, words.offsets[:-1], words.offsets[1:])
+    # What lies between two of these lines has no word, so it adds nothing to the one before it.
+    by_line = Ragged(characters.lowered.values, np.append(starts, len(texts.values)))
+    spaced = single_spaced(characters._replace(lowered=by_line), DIGIT)
+    normalised = spaced.to_binary().cast(pa.string())
     doc = texts.rows_at(starts)
     return (
         rows["doc_id"].take(doc),
@@ -157,6 +164,8 @@ def _hash_lines(rows: pa.RecordBatch, texts: Ragged) -> Columns:
         ends - texts.offsets[doc],
         hashes.view(np.int64),
         simhashes(words.distinct()).view(np.int64),
+        normalised,
+        pc.utf8_length(normalised),
     )
 
 
@@ -190,9 +199,17 @@ def _with_text(families: DataFrame, texts: DataFrame, work: Workspace) -> DataFr
     return holders.select(F.inline(members))
 
 
-def _normalise(rows: pa.RecordBatch, texts: Ragged) -> Columns:
-    lines = single_spaced(classify(texts), DIGIT).to_binary().cast(pa.string())
-    return rows["group"], lines, pc.utf8_length(lines)
+def _first_occurrences(
+    occurrences: DataFrame, copies: DataFrame, known: DataFrame, work: Workspace
+) -> DataFrame:
+    """The normalised text of each distinct line, under the id of its ``known`` root."""
+    marks = copies.select("id", F.lit(True).alias("copy"))
+    marks = work.save(marks.unionByName(known, allowMissingColumns=True))
+    return (
+        occurrences.join(broadcast_if_few(marks), "id", "left")
+        .where(F.col("copy").isNull())
+        .select(F.coalesce("root", "id").alias("id"), "text", "length")
+    )
 
 
 def _texts_alike(min_similarity: float, payloads: Ragged, _tile: np.ndarray) -> Similar:

@@ -40,12 +40,12 @@ class Workspace:
     def __exit__(self, *_: object) -> None:
         self.discard(*self._saved)
 
-    def save(self, rows: DataFrame) -> DataFrame:
-        """Compute ``rows`` once, for use inside the block."""
+    def save(self, rows: DataFrame, *partition_by: str) -> DataFrame:
+        """Compute ``rows`` once, for use inside the block; in folders by the given last columns."""
         folder = self._root.new_subfolder("corpus")
         try:
             with preferring(self._spark, _WHILE_WRITING):
-                rows.write.mode("append").parquet(folder.path)
+                rows.write.mode("append").parquet(folder.path, partitionBy=partition_by or None)
         except Exception:
             folder.remove()
             raise

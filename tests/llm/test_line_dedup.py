@@ -17,7 +17,7 @@ from chipledger.llm.edit_distance import distances_to, levenshtein, within_edits
 from chipledger.llm.line_dedup import dedup_lines, pigeonhole_masks, simhashes
 from chipledger.llm.workspace import Workspace
 from tests.llm.corpora import TEXTS, odd_documents, prose, reworded, smallest_connected
-from tests.support.frames import frame, read_rows, rows_of, tuples_of
+from tests.support.frames import frame, plan_of, read_rows, rows_of, tuples_of
 
 many = settings(max_examples=200, deadline=None, database=None)
 piece = st.sampled_from(["a", "b", "abcdefghijklmn", "ba" * 10])
@@ -173,3 +173,43 @@ def test_the_query_leaves_no_line_twice_and_nearly_every_line_once(spark, data_r
     after = lines(rows_of(queries.fuzzy_line_dedup(spark, folder)))
     before = set(lines(read_rows(folder, "documents")))
     assert len(after) == len(set(after)) > 0.95 * len(before) and set(after) <= before
+
+
+@pytest.mark.parametrize("length", [30, 59, 89, 143, 179, 400])
+def test_a_seed_survives_edits_that_are_aimed_at_the_pieces(length):
+    # Made-up damage: all allowed edits, at strides that hit as many parts of pieces as they can.
+    draw, lines = random.Random(length), []
+    for stride in (5, 6, 7.5, 9, 10) * 12:
+        line = "".join(draw.choices("abcdefgh雲", k=length))
+        copy = list(line)
+        for edit in range(length // 10):
+            at = int(edit * stride) + 2
+            copy[at] = draw.choice(["", "q", copy[at] + "q"])
+        lines += [line, "".join(copy)]
+    rows = pa.record_batch({"id": range(len(lines)), "text": lines})
+    links = sorted(zip(*edit_join._link_block([rows], iter(()), 0.9)))
+    assert links == [(at + 1, at) for at in range(0, len(lines), 2)]
+
+
+def test_lines_that_share_only_their_start_need_no_full_edit_distance(monkeypatch):
+    monkeypatch.delattr("chipledger.llm.edit_distance.levenshtein")
+    lines = [normalised(f"{prose(0, 25)} {prose(at, 200)}")[:600] for at in range(1, 9)]
+    rows = pa.record_batch({"id": range(len(lines)), "text": lines})
+    assert edit_join._link_block([rows], iter(()), 0.9) == ([], [])
+
+
+def test_each_block_has_a_task_of_its_own_and_no_guest_is_shuffled(spark, monkeypatch):
+    lines = [normalised(prose(at, 60))[:168] for at in range(50)]
+    rows = frame(spark, TEXTS, enumerate(lines))
+    rows = rows.selectExpr("doc_id AS id", "text", "length(text) AS length")
+    map_batches, blocks = edit_join.map_batches, []
+
+    def watched(dealt, task, schema):
+        assert "Exchange" not in plan_of(dealt)
+        blocks.extend(set(tuples_of(dealt.selectExpr("block", "spark_partition_id()"))))
+        return map_batches(dealt, task, schema)
+
+    monkeypatch.setattr(edit_join, "map_batches", watched)
+    with Workspace(spark) as work:
+        edit_join.link_similar(rows, 0.9, work, block_size=2500)
+    assert sorted(blocks) == [(block, 3 - block) for block in range(4)]
