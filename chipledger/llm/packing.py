@@ -24,6 +24,8 @@ from chipledger.llm.tokenizer import Encoder
 ID_TYPE = np.dtype("<u4")
 
 _PIECE = "doc_id long, start long, length long, ids binary, doc_tokens long"
+# The more text is encoded at once, the more of its words repeat.
+_ENCODED_AT_ONCE = 8 << 20
 
 
 class BestFit:
@@ -95,14 +97,16 @@ def pack_documents(
         raise ValueError("capacity and group_docs must be positive")
     docs = one_per_id(docs)
     groups = max(1, -(-docs.count() // group_docs))
-    cut = functools.partial(_cut_documents, encoder, capacity, end_id)
+    # Ids are most of the shuffle, so they cross it in the narrowest type that holds them all.
+    narrow = np.min_scalar_type(max(end_id, *encoder.general.value.get_vocab().values()))
+    cut = functools.partial(_cut_documents, encoder, capacity, end_id, narrow)
     ordered = (
-        map_texts(ids_and_texts(docs), cut, _PIECE)
+        map_texts(ids_and_texts(docs), cut, _PIECE, _ENCODED_AT_ONCE)
         .withColumn("group", F.pmod(F.xxhash64("doc_id", "start"), F.lit(groups)).cast("int"))
         .repartitionById(groups, "group")
         .sortWithinPartitions("group", F.desc("length"), "doc_id", "start")
     )
-    place = functools.partial(_place_pieces, capacity, groups)
+    place = functools.partial(_place_pieces, capacity, groups, narrow)
     return map_batches(ordered, place, f"{_PIECE}, sequence_id long, offset long")
 
 
@@ -124,12 +128,16 @@ def assemble_sequences(pieces: DataFrame, *, capacity: int = 2048, pad_id: int =
 
 
 def _cut_documents(
-    encoder: Encoder, capacity: int, end_id: int, rows: pa.RecordBatch, _texts: Ragged
+    encoder: Encoder,
+    capacity: int,
+    end_id: int,
+    narrow: np.dtype,
+    rows: pa.RecordBatch,
+    texts: Ragged,
 ) -> Columns:
-    encoded = [encoder.encode(text) for text in rows["text"].to_pylist()]
-    end = np.array([end_id], ID_TYPE)
-    ids = np.concatenate([part for tokens in encoded for part in (tokens, end)], dtype=ID_TYPE)
-    doc_tokens = np.array([len(tokens) + 1 for tokens in encoded])
+    encoded = encoder.encode_all(texts)
+    ids = np.insert(encoded.values.astype(narrow), encoded.offsets[1:], end_id)
+    doc_tokens = encoded.lengths + 1
     counts = -(-doc_tokens // capacity)
     doc = np.repeat(np.arange(len(counts)), counts)
     starts = capacity * ranges(0, counts)
@@ -138,7 +146,9 @@ def _cut_documents(
     return rows["doc_id"].take(doc), starts, lengths, pieces, doc_tokens[doc]
 
 
-def _place_pieces(capacity: int, groups: int, batches: Batches) -> Iterator[Columns]:
+def _place_pieces(
+    capacity: int, groups: int, narrow: np.dtype, batches: Batches
+) -> Iterator[Columns]:
     current, packer = None, None
     for batch in chunks(batches, "ids"):
         sequences, offsets = [], []
@@ -148,4 +158,7 @@ def _place_pieces(capacity: int, groups: int, batches: Batches) -> Iterator[Colu
             sequence, offset = packer.place(length)
             sequences.append(sequence * groups + group)
             offsets.append(offset)
-        yield *batch.drop_columns("group").columns, sequences, offsets
+        data = Ragged.of_bytes(batch["ids"])
+        ids = Ragged(data.values.view(narrow).astype(ID_TYPE), data.offsets // narrow.itemsize)
+        pieces = batch.set_column(batch.schema.get_field_index("ids"), "ids", ids.to_binary())
+        yield *pieces.drop_columns("group").columns, sequences, offsets

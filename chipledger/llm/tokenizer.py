@@ -5,15 +5,19 @@ from __future__ import annotations
 import functools
 import json
 import os
+from itertools import pairwise
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
+from chipledger.llm.arrays import Ragged, offsets_of
+
 DEFAULT_FILE = "byte_bpe_50k.json"
 
 # How a byte-level pre-tokenizer splits text, and the bytes that it shows as themselves.
@@ -26,6 +30,7 @@ class Encoder(NamedTuple):
 
     general: Broadcast[Tokenizer]
     fast: Broadcast[tiktoken.Encoding | None]
+    token_bytes: Broadcast[np.ndarray | None]
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of one text, which is never truncated or padded."""
@@ -37,6 +42,33 @@ class Encoder(NamedTuple):
             # Its pattern matcher gives up on about a million white space characters in a row.
             return self._encode_generally(text)
 
+    def encode_all(self, texts: Ragged) -> Ragged:
+        """The ids of many UTF-8 texts. A word that repeats among them is encoded only once.
+
+        A byte-level BPE always starts a new token at a space that follows no white space, so the
+        words between such places keep their ids wherever they stand.
+        """
+        if self.token_bytes.value is None or not len(texts.values):
+            return self._encode_each(texts)
+        starts = np.zeros(len(texts.values) + 1, bool)
+        starts[_word_starts(texts.values)] = starts[texts.offsets] = True
+        starts = np.flatnonzero(starts)
+        words = Ragged(texts.values, starts).to_binary().dictionary_encode()
+
+        # Distinct words are encoded in long runs, cut only where two of them could fuse.
+        distinct = Ragged.of_bytes(words.dictionary)
+        cuts = distinct.offsets[~np.isin(distinct.offsets, _word_starts(distinct.values))]
+        ids = self._encode_each(Ragged(distinct.values, cuts)).values
+        bounds = np.searchsorted(offsets_of(self.token_bytes.value[ids]), distinct.offsets)
+        word = words.indices.to_numpy()
+        encoded = Ragged.of_ranges(ids, bounds.take(word), bounds[1:].take(word))
+        return Ragged(encoded.values, encoded.offsets[np.searchsorted(starts, texts.offsets)])
+
+    def _encode_each(self, texts: Ragged) -> Ragged:
+        encoded = [self.encode(text) for text in texts.to_binary().cast(pa.string()).to_pylist()]
+        ids = np.concatenate([np.empty(0, np.uint32), *encoded])
+        return Ragged(ids, offsets_of(list(map(len, encoded))))
+
     def _encode_generally(self, text: str) -> np.ndarray:
         return np.array(self.general.value.encode(text, add_special_tokens=False).ids, np.uint32)
 
@@ -51,7 +83,26 @@ def load_encoder(spark: SparkSession, path: str | os.PathLike[str] | None = None
     if path is None and "TOKENIZER_DIR" not in os.environ:
         raise ValueError("give the path of a tokenizer file, or set TOKENIZER_DIR")
     file = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE))
-    return Encoder(*map(spark.sparkContext.broadcast, _engines(file.read_text("utf-8"))))
+    general, fast = _engines(file.read_text("utf-8"))
+    return Encoder(*map(spark.sparkContext.broadcast, (general, fast, _token_bytes(fast))))
+
+
+def _word_starts(data: np.ndarray) -> np.ndarray:
+    """Positions of spaces that are sure to follow a character other than white space."""
+    spaces = np.flatnonzero((data[1:] == 0x20) & (data[:-1] > 0x20)) + 1
+    # White space beyond ASCII is two bytes that start with C2, or three that start with E1 to E3.
+    second, third = (data.take(spaces - back, mode="clip") for back in (2, 3))
+    return spaces[(second != 0xC2) & ((third < 0xE1) | (third > 0xE3))]
+
+
+def _token_bytes(fast: tiktoken.Encoding | None) -> np.ndarray | None:
+    """The bytes of text that each id stands for, if texts can be encoded word by word."""
+    if fast is None or any(" " in token for token in fast.special_tokens_set):
+        return None
+    tokens = [*fast.token_byte_values(), *map(str.encode, fast.special_tokens_set)]
+    sizes = np.zeros(fast.n_vocab, np.int32)
+    sizes[list(map(fast.encode_single_token, tokens))] = list(map(len, tokens))
+    return sizes if np.count_nonzero(sizes) == len(tokens) else None
 
 
 @functools.lru_cache(maxsize=2)

@@ -6,11 +6,14 @@ from collections import Counter, defaultdict
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, normalizers
 
 from chipledger.llm import queries
+from chipledger.llm.arrays import Ragged
 from chipledger.llm.packing import ID_TYPE, BestFit, assemble_sequences, pack_documents
 from chipledger.llm.token_counts import (
     length_histogram,
@@ -18,11 +21,12 @@ from chipledger.llm.token_counts import (
     truncated_totals,
     with_suffix_sums,
 )
-from chipledger.llm.tokenizer import load_encoder
-from tests.llm.corpora import odd_documents, prose
-from tests.support.frames import read_rows, rows_of, tuples_of
+from chipledger.llm.tokenizer import Encoder, load_encoder
+from tests.llm.corpora import TEXTS, odd_documents, prose
+from tests.support.frames import frame, read_rows, rows_of, tuples_of
 
 TRICKY = [" ", "  ", "\n", "\r\n", "\x1c", "\x85", " ", "'s", "'LL", "<|endoftext|>", "12", "."]
+WORDS = [*TRICKY, " the", " é", "雲 ", "\u1680 ", "\u2003 ", "\u3000 ", "\x85  ", "\n  "]
 
 
 def ids_of(tokenizer, text):
@@ -36,6 +40,31 @@ def test_the_fast_engine_gives_the_ids_of_the_tokenizer_file(encoder, tokenizer,
     assert encoder.encode(text).tolist() == ids_of(tokenizer, text)
 
 
+def ids_of_all(encoder, texts):
+    encoded = encoder.encode_all(Ragged.of_bytes(pa.array(texts, pa.string())))
+    return [encoded.row(at).tolist() for at in range(len(texts))]
+
+
+@settings(max_examples=500, deadline=None, database=None)
+@given(st.lists(st.lists(st.sampled_from(WORDS) | st.text(max_size=3)).map("".join)))
+def test_encoding_word_by_word_gives_the_ids_of_whole_texts(encoder, tokenizer, texts):
+    assert ids_of_all(encoder, texts) == [ids_of(tokenizer, text) for text in texts]
+
+
+def test_a_repeated_word_is_encoded_once(encoder, monkeypatch):
+    encode, seen = Encoder.encode, []
+    monkeypatch.setattr(Encoder, "encode", lambda own, text: seen.append(text) or encode(own, text))
+    ids_of_all(encoder, ["so" + " on and" * 500] * 3)
+    assert seen == ["so on and"]
+
+
+@pytest.mark.parametrize("end_id", [1, 70_000])
+def test_ids_of_any_width_come_out_whole(spark, encoder, tokenizer, end_id):
+    pieces = pack_documents(frame(spark, TEXTS, [(1, "so on")]), encoder, end_id=end_id)
+    expected = np.array([*ids_of(tokenizer, "so on"), end_id], ID_TYPE)
+    assert tuples_of(pieces, "ids") == [(expected.tobytes(),)]
+
+
 def test_a_text_that_the_fast_engine_gives_up_on(encoder, tokenizer):
     text = " " * 1_100_000 + "x"
     assert encoder.encode(text).tolist() == ids_of(tokenizer, text)
