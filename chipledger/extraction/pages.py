@@ -16,10 +16,14 @@ from pyspark.sql.types import StructType
 from chipledger import extraction
 from chipledger.extraction.markup import parse
 from chipledger.operators.sizes import spread_if_small
+from chipledger.session import prefer_small_batches
 
 # Tasks carry this package's code with them, so executors need not have it installed.
 cloudpickle.register_pickle_by_value(extraction)
 
+# Located texts take many times more memory as Python objects than in an Arrow array.
+_PAGES_AT_ONCE = 64
+
 
 def parse_pages(
     pages: DataFrame,
@@ -37,14 +41,20 @@ def parse_pages(
             first that holds, and null for a sound page.
 
     Only faulty pages keep their ``html``, which the quarantine needs. Bytes that are not UTF-8,
-    as at the end of a download that broke off, are read as U+FFFD.
+    as at the end of a download that broke off, are read as U+FFFD. A task holds only a few
+    megabytes of pages at a time.
     """
+    prefer_small_batches(pages.sparkSession)
     arrow_type = to_arrow_type(located)
 
     @F.arrow_udf(located)
     def locate_texts(batch: pa.Array) -> pa.Array:
-        found = [locate(parse(html.as_py())) if html.is_valid else None for html in batch]
-        return pa.array(found, arrow_type)
+        parts = [pa.array([], arrow_type)]
+        for start in range(0, len(batch), _PAGES_AT_ONCE):
+            some = batch.slice(start, _PAGES_AT_ONCE)
+            found = [locate(parse(html.as_py())) if html.is_valid else None for html in some]
+            parts.append(pa.array(found, arrow_type))
+        return pa.concat_arrays(parts)
 
     reason = F.when(F.col("html").isNull(), "no_html")
     for name, holds in faults.items():

@@ -12,24 +12,21 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from chipledger.llm.arrays import Ragged, changes, slices
+from chipledger.session import prefer_small_batches
 
 Batches = Iterator[pa.RecordBatch]
 Columns = Sequence[Any]
 
 # The arrays derived from this much text still fit a processor's cache.
 CHUNK_BYTES = 1 << 19
-_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def map_arrow(rows: DataFrame, task: Callable[[Batches], Batches], schema: StructType) -> DataFrame:
     """``mapInArrow`` with small batches, unless the session has chosen their size.
 
     Tasks work on far smaller chunks, so larger batches would only hold memory outside the heap.
-    The setting stays in the session, since Spark reads it when the returned frame is computed.
     """
-    settings = rows.sparkSession.conf
-    if settings.get(_BATCH_BYTES_SETTING, None) is None:
-        settings.set(_BATCH_BYTES_SETTING, "4m")
+    prefer_small_batches(rows.sparkSession)
     return rows.mapInArrow(task, schema)
 
 

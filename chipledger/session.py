@@ -26,6 +26,7 @@ SETTINGS = {
     # Recording a Python call site costs several JVM calls for every column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def build_session(
@@ -48,6 +49,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Send Python tasks small Arrow batches, unless the session has chosen their size.
+
+    The setting stays in the session, since Spark reads it only when a frame is computed.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "4m")
+
+
 @contextmanager
 def preferring(spark: SparkSession, settings: Mapping[str, Any]) -> Iterator[None]:
     """Apply settings for the length of the block, except those that the user has made."""
