@@ -5,16 +5,31 @@ The files of a dump lie in ``<path>/current``, where a new dump replaces the one
 
 from __future__ import annotations
 
+import csv
+import io
+from collections.abc import Iterator
+from itertools import chain, groupby, islice
+
+from pyarrow.fs import FileSystem
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from chipledger.operators.joins import lookup
-from chipledger.schemas import RUNS, TEXT, struct
+from chipledger.schemas import LONG, RUNS, TEXT, struct
 from chipledger.session import preferring, shuffle_partitions
 from chipledger.sources.editions import published, publishing
 from chipledger.sources.sheets import CSV_OPTIONS, read_sheet, write_sheet
-from chipledger.sources.storage import PathArgument
+from chipledger.sources.small_files import (
+    Batches,
+    arrow_reaches,
+    entries,
+    map_files,
+    spread_names,
+    write_file,
+)
+from chipledger.sources.storage import Folder, PathArgument
 
 _RUN_OPTIONS = {
     **CSV_OPTIONS,
@@ -22,6 +37,9 @@ _RUN_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 _READABLE_FOLDER_CHARACTERS = 60
+# What Spark calls the folder of a missing value.
+_NO_TERM = "__HIVE_DEFAULT_PARTITION__"
+_ROWS_AT_ONCE = 10_000
 
 
 def dump_json(rows: DataFrame, path: PathArgument) -> None:
@@ -43,15 +61,18 @@ def dump_runs_by_search(runs: DataFrame, path: PathArgument) -> None:
     """
     spark = runs.sparkSession
     folder = _folder_name(F.col("search_term")).alias("search")
+    # Ranges keep a small search in one file, and cut a large one into several.
+    dealt = runs.select(*RUNS.fieldNames(), folder).repartitionByRange(
+        shuffle_partitions(spark), "search", "cpu_result_id"
+    )
     with publishing(spark, path) as dump:
-        (
-            runs.select(*RUNS.fieldNames(), folder)
-            # Ranges keep a small search in one file, and cut a large one into several.
-            .repartitionByRange(shuffle_partitions(spark), "search", "cpu_result_id")
-            .write.partitionBy("search")
-            .options(**_RUN_OPTIONS)
-            .csv(f"{dump}/runs")
-        )
+        target = Folder(spark, f"{dump}/runs")
+        target.make()
+        if arrow_reaches(target.uri):
+            _write_in_tasks(dealt, target.uri)
+            target.create("_SUCCESS")
+        else:
+            dealt.write.partitionBy("search").options(**_RUN_OPTIONS).csv(target.path, "append")
         terms = runs.select("search_term").distinct().select(folder, "search_term")
         write_sheet(terms, f"{dump}/terms", header=False)
 
@@ -59,15 +80,67 @@ def dump_runs_by_search(runs: DataFrame, path: PathArgument) -> None:
 def read_runs_by_search(spark: SparkSession, path: PathArgument) -> DataFrame:
     """Read the newest :func:`dump_runs_by_search`. As always in CSV, empty text comes back null."""
     dump = published(path)
+    terms = read_sheet(spark, f"{dump}/terms", ["search", "search_term"])
+    if arrow_reaches(uri := Folder(spark, f"{dump}/runs").uri):
+        return _read_in_tasks(terms, uri)
     schema = StructType([*RUNS, *struct(search=TEXT)])
     # By default Spark lists every folder in a task of its own.
     cores = spark.sparkContext.defaultParallelism
     with preferring(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}):
         runs = spark.read.options(**_RUN_OPTIONS).csv(f"{dump}/runs", schema)
-    terms = read_sheet(spark, f"{dump}/terms", ["search", "search_term"])
     return lookup(runs, terms, "search").drop("search")
 
 
+def _write_in_tasks(dealt: DataFrame, uri: str) -> None:
+    """Each task writes a file for each of its searches; a retried one writes the same again."""
+    header = ",".join(RUNS.names)
+
+    def save(files: FileSystem, base: str, batches: Batches) -> Iterator[list]:
+        name, count = f"part-{TaskContext.get().partitionId():05d}.csv", 0
+        rows = chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches)
+        for search, own in groupby(rows, lambda row: row[0]):
+            folder = f"{base}/search={search or _NO_TERM}"
+            files.create_dir(folder)
+            lines = chain([header], (line for _, line in own))
+            write_file(files, folder, name, (f"{line}\n".encode() for line in lines))
+            count += 1
+        yield [[count]]
+
+    line = F.to_csv(F.struct(*RUNS.names), _RUN_OPTIONS).alias("line")
+    ordered = dealt.sortWithinPartitions("search").select("search", line)
+    map_files(ordered, uri, save, struct(files=LONG)).collect()
+
+
+def _read_in_tasks(terms: DataFrame, uri: str) -> DataFrame:
+    """Each task reads the folders of some terms. A malformed row or value is an error."""
+    columns = [*RUNS.names, "search_term"]
+
+    def rows_of(files: FileSystem, base: str, search: str, term: str) -> Iterator[list]:
+        for entry in entries(files, f"{base}/search={search or _NO_TERM}"):
+            with io.TextIOWrapper(files.open_input_stream(entry.path), "utf-8", newline="") as text:
+                for cells in islice(filter(None, csv.reader(text, strict=True)), 1, None):
+                    if len(cells) != len(columns) - 1:
+                        raise ValueError(f"{entry.path} has a row of {len(cells)} cells")
+                    yield [*(cell or None for cell in cells), term if search else None]
+
+    def read(files: FileSystem, base: str, batches: Batches) -> Iterator[list]:
+        csv.field_size_limit(2**31 - 1)
+        searches = chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches)
+        rows = chain.from_iterable(rows_of(files, base, *search) for search in searches)
+        while some := list(islice(rows, _ROWS_AT_ONCE)):
+            yield list(map(list, zip(*some)))
+
+    texts = struct(**dict.fromkeys(columns, TEXT))
+    cells = map_files(spread_names(terms, "search"), uri, read, texts)
+    return cells.withColumns({field.name: _typed(field) for field in RUNS})
+
+
+def _typed(field: StructField) -> Column:
+    cell = F.col(field.name)
+    damage = F.raise_error(F.concat(F.lit(f"malformed {field.name} in the dump: "), cell))
+    return F.when(cell.isNotNull(), F.coalesce(cell.try_cast(field.dataType), damage))
+
+
 def _folder_name(term: Column) -> Column:
     readable = F.left(F.regexp_replace(term, r"\W+", "_"), F.lit(_READABLE_FOLDER_CHARACTERS))
     return F.concat_ws("-", readable, F.md5(term))
