@@ -24,6 +24,7 @@ def lookup(
     *,
     match_nulls: bool = False,
     skewed_like: DataFrame | None = None,
+    broadcast: bool = True,
 ) -> DataFrame:
     """Join ``rows``, however skewed, to a ``table`` that has few rows per key.
 
@@ -36,11 +37,13 @@ def lookup(
         match_nulls: Let a null key match a null key.
         skewed_like: A table with about the same shares of the keys, to find the hot ones in when
             ``rows`` is costly to compute. It affects only the balance, never the result.
+        broadcast: Turn this off for a table of exploded rows. Neither Spark's estimate nor the
+            size of its compressed files says how much memory such a table takes.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if not fits_broadcast(table):
+    if broadcast and not fits_broadcast(table):
         table = materialize(table)
-    if fits_broadcast(table):
+    if broadcast and fits_broadcast(table):
         return _join(rows, F.broadcast(table), keys, how, match_nulls)
 
     hot = _hot_keys(rows if skewed_like is None else skewed_like, keys)
@@ -53,6 +56,8 @@ def lookup(
     salted_table = _join(table, hot, keys, "left", True).withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), pieces - 1))
     )
+    if not broadcast:
+        salted_table = salted_table.hint("merge")
     sides = salted_rows.drop("_pieces"), salted_table.drop("_pieces")
     return _join(*sides, [*keys, "_salt"], how, match_nulls).drop("_salt")
 

@@ -1,9 +1,10 @@
 """The processors that perform most alike: exact nearest neighbours in the plane of log scores.
 
 The plane is cut into ever finer grids. Each point takes the finest grid in which its own cell still
-holds enough processors. They lie within one diagonal of it, so no nearer one can lie more than two
-cells away. Cells are small where points are dense, and only a few points take any one cell, so the
-candidates grow in proportion to the processors. Processors with equal scores are one point.
+holds enough processors. They lie no farther than that cell's farthest corner, so it searches only
+the cells within this radius, at most two away. Cells are small where points are dense, and only a
+few points take any one cell, so the candidates grow in proportion to the processors. Processors
+with equal scores are one point.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ _CELL = ["level", "column", "row"]
 # A cell of level n is 2**-n wide. Logs of 64-bit scores are below 2**6, so level 56 fits a long.
 _COARSEST, _FINEST = -6, 56
 _REACH = 2
+# Keeps rounding from costing a processor that lies exactly on the radius.
+_MARGIN = 1 + 1e-9
 
 
 def similar_processors(results: DataFrame, count: int = 5) -> DataFrame:
@@ -56,23 +59,43 @@ def _nearest_to_each_point(models: DataFrame, count: int) -> DataFrame:
     )
     enough = (F.col("count") >= count) | (F.col("level") == _COARSEST)
     filled = placed.groupBy(_CELL).count().where(enough).select(_CELL)
-    steps = F.lit(list(range(-_REACH, _REACH + 1)))
-    searched = (
-        lookup(placed, filled, _CELL, "left_semi")
+    searched = _cells_within_radius(
+        lookup(placed, filled, _CELL, "left_semi", broadcast=False)
         .groupBy(_POINT)
         .agg(*(F.max_by(name, "level").alias(name) for name in _CELL))
-        .withColumn("column", F.explode(F.transform(steps, lambda step: F.col("column") + step)))
-        .withColumn("row", F.explode(F.transform(steps, lambda step: F.col("row") + step)))
     )
     others = placed.withColumnsRenamed({MODEL: "similar_model_id", "x": "other_x", "y": "other_y"})
     distance = F.hypot(F.col("x") - F.col("other_x"), F.col("y") - F.col("other_y"))
-    candidates = lookup(others, searched, _CELL, "inner").select(
-        *_POINT, F.struct(distance.alias("distance"), "similar_model_id").alias("other")
+    candidates = (
+        lookup(others, searched, _CELL, "inner", broadcast=False)
+        .where(distance * F.pow(2, "level") <= F.col("radius"))
+        .select(*_POINT, F.struct(distance.alias("distance"), "similar_model_id").alias("other"))
     )
     closest = _first_per_point(candidates, count, F.col("other"))
     return closest.groupBy(_POINT).agg(F.sort_array(F.collect_list("other")).alias("nearest"))
 
 
+def _cells_within_radius(points: DataFrame) -> DataFrame:
+    """From each point's own cell to the cells it must search, with its ``radius`` in cells."""
+    across = F.col("x") * F.pow(2, "level") - F.col("column")
+    up = F.col("y") * F.pow(2, "level") - F.col("row")
+    radius = F.hypot(F.greatest(across, 1 - across), F.greatest(up, 1 - up)) * _MARGIN
+    steps = F.lit(list(range(-_REACH, _REACH + 1)))
+
+    def gap(inside: Column, step: Column) -> Column:
+        return F.greatest(step - inside, inside - step - 1, F.lit(0))
+
+    return (
+        points.withColumn("radius", radius)
+        .withColumn("right", F.explode(steps))
+        .withColumn("above", F.explode(steps))
+        .where(F.hypot(gap(across, F.col("right")), gap(up, F.col("above"))) <= F.col("radius"))
+        .withColumn("column", F.col("column") + F.col("right"))
+        .withColumn("row", F.col("row") + F.col("above"))
+        .drop("right", "above")
+    )
+
+
 def _first_per_point(rows: DataFrame, count: int, order: Column) -> DataFrame:
     """Spark applies this limit in every task first, so no point's rows are gathered in one."""
     place = F.row_number().over(Window.partitionBy(_POINT).orderBy(order))

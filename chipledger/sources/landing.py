@@ -7,22 +7,32 @@ JSON lines with the other columns of every fetch, also of those that got no answ
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
-from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyarrow.fs import FileInfo, FileSystem, FileType
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BinaryType, StructType
 
 from chipledger.operators.sizes import spread_if_small
-from chipledger.schemas import LONG, TABLES, struct
+from chipledger.schemas import LONG, TABLES, TEXT, struct
+from chipledger.sources.small_files import (
+    Batches,
+    arrow_reaches,
+    entries,
+    map_files,
+    open_storage,
+    spread_names,
+    write_file,
+)
 from chipledger.sources.storage import Folder, PathArgument
 
 _LOG = "fetches"
 _LOG_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]", "mode": "FAILFAST"}
 _PAGES_PER_BLOCK = 10_000
+_BYTES_AT_ONCE = 4 << 20
 
 
 def land_pages(pages: DataFrame, kind: str, path: PathArgument) -> int:
@@ -34,27 +44,19 @@ def land_pages(pages: DataFrame, kind: str, path: PathArgument) -> int:
     """
     folder = Folder(pages.sparkSession, f"{path}/{kind}")
     folder.make()
-    root = folder.uri
 
-    def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if root.startswith("file:"):
-            files, base = fs.LocalFileSystem(), root.removeprefix("file:")
-        else:
-            files, base = fs.FileSystem.from_uri(root.replace("s3a://", "s3://", 1))
+    def save(files: FileSystem, base: str, batches: Batches) -> Iterator[list]:
         for batch in batches:
             for subfolder in batch["subfolder"].unique():
                 files.create_dir(f"{base}/{subfolder}")
             for subfolder, page_id, html in zip(*batch.columns):
-                draft = f"{base}/{subfolder}/.{uuid.uuid4().hex}"
-                with files.open_output_stream(draft) as file:
-                    file.write(html.as_buffer())
-                files.move(draft, f"{base}/{subfolder}/{page_id}.html")
-            yield pa.record_batch({"files": [batch.num_rows]})
+                write_file(files, f"{base}/{subfolder}", f"{page_id}.html", [html.as_buffer()])
+            yield [[batch.num_rows]]
 
     block = F.concat(F.lit("block-"), F.floor(F.col("page_id") / _PAGES_PER_BLOCK))
     subfolder = (F.col("crawl_id") if "crawl_id" in pages.columns else block).alias("subfolder")
     answered = pages.dropna(subset="html").select(subfolder, "page_id", "html")
-    saved = spread_if_small(answered, "page_id").mapInArrow(save, "files bigint")
+    saved = map_files(spread_if_small(answered, "page_id"), folder.uri, save, struct(files=LONG))
     count = saved.agg(F.zeroifnull(F.sum("files"))).first()[0]
     fetches = pages.withColumn("html_bytes", F.octet_length("html")).drop("html")
     fetches.write.options(**_LOG_OPTIONS).json(folder.child(_LOG), mode="append")
@@ -69,16 +71,16 @@ def read_landed_files(
     With ``kind``, the folders of other kinds are not even listed. Bytes that are not UTF-8 are read
     as U+FFFD.
     """
-    files = spark.read.schema("html string").text(
-        f"{path}/{kind or ''}", wholetext=True, pathGlobFilter="*.html", recursiveFileLookup=True
-    )
-    steps_up = F.reverse(F.split("_metadata.file_path", "/"))
-    return files.select(
-        steps_up[2].alias("kind"),
-        F.substring_index(steps_up[0], ".", 1).cast("bigint").alias("page_id"),
-        steps_up[1].try_cast("bigint").alias("crawl_id"),
-        F.make_valid_utf8("html").alias("html"),
-    )
+    folder = Folder(spark, f"{path}/{kind or ''}")
+    if arrow_reaches(folder.uri):
+        files = _with_html(_list_files(spark, folder.uri, 1 if kind else 2), folder.uri)
+    else:
+        files = (
+            spark.read.schema("html string")
+            .text(folder.path, wholetext=True, pathGlobFilter="*.html", recursiveFileLookup=True)
+            .withColumn("file", F.col("_metadata.file_path"))
+        )
+    return files.select(*_named_by_path(), F.make_valid_utf8("html").alias("html"))
 
 
 def read_landed_pages(spark: SparkSession, path: PathArgument, kind: str) -> DataFrame:
@@ -89,7 +91,75 @@ def read_landed_pages(spark: SparkSession, path: PathArgument, kind: str) -> Dat
     schema = TABLES[f"{kind}_pages"]
     logged = StructType([*(f for f in schema if f.name != "html"), *struct(html_bytes=LONG)])
     fetches = spark.read.options(**_LOG_OPTIONS).json(f"{path}/{kind}/{_LOG}", logged).distinct()
-    files = read_landed_files(spark, path, kind).select("page_id", "html")
-    # Spark skips files without content.
+    if arrow_reaches(uri := Folder(spark, f"{path}/{kind}").uri):
+        # Joining before reading keeps the html out of the shuffle. Spark cannot estimate how many
+        # files there are, and would broadcast their names.
+        names = _list_files(spark, uri, 1).select(*_named_by_path(), "file")
+        paired = fetches.join(names.select("page_id", "file").hint("merge"), "page_id", "left")
+        pages = _with_html(paired, uri).withColumn("html", F.make_valid_utf8("html"))
+    else:
+        files = read_landed_files(spark, path, kind).select("page_id", "html")
+        pages = fetches.join(files, "page_id", "left")
+    # Files without content are not listed.
     html = F.coalesce("html", F.when(F.col("html_bytes") == 0, ""))
-    return fetches.join(files, "page_id", "left").withColumn("html", html).select(schema.names)
+    return pages.withColumn("html", html).select(schema.names)
+
+
+def _named_by_path() -> list[Column]:
+    steps_up = F.reverse(F.split("file", "/"))
+    return [
+        steps_up[2].alias("kind"),
+        F.substring_index(steps_up[0], ".", 1).cast("bigint").alias("page_id"),
+        steps_up[1].try_cast("bigint").alias("crawl_id"),
+    ]
+
+
+def _list_files(spark: SparkSession, uri: str, levels: int) -> DataFrame:
+    """Each non-empty html ``file``. The driver lists only the ``levels`` down to the crawls."""
+    storage, root = open_storage(uri)
+    crawls = [storage.get_file_info(root)]
+    for _ in range(levels):
+        crawls = [
+            below
+            for entry in crawls
+            for below in ([entry] if entry.is_file else entries(storage, entry.path))
+        ]
+
+    def walk(files: FileSystem, entry: FileInfo) -> Iterator[str]:
+        if entry.type == FileType.Directory:
+            for below in entries(files, entry.path):
+                yield from walk(files, below)
+        elif entry.size and entry.path.endswith(".html"):
+            yield entry.path
+
+    def listed(files: FileSystem, _base: str, batches: Batches) -> Iterator[list]:
+        tops = (top for batch in batches for top in files.get_file_info(batch["top"].to_pylist()))
+        found = (file for top in tops for file in walk(files, top))
+        while some := list(islice(found, _PAGES_PER_BLOCK)):
+            yield [some]
+
+    paths = pa.array([entry.path for entry in crawls], pa.string())
+    tops = spark.createDataFrame(pa.table({"top": paths}))
+    return map_files(spread_names(tops, "top"), uri, listed, struct(file=TEXT))
+
+
+def _with_html(rows: DataFrame, uri: str) -> DataFrame:
+    """Add the bytes of each row's ``file`` as ``html``; null where it names none."""
+
+    def read(files: FileSystem, _base: str, batches: Batches) -> Iterator[list]:
+        for batch in batches:
+            contents, size = [], 0
+            for end, name in enumerate(batch["file"].to_pylist(), start=1):
+                if name is None:
+                    contents.append(None)
+                else:
+                    with files.open_input_file(name) as file:
+                        contents.append(file.read())
+                    size += len(contents[-1])
+                if size >= _BYTES_AT_ONCE or end == len(batch):
+                    yield [*batch[end - len(contents) : end].columns, contents]
+                    contents, size = [], 0
+
+    schema = StructType([*rows.schema, *struct(html=BinaryType())])
+    spread = spread_names(rows, F.xxhash64(*rows.columns))
+    return map_files(spread, uri, read, schema).withColumn("html", F.col("html").cast("string"))

@@ -2,13 +2,15 @@
 
 import math
 import random
+import re
 from datetime import datetime
 
 import pytest
 
 from chipledger import schemas
+from chipledger.operators import neighbours
 from chipledger.queries import comparisons, scores, upkeep
-from tests.support.frames import assert_matches_sql, run_sql, tuples_of, write_tables
+from tests.support.frames import assert_matches_sql, plan_of, run_sql, tuples_of, write_tables
 
 
 def assert_nearest(spark, folder):
@@ -43,6 +45,12 @@ def test_twins_clusters_and_outliers(spark, tmp_path, no_broadcast, models):
     assert_nearest(spark, write_tables(tmp_path, cpu_model_results=rows))
 
 
+def test_the_exploded_grids_never_pass_through_the_driver(spark):
+    models = spark.range(1, 200).selectExpr("id AS cpu_model_id", "ln(id) AS x", "id % 7 / 2 AS y")
+    plan = plan_of(neighbours._nearest_to_each_point(models, 6))
+    assert not re.search(r"BroadcastHashJoin .* (Inner|LeftSemi)", plan)
+
+
 def test_dated_neighbours_are_found_across_any_gap_in_the_ids(spark, tmp_path):
     draw = random.Random(2)
     powers = [sign * 2**bits for sign in (-1, 1) for bits in range(0, 63, 8)]
