@@ -8,6 +8,7 @@ import numpy as np
 
 _ANCHOR_LENGTH = 12
 _PIECE_LENGTH = 5
+_COLUMNS_AT_ONCE = 64
 
 
 def within_edits(left: str, right: str, limit: int) -> bool:
@@ -17,25 +18,46 @@ def within_edits(left: str, right: str, limit: int) -> bool:
     if _too_many_pieces_spoiled(left, right, limit):
         return False
     left, right = _differing_middles(left, right)
-    return _upper_bound(left, right) <= limit or levenshtein(left, right) <= limit
+    return _upper_bound(left, right) <= limit or levenshtein(left, right, limit) <= limit
 
 
-def levenshtein(left: str, right: str) -> int:
-    """The exact distance, by Myers' method: one integer holds a whole column of the usual table."""
-    if not left or not right:
-        return len(left) + len(right)
+def levenshtein(left: str, right: str, limit: int | None = None) -> int:
+    """The exact distance, by Myers' method: one integer holds a column of the usual table.
+
+    With a ``limit``, only the band of rows that so many edits can reach is filled, and a greater
+    distance comes out as some number above the limit.
+    """
+    limit = len(left) + len(right) if limit is None else limit
+    growth = len(right) - len(left)
+    if not left or not right or abs(growth) > limit:
+        return abs(growth)
+    above, below = (limit + growth) // 2, (limit - growth) // 2
+    step = max(_COLUMNS_AT_ONCE, limit // 4)
     places: dict[str, int] = {}
-    for place, character in enumerate(left):
-        places[character] = places.get(character, 0) | 1 << place
-    full = (1 << len(left)) - 1
-    rising, falling = full, 0
-    for character in right:
-        equal = places.get(character, 0) | falling
-        level = (((equal & rising) + rising) ^ rising) | equal
-        grown = (falling | ~(level | rising)) << 1 | 1
-        shrunk = (level & rising) << 1
-        rising, falling = (shrunk | ~(level | grown)) & full, level & grown & full
-    return len(right) + rising.bit_count() - falling.bit_count()
+    top = bottom = at_top = rising = falling = 0
+    for start in range(0, len(right), step):
+        end = min(start + step, len(right))
+        if passed := max(0, start - above) - top:
+            at_top += _net_rise(rising, falling, passed)
+            top, rising, falling = top + passed, rising >> passed, falling >> passed
+            places = {key: rest for key, bits in places.items() if (rest := bits >> passed)}
+        for place, character in enumerate(left[bottom : end + below], bottom - top):
+            places[character] = places.get(character, 0) | 1 << place
+        known, bottom = bottom - top, min(end + below, len(left))
+        full = (1 << bottom - top) - 1
+        rising |= full >> known << known
+        for character in right[start:end]:
+            equal = places.get(character, 0) | falling
+            level = (((equal & rising) + rising) ^ rising) | equal
+            grown = (falling | full ^ (level | rising)) << 1 | 1
+            shrunk = (level & rising) << 1
+            rising, falling = (shrunk | full ^ (level | grown)) & full, level & grown & full
+        at_top += end - start
+        # Values never fall along the diagonal that ends in the table's last cell.
+        distance = at_top + _net_rise(rising, falling, max(0, end - growth - top))
+        if distance > limit:
+            break
+    return distance
 
 
 def distances_to(line: str, others: list[str]) -> np.ndarray:
@@ -61,6 +83,12 @@ def distances_to(line: str, others: list[str]) -> np.ndarray:
     return len(line) + (rises - falls).view(np.int64).sum(axis=0, where=inside)
 
 
+def _net_rise(rising: int, falling: int, rows: int) -> int:
+    """How much a column's values grow over its first ``rows``."""
+    mask = (1 << rows) - 1
+    return (rising & mask).bit_count() - (falling & mask).bit_count()
+
+
 def _too_many_pieces_spoiled(left: str, right: str, limit: int) -> bool:
     """Each disjoint piece of ``left`` that ``right`` lacks near its place takes an edit."""
     growth = len(right) - len(left)

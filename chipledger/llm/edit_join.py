@@ -343,23 +343,29 @@ class _Index:
     def _marked_seeds(self, codes: Ragged) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The keys and places of the lines' seeds that may be indexed, and each line's range.
 
+        A key that repeats within a line comes once, so a row of places holds its first and last.
         A seed that runs past the end of its line can only add a candidate.
         """
         cut, size = self._cut, len(codes.values)
         padded = np.append(codes.values, np.zeros(cut.distances[-1], np.uint8))
         parts = cut.hash_parts(eight_bytes_at(padded))
-        middles = (codes.offsets[:-1] + codes.offsets[1:]).astype(np.int32)
-        place = np.arange(0, 2 * size, 2, np.int32) - np.repeat(middles, codes.lengths)
+        middle = (codes.offsets[:-1] + codes.offsets[1:]).astype(np.int32).repeat(codes.lengths)
+        place = np.arange(0, 2 * size, 2, np.int32) - middle
         heads = parts[:size] * _HEAD + self._zone_of(place)
         found = []
         for distance in cut.distances:
             keys = cut.keys(heads, parts[distance : distance + size], distance)
             marks = _marks_of(keys.astype(np.uint16))
             hit = np.flatnonzero(self._marks.take(keys >> self._shift) & marks == marks)
-            found.append(hit << 32 | keys.take(hit))
+            found.append(keys.take(hit).astype(np.int64) << 32 | hit)
         found = np.sort(np.concatenate(found))
-        hit = found >> 32
-        return found.astype(np.uint32), place.take(hit), np.searchsorted(hit, codes.offsets)
+        keys, hit = (found >> 32).astype(np.uint32), found & 0xFFFFFFFF
+        opens = changes(keys, middle.take(hit))
+        firsts, lasts = np.flatnonzero(opens), np.flatnonzero(np.roll(opens, -1))
+        by_line = np.sort(hit.take(firsts) << 32 | np.arange(len(firsts)))
+        first, order = by_line >> 32, by_line & 0xFFFFFFFF
+        places = place.take(np.column_stack([first, hit.take(lasts.take(order))]))
+        return keys.take(firsts.take(order)), places, np.searchsorted(first, codes.offsets)
 
     def _seeds(self, rows: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """A row of keys for each piece of some hosts."""
@@ -424,7 +430,8 @@ class _Index:
         same = np.flatnonzero(self._check.take(entry) == check.take(lookup))
         lookup, entry = lookup.take(same), entry.take(same)
         host = self._owner.take(entry)
-        moved = np.abs(self._place.take(entry) - place.take(lookup))
+        indexed, (low, high) = self._place.take(entry), place.take(lookup, axis=0).T
+        moved = np.maximum(low - indexed, indexed - high)
         near = np.flatnonzero(moved <= self._hosts.limits.take(host))
         return lookup.take(near), host.take(near)
 

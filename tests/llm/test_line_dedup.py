@@ -213,3 +213,31 @@ def test_each_block_has_a_task_of_its_own_and_no_guest_is_shuffled(spark, monkey
     with Workspace(spark) as work:
         edit_join.link_similar(rows, 0.9, work, block_size=2500)
     assert sorted(blocks) == [(block, 3 - block) for block in range(4)]
+
+
+def test_lines_that_repeat_one_word_meet_each_index_entry_once(monkeypatch):
+    matches, met = edit_join._Index._matches, []
+
+    def counted(index, first, sizes, place, check):
+        met.append(sizes.sum())
+        return matches(index, first, sizes, place, check)
+
+    monkeypatch.setattr(edit_join._Index, "_matches", counted)
+    monkeypatch.setattr(edit_join, "_CROWD", 1 << 30)
+    lines = ["then " * 1000, "then " * 950 + "more " * 50, "then " * 500 + "else " * 500]
+    rows = pa.record_batch({"id": range(len(lines)), "text": lines})
+    assert edit_join._link_block([rows], iter(()), 0.9) == ([1], [0])
+    assert sum(met) < sum(map(len, lines))
+
+
+@pytest.mark.parametrize("length", [5, 70, 200, 700])
+def test_a_limit_changes_no_distance_within_it(length):
+    draw = random.Random(length)
+    for _ in range(60):
+        left = right = "".join(draw.choices("abc雲", k=length))
+        for _ in range(draw.randint(1, 6)):
+            cut, added = draw.randint(0, len(right)), draw.choices("aq", k=draw.choice([0, 1, 70]))
+            right = right[:cut] + "".join(added) + right[cut + draw.choice([0, 1, 70]) :]
+        distance = edits(left, right)
+        assert {levenshtein(left, right, distance + more) for more in (0, 1, 300)} == {distance}
+        assert all(levenshtein(left, right, low) > low for low in range(distance - 1, -1, -17))
