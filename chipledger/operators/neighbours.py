@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from chipledger.operators.distributions import exact_medians
 from chipledger.operators.joins import lookup
+from chipledger.operators.sizes import spread_for_expansion
 from chipledger.operators.statistics import MODEL, MULTI, SINGLE
 from chipledger.sources.scratch import materialize
 
@@ -41,7 +42,8 @@ def similar_processors(results: DataFrame, count: int = 5) -> DataFrame:
     nearest = materialize(_nearest_to_each_point(models, count + 1))
     others = F.filter("nearest", lambda other: other["similar_model_id"] != F.col(MODEL))
     return (
-        lookup(models, nearest, _POINT, "inner")
+        # Lists of neighbours take far more memory than their compressed files suggest.
+        lookup(models, nearest, _POINT, "inner", broadcast=False)
         .select(MODEL, F.posexplode(F.slice(others, 1, count)))
         .select(MODEL, (F.col("pos") + 1).alias("place"), "col.similar_model_id", "col.distance")
     )
@@ -52,7 +54,7 @@ def _nearest_to_each_point(models: DataFrame, count: int) -> DataFrame:
     highest = models.agg(F.max(F.greatest(*_POINT) / F.log(F.lit(2)))).first()[0] or 0
     levels = F.lit(list(range(_COARSEST, min(int(highest) + 2, _FINEST) + 1)))
     placed = (
-        materialize(_first_per_point(models, count, F.col(MODEL)))
+        spread_for_expansion(materialize(_first_per_point(models, count, F.col(MODEL))))
         .withColumn("level", F.explode(levels))
         .withColumn("column", F.floor(F.col("x") * F.pow(2, "level")))
         .withColumn("row", F.floor(F.col("y") * F.pow(2, "level")))

@@ -51,6 +51,27 @@ def test_the_exploded_grids_never_pass_through_the_driver(spark):
     assert not re.search(r"BroadcastHashJoin .* (Inner|LeftSemi)", plan)
 
 
+def test_the_lists_of_neighbours_never_pass_through_the_driver(spark):
+    results = spark.range(1, 200).selectExpr(
+        "id AS cpu_model_id", "id AS single_core_score", "id % 7 + 1 AS multi_core_score"
+    )
+    plan = plan_of(neighbours.similar_processors(results))
+    assert not re.search(r"BroadcastHashJoin .* Inner", plan)
+
+
+def test_points_from_one_small_file_are_exploded_by_many_tasks(spark, monkeypatch):
+    lookup, tasks = neighbours.lookup, []
+
+    def watched(rows, *args, **options):
+        tasks.append(rows.selectExpr("spark_partition_id()").distinct().count())
+        return lookup(rows, *args, **options)
+
+    monkeypatch.setattr(neighbours, "lookup", watched)
+    models = spark.range(1, 200).selectExpr("id AS cpu_model_id", "ln(id) AS x", "id % 7 / 2 AS y")
+    neighbours._nearest_to_each_point(models, 6)
+    assert min(tasks) > 1
+
+
 def test_dated_neighbours_are_found_across_any_gap_in_the_ids(spark, tmp_path):
     draw = random.Random(2)
     powers = [sign * 2**bits for sign in (-1, 1) for bits in range(0, 63, 8)]
