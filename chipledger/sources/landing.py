@@ -40,27 +40,33 @@ def land_pages(pages: DataFrame, kind: str, path: PathArgument) -> int:
 
     Spark's text writer would end every file with a line break, so the tasks write the exact
     bytes through Arrow's file systems (local, HDFS, S3, GCS or Azure). A file gets its name only
-    when it is complete, and a retried task writes the same file again. The log is written last.
+    when it is complete, and a retried task writes the same file again. The pages are read once:
+    the tasks that save them also write the log, which Spark commits when all have finished.
     """
     folder = Folder(pages.sparkSession, f"{path}/{kind}")
     folder.make()
+    sized = spread_if_small(pages, "page_id").withColumn("html_bytes", F.octet_length("html"))
+    logged = sized.drop("html").schema
+    saved = pages.sparkSession.sparkContext.accumulator(0)
 
     def save(files: FileSystem, base: str, batches: Batches) -> Iterator[list]:
+        made = set()
         for batch in batches:
-            for subfolder in batch["subfolder"].unique():
-                files.create_dir(f"{base}/{subfolder}")
-            for subfolder, page_id, html in zip(*batch.columns):
-                write_file(files, f"{base}/{subfolder}", f"{page_id}.html", [html.as_buffer()])
-            yield [[batch.num_rows]]
+            places = zip(batch["subfolder"].to_pylist(), batch["page_id"].to_pylist())
+            for (subfolder, page_id), html in zip(places, batch["html"]):
+                if html.is_valid:
+                    if subfolder not in made:
+                        files.create_dir(f"{base}/{subfolder}")
+                        made.add(subfolder)
+                    write_file(files, f"{base}/{subfolder}", f"{page_id}.html", [html.as_buffer()])
+            saved.add(len(batch) - batch["html"].null_count)
+            yield batch.select(logged.names).columns
 
     block = F.concat(F.lit("block-"), F.floor(F.col("page_id") / _PAGES_PER_BLOCK))
-    subfolder = (F.col("crawl_id") if "crawl_id" in pages.columns else block).alias("subfolder")
-    answered = pages.dropna(subset="html").select(subfolder, "page_id", "html")
-    saved = map_files(spread_if_small(answered, "page_id"), folder.uri, save, struct(files=LONG))
-    count = saved.agg(F.zeroifnull(F.sum("files"))).first()[0]
-    fetches = pages.withColumn("html_bytes", F.octet_length("html")).drop("html")
+    subfolder = F.col("crawl_id") if "crawl_id" in pages.columns else block
+    fetches = map_files(sized.withColumn("subfolder", subfolder), folder.uri, save, logged)
     fetches.write.options(**_LOG_OPTIONS).json(folder.child(_LOG), mode="append")
-    return count
+    return saved.value
 
 
 def read_landed_files(

@@ -1,6 +1,7 @@
 """Saved pages, whether tasks list and read their files or Spark's text source does."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from chipledger import schemas
 from chipledger.sources import landing
@@ -30,3 +31,23 @@ def test_storage_that_only_spark_reaches_gives_the_same_rows(spark, pages, tmp_p
     monkeypatch.setattr(landing, "arrow_reaches", lambda _: False)
     assert tuples_of(landing.read_landed_files(spark, tmp_path)) == files and len(files) == 30
     assert tuples_of(landing.read_landed_pages(spark, tmp_path, "ranking")) == tuples_of(pages)
+
+
+def test_landing_reads_each_page_once(spark, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(html):
+        reads.add(1)
+        return html
+
+    rows = [fetch(at, [None, "<p>"][at % 2]) for at in range(20)]
+    given = frame(spark, schemas.RANKING_PAGES, rows)
+    assert landing.land_pages(given.withColumn("html", counted("html")), "ranking", tmp_path) == 10
+    assert reads.value == 20
+    assert tuples_of(landing.read_landed_pages(spark, tmp_path, "ranking")) == tuples_of(given)
+
+
+def test_landing_no_pages_leaves_an_empty_log(spark, pages, tmp_path):
+    assert landing.land_pages(pages.limit(0), "ranking", tmp_path / "none") == 0
+    assert landing.read_landed_pages(spark, tmp_path / "none", "ranking").isEmpty()
