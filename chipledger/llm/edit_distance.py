@@ -60,27 +60,53 @@ def levenshtein(left: str, right: str, limit: int | None = None) -> int:
     return distance
 
 
-def distances_to(line: str, others: list[str]) -> np.ndarray:
-    """:func:`levenshtein` from one line to many at once, 64 rows of their tables at a time."""
+def distances_to(lines: str | list[str], others: list[str], limit: int | None = None) -> np.ndarray:
+    """:func:`levenshtein` of many pairs at once, 64 rows of their tables at a time.
+
+    ``lines`` is one line for all the ``others``, or one for each of them.
+    """
+    lines = [lines] * len(others) if isinstance(lines, str) else lines
+    height = max(map(len, lines))
+    # The same ending on both sides changes no distance, and makes all tables equally high.
+    others = [other + " " * (height - len(line)) for line, other in zip(lines, others)]
     lengths = np.array([len(other) for other in others])
-    points = np.array(others).view(np.uint32).reshape(len(others), -1).T.copy()
-    rises, falls = np.ones(points.shape, np.uint64), np.zeros(points.shape, np.uint64)
-    for start in range(0, len(line), 64):
-        band = line[start : start + 64]
-        places = np.zeros(max(int(points.max()), *map(ord, band)) + 1, np.uint64)
-        for place, character in enumerate(band):
-            places[ord(character)] |= np.uint64(1 << place)
+    limit = height + int(lengths.max()) if limit is None else limit
+    growth = np.clip(lengths - height, -limit, limit)
+    above, below = (limit + growth.max()) // 2, (limit - growth.min()) // 2
+
+    rows, columns, size = _numbered([line.ljust(height) for line in lines], others)
+    places = np.zeros(size, np.uint64)
+    rises, falls = np.ones(columns.shape, np.uint64), np.zeros(columns.shape, np.uint64)
+    for start in range(0, height, 64):
+        band = rows[start : start + 64]
+        for place, characters in enumerate(band):
+            places[characters] |= np.uint64(1 << place)
         falling = np.zeros(len(others), np.uint64)
         rising, last = ~falling, len(band) - 1
-        for characters, rise, fall in zip(points, rises, falls):
+        near = slice(max(0, start - below), start + 64 + above)
+        for characters, rise, fall in zip(columns[near], rises[near], falls[near]):
             equal = places.take(characters) | falling | fall
             level = (((equal & rising) + rising) ^ rising) | equal
             up, down = falling | ~(level | rising), level & rising
             grown, shrunk = up << 1 | rise, down << 1 | fall
             rise[:], fall[:] = up >> last & 1, down >> last & 1
             rising, falling = shrunk | ~(level | grown), level & grown
-    inside = np.arange(len(points))[:, None] < lengths
-    return len(line) + (rises - falls).view(np.int64).sum(axis=0, where=inside)
+        places[band] = 0
+    inside = np.arange(len(columns))[:, None] < lengths
+    return height + (rises - falls).view(np.int64).sum(axis=0, where=inside)
+
+
+def _numbered(lines: list[str], others: list[str]) -> tuple[np.ndarray, np.ndarray, int]:
+    """Both sides with a column per pair, and how many numbers their characters can have.
+
+    No two pairs share a number. Characters that are in none of the ``lines`` are not told apart.
+    """
+    sides = [np.array(side).view(np.uint32).reshape(len(side), -1).T for side in (lines, others)]
+    used = np.zeros(max(side.max() for side in sides) + 1, bool)
+    used[sides[0]] = True
+    numbers = np.cumsum(used, dtype=np.int32) * used * len(lines)
+    rows, columns = (numbers.take(side) + np.arange(len(lines), dtype=np.int32) for side in sides)
+    return rows, columns, int(numbers.max()) + len(lines)
 
 
 def _net_rise(rising: int, falling: int, rows: int) -> int:

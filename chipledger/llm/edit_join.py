@@ -14,7 +14,7 @@ several blocks, the time grows with the square of the text, though memory and di
 from __future__ import annotations
 
 import functools
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
 from itertools import chain, compress, groupby, pairwise
 from typing import NamedTuple
@@ -45,12 +45,16 @@ _MEMORY_PER_CHARACTER = 48
 _BLOCKS_PER_JOB = 256
 # What a line takes up in a block besides its characters.
 _LINE_SIZE = 32
+# The same for a pair that waits to be measured.
+_PAIR_SIZE = 96
 _LOOKUP_BYTES = 1 << 17
 _ENTRIES_AT_ONCE = 1 << 17
 # A line that meets more index entries than this per thousand characters may have many near copies.
 _CROWD = 1 << 13
-# From this many pairs with one line on, measuring them together is quicker.
+# From this many pairs on, measuring them together is quicker.
 _PAIRS_AT_ONCE = 256
+# Pairs that are measured together each take a word per distinct character, however short they are.
+_MOST_PAIRS = 1024
 # A host that was too far from this many lines collects its further pairs, to measure them together.
 _MISSES = 16
 _CHARACTER_CLASSES = 32
@@ -308,7 +312,7 @@ class _Index:
             self._marks[slots[some][firsts]] |= marks
         np.cumsum(self._starts, dtype=np.int32, out=self._starts)
         self._opens, self._runs, self._met = changes(slots), None, 0
-        self._misses, self._waiting, self._waiting_size = Counter(), defaultdict(list), 0
+        self._misses, self._waiting, self._waiting_size = Counter(), [], 0
 
     def link(self, lines: _Lines) -> None:
         """Connect each of the lines to the similar indexed ones that are at least as long."""
@@ -334,9 +338,7 @@ class _Index:
 
     def settle(self) -> None:
         """Measure the pairs that :meth:`link` has put off."""
-        for host, lines in self._waiting.items():
-            limits = np.full(len(lines), self._hosts.limits[host])
-            self._measure(self._hosts.line(host), lines, limits)
+        self._measure(self._waiting)
         self._waiting.clear()
         self._waiting_size = 0
 
@@ -495,30 +497,42 @@ class _Index:
         possible = surplus <= hosts.limits[host]
         row, host = row[possible], host[possible]
         if len(row) >= _PAIRS_AT_ONCE and row[0] == row[-1]:
-            others = zip(hosts.ids[host].tolist(), hosts.texts.take(host).to_pylist())
-            self._measure(lines.line(row[0]), list(others), hosts.limits[host])
+            line = lines.line(row[0])
+            self._measure([(b, line) for b in host.tolist()])
             return
-        asking = {a: lines.line(a) for a in set(row.tolist())}
+        asking, missed = {a: lines.line(a) for a in set(row.tolist())}, None
         for a, b in zip(row.tolist(), host.tolist()):
-            if self._misses[b] < _MISSES:
-                self._misses[b] += not self._join(asking[a], hosts.line(b), hosts.limits[b])
+            # A line that is too far from one host is seldom close to that host's near copies.
+            if a != missed and self._misses[b] < _MISSES:
+                if not self._join(asking[a], hosts.line(b), hosts.limits[b]):
+                    self._misses[b] += 1
+                    missed = a
             elif forest.root(lines.ids.item(a)) != forest.root(hosts.ids.item(b)):
-                self._waiting[b].append(asking[a])
-                self._waiting_size += len(asking[a][1])
+                self._waiting.append((b, asking[a]))
+                self._waiting_size += len(asking[a][1]) + _PAIR_SIZE
                 if self._waiting_size > 2 * BLOCK_SIZE:
                     self.settle()
 
-    def _measure(self, line: _Line, others: list[_Line], limits: np.ndarray) -> None:
-        """Join a line to each of the others that is within its limit of edits."""
-        texts = [text for _, text in others]
-        for start, end in slices(offsets_of(list(map(len, texts))), 2 * CHUNK_BYTES):
-            if end - start < _PAIRS_AT_ONCE:
-                for other, limit in zip(others[start:end], limits[start:end]):
-                    self._join(line, other, limit)
-            else:
-                close = distances_to(line[1], texts[start:end]) <= limits[start:end]
-                for other, _ in compress(others[start:end], close):
-                    self._forest.join(self._forest.root(line[0]), self._forest.root(other))
+    def _measure(self, pairs: list[tuple[int, _Line]]) -> None:
+        """Join each host to the line beside it, if that is within the host's limit of edits."""
+        hosts, forest = self._hosts, self._forest
+        pairs = sorted(pairs, key=lambda pair: hosts.lengths.item(pair[0]))
+        sizes = np.maximum(hosts.lengths[[b for b, _ in pairs]], 2 * CHUNK_BYTES // _MOST_PAIRS)
+        for start, end in slices(offsets_of(sizes), 2 * CHUNK_BYTES):
+            apart = [
+                (b, line)
+                for b, line in pairs[start:end]
+                if forest.root(line[0]) != forest.root(hosts.ids.item(b))
+            ]
+            if len(apart) < _PAIRS_AT_ONCE:
+                for b, line in apart:
+                    self._join(line, hosts.line(b), hosts.limits[b])
+                continue
+            host, texts = np.array([b for b, _ in apart]), [text for _, (_, text) in apart]
+            limits = hosts.limits[host]
+            distances = distances_to(hosts.texts.take(host).to_pylist(), texts, int(limits.max()))
+            for b, line in compress(apart, distances <= limits):
+                forest.join(forest.root(line[0]), forest.root(hosts.ids.item(b)))
 
     def _join(self, line: _Line, other: _Line, limit: int) -> bool:
         """Join two lines if they are within ``limit`` edits; return whether they are connected."""

@@ -241,3 +241,32 @@ def test_a_limit_changes_no_distance_within_it(length):
         distance = edits(left, right)
         assert {levenshtein(left, right, distance + more) for more in (0, 1, 300)} == {distance}
         assert all(levenshtein(left, right, low) > low for low in range(distance - 1, -1, -17))
+
+
+@many
+@given(st.lists(st.tuples(pieces, pieces), min_size=1, max_size=5), st.integers(0, 120))
+def test_pairs_of_different_lines_are_measured_together_up_to_a_limit(pairs, limit):
+    pairs += [(left, f"雲 {left}"[:-1]) for left, _ in pairs]
+    found = distances_to(*map(list, zip(*pairs)), limit)
+    expected = [min(edits(*pair), limit + 1) for pair in pairs]
+    assert np.minimum(found, limit + 1).tolist() == expected
+
+
+def test_near_misses_with_different_hosts_are_not_measured_one_by_one(monkeypatch):
+    # Made-up families: eight lines that differ in a letter, and eight with another middle.
+    draw, lines = random.Random(1), []
+    for _ in range(10):
+        head, tail = ("".join(draw.choices("abcdefgh雲", k=80)) for _ in range(2))
+        for middle in ("x" * 15 + "y" * 15, "y" * 15 + "x" * 15):
+            lines += [head + middle + tail + letter for letter in "abcdefgh"]
+    alone = []
+
+    def counted(left, right, limit):
+        alone.append(left)
+        return within_edits(left, right, limit)
+
+    monkeypatch.setattr(edit_join, "within_edits", counted)
+    rows = pa.record_batch({"id": range(len(lines)), "text": lines})
+    links = sorted(zip(*edit_join._link_block([rows], iter(()), 0.9)))
+    assert links == [(at, at - at % 8) for at in range(len(lines)) if at % 8]
+    assert len(alone) <= 2 * len(lines)
