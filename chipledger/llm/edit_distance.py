@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from os.path import commonprefix
-
 import numpy as np
 
 _ANCHOR_LENGTH = 12
@@ -17,7 +15,7 @@ def within_edits(left: str, right: str, limit: int) -> bool:
         return False
     if _too_many_pieces_spoiled(left, right, limit):
         return False
-    left, right = _differing_middles(left, right)
+    left, right = differing_middles(left, right)
     return _upper_bound(left, right) <= limit or levenshtein(left, right, limit) <= limit
 
 
@@ -126,13 +124,25 @@ def _too_many_pieces_spoiled(left: str, right: str, limit: int) -> bool:
     return False
 
 
-def _differing_middles(left: str, right: str) -> tuple[str, str]:
-    head = len(commonprefix([left, right]))
+def differing_middles(left: str, right: str) -> tuple[str, str]:
+    """Both lines without their common start and ending, which leaves their distance as it is."""
+    head = _common_start(left, right)
     left, right = left[head:], right[head:]
-    tail = len(commonprefix([left[::-1], right[::-1]]))
+    tail = _common_start(left[::-1], right[::-1])
     return left[: len(left) - tail], right[: len(right) - tail]
 
 
+def _common_start(left: str, right: str) -> int:
+    low, high = 0, min(len(left), len(right)) if left[:1] == right[:1] else 0
+    while low < high:
+        middle = (low + high + 1) // 2
+        if left[low:middle] == right[low:middle]:
+            low = middle
+        else:
+            high = middle - 1
+    return low
+
+
 def _upper_bound(left: str, right: str) -> int:
     """The cost of one alignment: match a stretch from the middle, then both sides of it."""
     if len(left) >= 4 * _ANCHOR_LENGTH:
@@ -140,5 +150,5 @@ def _upper_bound(left: str, right: str) -> int:
             found = right.find(left[at : at + _ANCHOR_LENGTH], max(0, at - len(left) // 8))
             if found >= 0:
                 sides = (left[:at], right[:found]), (left[at:], right[found:])
-                return sum(_upper_bound(*_differing_middles(*side)) for side in sides)
+                return sum(_upper_bound(*differing_middles(*side)) for side in sides)
     return max(len(left), len(right))

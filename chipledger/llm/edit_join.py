@@ -2,8 +2,9 @@
 
 ``k`` edits spoil at most ``k`` disjoint *pieces* of a line. So of any ``k + n`` pieces, ``n`` occur
 unchanged, and nearly in place, in every line that is within ``k`` edits (Li et al., "Pass-Join",
-2011). Such pieces are too short to be rare, so all but the shortest lines are cut into longer ones
-of three parts. One edit leaves two of the three intact, and these make a rarer *seed*.
+2011). Such pieces are too short to be rare. But a piece with two edits leaves one more unchanged,
+so ``n`` unchanged pieces are even followed by one with at most one edit (Qin and Xiao,
+"Pigeonring", 2018). That edit spares one half of it, which makes a rare *seed* with the piece.
 
 Lines are stored once, dealt by length into blocks of bounded size. A task indexes the seeds of a
 block, and looks up every possible seed of its own lines and of its *guests*, the slightly shorter
@@ -15,8 +16,8 @@ from __future__ import annotations
 
 import functools
 from collections import Counter
-from collections.abc import Iterator
-from itertools import chain, compress, groupby, pairwise
+from collections.abc import Iterable, Iterator
+from itertools import chain, combinations, compress, groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -25,44 +26,45 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chipledger.llm.arrays import (
-    GOLDEN,
-    Ragged,
-    changes,
-    eight_bytes_at,
-    offsets_of,
-    ranges,
-    slices,
-)
+from chipledger.llm.arrays import Ragged, changes, offsets_of, ranges, slices
 from chipledger.llm.batches import CHUNK_BYTES, Batches, Columns, chunks, map_batches, numbers
-from chipledger.llm.edit_distance import distances_to, within_edits
+from chipledger.llm.edit_distance import differing_middles, distances_to, within_edits
 from chipledger.llm.workspace import Workspace
 from chipledger.session import preferring
 
 BLOCK_SIZE = 16 << 20
-# Indexing takes about ten bytes a character, which leaves most of a core's memory to Spark.
-_MEMORY_PER_CHARACTER = 48
+# Indexing takes about five bytes a character, which leaves most of a core's memory to Spark.
+_MEMORY_PER_CHARACTER = 24
 _BLOCKS_PER_JOB = 256
 # What a line takes up in a block besides its characters.
 _LINE_SIZE = 32
 # The same for a pair that waits to be measured.
 _PAIR_SIZE = 96
-_LOOKUP_BYTES = 1 << 17
+_LOOKUP_BYTES = 1 << 19
+# The hashes of this many places stay in a processor's cache.
+_PLACES_AT_ONCE = 1 << 16
 _ENTRIES_AT_ONCE = 1 << 17
 # A line that meets more index entries than this per thousand characters may have many near copies.
-_CROWD = 1 << 13
+_CROWD = 1 << 15
+# Sorting does nothing for a crowd that stays apart, so it waits for up to this many times its cost.
+_MOST_PATIENCE = 8
 # From this many pairs on, measuring them together is quicker.
-_PAIRS_AT_ONCE = 256
+_PAIRS_AT_ONCE = 64
 # Pairs that are measured together each take a word per distinct character, however short they are.
 _MOST_PAIRS = 1024
 # A host that was too far from this many lines collects its further pairs, to measure them together.
 _MISSES = 16
 _CHARACTER_CLASSES = 32
-# Odd numbers that mix a seed's first part, its gap and its zone into one key.
-_HEAD, _GAP, _ZONE = np.array([0x85EBCA6B, 0xC2B2AE35, 0x27D4EB2F], np.uint32)
+# Odd numbers that mix a seed's characters, its gap and its zone into one key.
+_HALF, _HEAD, _GAP, _ZONE = np.array([0x9E3779B1, 0x85EBCA6B, 0xC2B2AE35, 0x27D4EB2F], np.uint32)
+# Words of 32 bits with three of them set.
+_MARKS = (1 << np.array(list(combinations(range(32), 3)), np.uint32)).sum(axis=1, dtype=np.uint32)
+_LEADING_BYTES = bytes(range(0xC0, 0x100))
 
 # An id and its text.
 _Line = tuple[int, str]
+# How far a seed's half lies from the start of its head, and what that adds to its key.
+_Seed = tuple[int, int]
 
 
 def link_similar(
@@ -77,7 +79,6 @@ def link_similar(
             suit the executors' memory. It changes no result.
     """
     spark = lines.sparkSession
-    block_size = block_size or _block_size(spark)
     links = lines.select("id", F.col("id").alias("root")).limit(0)
     counted = sorted(lines.groupBy("length").count().collect())
     if not counted:
@@ -85,6 +86,7 @@ def link_similar(
     lengths, counts = np.array(counted, np.int64).T
     sizes = counts * (lengths + _LINE_SIZE)
     before = offsets_of(sizes)
+    block_size = block_size or _block_size(spark, int(before[-1]))
     layout = pa.table({"length": lengths, "before": before[:-1], "size": sizes})
     place = F.col("before") + F.pmod(F.xxhash64("text"), F.col("size"))
     edges = np.arange(0, before[-1], block_size)
@@ -121,12 +123,16 @@ def link_similar(
     return links
 
 
-def _block_size(spark: SparkSession) -> int:
-    """Larger blocks have fewer guests for their size, so they grow with the memory of a core."""
+def _block_size(spark: SparkSession, total: int) -> int:
+    """Larger blocks have fewer guests for their size, so they grow with the memory of a core.
+
+    They do so only as long as the ``total`` size still gives each core a block.
+    """
     context = spark.sparkContext
     cores = int(spark.conf.get("spark.executor.cores", None) or context.defaultParallelism)
     memory = context._jsc.sc().executorMemory() << 20
-    return min(max(memory // cores // _MEMORY_PER_CHARACTER, BLOCK_SIZE), 3 * BLOCK_SIZE)
+    fitting = min(max(memory // cores // _MEMORY_PER_CHARACTER, 2 * BLOCK_SIZE), 6 * BLOCK_SIZE)
+    return min(fitting, max(total // context.defaultParallelism + 1, BLOCK_SIZE))
 
 
 def _edit_limits(lengths: np.ndarray, min_similarity: float) -> np.ndarray:
@@ -157,10 +163,11 @@ def _link_block(own: list[pa.RecordBatch], guests: Batches, min_similarity: floa
     own[:] = [pa.concat_batches(own)]
     hosts, forest = _Lines(own[0], min_similarity), _Forest()
     indexes = [_Index(hosts, rows, cut, forest) for cut, rows in _cuts(hosts)]
-    for chunk in chunks(chain(own, guests), "text", _LOOKUP_BYTES):
-        lines = _Lines(chunk, min_similarity)
-        for index in indexes:
-            index.link(lines)
+    for batches in (own, guests):
+        for chunk in chunks(batches, "text", _LOOKUP_BYTES):
+            lines = _Lines(chunk, min_similarity)
+            for index in indexes:
+                index.link(lines, batches is own)
     for index in indexes:
         index.settle()
     return forest.links()
@@ -203,12 +210,18 @@ class _Lines:
     def line(self, row: int) -> _Line:
         return self.ids.item(row), self.texts[row].as_py()
 
-    def codes(self, rows: np.ndarray) -> Ragged:
-        """Each character as its last byte, which can only hide differences."""
-        data = Ragged.of_bytes(self.texts.take(rows)).values
-        offsets = offsets_of(self.lengths[rows])
+    def codes(self, rows: np.ndarray, padding: int = 0) -> Ragged:
+        """Each character as its last byte, which can only hide differences, and then some zeros."""
+        texts = self.texts.take(rows)
+        if padding:
+            zeros, nothing = pa.array(["\0" * padding, ""], texts.type)
+            texts = pc.binary_join_element_wise(texts, zeros, nothing)
+        data, offsets = Ragged.of_bytes(texts).values, offsets_of(self.lengths[rows] + padding)
         if len(data) > offsets[-1]:
-            data = data[np.append(data[1:] & 0xC0 != 0x80, True)]
+            # The middle bytes of longer characters are made leading ones, to go with those.
+            if data.max() >= 0xE0:
+                data = np.where(np.append(data[1:] & 0xC0 == 0x80, False), 0xFF, data)
+            data = np.frombuffer(data.tobytes().translate(None, _LEADING_BYTES), np.uint8)
         return Ragged(data, offsets)
 
     def in_chunks(self, rows: np.ndarray) -> Iterator[np.ndarray]:
@@ -227,99 +240,150 @@ class _Lines:
         return self._tallies.take(rows, axis=0)
 
 
+class _Pair(NamedTuple):
+    """A line and its host, the edits allowed, and the stretches in which the two differ."""
+
+    line: _Line
+    host: _Line
+    limit: int
+    longer: str
+    shorter: str
+
+
 class _Cut(NamedTuple):
-    """Pieces of one or three ``parts``, each of ``width`` characters.
+    """Pieces of ``width`` characters. A seed is a piece, its *head*, and a half of the next one.
 
-    A piece of one part is its own seed. A piece of three has every two of its parts as seeds.
+    Every line is padded with a piece of zeros, which changes no distance and follows its last
+    piece. A piece of one character has no halves, and is its own seed.
     """
 
-    parts: int
     width: int
 
     @property
-    def strength(self) -> int:
-        """A piece keeps at least this many seeds, less one for each edit in it."""
-        return 1 if self.parts == 1 else 2
+    def half(self) -> int:
+        """The size of a half, which leaves out the middle character of an odd width."""
+        return max(self.width // 2, 1)
 
     @property
-    def seeds(self) -> list[tuple[int, int]]:
-        """Where each seed starts in its piece, and the distance from there to its second part."""
+    def seeds(self) -> list[_Seed]:
+        """The seeds of a piece."""
         width = self.width
-        return [(0, 0)] if self.parts == 1 else [(0, width), (width, width), (0, 2 * width)]
+        return [(width, 0), (2 * width - self.half, _GAP)] if width > 1 else [(0, 0)]
 
     @property
-    def distances(self) -> list[int]:
-        """How far apart the parts of a seed can lie after one edit."""
-        width = self.width
-        return [0] if self.parts == 1 else [width, 2 * width - 1, 2 * width, 2 * width + 1]
-
-    def hash_parts(self, eights: np.ndarray) -> np.ndarray:
-        return ((eights & np.uint64((1 << 8 * self.width) - 1)) * GOLDEN >> 32).astype(np.uint32)
-
-    def keys(self, heads: np.ndarray, tails: np.ndarray, distance: int) -> np.ndarray:
-        if distance > self.width:
-            return heads + tails + _GAP
-        return heads + tails if distance else heads
+    def moved_seeds(self) -> list[_Seed]:
+        """The same once an edit has made a seed's gap shorter or longer."""
+        return [(at + by, gap) for at, gap in self.seeds[1:] for by in (-1, 1)]
+
+    def fours(self, codes: np.ndarray) -> np.ndarray:
+        """The four characters from each place on, as far past the end as a seed can reach."""
+        padded = np.append(codes, np.zeros(2 * self.width + 3, np.uint8))
+        return np.ndarray(len(padded) - 3, "<u4", padded, strides=(1,))
+
+    def hash_halves(self, fours: np.ndarray) -> np.ndarray:
+        halves = fours.copy()
+        if self.half < 4:
+            halves &= (1 << 8 * self.half) - 1
+        halves *= _HALF
+        halves ^= halves >> 20
+        return halves
+
+    def hash_heads(self, halves: np.ndarray) -> np.ndarray:
+        """The hash of the piece that starts at each place, from those of the halves."""
+        heads = halves[: -self.width] * _HEAD
+        for at in range(self.half, self.width, self.half):
+            heads += halves[min(at, self.width - self.half) :][: len(heads)]
+            heads *= _HEAD
+        return heads
 
 
 def _cuts(lines: _Lines) -> Iterator[tuple[_Cut, np.ndarray]]:
-    """Ranges of lengths, each with the longest seeds that its lines' edits cannot all spoil.
+    """Ranges of lengths, each with the longest pieces that its lines' edits cannot all spoil.
 
     Lengths in a range differ at most threefold, since its longest line sets the size of its zones.
     """
     left = np.ones(len(lines.lengths), bool)
-    for cut in (_Cut(3, 6), _Cut(3, 5), *(_Cut(1, width) for width in range(8, 0, -1))):
-        weak = cut.strength * (lines.lengths // (cut.parts * cut.width)) <= lines.limits
-        too_short = lines.lengths[weak].max(initial=0) if cut.width > 1 else 0
+    for width in range(9, 0, -1):
+        weak = lines.lengths // width <= lines.limits
+        too_short = lines.lengths[weak].max(initial=0) if width > 1 else 0
         while (fitting := left & (lines.lengths > too_short)).any():
             rows = np.flatnonzero(fitting & (lines.lengths <= 3 * lines.lengths[fitting].min()))
             left[rows] = False
-            yield cut, rows
+            yield _Cut(width), rows
 
 
-def _marks_of(check: np.ndarray) -> np.ndarray:
-    one = np.ones_like(check)
-    return one << (check & 15) | one << (check >> 4 & 15)
+def _marks_of(hashes: np.ndarray) -> np.ndarray:
+    return _MARKS.take(hashes & 0xFFF)
+
+
+class _Sieve:
+    """A Bloom filter in which one hash picks a word, and another three *marks* in it."""
+
+    def __init__(self, words: int) -> None:
+        self._shift = 32 - min(max(words.bit_length(), 1), 24)
+        self._unmarked = np.full(1 << 32 - self._shift, ~np.uint32(0))
+
+    def add(self, keys: np.ndarray, marks: np.ndarray) -> None:
+        words = (keys >> self._shift).astype(np.intp)
+        # Of several writes to a word only one counts, so the others are repeated.
+        while len(words):
+            self._unmarked[words] = self._unmarked.take(words) & ~marks
+            lost = np.flatnonzero(self._unmarked.take(words) & marks != 0)
+            words, marks = words.take(lost), marks.take(lost)
+
+    def unmarked(self, keys: np.ndarray) -> np.ndarray:
+        """The marks that each key's word lacks."""
+        return self._unmarked.take(keys >> self._shift, mode="wrap")
+
+    def passes(self, keys: np.ndarray) -> np.ndarray:
+        """Whether each key may have been added with its own marks."""
+        return self.unmarked(keys) & _marks_of(keys) == 0
 
 
 class _Index:
     """A hash table of the seeds of one cut, by their content and their rough place.
 
     A *place* is twice the distance from the line's middle. ``k`` edits move it by at most ``k``.
-    Each entry sets two of its slot's sixteen *marks*, so one read turns most lookups away.
+
+    Reads from memory take most of the time, so sieves stand before the table. In the first, a head
+    picks the word and its halves pick the marks: one read tests every seed that starts at a place.
+    The second knows the whole keys. The third knows those with several entries, without which an
+    indexed line would look up all its own seeds, only to find itself.
     """
 
     def __init__(self, hosts: _Lines, rows: np.ndarray, cut: _Cut, forest: _Forest) -> None:
         self._hosts, self._cut, self._forest = hosts, cut, forest
         lengths, limits = hosts.lengths[rows], hosts.limits[rows]
         self._shortest, self._longest = (lengths - limits).min(), lengths.max()
+        self._shortest_host = lengths.min()
         self._zone = 6 * int(limits.max()) + 1
-        pieces = hosts.lengths // (cut.parts * cut.width)
-        spare = np.maximum(cut.strength * pieces - hosts.limits - 1, 0)
-        kept = pieces - spare // (2 * cut.strength)
-        self._needed = np.maximum(cut.strength * kept - hosts.limits, 1)
-
-        keys, self._owner, self._place = self._entries(*self._rarest_seeds(rows, pieces, kept))
-        self._shift = 32 - min(len(keys).bit_length(), 24)
-        slots, self._check = keys >> self._shift, keys.astype(np.uint16)
+        self._needed = np.maximum(hosts.lengths // cut.width - hosts.limits, 1)
+
+        # Every host has as many numbers as the longest has pieces, and a last one for repeats.
+        self._rows, self._numbers = rows, int(self._longest) // cut.width + 1
+        self._heads = _Sieve(int(lengths.sum()) // cut.width)
+        self._entries = self._merge_repeats(self._sorted_entries())
+        size = len(self._entries)
+        self._keys, self._repeated = _Sieve(size // 4), _Sieve(size // 32)
+        self._shift = 32 - min((size // 2 + 1).bit_length(), 24)
         self._starts = np.zeros((1 << 32 - self._shift) + 1, np.int32)
-        self._marks = np.zeros(len(self._starts), np.uint16)
-        for start in range(0, len(slots), _ENTRIES_AT_ONCE):
-            some = slice(start, start + _ENTRIES_AT_ONCE)
-            np.add.at(self._starts[1:], slots[some], np.int32(1))
-            firsts = np.flatnonzero(changes(slots[some]))
-            marks = np.bitwise_or.reduceat(_marks_of(self._check[some]), firsts)
-            self._marks[slots[some][firsts]] |= marks
+        for start in range(0, size, _ENTRIES_AT_ONCE):
+            keys = (self._entries[start : start + _ENTRIES_AT_ONCE + 1] >> 32).astype(np.uint32)
+            keys, repeated = keys[:_ENTRIES_AT_ONCE], keys.compress(~changes(keys))
+            np.add.at(self._starts[1:], keys >> self._shift, np.int32(1))
+            self._keys.add(keys, _marks_of(keys))
+            self._repeated.add(repeated, _marks_of(repeated))
         np.cumsum(self._starts, dtype=np.int32, out=self._starts)
-        self._opens, self._runs, self._met = changes(slots), None, 0
+        self._runs, self._met, self._patience = None, 0, 0
         self._misses, self._waiting, self._waiting_size = Counter(), [], 0
 
-    def link(self, lines: _Lines) -> None:
+    def link(self, lines: _Lines, are_hosts: bool) -> None:
         """Connect each of the lines to the similar indexed ones that are at least as long."""
         rows = np.flatnonzero((lines.lengths >= self._shortest) & (lines.lengths <= self._longest))
         if not len(rows):
             return
-        keys, place, bounds = self._marked_seeds(lines.codes(rows))
+        indexed = are_hosts & (lines.lengths[rows] >= self._shortest_host)
+        keys, place, bounds = self._marked_seeds(lines.codes(rows, self._cut.width), indexed)
         slots, check = (keys >> self._shift).astype(np.intp), keys.astype(np.uint16)
         first, stop = self._starts.take(slots), self._starts[1:].take(slots)
         line = np.repeat(rows, np.diff(bounds))
@@ -327,125 +391,170 @@ class _Index:
         sizes = stop - first
         met = Ragged(sizes, bounds).sums(np.int64)
         for at in np.flatnonzero(met > _CROWD * (1 + lines.lengths[rows] // 1000)):
-            own = slice(bounds[at], bounds[at + 1])
+            own = bounds[at] + np.flatnonzero(sizes[bounds[at] : bounds[at + 1]])
             self._link_in_crowd(lines, rows[at], first[own], stop[own], place[own], check[own])
             sizes[own] = met[at] = 0
         for start, end in slices(offsets_of(met), _ENTRIES_AT_ONCE):
             own = slice(bounds[start], bounds[end])
-            lookup, host = self._matches(first[own], sizes[own], place[own], check[own])
-            pairs, shared = np.unique(line[own][lookup] << 32 | host, return_counts=True)
-            self._compare(lines, pairs >> 32, pairs & 0xFFFFFFFF, shared)
+            lookup, host, repeats = self._matches(first[own], sizes[own], place[own], check[own])
+            matched = line[own][lookup] << 32 | host
+            pairs, shared = np.unique(matched, return_counts=True)
+            shared[np.searchsorted(pairs, matched[repeats])] = self._numbers
+            self._put_off(lines, *self._possible(lines, pairs >> 32, pairs & 0xFFFFFFFF, shared))
 
     def settle(self) -> None:
-        """Measure the pairs that :meth:`link` has put off."""
-        self._measure(self._waiting)
+        """Measure the pairs that :meth:`link` has put off.
+
+        One pair of each line goes first, then even shares of the others. Among near copies, the
+        first few connect the rest, which then need no measuring.
+        """
+        firsts = {pair[1][0]: pair for pair in self._waiting}
+        self._measure(list(firsts.values()))
+        others = [pair for pair in self._waiting if firsts[pair[1][0]] is not pair]
+        shares = 1 + len(others) // (4 * _MOST_PAIRS)
+        for share in range(shares):
+            self._measure(others[share::shares])
         self._waiting.clear()
         self._waiting_size = 0
 
-    def _marked_seeds(self, codes: Ragged) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The keys and places of the lines' seeds that may be indexed, and each line's range.
+    def _marked_seeds(self, codes: Ragged, indexed: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The keys and places of the seeds that may find another line, and each line's range.
 
         A key that repeats within a line comes once, so a row of places holds its first and last.
         A seed that runs past the end of its line can only add a candidate.
         """
-        cut, size = self._cut, len(codes.values)
-        padded = np.append(codes.values, np.zeros(cut.distances[-1], np.uint8))
-        parts = cut.hash_parts(eight_bytes_at(padded))
-        middle = (codes.offsets[:-1] + codes.offsets[1:]).astype(np.int32).repeat(codes.lengths)
-        place = np.arange(0, 2 * size, 2, np.int32) - middle
-        heads = parts[:size] * _HEAD + self._zone_of(place)
-        found = []
-        for distance in cut.distances:
-            keys = cut.keys(heads, parts[distance : distance + size], distance)
-            marks = _marks_of(keys.astype(np.uint16))
-            hit = np.flatnonzero(self._marks.take(keys >> self._shift) & marks == marks)
-            found.append(keys.take(hit).astype(np.int64) << 32 | hit)
+        cut, found = self._cut, []
+        line_at = np.arange(len(indexed), dtype=np.int32).repeat(codes.lengths)
+        middles = (codes.offsets[:-1] + codes.offsets[1:] - cut.width).astype(np.int32)
+        pieces = indexed * (codes.lengths // cut.width - 1)
+        foreign = np.ones(len(line_at), bool)
+        foreign[codes.offsets[:-1].repeat(pieces) + cut.width * ranges(0, pieces)] = False
+        for seed, keys, hit in self._seeds_by_head(codes):
+            if seed in cut.seeds and indexed.any():
+                wanted = np.flatnonzero(foreign.take(hit) | self._repeated.passes(keys))
+                keys, hit = keys.take(wanted), hit.take(wanted)
+            marked = np.flatnonzero(self._keys.passes(keys))
+            found.append(keys.take(marked).astype(np.int64) << 32 | hit.take(marked))
         found = np.sort(np.concatenate(found))
         keys, hit = (found >> 32).astype(np.uint32), found & 0xFFFFFFFF
-        opens = changes(keys, middle.take(hit))
+        opens = changes(keys, line_at.take(hit))
         firsts, lasts = np.flatnonzero(opens), np.flatnonzero(np.roll(opens, -1))
         by_line = np.sort(hit.take(firsts) << 32 | np.arange(len(firsts)))
         first, order = by_line >> 32, by_line & 0xFFFFFFFF
-        places = place.take(np.column_stack([first, hit.take(lasts.take(order))]))
-        return keys.take(firsts.take(order)), places, np.searchsorted(first, codes.offsets)
-
-    def _seeds(self, rows: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """A row of keys for each piece of some hosts."""
-        cut, codes = self._cut, self._hosts.codes(rows)
-        eights = eight_bytes_at(codes.values)
-        starts = np.repeat(codes.offsets[:-1], counts) + cut.parts * cut.width * ranges(0, counts)
-        offsets = range(0, cut.parts * cut.width, cut.width)
-        parts = {at: cut.hash_parts(eights[starts + at]) for at in offsets}
-        return np.column_stack(
-            [cut.keys(parts[at] * _HEAD, parts[at + far], far) for at, far in cut.seeds]
-        )
-
-    def _rarest_seeds(
-        self, rows: np.ndarray, pieces: np.ndarray, kept: np.ndarray
-    ) -> tuple[np.ndarray, ...]:
-        """The key, host and place of each seed of the hosts' ``kept`` rarest pieces."""
-        hosts, cut = self._hosts, self._cut
-        seeded = [(some, self._seeds(some, pieces[some])) for some in hosts.in_chunks(rows)]
-        shift = 32 - min(int(pieces[rows].sum()).bit_length() + 2, 22)
-        frequency = np.zeros(1 << 32 - shift, np.int32)
-        for _, keys in seeded:
-            np.add.at(frequency, keys.ravel() >> shift, np.int32(1))
-        inside = np.array([at for at, _ in cut.seeds])
-        found = []
-        while seeded:
-            some, keys = seeded.pop()
-            owner, number = np.repeat(some, pieces[some]), ranges(0, pieces[some])
-            order = np.argsort(owner << 32 | frequency.take(keys >> shift).sum(axis=1))
-            chosen = order[number < kept[owner]]
-            owner, starts = owner[chosen], cut.parts * cut.width * number[chosen, None] + inside
-            place = (2 * starts - hosts.lengths[owner, None]).astype(np.int32)
-            owner = np.repeat(owner.astype(np.int32), len(inside))
-            found.append((keys[chosen].ravel(), owner, place.ravel()))
-        return tuple(map(np.concatenate, zip(*found)))
-
-    def _entries(
-        self, keys: np.ndarray, owner: np.ndarray, place: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The seeds in order of their keys, once for each zone that they can move to."""
-        entries, count = np.empty(2 * len(keys), "<u8"), 0
-        halves = entries.view("<u4").reshape(-1, 2)
-        for start in range(0, len(keys), _ENTRIES_AT_ONCE):
-            seed = np.arange(start, min(start + _ENTRIES_AT_ONCE, len(keys)))
-            reach = self._hosts.limits[owner[seed]].astype(np.int32)
-            low, high = self._zone_of(place[seed] - reach), self._zone_of(place[seed] + reach)
-            seed, zone = np.append(seed, seed[low != high]), np.append(low, high[low != high])
-            halves[count : count + len(seed), 0] = seed
-            halves[count : count + len(seed), 1] = keys[seed] + zone
-            count += len(seed)
+        bounds = np.searchsorted(first, codes.offsets)
+        places = 2 * np.column_stack([first, hit.take(lasts.take(order))]).astype(np.int32)
+        places -= middles.repeat(np.diff(bounds))[:, None]
+        return keys.take(firsts.take(order)), places, bounds
+
+    def _seeds_by_head(self, codes: Ragged) -> Iterator[tuple[_Seed, np.ndarray, np.ndarray]]:
+        """For each kind of seed, the keys and starts of those that pass the first sieve."""
+        cut, fours, zones = self._cut, self._cut.fours(codes.values), self._zones(codes.lengths)
+        found = {seed: [] for seed in cut.seeds + cut.moved_seeds}
+        for start in range(0, len(zones), _PLACES_AT_ONCE):
+            size = min(_PLACES_AT_ONCE, len(zones) - start)
+            halves = cut.hash_halves(fours[start : start + size + 2 * cut.width])
+            heads = cut.hash_heads(halves)[:size]
+            heads += zones[start : start + size]
+            marks, unmarked = _marks_of(halves), self._heads.unmarked(heads)
+            for (at, gap), parts in found.items():
+                hit = np.flatnonzero(unmarked & marks[at : at + size] == 0)
+                parts.append((heads.take(hit) + halves[at:].take(hit) + gap, hit + start))
+        for seed, parts in found.items():
+            yield seed, *map(np.concatenate, zip(*parts))
+
+    def _zones(self, padded_lengths: np.ndarray) -> np.ndarray:
+        """:meth:`_zone_of` every place of some lines, worked out once per line and zone."""
+        reach = (self._longest + 2 * self._cut.width) // self._zone + 1
+        borders = np.arange(-reach, reach + 1, dtype=np.int32) * self._zone
+        lengths = padded_lengths[:, None]
+        starts = np.clip((borders + lengths - self._cut.width + 1) // 2, 0, lengths)
+        return np.tile(self._zone_of(borders[:-1]), len(lengths)).repeat(np.diff(starts).ravel())
+
+    def _sorted_entries(self) -> np.ndarray:
+        """Each seed once for each zone that it can move to: its key, then the number of its piece.
+
+        The first sieve is filled on the way.
+        """
+        hosts, rows, cut = self._hosts, self._rows, self._cut
+        pieces = hosts.lengths[rows] // cut.width
+        entries, count = np.empty(2 * len(cut.seeds) * pieces.sum(), "<u8"), 0
+        numbered, keys = entries.view("<u4").reshape(-1, 2).T
+        for start, end in slices(offsets_of(hosts.lengths[rows]), 2 * _PLACES_AT_ONCE):
+            some, counts = rows[start:end], pieces[start:end]
+            codes, number = hosts.codes(some, cut.width), ranges(0, counts)
+            halves = cut.hash_halves(cut.fours(codes.values))
+            starts = codes.offsets[:-1].repeat(counts) + cut.width * number
+            heads = cut.hash_heads(halves).take(starts)
+            tails = [halves[at:].take(starts) for at, _ in cut.seeds]
+            marks = _marks_of(tails[0]) | _marks_of(tails[-1])
+            place = (2 * cut.width * number - hosts.lengths[some].repeat(counts)).astype(np.int32)
+            reach = hosts.limits[some].astype(np.int32).repeat(counts)
+            low, high = self._zone_of(place - reach), self._zone_of(place + reach)
+            number += (np.arange(start, end) * self._numbers).repeat(counts)
+            for zone, chosen in ((low, slice(None)), (high, np.flatnonzero(low != high))):
+                zoned = (heads + zone)[chosen]
+                self._heads.add(zoned, marks[chosen])
+                for tail, (_, gap) in zip(tails, cut.seeds):
+                    added = slice(count, count + len(zoned))
+                    numbered[added], keys[added] = number[chosen], zoned + tail[chosen] + gap
+                    count = added.stop
         entries[:count].sort()
-        seed, zoned = halves[:count].T
-        return zoned.copy(), owner[seed], place[seed]
+        return entries[:count]
+
+    def _merge_repeats(self, entries: np.ndarray) -> np.ndarray:
+        """Where a host has a key over twice, let the second entry stand for all the later ones."""
+        count = 0
+        for start in range(0, len(entries), _ENTRIES_AT_ONCE):
+            some = entries[start : start + _ENTRIES_AT_ONCE]
+            at = np.flatnonzero(some[2:] - some[:-2] < self._numbers)
+            at = at[self._pieces(some[at])[0] == self._pieces(some[at + 2])[0]]
+            some[at + 1] += (self._numbers - 1 - self._pieces(some[at + 1])[1]).view(np.uint64)
+            some = np.delete(some, at + 2)
+            entries[count : count + len(some)] = some
+            count += len(some)
+        return entries[:count]
+
+    def _pieces(self, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The host of each entry, and how many of its pieces lie before the entry's."""
+        number = entries.view(np.int64) & 0xFFFFFFFF
+        line = number // self._numbers
+        return self._rows.take(line), number - line * self._numbers
+
+    def _owners(self, at: np.ndarray | slice) -> np.ndarray:
+        return self._pieces(self._entries[at])[0]
 
     def _zone_of(self, place: np.ndarray) -> np.ndarray:
         return (place // self._zone).view(np.uint32) * _ZONE
 
     def _matches(
         self, first: np.ndarray, sizes: np.ndarray, place: np.ndarray, check: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The lookup and the host of each entry in the ranges whose content and place fit."""
-        lookup, entry = np.repeat(np.arange(len(first)), sizes), ranges(first, sizes)
-        same = np.flatnonzero(self._check.take(entry) == check.take(lookup))
-        lookup, entry = lookup.take(same), entry.take(same)
-        host = self._owner.take(entry)
-        indexed, (low, high) = self._place.take(entry), place.take(lookup, axis=0).T
-        moved = np.maximum(low - indexed, indexed - high)
-        near = np.flatnonzero(moved <= self._hosts.limits.take(host))
-        return lookup.take(near), host.take(near)
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The lookup and the host of each entry in the ranges whose content and place fit.
+
+        The third column flags the entries for repeats, which fit any place and suffice alone.
+        """
+        lookup = np.repeat(np.arange(len(first)), sizes)
+        entries = self._entries.take(ranges(first, sizes))
+        same = np.flatnonzero((entries >> 32).astype(np.uint16) == check.take(lookup))
+        lookup, (host, piece) = lookup.take(same), self._pieces(entries.take(same))
+        indexed = 2 * self._cut.width * piece - self._hosts.lengths.take(host)
+        low, high = place.take(lookup, axis=0).T
+        moved, repeats = np.maximum(low - indexed, indexed - high), piece == self._numbers - 1
+        near = np.flatnonzero(repeats | (moved <= self._hosts.limits.take(host)))
+        return lookup.take(near), host.take(near), repeats.take(near)
 
     def _sort_into_runs(self) -> tuple[np.ndarray, np.ndarray]:
-        """Put each slot's connected entries in a run; return the hosts' roots and the edges."""
+        """Put each slot's connected entries in runs; return the hosts' roots and the edges."""
         roots = np.array([self._forest.root(node) for node in self._hosts.ids.tolist()])
-        keys = np.cumsum(self._opens) << 32 | np.unique(roots, return_inverse=True)[1][self._owner]
-        order = np.argsort(keys, kind="stable")
-        for column in (self._owner, self._place, self._check):
-            column[:] = column[order]
-        edges = np.flatnonzero(np.append(changes(keys[order]), True))
-        return roots, edges.astype(np.int32)
+        classes, edges = np.unique(roots, return_inverse=True)[1], []
+        for start in range(0, len(self._entries), _ENTRIES_AT_ONCE):
+            some = slice(start, start + _ENTRIES_AT_ONCE)
+            slots = (self._entries[some] >> 32 + self._shift).view(np.int64)
+            keys = slots << 32 | classes.take(self._owners(some))
+            order = np.argsort(keys, kind="stable")
+            self._entries[some] = self._entries[some].take(order)
+            edges.append(np.flatnonzero(changes(keys.take(order))).astype(np.int32) + start)
+        return roots, np.concatenate([*edges, np.array([len(self._entries)], np.int32)])
 
     def _link_in_crowd(
         self,
@@ -457,82 +566,107 @@ class _Index:
         check: np.ndarray,
     ) -> None:
         """Link one line to its likeliest hosts, then skip the runs of entries it has reached."""
-        if self._runs is None or self._met > len(self._owner):
+        if self._runs is None or self._met > self._patience * len(self._entries):
             self._runs, self._met = self._sort_into_runs(), 0
+            self._patience = min(self._patience + 1, _MOST_PATIENCE)
         roots, edges = self._runs
         low = np.searchsorted(edges, first, "right") - 1
         counts = np.searchsorted(edges, stop) - low
         self._met += counts.sum()
         fullest = np.argsort(first - stop)[:3]
-        likely = self._owner[(first[fullest] + stop[fullest]) // 2]
-        self._compare(lines, np.full(len(likely), row), likely, self._needed[likely])
+        likely = self._owners((first[fullest] + stop[fullest]) // 2)
+        self._compare(lines, row, likely, self._needed[likely])
         own = self._forest.root(lines.ids.item(row))
         reached = [own, *(r for r in roots[likely].tolist() if self._forest.root(r) == own)]
 
         shared = np.zeros(len(roots), np.int64)
         for start, end in slices(offsets_of(counts), _ENTRIES_AT_ONCE):
             run = ranges(low[start:end], counts[start:end])
-            apart = ~np.isin(roots[self._owner[edges[run]]], reached)
-            lookup, run = np.repeat(np.arange(start, end), counts[start:end])[apart], run[apart]
+            opening = edges.take(run)
+            host = self._owners(opening)
+            longer_by = self._hosts.lengths.take(host) - lines.lengths[row]
+            fits = (longer_by >= 0) & (longer_by <= self._hosts.limits.take(host))
+            wanted = np.flatnonzero(fits | (edges[1:].take(run) - opening > 1))
+            wanted = wanted[~np.isin(roots[host[wanted]], reached)]
+            lookup, run = np.repeat(np.arange(start, end), counts[start:end])[wanted], run[wanted]
             begin = np.maximum(edges[run], first[lookup])
             sizes = np.minimum(edges[run + 1], stop[lookup]) - begin
             self._met += sizes.sum()
             for part in (slice(*ends) for ends in slices(offsets_of(sizes), _ENTRIES_AT_ONCE)):
                 at = lookup[part]
-                _, host = self._matches(begin[part], sizes[part], place[at], check[at])
+                _, host, repeats = self._matches(begin[part], sizes[part], place[at], check[at])
                 np.add.at(shared, host, 1)
+                shared[host[repeats]] = self._numbers
         host = np.flatnonzero(shared)
-        self._compare(lines, np.full(len(host), row), host, shared[host])
+        self._compare(lines, row, host, shared[host])
 
-    def _compare(
+    def _possible(
         self, lines: _Lines, row: np.ndarray, host: np.ndarray, shared: np.ndarray
-    ) -> None:
-        """Join the similar pairs, given in order of ``row``. Cheap bounds rule out most others."""
-        hosts, forest = self._hosts, self._forest
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs that cheap bounds cannot rule out, given how many seeds each shares."""
+        hosts = self._hosts
         enough = (shared >= self._needed[host]) & (lines.lengths[row] <= hosts.lengths[host])
         row, host = row[enough], host[enough]
         apart = lines.ids[row] != hosts.ids[host]
         row, host = row[apart], host[apart]
         surplus = np.maximum(hosts.tallies(host) - lines.tallies(row), 0).sum(axis=1)
         possible = surplus <= hosts.limits[host]
-        row, host = row[possible], host[possible]
-        if len(row) >= _PAIRS_AT_ONCE and row[0] == row[-1]:
-            line = lines.line(row[0])
+        return row[possible], host[possible]
+
+    def _compare(self, lines: _Lines, row: int, host: np.ndarray, shared: np.ndarray) -> None:
+        """Join one line to its similar hosts without delay, unless they look like near misses."""
+        hosts, line = self._hosts, lines.line(row)
+        _, host = self._possible(lines, np.full(len(host), row), host, shared)
+        if len(host) >= 4 * _PAIRS_AT_ONCE:
             self._measure([(b, line) for b in host.tolist()])
             return
-        asking, missed = {a: lines.line(a) for a in set(row.tolist())}, None
-        for a, b in zip(row.tolist(), host.tolist()):
+        missed, later = False, []
+        for b in host.tolist():
             # A line that is too far from one host is seldom close to that host's near copies.
-            if a != missed and self._misses[b] < _MISSES:
-                if not self._join(asking[a], hosts.line(b), hosts.limits[b]):
-                    self._misses[b] += 1
-                    missed = a
-            elif forest.root(lines.ids.item(a)) != forest.root(hosts.ids.item(b)):
-                self._waiting.append((b, asking[a]))
-                self._waiting_size += len(asking[a][1]) + _PAIR_SIZE
-                if self._waiting_size > 2 * BLOCK_SIZE:
-                    self.settle()
+            if missed or self._misses[b] >= _MISSES:
+                later.append(b)
+            elif missed := not self._join(line, hosts.line(b), hosts.limits[b]):
+                self._misses[b] += 1
+        self._put_off(lines, np.full(len(later), row), np.array(later, int))
+
+    def _put_off(self, lines: _Lines, row: np.ndarray, host: np.ndarray) -> None:
+        """Keep pairs to measure them together, up to a bounded size."""
+        asking = {a: lines.line(a) for a in set(row.tolist())}
+        for pair in self._apart(zip(host.tolist(), map(asking.get, row.tolist()))):
+            self._waiting.append(pair)
+            self._waiting_size += len(pair[1][1]) + _PAIR_SIZE
+            if self._waiting_size > 2 * BLOCK_SIZE:
+                self.settle()
+
+    def _apart(self, pairs: Iterable[tuple[int, _Line]]) -> Iterator[tuple[int, _Line]]:
+        root, ids = self._forest.root, self._hosts.ids
+        return ((b, line) for b, line in pairs if root(line[0]) != root(ids.item(b)))
 
     def _measure(self, pairs: list[tuple[int, _Line]]) -> None:
         """Join each host to the line beside it, if that is within the host's limit of edits."""
-        hosts, forest = self._hosts, self._forest
-        pairs = sorted(pairs, key=lambda pair: hosts.lengths.item(pair[0]))
-        sizes = np.maximum(hosts.lengths[[b for b, _ in pairs]], 2 * CHUNK_BYTES // _MOST_PAIRS)
+        hosts, root, join = self._hosts, self._forest.root, self._forest.join
+        host_line, trimmed = functools.cache(hosts.line), []
+        for b, line in self._apart(pairs):
+            host = host_line(b)
+            pair = _Pair(line, host, hosts.limits.item(b), *differing_middles(host[1], line[1]))
+            if len(pair.longer) <= pair.limit:
+                join(root(line[0]), root(host[0]))
+            else:
+                trimmed.append(pair)
+        trimmed.sort(key=lambda pair: len(pair.longer))
+        sizes = np.array([len(pair.longer) for pair in trimmed], int)
+        sizes = np.maximum(sizes, 2 * CHUNK_BYTES // _MOST_PAIRS)
         for start, end in slices(offsets_of(sizes), 2 * CHUNK_BYTES):
-            apart = [
-                (b, line)
-                for b, line in pairs[start:end]
-                if forest.root(line[0]) != forest.root(hosts.ids.item(b))
-            ]
-            if len(apart) < _PAIRS_AT_ONCE:
-                for b, line in apart:
-                    self._join(line, hosts.line(b), hosts.limits[b])
+            apart = [p for p in trimmed[start:end] if root(p.line[0]) != root(p.host[0])]
+            # The number of steps that the pairs share grows with their limit.
+            widest = max((pair.limit for pair in apart), default=0)
+            if len(apart) < max(_PAIRS_AT_ONCE, widest // 2):
+                for pair in apart:
+                    self._join(pair.line, pair.host, pair.limit)
                 continue
-            host, texts = np.array([b for b, _ in apart]), [text for _, (_, text) in apart]
-            limits = hosts.limits[host]
-            distances = distances_to(hosts.texts.take(host).to_pylist(), texts, int(limits.max()))
-            for b, line in compress(apart, distances <= limits):
-                forest.join(forest.root(line[0]), forest.root(hosts.ids.item(b)))
+            _, _, limits, longer, shorter = map(list, zip(*apart))
+            for pair in compress(apart, distances_to(longer, shorter, widest) <= limits):
+                join(root(pair.line[0]), root(pair.host[0]))
 
     def _join(self, line: _Line, other: _Line, limit: int) -> bool:
         """Join two lines if they are within ``limit`` edits; return whether they are connected."""

@@ -14,7 +14,8 @@ from __future__ import annotations
 
 import functools
 import math
-from itertools import combinations
+from collections.abc import Iterator
+from itertools import combinations, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +23,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chipledger.llm.arrays import Ragged, hash_ranges, offsets_of, ranges, runs
-from chipledger.llm.batches import Columns, map_texts
+from chipledger.llm.arrays import Ragged, changes, hash_ranges, mix, offsets_of, ranges, runs
+from chipledger.llm.batches import Batches, Columns, map_batches, map_texts
 from chipledger.llm.components import connected_components, with_roots
 from chipledger.llm.corpus import (
     attach_spans,
@@ -39,11 +40,16 @@ from chipledger.llm.edit_join import link_similar
 from chipledger.llm.linking import BLOCK_ROWS, Similar, link_within_groups
 from chipledger.llm.words import DIGIT, classify, single_spaced, word_ranges
 from chipledger.llm.workspace import Workspace, broadcast_if_few, summary_to_join
+from chipledger.session import preferring
 
 _LINE = ["digest", "simhash"]
 _PLACE = ["doc_id", "start", "end"]
 # With more unrelated lines in a bucket, comparing them costs more than shuffling more keys.
 _LINES_PER_BUCKET = 64
+_HASHES_PER_SHARD = 1 << 16
+_MOST_SHARD_BYTES = 16 << 20
+# The text of the lines is saved twice, and the default level takes far longer to pack it.
+_QUICK_COMPRESSION = {"parquet.compression.codec.zstd.level": "1"}
 _LOW_BIT_OF_EACH_BYTE = np.uint64(0x0101010101010101)
 
 
@@ -76,7 +82,7 @@ def dedup_lines(
     docs = one_per_id(docs)
     texts = ids_and_texts(docs)
     place = F.struct(*_PLACE)
-    with Workspace(docs.sparkSession) as work:
+    with preferring(docs.sparkSession, _QUICK_COMPRESSION), Workspace(docs.sparkSession) as work:
         schema = "doc_id long, start int, end int, digest long, simhash long"
         hashed = map_texts(texts, _hash_lines, f"{schema}, text string, length int")
         occurrences = work.save(hashed.withColumn("id", F.monotonically_increasing_id()))
@@ -91,8 +97,9 @@ def dedup_lines(
         copies = work.save(repeated.where(place != F.col("first")).select("id", *_PLACE))
 
         close = functools.partial(_hashes_close, max_bits)
-        candidates = link_within_groups(_pigeonholes(lines, max_bits), close, work, block_rows)
-        families = with_roots(connected_components(candidates, work)).join(lines, "id")
+        holes = _pigeonholes(_without_lone_hashes(lines, max_bits, work), max_bits)
+        candidates = link_within_groups(holes, close, work, block_rows)
+        families = _under_roots(lines, connected_components(candidates, work), work)
         members = work.save(_with_text(families, texts, work))
         alike = functools.partial(_texts_alike, min_similarity)
         known = connected_components(link_within_groups(members, alike, work, block_rows), work)
@@ -103,7 +110,7 @@ def dedup_lines(
         )
 
         # What goes: the later copies of each line, and each line that is not its group's first.
-        grouped = lines.join(with_roots(groups), "id")
+        grouped = work.save(_under_roots(lines, groups, work).select("root", "first"))
         keepers = summary_to_join(grouped, "root", F.min("first").alias("keeper"))
         variants = grouped.join(keepers, "root").where("first <> keeper").select("first.*")
         later = copies.select(variants.columns).union(variants)
@@ -169,6 +176,63 @@ def _hash_lines(rows: pa.RecordBatch, texts: Ragged) -> Columns:
     )
 
 
+def _without_lone_hashes(lines: DataFrame, max_bits: int, work: Workspace) -> DataFrame:
+    """The lines whose SimHash may be close to that of another line.
+
+    Most are not. To tell so, bare hashes are shuffled in packs, which costs far less than rows.
+    """
+    count = lines.count()
+    masks = np.array(pigeonhole_masks(max_bits, count), np.uint64)
+    pack = functools.partial(_pack_hashes, masks, 1 + count // _HASHES_PER_SHARD)
+    packs = map_batches(lines.select("simhash"), pack, "mask long, shard long, hashes binary")
+    dealt = packs.repartition("mask", "shard").sortWithinPartitions("mask", "shard")
+    screened = map_batches(dealt, functools.partial(_screen_shards, max_bits), "simhash long")
+    wanted = broadcast_if_few(work.save(screened.distinct()))
+    return work.save(lines.select("id", "weight", "simhash").join(wanted, "simhash", "semi"))
+
+
+def _pack_hashes(masks: np.ndarray, shards: int, batches: Batches) -> Iterator[Columns]:
+    """Deal the hashes into shards once per mask, keeping each bucket together."""
+    for batch in batches:
+        hashes = batch["simhash"].to_numpy().view(np.uint64)
+        for mask in masks:
+            shard = (mix(hashes & mask) % shards).view(np.int64)
+            order = np.argsort(shard)
+            starts = np.flatnonzero(changes(shard[order]))
+            packs = Ragged(hashes[order], np.append(starts, len(order))).to_binary()
+            yield np.full(len(starts), mask).view(np.int64), shard[order[starts]], packs
+
+
+def _screen_shards(max_bits: int, batches: Batches) -> Iterator[Columns]:
+    """Drop each shard's lone hashes. A shard that is too large to hold passes whole."""
+    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+    for (mask, _), packs in groupby(rows, lambda row: row[:2]):
+        held, complete = bytearray(), True
+        for *_, pack in packs:
+            if len(held) > _MOST_SHARD_BYTES:
+                yield [np.frombuffer(held, np.int64)]
+                held, complete = bytearray(), False
+            held += pack
+        hashes = np.frombuffer(held, np.int64)
+        yield [_close_in_bucket(hashes, mask, max_bits) if complete else hashes]
+
+
+def _close_in_bucket(hashes: np.ndarray, mask: int, max_bits: int) -> np.ndarray:
+    """At least the hashes with a close one in their bucket. A crowded bucket passes whole."""
+    _, bucket, sizes = np.unique(hashes & mask, return_inverse=True, return_counts=True)
+    order = np.argsort(sizes[bucket] << 32 | bucket)
+    hashes, sizes = hashes[order].view(np.uint64), sizes[bucket[order]]
+    close = sizes > BLOCK_ROWS
+    end = np.count_nonzero(~close)
+    for step in range(1, sizes[:end].max(initial=0)):
+        start = np.searchsorted(sizes, step, "right")
+        left, right = slice(start, end - step), slice(start + step, end)
+        near = np.bitwise_count(hashes[left] ^ hashes[right]) <= max_bits
+        close[left] |= near
+        close[right] |= near
+    return hashes[close].view(np.int64)
+
+
 def _pigeonholes(lines: DataFrame, max_bits: int) -> DataFrame:
     masks = np.array(pigeonhole_masks(max_bits, lines.count()), np.uint64).view(np.int64)
     return lines.withColumn("mask", F.explode(F.lit(masks))).select(
@@ -184,6 +248,11 @@ def _hashes_close(max_bits: int, payloads: Ragged, _tile: np.ndarray) -> Similar
     return lambda left, right: np.bitwise_count(hashes[left] ^ hashes[right]) <= max_bits
 
 
+def _under_roots(lines: DataFrame, components: DataFrame, work: Workspace) -> DataFrame:
+    """The lines that lie in a component, each with its ``root``."""
+    return lines.join(broadcast_if_few(work.save(with_roots(components))), "id")
+
+
 def _with_text(families: DataFrame, texts: DataFrame, work: Workspace) -> DataFrame:
     """Cut each line of a family out of the document where it first occurs."""
     member = F.struct(F.col("root").alias("group"), "id", "weight", "first")

@@ -11,7 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from chipledger.llm import edit_join, queries
+from chipledger.llm import edit_join, line_dedup, queries
 from chipledger.llm.arrays import Ragged, hash_ranges, offsets_of
 from chipledger.llm.edit_distance import distances_to, levenshtein, within_edits
 from chipledger.llm.line_dedup import dedup_lines, pigeonhole_masks, simhashes
@@ -270,3 +270,84 @@ def test_near_misses_with_different_hosts_are_not_measured_one_by_one(monkeypatc
     links = sorted(zip(*edit_join._link_block([rows], iter(()), 0.9)))
     assert links == [(at, at - at % 8) for at in range(len(lines)) if at % 8]
     assert len(alone) <= 2 * len(lines)
+
+
+def links_and_entries_met(monkeypatch, lines):
+    matches, met = edit_join._Index._matches, []
+
+    def counted(index, first, sizes, place, check):
+        met.append(sizes.sum())
+        return matches(index, first, sizes, place, check)
+
+    monkeypatch.setattr(edit_join._Index, "_matches", counted)
+    rows = pa.record_batch({"id": range(len(lines)), "text": lines})
+    return edit_join._link_block([rows], iter(()), 0.9), sum(met)
+
+
+def test_a_line_does_not_look_up_the_seeds_that_it_alone_has(monkeypatch):
+    draw = random.Random(5)
+    lines = ["".join(draw.choices("abcdefgh雲", k=300)) for _ in range(200)]
+    links, met = links_and_entries_met(monkeypatch, [*lines, lines[0][5:]])
+    assert links == ([200], [0])
+    assert met < 15 * len(lines)
+
+
+def test_a_seed_that_repeats_in_a_line_is_not_indexed_every_time(monkeypatch):
+    links, met = links_and_entries_met(monkeypatch, ["then " * 4000, "then " * 3900])
+    assert links == ([1], [0])
+    assert met < 1000
+
+
+@pytest.mark.parametrize("crowd", [0, 1 << 30])
+@pytest.mark.parametrize("percent", [100, 95, 90, 85, 70, 40])
+def test_hosts_and_guests_link_as_all_their_pairs_do(monkeypatch, percent, crowd):
+    # Made-up lines, some of them periodic, each with a copy at about the limit of edits.
+    draw, lines = random.Random(percent), []
+    for length in (1, 2, 7, 19, 20, 31, 40, 80, 81, 90, 100, 179, 300):
+        for period in (3, length, length):
+            line = copy = ("".join(draw.choices("abcdé雲😀", k=period)) * length)[:length]
+            for _ in range(length * (100 - percent) // 100 + draw.randint(0, 1)):
+                at = draw.randrange(len(copy))
+                copy = copy[:at] + draw.choice(["", "q", copy[at] + "q"]) + copy[at + 1 :] or "q"
+            lines += [line, copy]
+    lines.sort(key=len)
+    monkeypatch.setattr(edit_join, "_CROWD", crowd)
+    monkeypatch.setattr(edit_join, "_PLACES_AT_ONCE", 97)
+    rows, links = pa.record_batch({"id": range(len(lines)), "text": lines}), set()
+    for start in range(0, len(lines), 5):
+        own, guests = rows.slice(start, 5), rows.slice(0, start)
+        links.update(zip(*edit_join._link_block([own], iter([guests]), percent / 100)))
+    assert_links_connect_all_similar(links, lines, percent)
+
+
+@pytest.mark.parametrize("limits", [{}, {"BLOCK_ROWS": 2}, {"_MOST_SHARD_BYTES": 64}])
+def test_screening_keeps_every_hash_that_has_a_close_one(monkeypatch, limits):
+    for name, value in limits.items():
+        monkeypatch.setattr(line_dedup, name, value)
+    draw = random.Random(2)
+    hashes = [draw.getrandbits(24) << 40 for _ in range(600)]
+    hashes += [h ^ sum(1 << bit for bit in draw.sample(range(64), h % 5)) for h in hashes[:200]]
+    hashes = np.array(hashes, np.uint64)
+    close = (np.bitwise_count(hashes[:, None] ^ hashes) <= 3).sum(axis=1) > 1
+    hashes, masks = hashes.view(np.int64), np.array(pigeonhole_masks(3, len(hashes)), np.uint64)
+    batches = [pa.record_batch({"simhash": part}) for part in np.split(hashes, 8)]
+    packs = pa.concat_batches(
+        pa.record_batch(list(columns), ["mask", "shard", "hashes"])
+        for columns in line_dedup._pack_hashes(masks, 3, batches)
+    ).sort_by([("mask", "ascending"), ("shard", "ascending")])
+    kept = {h for (column,) in line_dedup._screen_shards(3, [packs]) for h in column}
+    assert kept >= set(hashes[close]) if limits else kept == set(hashes[close])
+
+
+def test_lines_with_a_lone_simhash_are_not_dealt_into_pigeonholes(spark, monkeypatch):
+    link_within_groups, dealt = line_dedup.link_within_groups, []
+
+    def watched(members, *arguments):
+        dealt.append(members.select("id").distinct().count())
+        return link_within_groups(members, *arguments)
+
+    monkeypatch.setattr(line_dedup, "link_within_groups", watched)
+    lines = [" ".join(f"w{line}x{word}" for word in range(30)) for line in range(40)]
+    found = dedup_lines(frame(spark, TEXTS, enumerate([*lines, f"{lines[0]} w0x0"])))
+    assert tuples_of(found, "doc_id", "text") == list(enumerate([*lines, ""]))
+    assert dealt == [2, 2]
